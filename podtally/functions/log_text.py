@@ -88,18 +88,20 @@ def _layout(keys: Keys, aliases: Mapping[str, str]) -> list[tuple[str, list[int]
 
 
 def _field_text(field: str, places: list[int], cells: Sequence) -> str | None:
+    """A field's first non-empty value as text. What cannot be valid becomes a value that fails."""
+    is_range = field.startswith("byte_range")
     if not places:
-        return None
+        return "absent" if is_range else None
     value = cells[places[0]]
     if len(places) > 1:
         value = next((cells[at] for at in places if cells[at] not in (None, "")), value)
     if isinstance(value, str):
         return value
-    if not field.startswith("byte_range"):
+    if not is_range:
         return "" if field == "ip" else None
-    if type(value) is int or (type(value) is float and math.isfinite(value)):
-        return str(int(value))
-    return "" if value is None else None
+    if isinstance(value, float) and math.isfinite(value):
+        value = int(value)
+    return None if value is None else str(value)
 
 
 def _parse(file_format: str, body: bytes) -> tuple[Keys, list[Record]] | None:

@@ -2,7 +2,7 @@
 
 The input has one text column per log field, as ``fields.request_fields`` and
 ``log_records.split_records`` make them. A null ``ip`` means that the request came with an
-``encoded_ip`` instead.
+``encoded_ip`` instead. A null range end is empty, and any other null is a fault.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,8 @@ _FAULTS = {
     "http_method": "http_method IS NULL",
     "timestamp": "event_ts IS NULL",
     "episode_id": "episode_id IS NULL",
-    "byte_range_start": "_start IS NULL AND byte_range_start IS DISTINCT FROM ''",
-    "byte_range_end": "_end IS NULL AND byte_range_end IS DISTINCT FROM ''",
+    "byte_range_start": "_start IS NULL AND byte_range_start <> ''",
+    "byte_range_end": "_end IS NULL AND byte_range_end <> ''",
     "extra_cells": "extra_cells",
 }
 

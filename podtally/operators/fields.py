@@ -19,8 +19,8 @@ def request_fields(
     """Reduce a raw request table to the ``keep`` columns and one text column per log field.
 
     A column's name is put in snake case and translated by ``mappings``, else by a built-in
-    alias. Where columns share a field, the first non-empty one holds. Null reads as empty, and
-    agent, method and episode are trimmed. Of ``ip`` and ``encoded_ip``, one that the table lacks
+    alias. Where columns share a field, the first non-empty one holds. Agent, method and episode
+    are trimmed, with null read as empty. Of ``ip`` and ``encoded_ip``, one that the table lacks
     is null; any other missing field is an error.
     """
     aliases = aliases_with((mappings or {}).items())
@@ -40,8 +40,10 @@ def request_fields(
         if field not in found:
             return F.lit(None).cast("string")
         *preferred, last = found[field]
-        text = F.coalesce(*[F.nullif(cell, F.lit("")) for cell in preferred], or_empty(last))
-        return trimmed(text) if field in TEXT_FIELDS else text
+        text = F.coalesce(*[F.nullif(cell, F.lit("")) for cell in preferred], last)
+        if field in TEXT_FIELDS:
+            return trimmed(or_empty(text))
+        return or_empty(text) if field == "ip" else text
 
     return rows.select(*keep, *[value(field).alias(field) for field in LOG_FIELDS])
 

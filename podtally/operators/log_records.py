@@ -35,9 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def split_records(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record: ``keep``, ``record_no`` from 1, ``extra_cells`` and the log fields.
 
-    Fields are text. One that is absent or of the wrong type is null, but a present ``ip`` never
-    is. A file without records gives one row with a null ``record_no``, which tells whether the
-    file is ``well_formed``.
+    Fields are text, as ``cleaning.check_requests`` expects them. A file without records gives
+    one row with a null ``record_no``, which tells whether the file is ``well_formed``.
     """
     return _expand_files(uploads, keep, _RECORD_COLUMNS, record_rows)
 

@@ -17,7 +17,7 @@ from podtally.schemas import DOWNLOAD_KEY
 from podtally.sources.merged_table import MergedTable
 from podtally.sources.scratch import cached
 from podtally.streaming.job import StreamJob
-from podtally.streaming.windows import in_windows
+from podtally.streaming.windows import WINDOW, in_windows
 
 
 class CountStream(StreamJob):
@@ -46,7 +46,7 @@ class CountStream(StreamJob):
     def changes(self, events: DataFrame) -> DataFrame:
         """The stream of what is new. By default that is each download, at its first fetch."""
         fetches = in_windows(events.where(is_audio_fetch()), 0, self._allowed_lateness, events)
-        return fetches.select(*DOWNLOAD_KEY, "window").dropDuplicates().drop("encoded_ip")
+        return fetches.select(*DOWNLOAD_KEY, *WINDOW).dropDuplicates().drop("encoded_ip", "window")
 
     @abstractmethod
     def increments(self, changes: DataFrame, players: Players) -> DataFrame:
@@ -86,7 +86,7 @@ class EpisodeDayStream(CountStream):
 
     def increments(self, changes: DataFrame, players: Players) -> DataFrame:
         return players.drop_bots(changes).withColumns(
-            {"download_day": utc_day("window.start"), "downloads": F.lit(1)}
+            {"download_day": utc_day("window_start"), "downloads": F.lit(1)}
         )
 
 
@@ -109,7 +109,7 @@ class HourlyStream(CountStream):
         return (
             in_windows(events, 0, self._allowed_lateness)
             .withColumn("note", note)
-            .groupBy(*DOWNLOAD_KEY, "window")
+            .groupBy(*DOWNLOAD_KEY, *WINDOW)
             .agg(F.collect_set("note").alias("notes"))
             .withColumn("old", F.expr("filter(notes, note -> note.batch <> current_timestamp())"))
             .selectExpr(

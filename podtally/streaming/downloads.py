@@ -14,7 +14,7 @@ from podtally.sources.folders import Location
 from podtally.sources.scratch import cached
 from podtally.sources.tables import TABLE_SCHEMAS, read_if_written
 from podtally.streaming.job import StreamJob
-from podtally.streaming.windows import in_windows, is_late
+from podtally.streaming.windows import WINDOW, in_windows, is_late
 
 # Later than any time with a four-digit year, in Unix seconds.
 _END_OF_FEED = 2**38
@@ -44,9 +44,8 @@ class DownloadStream(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         groups = (
             in_windows(stream, self._offset, self._allowed_lateness)
-            .groupBy(*DOWNLOAD_KEY, "window")
+            .groupBy(*DOWNLOAD_KEY, *WINDOW)
             .agg(F.min("event_ts").alias("first_ts"), first_audio_delivery().alias("counted_at"))
-            .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
         return {"downloads": groups.writeStream.outputMode("update").foreachBatch(self._store)}
@@ -91,14 +90,14 @@ class ClosedDayStream(StreamJob):
         )
         distinct = (
             in_windows(keyed, allowed_lateness=0, clock=ticks.union(stream.select("delivered_at")))
-            .select(*DOWNLOAD_KEY, "window")
+            .select(*DOWNLOAD_KEY, *WINDOW)
             .dropDuplicates()
         )
         days = (
             self._rules.attach(distinct, "bot")
-            .groupBy("window")
+            .groupBy(*WINDOW)
             .agg(F.expr("count_if(user_agent IS NOT NULL AND NOT bot)").alias("downloads"))
-            .select(utc_day("window.start").alias("event_day"), "downloads")
+            .select(utc_day("window_start").alias("event_day"), "downloads")
         )
         late = (
             readable(stream)

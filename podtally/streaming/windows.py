@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from podtally.functions.times import DAY, window_start
 from podtally.operators.downloads import readable
 
+# Group by both: ``window`` lets Spark drop closed state, and ``window_start`` names the window.
+WINDOW = ("window", "window_start")
+
 
 def is_late(offset: int | None = 0, allowed_lateness: int = 0) -> Column:
     """Whether an event was delivered ``allowed_lateness`` seconds or more after its window."""
@@ -24,22 +27,28 @@ def in_windows(
     allowed_lateness: int | None = None,
     clock: DataFrame | None = None,
 ) -> DataFrame:
-    """The readable events with their ``window``, ready to be grouped or deduplicated by it.
+    """The readable events with the ``WINDOW`` columns, to be grouped or deduplicated by them.
 
     With ``allowed_lateness`` seconds, late events are left out and Spark drops the state of
     closed windows. ``clock`` is the stream whose ``delivered_at`` closes them, by default the
     events. With ``None``, every window stays open and no event is lost.
     """
-    timed = readable(events)
+    # Spark's watermark starts in 1970, so earlier windows are held open as if they were in it.
+    timed = readable(events).withColumns(
+        {
+            "window_start": window_start("event_ts", offset=offset),
+            "_time": F.expr("greatest(event_ts, timestamp_seconds(0))"),
+        }
+    )
     if allowed_lateness is not None:
         # These rows only move the watermark. A filter on its own column stays above it.
         ticks = (
             (events if clock is None else clock)
-            .select(F.col("delivered_at").alias("event_ts"))
-            .withWatermark("event_ts", f"{allowed_lateness} seconds")
-            .where("event_ts IS NULL")
+            .select(F.col("delivered_at").alias("_time"))
+            .withWatermark("_time", f"{allowed_lateness} seconds")
+            .where("_time IS NULL")
         )
         on_time = timed.where(~is_late(offset, allowed_lateness))
         timed = ticks.unionByName(on_time, allowMissingColumns=True)
     start = f"{(offset or 0) % DAY} seconds"
-    return timed.select("*", F.window("event_ts", f"{DAY} seconds", startTime=start))
+    return timed.select("*", F.window("_time", f"{DAY} seconds", startTime=start)).drop("_time")
