@@ -1,7 +1,7 @@
 """The keys and records in the text of one log file.
 
-This is the only Python that runs on executors. It imports nothing from the rest of the package,
-so it can be sent along with its tasks.
+This code runs on executors. It imports nothing from the rest of the package, so it can be sent
+along with its tasks.
 """
 
 import csv

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from podtally.operators.downloads import to_downloads, with_instant
+from podtally.operators.downloads import as_download_records, request_groups
 from podtally.operators.players import RuleList
 from podtally.operators.rollups import report_lines
 from podtally.sources.record_files import DOWNLOAD_FILES, EVENT_FILES
@@ -39,11 +39,15 @@ def write_downloads(
     record_format: str = "avro",
 ) -> Downloads:
     """Write the download records for windows that start ``offset`` seconds after UTC midnight."""
+    players = rules.for_traffic(events)
     tally = Observation()
-    timed = with_instant(events).observe(tally, F.expr("count_if(event_ts IS NULL) AS unreadable"))
-    records = to_downloads(timed, rules.for_traffic(events), offset)
-    DOWNLOAD_FILES.write(records, path, record_format)
-    unreadable = tally.get["unreadable"]
+    # Unreadable times are tallied as groups, in the writing stage, where no retry counts twice.
+    groups = request_groups(events, offset, requests=F.count("*")).observe(
+        tally, F.expr("sum(if(window_start IS NULL, requests, 0))").alias("unreadable")
+    )
+    downloads = players.drop_bots(groups.where("has_audio AND window_start IS NOT NULL"))
+    DOWNLOAD_FILES.write(as_download_records(downloads, players), path, record_format)
+    unreadable = tally.get["unreadable"] if players.requests else 0
     if unreadable:
         log.warning("%d events have an unreadable time and were ignored.", unreadable)
     return Downloads(DOWNLOAD_FILES.read(events.sparkSession, path, record_format), unreadable)

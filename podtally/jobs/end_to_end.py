@@ -11,7 +11,7 @@ from podtally.jobs.count import Counted, count_downloads
 from podtally.jobs.prepare import prepare_logs, prepare_rows
 from podtally.operators.datacenters import DatacenterList
 from podtally.operators.downloads import as_download_records, find_downloads
-from podtally.operators.joins import join_lookup
+from podtally.operators.joins import Lookup, join_lookup
 from podtally.operators.players import RuleList
 from podtally.operators.rollups import report_lines
 from podtally.schemas import DOWNLOAD_KEY
@@ -88,7 +88,7 @@ def report_by_source(
     players = rules.for_traffic(events)
     source, offset = ["source_id", "window_offset"], F.zeroifnull("window_offset")
     downloads = find_downloads(
-        join_lookup(events, sources.select(source), ["source_id"], "left"),
+        join_lookup(events, Lookup.of_table(sources.select(source)), ["source_id"], "left"),
         players,
         offset,
         key=[*source, *DOWNLOAD_KEY],

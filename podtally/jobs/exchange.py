@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podtally.functions.requests import download_id
@@ -27,22 +27,17 @@ class ShowExport:
 
 def export_by_show(events: DataFrame, catalog: DataFrame, output: str) -> ShowExport:
     """Write each show's events, unchanged, as Avro files in ``<output>/shows/show_id=<id>``."""
-    tally = Observation()
-    catalogued = (
-        with_catalog(events, catalog, "show_id", how="left")
-        .select("show_id", *EVENT_FIELDS)
-        .observe(tally, F.count("*").alias("events"), F.count("show_id").alias("exported"))
-        .where("show_id IS NOT NULL")
-    )
-    # Rebalancing gives a small show one file, and spreads a large show over many tasks.
+    with_show = with_catalog(events, catalog, "show_id", how="left")
+    total, exported = with_show.agg(F.count("*"), F.count("show_id")).first()
+    if uncatalogued := total - exported:
+        log.warning("%d events belong to no show and are not exported.", uncatalogued)
+
     folder = f"{output}/shows"
+    catalogued = with_show.where("show_id IS NOT NULL").select("show_id", *EVENT_FIELDS)
+    # Rebalancing gives a small show one file, and spreads a large show over many tasks.
     EVENT_FILES.write(catalogued.hint("rebalance", "show_id"), folder, folder_by=["show_id"])
-
-    uncatalogued = tally.get["events"] - tally.get["exported"]
-    if uncatalogued:
-        log.warning("%d events belong to no show and were not exported.", uncatalogued)
-    if not tally.get["exported"]:
-        return ShowExport(catalogued.limit(0), uncatalogued)
+    if not exported:
+        return ShowExport(catalogued, uncatalogued)
     written = EVENT_FILES.read(
         events.sparkSession, f"{folder}/show_id=*", keep=["show_id"], basePath=folder
     )

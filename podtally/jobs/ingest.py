@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podtally.operators.datacenters import DatacenterList
-from podtally.operators.joins import join_lookup, join_skewed, measure_bytes
+from podtally.operators.joins import Lookup, join_lookup, join_skewed
 from podtally.operators.uploads import Mappings, screen_uploads
 from podtally.sources.batch_log import BatchLog
 from podtally.sources.scratch import checkpointed
@@ -49,14 +49,13 @@ class UploadStore:
         A file is a duplicate if its source has sent the same format and text before.
         """
         # Only ids meet the ledger, so the text of known uploads is never shuffled.
-        new_ids = checkpointed(
+        new_ids = Lookup.of_result(
             uploads.select("upload_id").join(self.ledger(), "upload_id", "left_anti")
         )
-        id_bytes = measure_bytes(new_ids)
-        if not id_bytes:
+        if new_ids.is_empty:
             return
         fingerprint = F.concat_ws(":", F.sha2("body", 256), "file_format")
-        new = join_lookup(uploads, new_ids, ["upload_id"], "left_semi", lookup_bytes=id_bytes)
+        new = join_lookup(uploads, new_ids, ["upload_id"], "left_semi")
         screened = screen_uploads(
             new.withColumn("fingerprint", fingerprint),
             mappings,
@@ -83,10 +82,9 @@ class UploadStore:
             "CASE WHEN original <> upload_id THEN 'duplicate'"
             " WHEN status = 'accepted' THEN 'loaded' ELSE 'refused' END"
         )
-        return join_skewed(verdicts, originals, _SAME_FILE).withColumns(
-            {
-                "outcome": outcome,
-                "duplicate_of": F.nullif("original", "upload_id"),
-                "events_loaded": F.when(outcome == "loaded", F.expr("records - listed")).otherwise(0),
-            }
+        return (
+            join_skewed(verdicts, originals, _SAME_FILE)
+            .withColumn("outcome", outcome)
+            .withColumn("duplicate_of", F.nullif("original", "upload_id"))
+            .withColumn("events_loaded", F.expr("if(outcome = 'loaded', records - listed, 0)"))
         )

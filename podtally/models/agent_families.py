@@ -7,8 +7,9 @@ from podtally.operators.joins import join_skewed
 from podtally.operators.players import RuleList
 from podtally.sources.scratch import checkpointed
 
-# A word is a run of letters that stands alone. Versions, install tokens and URLs hold none.
-_WORD = r"\w++://[^\s;)]*+|\w++/[0-9a-fA-F-]{8,}+|\b([A-Za-z][A-Za-z]++)\b"
+# A word is a run of letters that stands alone, with the slash that announces its version.
+# URLs and install tokens are skipped.
+_WORD = r"\w++://[^\s;)]*+|\w++/[0-9a-fA-F-]{8,}+|\b([A-Za-z]{2,}+\b/?)"
 
 
 def agent_families(events: DataFrame, rules: RuleList) -> DataFrame:
@@ -17,7 +18,8 @@ def agent_families(events: DataFrame, rules: RuleList) -> DataFrame:
     An agent's *shape* is its words without versions and tokens. A platform's words stand beside
     many products, and a product's name beside none. So each shape is first named after its
     rarest word, or its rule, and then joins the family of its word that the fewest such names
-    share, the first on a tie. No two agents are ever compared with each other.
+    share. On a tie, the first word that leads the agent or has a version wins. No two agents
+    are ever compared with each other.
 
     ``known_agents_matched`` warns of agents with a rule that have the family's word too, so that
     the new rule belongs after theirs. An agent without a word is a family of its own.
@@ -32,7 +34,9 @@ def agent_families(events: DataFrame, rules: RuleList) -> DataFrame:
         agents.where("shape <> ''")
         .groupBy("shape", F.coalesce(F.col("rule_no").cast("string"), F.lit("")).alias("rule"))
         .agg(F.count("*").alias("agents"))
-        .selectExpr("*", "posexplode(split(shape, ' ')) AS (position, spelling)")
+        .selectExpr("*", "posexplode(split(shape, ' ')) AS (position, token)")
+        .withColumn("is_remark", F.expr("position > 0 AND NOT endswith(token, '/')"))
+        .withColumn("spelling", F.substring_index("token", "/", 1))
         .withColumn("word", F.lower("spelling"))
     )
     members = join_skewed(
@@ -72,7 +76,7 @@ def _family_of_shapes(uses: DataFrame) -> DataFrame:
             F.expr("sum(if(rule = '', 0, agents))").alias("known_agents"),
         )
     )
-    choice = F.min(F.struct("products", "position", "word", "spelling", "known_agents"))
+    choice = F.min(F.struct("products", "is_remark", "position", "word", "spelling", "known_agents"))
     return (
         join_skewed(uses.where("rule = ''"), spread, ["word"])
         .groupBy("shape")

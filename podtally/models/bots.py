@@ -36,7 +36,8 @@ _FEATURES = (
 def client_behaviour(events: DataFrame) -> DataFrame:
     """Each client's ``features``, made of its times, methods, ranges and episodes only.
 
-    A visit is one episode on one day. Every step is mergeable, so a busy client is no burden.
+    A visit is one episode on one day. Active hours and days, up to 64, are kept as bits, so every
+    step is mergeable and a busy client is no burden.
     """
     counts = {
         "requests": F.count("*"),
@@ -59,7 +60,7 @@ def client_behaviour(events: DataFrame) -> DataFrame:
     clients = visits.groupBy(*LISTENER).agg(
         *[F.sum(name).alias(name) for name in counts],
         F.count("*").alias("visits"),
-        F.size(F.collect_set("day")).alias("days"),
+        F.expr("bit_count(bit_or(shiftleft(1L, pmod(unix_date(day), 64))))").alias("days"),
         F.bit_count(F.bit_or("hour_bits")).alias("hours"),
         F.expr("max(last_second) - min(first_second)").alias("active_seconds"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from podtally.functions.requests import asks_for_whole_file, download_id, is_audio_fetch, is_probe
 from podtally.functions.times import format_time
 from podtally.models.training import is_held_out
-from podtally.operators.joins import join_lookup, measure_bytes
+from podtally.operators.joins import Lookup, join_lookup
 from podtally.operators.lookback import generic_downloads
 from podtally.operators.players import Players
 from podtally.schemas import DOWNLOAD_KEY
@@ -31,21 +31,19 @@ def app_shares(events: DataFrame, rules: Players, iterations: int = 10) -> DataF
     apps in proportion to their shares. Downloads with the same candidates act alike, so the
     iterations run on one weighted row per agent and set of candidates.
     """
-    cases = checkpointed(
+    cases = Lookup.of_result(
         generic_downloads(events, rules)
         .where("size(candidates) > 0")
         .groupBy("user_agent", F.sort_array("candidates.app").alias("apps"))
         .agg(F.count("*").alias("downloads"))
     )
-    # The table of units names no agent or app that the cases do not, so their size bounds it.
-    lookup_bytes = measure_bytes(cases) * 2
-    weighted = cases.withColumn("weights", F.expr("array_repeat(1D, size(apps))"))
-    units = _share_out(weighted)
+    units = _share_out(cases.rows.withColumn("weights", F.expr("array_repeat(1D, size(apps))")))
     for _ in range(iterations - 1):
         by_agent = units.groupBy("user_agent").agg(
             F.map_from_entries(F.collect_list(F.struct("app", "units"))).alias("units")
         )
-        weighted = join_lookup(cases, by_agent, ["user_agent"], lookup_bytes=lookup_bytes)
+        # The units add one number to each app that the cases name, so the cases bound their size.
+        weighted = join_lookup(cases.rows, Lookup(by_agent, 2 * cases.size), ["user_agent"])
         units = _share_out(weighted.withColumn("weights", F.expr("transform(apps, a -> units[a])")))
     share = F.col("units") / F.sum("units").over(Window.partitionBy("user_agent"))
     return units.select("user_agent", "app", "candidate_downloads", share.alias("app_share"))
@@ -103,4 +101,5 @@ def predict_apps(events: DataFrame, rules: Players) -> DataFrame:
     label = F.array_position(F.lit(apps), F.col("known_app")) - 1
     model = NaiveBayes(smoothing=0.01).fit(hasher.transform(training.withColumn("label", label)))
     predicted = F.get(F.lit(apps), F.col("prediction").cast("int"))
-    return model.transform(hasher.transform(rows)).select(*columns, predicted.alias("predicted_app"))
+    scored = model.transform(hasher.transform(rows))
+    return scored.select(*columns, predicted.alias("predicted_app"))

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from podtally.operators.joins import join_lookup
+from podtally.operators.joins import Lookup, join_lookup
 
 
-def with_catalog(rows: DataFrame, catalog: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_catalog(
+    rows: DataFrame, catalog: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
     """Add catalog columns by exact ``episode_id``. By default uncatalogued rows are left out.
 
     The catalog grows with the data, so it is measured before it is broadcast.
     """
-    return join_lookup(rows, catalog.select("episode_id", *columns), ["episode_id"], how)
+    entries = Lookup.of_table(catalog.select("episode_id", *columns))
+    return join_lookup(rows, entries, ["episode_id"], how)

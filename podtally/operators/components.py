@@ -1,12 +1,9 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podtally.operators.joins import join_skewed
-from podtally.sources.scratch import checkpointed
+from podtally.operators.joins import Lookup, join_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,31 +14,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor, so even a long chain takes a logarithmic number of passes.
     """
     merges = []
-    links = checkpointed(links.select("a", "b"))
-    for seed in count():
-        merge = checkpointed(
-            links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    graph = Lookup.of_result(links.select("a", "b"))
+    while not (merges and graph.is_empty):
+        order = F.xxhash64("neighbour", F.lit(len(merges)))
+        merge = Lookup.of_result(
+            graph.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
             .groupBy("node")
-            .agg(F.min_by("neighbour", F.xxhash64("neighbour", F.lit(seed))).alias("component"))
+            .agg(F.min_by("neighbour", order).alias("component"))
         )
         merges.append(merge)
-        links = checkpointed(
-            _follow(_follow(links, "a", merge), "b", merge)
+        graph = Lookup.of_result(
+            _follow(_follow(graph.rows, "a", merge), "b", merge)
             .where("a <> b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
-        if links.isEmpty():
-            break
 
     # From the last pass back, so that every join is only as large as the graph was then.
     components = merges.pop()
     while merges:
-        components = _follow(merges.pop(), "component", components)
-    return components
+        components = Lookup.of_result(_follow(merges.pop().rows, "component", components))
+    return components.rows
 
 
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
     """Replace the nodes in a column with what they were merged into."""
-    joined = join_skewed(rows, merge.toDF(column, "_into"), [column], "left")
+    targets = Lookup(merge.rows.toDF(column, "_into"), merge.size)
+    joined = join_lookup(rows, targets, [column], "left")
     return joined.withColumn(column, F.coalesce("_into", column)).drop("_into")

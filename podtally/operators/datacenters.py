@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from podtally.functions.addresses import ipv4_number, ipv4_text
 from podtally.operators.columns import computed_once
 from podtally.operators.intervals import cut_into_blocks, merge_touching, without_overlaps
-from podtally.operators.joins import join_lookup, measure_bytes
+from podtally.operators.joins import Lookup, join_lookup
 
 _BLOCK_BITS = 16
 
@@ -77,16 +77,16 @@ class DatacenterList:
         )
 
     @cached_property
-    def _bytes(self) -> int:
-        return measure_bytes(self._pieces)
+    def _size(self) -> int:
+        return Lookup.of_table(self._pieces).size
 
     def _join(self, rows: DataFrame, address: str, pieces: DataFrame, how: str) -> DataFrame:
         numbered = computed_once(rows, _number=ipv4_number(F.col(address)))
+        renamed = pieces.withColumnsRenamed({"block": "_block", "first": "_first", "last": "_last"})
         return join_lookup(
             numbered.withColumn("_block", F.shiftright("_number", _BLOCK_BITS)),
-            pieces.withColumnsRenamed({"block": "_block", "first": "_first", "last": "_last"}),
+            Lookup(renamed, self._size),
             ["_block"],
             how,
             condition=F.expr("_first <= _number AND _number <= _last"),
-            lookup_bytes=self._bytes,
         ).drop("_number", "_block", "_first", "_last")

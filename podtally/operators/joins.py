@@ -1,50 +1,75 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from podtally.sources.scratch import checkpointed
+
 BROADCAST_LIMIT_SETTING = "spark.podtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def total_bytes(frame: DataFrame, where: Column | None = None) -> Column:
-    """Aggregate: a generous estimate of the bytes that the frame's rows take in memory."""
-    size = F.lit(16 * (len(frame.columns) + 1)).cast("long")
-    for field in frame.schema:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that this package broadcasts."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def row_bytes(schema: StructType) -> Column:
+    """A generous estimate of the bytes that a row takes in memory."""
+    terms = [f"{16 * (len(schema) + 1)}L"]
+    for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += 4 * F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return F.coalesce(F.sum(size if where is None else F.when(where, size)), F.lit(0))
+            terms.append(f"4L * coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return F.expr(" + ".join(terms))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, with a measured upper bound of its size in bytes."""
+
+    rows: DataFrame
+    size: int
 
+    @classmethod
+    def of_table(cls, table: DataFrame) -> "Lookup":
+        """Measure rows that are cheap to read again."""
+        return cls(table, table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0)
 
-def measure_bytes(frame: DataFrame) -> int:
-    """Run a job that measures the frame."""
-    return frame.agg(total_bytes(frame)).first()[0]
+    @classmethod
+    def of_result(cls, result: DataFrame) -> "Lookup":
+        """Compute rows into a checkpoint, measuring them on the way."""
+        measure = Observation()
+        rows = checkpointed(result.observe(measure, F.sum(row_bytes(result.schema)).alias("size")))
+        return cls(rows, measure.get["size"] or 0)
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size == 0
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= broadcast_limit(self.rows.sparkSession)
 
 
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: Lookup,
     on: Sequence[str],
     how: str = "inner",
     *,
     condition: Column | None = None,
-    lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join many rows to a lookup: by broadcast if its measured size allows, else by shuffle.
-
-    The lookup is measured here unless the caller knows ``lookup_bytes``, so it should be a
-    stored table or a checkpoint.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= limit:
-        return _join(rows, F.broadcast(lookup), on, how, condition)
-    return join_skewed(rows, lookup, on, how, condition=condition)
+    """Join many rows to a lookup: by broadcast if its size allows, else by a splittable shuffle."""
+    if lookup.fits_broadcast:
+        return _join(rows, F.broadcast(lookup.rows), on, how, condition)
+    return join_skewed(rows, lookup.rows, on, how, condition=condition)
 
 
 def join_skewed(

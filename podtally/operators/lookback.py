@@ -50,10 +50,9 @@ def with_earlier_agents(events: DataFrame, lookback: int = LOOKBACK_SECONDS) ->
         sightings(events.where(~has_generic_agent()))
         .groupBy("encoded_ip", "user_agent", "unix_time")
         .agg(F.count("*").alias("copies"))
-        .withColumn("_cell", cells_in_reach(lookback))
-        .repartition("encoded_ip", "_cell")
-        .groupBy("encoded_ip", "_cell", "user_agent")
+        .groupBy("encoded_ip", "user_agent", own_cell(lookback).alias("cell"))
         .agg(F.collect_list(F.struct("unix_time", "copies")).alias("times"))
+        .withColumn("_cell", F.expr("explode(array(cell, cell + 1))"))
         .groupBy("encoded_ip", "_cell")
         .agg(F.collect_list(F.struct("user_agent", "times")).alias("_seen"))
     )
@@ -72,7 +71,8 @@ def with_earlier_agents(events: DataFrame, lookback: int = LOOKBACK_SECONDS) ->
         .select(*events.columns, F.unix_seconds("event_ts").alias("unix_time"))
         .withColumn("_cell", own_cell(lookback))
     )
-    return join_skewed(requests, cells, ["encoded_ip", "_cell"], "left").select(
+    # Spark's size estimate ignores the lists, and must not tempt it into a broadcast.
+    return join_skewed(requests, cells.hint("merge"), ["encoded_ip", "_cell"], "left").select(
         *events.columns,
         F.coalesce(newest_first.cast(_ENTRIES_TYPE), F.array()).alias("ip_user_agents"),
     )
@@ -121,7 +121,7 @@ def generic_downloads(
 
 
 def newest_matches(seen: DataFrame, lookback: int = LOOKBACK_SECONDS) -> DataFrame:
-    """For each generic one of some distinct sightings, the newest informative one before it.
+    """For each generic one of some sightings, the newest informative one before it.
 
     Gives ``earlier_agent``, ``earlier_time`` and the number of distinct ``other_agents``. No
     pairs are formed. An agent adds one to a cell's running count when it comes into view and
@@ -140,6 +140,7 @@ def newest_matches(seen: DataFrame, lookback: int = LOOKBACK_SECONDS) -> DataFra
             "stack(2, unix_time + 1, 1, struct(unix_time, user_agent), until, -1, NULL)"
             " AS (second, step, sighting)",
         )
+        .where(f"second < (cell + 1) * {lookback}")
     )
     asked = generic.select(
         "encoded_ip",

@@ -10,7 +10,7 @@ position filter of set-similarity joins (Xiao, Wang, Lin and Yu, WWW 2008).
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podtally.operators.joins import join_in_tiles, join_lookup, join_skewed, measure_bytes
+from podtally.operators.joins import Lookup, join_in_tiles, join_lookup, join_skewed
 from podtally.schemas import LISTENER
 from podtally.sources.scratch import checkpointed
 
@@ -23,17 +23,16 @@ def top_overlaps(audiences: DataFrame, places: int = 5, wide_above: int = 128) -
     ``audiences`` is a stored table of distinct listeners and shows. A listener with more than
     ``wide_above`` shows is wide, which changes the method and never the result.
     """
-    wide = checkpointed(
+    wide = Lookup.of_result(
         audiences.groupBy(*LISTENER)
         .agg(F.count("*").alias("shows"))
         .where(F.col("shows") > max(wide_above, places))
     )
-    wide_bytes = measure_bytes(wide)
-    pairs = _count_pairs(join_lookup(audiences, wide, LISTENER, "anti", lookup_bytes=wide_bytes))
-    if not wide_bytes:
+    pairs = _count_pairs(join_lookup(audiences, wide, LISTENER, "left_anti"))
+    if wide.is_empty:
         return _best(pairs, places)
 
-    search = _WideSearch(audiences, wide, places)
+    search = _WideSearch(audiences, wide.rows, places)
     first_scores = pairs.union(search.seeds().withColumn("shared", F.lit(0)))
     scored = search.score(first_scores.groupBy(_PAIR).agg(F.sum("shared").alias("shared")))
     best = checkpointed(_best(scored, places))
@@ -73,7 +72,7 @@ class _WideSearch:
 
     def __init__(self, audiences: DataFrame, wide: DataFrame, places: int):
         self._places = places
-        numbered = checkpointed(
+        numbered = Lookup.of_result(
             wide.orderBy("shows", *LISTENER).withColumn("listener", F.monotonically_increasing_id())
         )
         whole_show = Window.partitionBy("show_id")

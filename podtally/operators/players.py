@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from podtally.errors import RuleListError
 from podtally.operators.columns import computed_once
-from podtally.operators.joins import join_lookup, total_bytes
+from podtally.operators.joins import Lookup, broadcast_limit, join_lookup, row_bytes
 from podtally.sources.scratch import checkpointed
 
 UNKNOWN = "Unknown"
 PLAYER_NAMES = ("app", "device", "os")
-PLAYER_COLUMNS = ("rule_no", *PLAYER_NAMES, "bot", "label")
+PLAYER_COLUMNS = {
+    "rule_no": "long",
+    **dict.fromkeys(PLAYER_NAMES, "string"),
+    "bot": "boolean",
+    "label": "string",
+}
 
 # The pattern of the built-in rule, by which a client that does not name itself is a bot.
 BLANK_AGENT_PATTERN = r"^(|\s+)$"
@@ -23,11 +28,6 @@ BLANK_AGENT_PATTERN = r"^(|\s+)$"
 # The rules become one expression, so a table that is too long to be a rule list is refused.
 MAX_RULES = 20_000
 
-_PLAYERS_TYPE = (
-    "array<struct<rule_no: long, app: string, device: string, os: string, bot: boolean,"
-    " label: string>>"
-)
-
 
 class Rule(NamedTuple):
     rule_no: int | None
@@ -72,7 +72,7 @@ class RuleList:
 
     def for_traffic(self, traffic: DataFrame) -> "Players":
         """The fastest way to classify these rows, and any rows derived from them."""
-        return self if traffic.isStreaming else PlayerIndex(self.classify_agents(traffic))
+        return self if traffic.isStreaming else PlayerIndex(self, traffic)
 
     def classify_agents(self, traffic: DataFrame) -> DataFrame:
         """One row per distinct agent, with its player and its number of ``requests``."""
@@ -81,23 +81,27 @@ class RuleList:
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the named player columns, or all of them, by each row's ``user_agent``."""
-        branches = [f"WHEN {_matches(rule)} THEN {place}" for place, rule in enumerate(self._rules)]
-        first_match = F.expr(f"CASE {' '.join(branches)} ELSE {len(self._rules)} END")
-        players = [
-            {name: getattr(rule, name) for name in PLAYER_COLUMNS}
-            for rule in [*self._rules, _NO_MATCH]
-        ]
-        player = F.from_json(F.lit(json.dumps(players)), _PLAYERS_TYPE)[F.col("_match")]
-        return (
-            computed_once(rows, _match=first_match)
-            .withColumns({name: player[name] for name in columns or PLAYER_COLUMNS})
-            .drop("_match")
-        )
+        return self.describe(computed_once(rows, _match=self.first_match()), *columns)
 
     def drop_bots(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose agent is no bot."""
         return self.attach(rows, "bot").where("NOT bot").drop("bot")
 
+    def first_match(self) -> Column:
+        """The position of the rule that decides ``user_agent``."""
+        branches = [f"WHEN {_matches(rule)} THEN {place}" for place, rule in enumerate(self._rules)]
+        return F.expr(f"CASE {' '.join(branches)} ELSE {len(self._rules)} END")
+
+    def player_column(self, name: str) -> Column:
+        """One player column of the rule at the position ``_match``."""
+        values = json.dumps([getattr(rule, name) for rule in [*self._rules, _NO_MATCH]])
+        return F.get(F.from_json(F.lit(values), f"array<{PLAYER_COLUMNS[name]}>"), "_match")
+
+    def describe(self, matched: DataFrame, *columns: str) -> DataFrame:
+        """Replace the position ``_match`` with the named player columns, or all of them."""
+        named = {name: self.player_column(name) for name in columns or PLAYER_COLUMNS}
+        return matched.withColumns(named).drop("_match")
+
     def all_matches(self) -> Column:
         """The ``rule_no`` of every rule that matches ``user_agent``, deciding or not."""
         numbers = [
@@ -125,39 +129,58 @@ class RuleList:
 
 
 class PlayerIndex:
-    """The distinct agents of some traffic, each classified once.
+    """The distinct agents of some traffic, each matched against the rules once.
 
-    Trying the whole list costs some hundred times more than a hash lookup, and agents repeat
-    a great deal. The index is measured as it is stored, which decides how it is joined. Bots
-    are measured apart, as they stay few when install tokens multiply the other agents.
+    Trying the list costs about a hundred times as much as a hash lookup, and agents repeat a
+    great deal. The index is measured as it is stored. If it is too large to broadcast, only its
+    most frequent agents are, and the rare ones are matched row by row. Either way the traffic is
+    not shuffled, so it does not matter that a few agents make most of it.
     """
 
-    def __init__(self, classified: DataFrame):
-        sizes = Observation()
-        measured = classified.observe(
-            sizes,
-            total_bytes(classified).alias("agents"),
-            total_bytes(classified.select("user_agent"), where=F.col("bot")).alias("bots"),
+    def __init__(self, rules: RuleList, traffic: DataFrame):
+        self._rules = rules
+        counted = traffic.groupBy("user_agent").agg(F.count("*").alias("requests"))
+        matched = computed_once(counted, _match=rules.first_match())
+        size, is_bot = row_bytes(matched.schema), rules.player_column("bot")
+        totals = Observation()
+        self._agents = checkpointed(
+            matched.observe(
+                totals,
+                F.sum("requests").alias("requests"),
+                F.sum(size).alias("size"),
+                F.sum(F.when(is_bot, size)).alias("bot_size"),
+            )
         )
-        self.agents = checkpointed(measured)
-        self._bytes = sizes.get
+        self.requests = totals.get["requests"] or 0
+        # Bots stay few when install tokens multiply the other agents, so they are measured apart.
+        bots = self._agents.where(is_bot).select("user_agent")
+        self._bots = Lookup(bots, totals.get["bot_size"] or 0)
+        self._all = Lookup(self._agents.drop("requests"), totals.get["size"] or 0)
 
     def for_traffic(self, traffic: DataFrame) -> "PlayerIndex":
         """This index, for rows derived from the traffic that it was built on."""
         return self
 
-    def attach(self, rows: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
-        """Add the named player columns, or all of them. ``where`` keeps only some players."""
-        lookup = self.agents if where is None else self.agents.where(where)
-        lookup = lookup.select("user_agent", *(columns or PLAYER_COLUMNS))
-        return join_lookup(rows, lookup, ["user_agent"], lookup_bytes=self._bytes["agents"])
+    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add the named player columns, or all of them, by each row's ``user_agent``."""
+        if self._all.fits_broadcast:
+            return self._rules.describe(join_lookup(rows, self._all, ["user_agent"]), *columns)
+        # An agent may take as large a share of the broadcast's bytes as it has of the requests.
+        limit = broadcast_limit(rows.sparkSession)
+        allowance = F.col("requests") * (limit / max(self.requests, 1))
+        frequent = self._agents.where(row_bytes(self._agents.schema) <= allowance)
+        known = Lookup(frequent.selectExpr("user_agent", "_match AS _known"), limit)
+        matched = computed_once(
+            join_lookup(rows, known, ["user_agent"], "left"),
+            _match=F.coalesce("_known", self._rules.first_match()),
+        )
+        return self._rules.describe(matched.drop("_known"), *columns)
 
     def drop_bots(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose agent is no bot."""
-        bots = self.agents.where("bot").select("user_agent")
-        return join_lookup(
-            rows, bots, ["user_agent"], "left_anti", lookup_bytes=self._bytes["bots"]
-        )
+        if self._bots.fits_broadcast:
+            return join_lookup(rows, self._bots, ["user_agent"], "left_anti")
+        return self.attach(rows, "bot").where("NOT bot").drop("bot")
 
 
 Players = RuleList | PlayerIndex

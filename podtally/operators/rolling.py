@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from podtally.functions.times import DAY, HOUR, MICROS, format_time
 from podtally.operators.downloads import audio_fetches
-from podtally.operators.joins import join_lookup, measure_bytes
+from podtally.operators.joins import Lookup, join_lookup
 from podtally.operators.players import Players
 from podtally.schemas import DOWNLOAD_KEY
-from podtally.sources.scratch import checkpointed
 
 _WINDOW = DAY * MICROS
 
@@ -37,20 +36,19 @@ def rolling_downloads(events: DataFrame, rules: Players, group_rows: int = 50_00
     Keys with more than ``group_rows`` events are thinned before they are walked.
     """
     keyed = events.withColumn("key_hash", F.xxhash64(*DOWNLOAD_KEY))
-    busy_keys = checkpointed(
+    busy_keys = Lookup.of_result(
         keyed.groupBy("key_hash").count().where(F.col("count") > group_rows).drop("count")
     )
-    busy_bytes = measure_bytes(busy_keys)
     players = rules.for_traffic(events)
 
     def fetches(side: str) -> DataFrame:
-        rows = join_lookup(keyed, busy_keys, ["key_hash"], side, lookup_bytes=busy_bytes)
+        rows = join_lookup(keyed, busy_keys, ["key_hash"], side)
         return audio_fetches(rows, players).selectExpr(
             *DOWNLOAD_KEY, "unix_micros(event_ts) AS at", "1L AS fetches"
         )
 
     walkable = fetches("left_anti")
-    if busy_bytes:
+    if not busy_keys.is_empty:
         busy = fetches("left_semi").groupBy(*DOWNLOAD_KEY, "at")
         thinned = busy.agg(F.sum("fetches").alias("fetches"))
         for width in _BAND_WIDTHS:

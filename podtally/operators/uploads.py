@@ -14,7 +14,7 @@ from podtally.functions.addresses import salt_per_row, shared_salt
 from podtally.functions.text import trimmed
 from podtally.operators.cleaning import anonymise, check_requests, fault_names, is_rejected
 from podtally.operators.datacenters import DatacenterList
-from podtally.operators.joins import join_lookup, join_skewed
+from podtally.operators.joins import Lookup, join_lookup, join_skewed
 from podtally.operators.log_records import list_keys, split_records
 from podtally.schemas import EVENT_FIELDS, TEXT_FIELDS
 from podtally.sources.scratch import staged
@@ -91,7 +91,8 @@ def screen_uploads(
 
 def _with_mappings(uploads: DataFrame, mappings: Mappings) -> DataFrame:
     if isinstance(mappings, DataFrame):
-        return join_lookup(uploads, mappings.select("source_id", "mappings"), ["source_id"], "left")
+        sources = Lookup.of_table(mappings.select("source_id", "mappings"))
+        return join_lookup(uploads, sources, ["source_id"], "left")
     entries = [F.struct(F.lit(key), F.lit(field)) for key, field in (mappings or {}).items()]
     return uploads.withColumn("mappings", F.array(*entries).cast(_MAPPINGS_TYPE))
 

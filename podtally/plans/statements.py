@@ -18,8 +18,12 @@ def has_statement(query: str) -> bool:
 
 
 def statement(query: str) -> str:
-    """The named query's SQL, with the definitions that it uses in front."""
-    text = (_FOLDER / f"{query}.sql").read_text(encoding="utf-8")
+    """The named query's complete SQL."""
+    return with_definitions((_FOLDER / f"{query}.sql").read_text(encoding="utf-8"))
+
+
+def with_definitions(text: str) -> str:
+    """A statement with the shared definitions that it uses in front."""
     definitions = [f"{name} AS (\n{body})" for name, body in _definitions(text).items()]
     if not definitions:
         return text

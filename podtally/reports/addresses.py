@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from podtally.functions.times import HOUR, occupied_windows
 from podtally.operators.components import connected_components
 from podtally.operators.downloads import daily_downloads
-from podtally.operators.joins import join_lookup, join_skewed
+from podtally.operators.joins import Lookup, join_lookup, join_skewed
 from podtally.operators.players import Players
 from podtally.schemas import LISTENER
 from podtally.sources.scratch import checkpointed, staged
@@ -49,10 +49,10 @@ def linked_addresses(events: DataFrame, rules: Players, rare_up_to: int = 3) ->
         .where(F.col("addresses").between(2, rare_up_to))
     )
     links = join_skewed(listeners.toDF("b", "user_agent"), rare_agents, ["user_agent"])
-    members = checkpointed(
+    members = Lookup.of_table(
         connected_components(links.where("a <> b")).withColumnRenamed("node", "encoded_ip")
     )
-    sizes = members.groupBy("component").agg(
+    sizes = members.rows.groupBy("component").agg(
         F.min("encoded_ip").alias("group_id"), F.count("*").alias("group_size")
     )
     counts = (
@@ -63,4 +63,5 @@ def linked_addresses(events: DataFrame, rules: Players, rare_up_to: int = 3) ->
             F.count_distinct("user_agent", "episode_id", "download_day").alias("merged_downloads"),
         )
     )
-    return join_skewed(members, sizes.join(counts, "component"), ["component"]).drop("component")
+    groups = sizes.join(counts, "component")
+    return join_skewed(members.rows, groups, ["component"]).drop("component")

@@ -56,11 +56,8 @@ def unknown_agents(events: DataFrame, rules: RuleList) -> DataFrame:
     index = rules.for_traffic(events)
     unplaced = ~F.col("bot") & (F.col("app") == UNKNOWN) & (F.col("os") == UNKNOWN)
     groups = request_groups(
-        index.attach(events, "rule_no", where=unplaced),
-        key=[*DOWNLOAD_KEY, "rule_no"],
-        requests=F.count("*"),
+        index.attach(events).where(unplaced), key=[*DOWNLOAD_KEY, "rule_no"], requests=F.count("*")
     )
-    all_requests = index.agents.agg(F.sum("requests")).scalar()
     return (
         groups.groupBy(*LISTENER, F.col("rule_no").isNotNull().alias("has_rule"))
         .agg(
@@ -77,7 +74,7 @@ def unknown_agents(events: DataFrame, rules: RuleList) -> DataFrame:
             "user_agent",
             "has_rule",
             "requests",
-            (100.0 * F.col("requests") / all_requests).alias("traffic_percent"),
+            (100.0 * F.col("requests") / index.requests).alias("traffic_percent"),
             "addresses",
             "downloads",
         )

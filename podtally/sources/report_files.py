@@ -20,7 +20,8 @@ REPORT_FILES = {
 def write_reports(lines: DataFrame, folder: str) -> None:
     """Write ``(report, label, downloads)`` lines as one headerless file per report.
 
-    A report without lines is an empty file. Each file appears whole, in place of an earlier one.
+    Lines are sorted, and a report without any is an empty file. Each file appears whole, in
+    place of an earlier one.
     """
     _write_report_sets(lines.withColumn("report_set", F.lit(0)), folder, {0: folder})
 
@@ -37,16 +38,19 @@ def _write_report_sets(lines: DataFrame, folder: str, targets: Mapping[int, str]
     with WorkFolder(Location(spark, folder), "_reports") as work:
         # A single file needs a single writer, so the counting ends before this last shuffle.
         (
-            lines.repartition("report_set", "report")
-            .sortWithinPartitions("report_set", "report", "label", "downloads")
-            .select("report_set", "report", F.concat_ws(",", label, "downloads"))
-            .write.partitionBy("report_set", "report")
+            lines.select(
+                F.concat_ws("_", "report", "report_set").alias("file"),
+                F.concat_ws(",", label, "downloads").alias("line"),
+            )
+            .repartition("file")
+            .sortWithinPartitions("file", "line")
+            .write.partitionBy("file")
             .option("maxRecordsPerFile", 0)
             .text((work / "parts").path, compression="none")
         )
         for report_set, target in targets.items():
             for report, file_name in REPORT_FILES.items():
-                written = work / f"parts/report_set={report_set}/report={report}"
+                written = work / f"parts/file={report}_{report_set}"
                 file = Location(spark, target) / file_name
                 parts = written.values("part-")
                 if parts:
@@ -62,6 +66,8 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_source_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all sources' reports, as ``(source_id, report, label, downloads)``."""
+    if not Location(spark, folder).values("source_id="):
+        return spark.read.csv([], "source_id long, report string, label string, downloads long")
     source_id = F.regexp_extract("file_path", r"source_id=(-?\d+)/[^/]+$", 1).cast("long")
     lines = _read_report_sets(spark, f"{folder}/source_id=*")
     return lines.select(source_id.alias("source_id"), "report", "label", "downloads")

@@ -74,7 +74,7 @@ class LookbackStream(StreamJob):
         near = join_skewed(
             stored.withColumn("cell", cell), cells.distinct(), ["encoded_ip", "cell"], "left_semi"
         )
-        return checkpointed(near.drop("day", "cell").distinct())
+        return checkpointed(near.drop("day", "cell"))
 
 
 class AgentPairStream(StreamJob):

@@ -44,9 +44,19 @@ class CountStream(StreamJob):
         )
 
     def changes(self, events: DataFrame) -> DataFrame:
-        """The stream of what is new. By default that is each download, at its first fetch."""
-        fetches = in_windows(events.where(is_audio_fetch()), 0, self._allowed_lateness, events)
-        return fetches.select(*DOWNLOAD_KEY, *WINDOW).dropDuplicates().drop("encoded_ip", "window")
+        """The stream of what is new. By default that is each download, at its first fetch.
+
+        A group is new while all its fetches are from one micro-batch, named by its time. Unlike
+        ``dropDuplicates``, an aggregate folds a busy key's rows before they are shuffled.
+        """
+        return (
+            in_windows(events.where(is_audio_fetch()), 0, self._allowed_lateness, clock=events)
+            .withColumn("batch", F.current_timestamp())
+            .groupBy(*DOWNLOAD_KEY, *WINDOW)
+            .agg(F.expr("min(batch) = max(batch)").alias("is_new"))
+            .where("is_new")
+            .select("user_agent", "episode_id", "window_start")
+        )
 
     @abstractmethod
     def increments(self, changes: DataFrame, players: Players) -> DataFrame:

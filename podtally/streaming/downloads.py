@@ -84,19 +84,18 @@ class ClosedDayStream(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self._clock.make_folder()
         ticks = self.spark.readStream.schema("delivered_at timestamp_ltz").parquet(self._clock.path)
-        # Other requests lose their key: they only show that their day had traffic.
-        keyed = stream.withColumns(
-            {name: F.when(is_audio_fetch(), F.col(name)) for name in DOWNLOAD_KEY}
+        closed_groups = (
+            in_windows(stream, allowed_lateness=0, clock=ticks.union(stream.select("delivered_at")))
+            .groupBy(*DOWNLOAD_KEY, *WINDOW)
+            .agg(F.bool_or(is_audio_fetch()).alias("has_audio"))
         )
-        distinct = (
-            in_windows(keyed, allowed_lateness=0, clock=ticks.union(stream.select("delivered_at")))
-            .select(*DOWNLOAD_KEY, *WINDOW)
-            .dropDuplicates()
+        by_agent = closed_groups.groupBy("user_agent", *WINDOW).agg(
+            F.count_if("has_audio").alias("downloads")
         )
         days = (
-            self._rules.attach(distinct, "bot")
+            self._rules.attach(by_agent, "bot")
             .groupBy(*WINDOW)
-            .agg(F.expr("count_if(user_agent IS NOT NULL AND NOT bot)").alias("downloads"))
+            .agg(F.expr("sum(if(bot, 0, downloads))").alias("downloads"))
             .select(utc_day("window_start").alias("event_day"), "downloads")
         )
         late = (

@@ -1,12 +1,12 @@
 """What all streaming jobs share: one folder for outputs and checkpoints, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from podtally.session import default_settings
+
 # State has an entry per download or request, so it is kept on disk and saved incrementally.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,21 +52,10 @@ class StreamJob(ABC):
             self._start(name, writer.trigger(availableNow=True)).awaitTermination()
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        with _state_defaults(self.spark):
+        context = self.spark.sparkContext
+        settings = dict(_STATE_SETTINGS)
+        if context.master.startswith("local"):
+            # Every partition is a state store to commit, and Spark's 200 suit only a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for a query to copy as it starts."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    local = spark.sparkContext.master.startswith("local")
-    defaults = _STATE_SETTINGS | (partitions if local else {})
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,7 +1,9 @@
 """Preparing live logs: a stream of request rows, and a stream of uploaded files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,7 +52,7 @@ class RequestStream(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         requests = request_fields(stream, self._mappings, keep=["request_id"])
-        first_copies = requests.dropDuplicates(["request_id"])
+        first_copies = _without_nearby_copies(requests).dropDuplicates(["request_id"])
         return {"events": first_copies.writeStream.foreachBatch(self._prepare)}
 
     def result(self) -> DataFrame:
@@ -116,6 +118,20 @@ class UploadStream(StreamJob):
         self._events.write(screened.events(), batch_id)
 
 
+def _without_nearby_copies(requests: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    A stream's ``dropDuplicates`` has no map-side step, and would send a flood of copies of one
+    request to a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+    return requests.mapInArrow(first_copies, requests.schema)
+
+
 def _lasting(salt: str) -> str:
     if not salt:
         raise ValueError("A stream needs a salt, or listeners would differ from batch to batch.")

@@ -27,7 +27,7 @@ def in_windows(
     allowed_lateness: int | None = None,
     clock: DataFrame | None = None,
 ) -> DataFrame:
-    """The readable events with the ``WINDOW`` columns, to be grouped or deduplicated by them.
+    """The readable events with the ``WINDOW`` columns, to be grouped by them.
 
     With ``allowed_lateness`` seconds, late events are left out and Spark drops the state of
     closed windows. ``clock`` is the stream whose ``delivered_at`` closes them, by default the
