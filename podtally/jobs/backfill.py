@@ -9,7 +9,7 @@ from podtally.functions.times import utc_day
 from podtally.operators.downloads import as_download_records, find_downloads, readable
 from podtally.operators.players import RuleList
 from podtally.schemas import DOWNLOAD_FIELDS
-from podtally.sources.folders import Location
+from podtally.sources.folders import Location, output_path
 
 _COLUMNS = ", ".join(f"{name} string" for name in (*DOWNLOAD_FIELDS, "rule_list"))
 
@@ -19,7 +19,7 @@ class DownloadArchive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._days = Location(spark, folder) / "downloads"
+        self._days = Location(spark, output_path(spark, folder, "downloads"))
 
     def read(self) -> DataFrame:
         """The stored records with their ``rule_list`` and ``download_day``."""
@@ -37,14 +37,9 @@ class DownloadArchive:
         Earlier days are not touched. The new days depend on the events alone, so a stopped or
         repeated run can simply be run again.
         """
-        first_day = effective.isoformat() if effective else ""
-        if effective:
-            # A zone moves the date by a day at most, and a test on the text reaches the scan.
-            day_before = effective - datetime.timedelta(days=1)
-            events = events.where(F.col("event_time") >= day_before.isoformat())
         players = rules.for_traffic(events)
         if effective:
-            events = readable(events).where(utc_day("event_ts") >= effective)
+            events = _from_day(events, effective)
         downloads = find_downloads(events, players).withColumns(
             {"rule_list": F.lit(rule_list), "download_day": utc_day("window_start")}
         )
@@ -59,6 +54,12 @@ class DownloadArchive:
             .parquet(self._days.path, mode="overwrite")
         )
         for day in set(self._days.values("download_day=")) - set(written.get["days"]):
-            if day >= first_day:
+            if not effective or day >= effective.isoformat():
                 emptied = self._days / f"download_day={day}"
                 records.drop("download_day").limit(0).write.parquet(emptied.path, mode="overwrite")
+
+
+def _from_day(events: DataFrame, day: datetime.date) -> DataFrame:
+    # A zone moves the date by a day at most, and this test on the text reaches the file scan.
+    near = events.where(F.col("event_time") >= (day - datetime.timedelta(days=1)).isoformat())
+    return readable(near).where(utc_day("event_ts") >= day)

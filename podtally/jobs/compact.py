@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from podtally.functions.times import format_time, utc_day
 from podtally.operators.downloads import with_instant
 from podtally.schemas import EVENT_FIELDS
+from podtally.sources.folders import output_path
 from podtally.sources.tables import EVENT_COLUMNS, TABLE_SCHEMAS, write_table
 
 _STORE_COLUMNS = f"{EVENT_COLUMNS}, copies long, first_delivered string, event_day date"
@@ -18,8 +19,8 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._events = f"{folder}/events"
-        self._quarantine = f"{folder}/quarantine"
+        self._events = output_path(spark, folder, "events")
+        self._quarantine = output_path(spark, folder, "quarantine")
 
     def rewrite(self, delivered: DataFrame) -> None:
         """Replace the store with these events. Times compare as instants, however spelled."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from podtally.operators.downloads import as_download_records, request_groups
 from podtally.operators.players import RuleList
 from podtally.operators.rollups import report_lines
+from podtally.sources.folders import output_path
 from podtally.sources.record_files import DOWNLOAD_FILES, EVENT_FILES
 from podtally.sources.report_files import read_reports, write_reports
 
@@ -33,12 +34,16 @@ class Counted:
 
 def write_downloads(
     events: DataFrame,
-    path: str,
+    output: str,
     rules: RuleList,
     offset: int | None = 0,
     record_format: str = "avro",
 ) -> Downloads:
-    """Write the download records for windows that start ``offset`` seconds after UTC midnight."""
+    """Write the download records to ``<output>/downloads``.
+
+    Windows start ``offset`` seconds after UTC midnight.
+    """
+    path = output_path(events.sparkSession, output, "downloads")
     players = rules.for_traffic(events)
     tally = Observation()
     # Unreadable times are tallied as groups, in the writing stage, where no retry counts twice.
@@ -70,6 +75,6 @@ def count_downloads(
     so the two always agree and the events are grouped only once.
     """
     events = EVENT_FILES.read(spark, events_path, events_format)
-    downloads = write_downloads(events, f"{output}/downloads", rules, offset, record_format)
+    downloads = write_downloads(events, output, rules, offset, record_format)
     write_reports(report_lines(downloads.records, offset), output)
     return Counted(downloads, read_reports(spark, output))

@@ -15,7 +15,7 @@ from podtally.operators.joins import Lookup, join_lookup
 from podtally.operators.players import RuleList
 from podtally.operators.rollups import report_lines
 from podtally.schemas import DOWNLOAD_KEY
-from podtally.sources.folders import Location
+from podtally.sources.folders import Location, output_path
 from podtally.sources.record_files import DOWNLOAD_FILES
 from podtally.sources.report_files import read_source_reports, write_source_reports
 from podtally.sources.scratch import staged
@@ -95,7 +95,7 @@ def report_by_source(
     )
     records = staged(as_download_records(downloads, players, *source), "downloads")
 
-    folder = f"{output}/sources"
+    folder = output_path(spark, output, "sources")
     DOWNLOAD_FILES.write(
         records, folder, record_format, folder_by=["source_id"], only_their_folders=True
     )

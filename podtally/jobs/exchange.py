@@ -12,6 +12,7 @@ from podtally.operators.catalog import with_catalog
 from podtally.operators.downloads import readable, request_groups
 from podtally.operators.players import RuleList
 from podtally.schemas import DOWNLOAD_KEY, EVENT_FIELDS
+from podtally.sources.folders import output_path
 from podtally.sources.record_files import EVENT_FILES
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def export_by_show(events: DataFrame, catalog: DataFrame, output: str) -> ShowEx
     if uncatalogued := total - exported:
         log.warning("%d events belong to no show and are not exported.", uncatalogued)
 
-    folder = f"{output}/shows"
+    folder = output_path(events.sparkSession, output, "shows")
     catalogued = with_show.where("show_id IS NOT NULL").select("show_id", *EVENT_FIELDS)
     # Rebalancing gives a small show one file, and spreads a large show over many tasks.
     EVENT_FILES.write(catalogued.hint("rebalance", "show_id"), folder, folder_by=["show_id"])
@@ -51,7 +52,7 @@ def audit_sample(events: DataFrame, output: str, rules: RuleList, digits: int =
     An event is sampled if its download id starts with ``digits`` zeros, one in ``16 ** digits``.
     All events of a download share that id, so the sample's count scales up without bias.
     """
-    path = f"{output}/sample"
+    path = output_path(events.sparkSession, output, "sample")
     EVENT_FILES.write(events.where(download_id().startswith("0" * digits)), path)
     sample = EVENT_FILES.read(events.sparkSession, path)
     marked = readable(rules.for_traffic(sample).attach(sample, "bot"))

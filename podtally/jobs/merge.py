@@ -1,26 +1,20 @@
 """A download table that is kept current by merging each delivery of events into it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podtally.functions.requests import download_id, is_audio_fetch
+from podtally.functions.requests import is_audio_fetch
 from podtally.functions.times import format_time, utc_day
-from podtally.operators.downloads import readable, request_groups
-from podtally.operators.players import Players, RuleList
-from podtally.schemas import DOWNLOAD_FIELDS
+from podtally.operators.downloads import labelled_records, readable, request_groups
+from podtally.operators.players import RuleList
 from podtally.sources.merged_table import MergedTable
 
 _GROUP_COLUMNS = (
     "encoded_ip string, user_agent string, episode_id string, window_start timestamp_ltz,"
-    " app string, first_ts timestamp_ltz, counted_at timestamp_ltz, window_day date"
+    " label string, first_ts timestamp_ltz, counted_at timestamp_ltz, window_day date"
 )
 
 
-def first_audio_delivery() -> Column:
-    """Aggregate: when the group's first audio fetch was delivered, or null if it has none."""
-    return F.min(F.when(is_audio_fetch(), F.col("delivered_at")))
-
-
 class DownloadTable:
     """Request groups by day, of which those with an audio fetch are the downloads.
 
@@ -30,7 +24,7 @@ class DownloadTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        combine = {"app": F.min, "first_ts": F.min, "counted_at": F.min}
+        combine = {"label": F.min, "first_ts": F.min, "counted_at": F.min}
         self._groups = MergedTable(spark, folder, _GROUP_COLUMNS, combine, day="window_day")
 
     def merge_events(
@@ -39,24 +33,16 @@ class DownloadTable:
         """Merge a numbered delivery of events. A number that is finished is skipped unread."""
         if self._groups.has_batch(batch_id):
             return
-        groups = request_groups(readable(events), offset, counted_at=first_audio_delivery())
-        self.merge_groups(groups, batch_id, rules.for_traffic(events))
-
-    def merge_groups(self, groups: DataFrame, batch_id: int, players: Players) -> None:
-        """Merge request groups that have a ``window_start``, ``first_ts`` and ``counted_at``."""
-        humans = players.attach(groups, "label", "bot").where("NOT bot")
-        changes = humans.withColumns({"app": F.col("label"), "window_day": utc_day("window_start")})
+        players = rules.for_traffic(events)
+        groups = request_groups(
+            readable(players.drop_bots(events)),
+            offset,
+            counted_at=F.min(F.when(is_audio_fetch(), F.col("delivered_at"))),
+        )
+        changes = players.attach(groups, "label").withColumn("window_day", utc_day("window_start"))
         self._groups.upsert(changes, batch_id)
 
     def downloads(self) -> DataFrame:
-        """The download records, each with its ``window_start`` and when it was ``counted_at``."""
-        return (
-            self._groups.read()
-            .where("counted_at IS NOT NULL")
-            .withColumns({"id": download_id(), "event_time": format_time("first_ts")})
-            .select(
-                *DOWNLOAD_FIELDS,
-                format_time("window_start").alias("window_start"),
-                format_time("counted_at").alias("counted_at"),
-            )
-        )
+        """The download records with their ``window_start`` and the delivery that counted them."""
+        times = [format_time(name).alias(name) for name in ("window_start", "counted_at")]
+        return labelled_records(self._groups.read().where("counted_at IS NOT NULL"), *times)

@@ -1,6 +1,6 @@
 """The first stage: from raw logs to validated, anonymised event files.
 
-Both jobs write the events to ``<output>/events``, and what they set aside next to it.
+The events go to ``<output>/events``, and what is set aside goes next to them.
 """
 
 import logging
@@ -21,7 +21,8 @@ from podtally.operators.cleaning import (
 )
 from podtally.operators.datacenters import DatacenterList
 from podtally.operators.fields import request_fields
-from podtally.operators.uploads import Mappings, screen_uploads
+from podtally.operators.uploads import Mappings, judge_uploads, screen_uploads
+from podtally.sources.folders import output_path
 from podtally.sources.log_files import checked_format, read_log_files
 from podtally.sources.record_files import EVENT_FILES
 from podtally.sources.tables import write_table
@@ -81,10 +82,21 @@ def prepare_logs(
     screened = screen_uploads(logs, mappings, datacenters, salt, keep=["file_name"])
     if strict:
         _fail_on_any(screened.refused(), "A log file is refused")
-    refused = write_table(screened.refused(), f"{output}/refused")
-    EVENT_FILES.write(screened.events(), f"{output}/events", record_format, keep=keep)
-    events = EVENT_FILES.read(spark, f"{output}/events", record_format, keep=keep)
-    return PreparedLogs(events, refused)
+    path = output_path(spark, output, "events")
+    refused = write_table(screened.refused(), output_path(spark, output, "refused"))
+    EVENT_FILES.write(screened.events(), path, record_format, keep=keep)
+    return PreparedLogs(EVENT_FILES.read(spark, path, record_format, keep=keep), refused)
+
+
+def validate_uploads(
+    uploads: DataFrame, output: str, datacenters: DatacenterList, mappings: Mappings = None
+) -> DataFrame:
+    """Judge uploads without preparing them, and report on each in ``<output>/verdicts``.
+
+    An invalid file's verdict names its first bad record and that record's failing fields.
+    """
+    verdicts = judge_uploads(uploads, mappings, datacenters, keep=["file_name"])
+    return write_table(verdicts, output_path(uploads.sparkSession, output, "verdicts"))
 
 
 def prepare_rows(
@@ -111,8 +123,10 @@ def prepare_rows(
     if strict:
         _fail_on_any(faulty, "A request is faulty")
         faulty = faulty.limit(0)
+    spark = rows.sparkSession
+    path = output_path(spark, output, "events")
     # The events come last, so that finished event files stand for a finished run.
-    rejected = write_table(faulty, f"{output}/rejected")
+    rejected = write_table(faulty, output_path(spark, output, "rejected"))
 
     tally = Observation()
     checked = check_requests(requests, datacenters).observe(
@@ -121,12 +135,10 @@ def prepare_rows(
         F.count_if("listed").alias("listed_rows"),
         F.count_if(is_rejected()).alias("rejected_rows"),
     )
-    spark = rows.sparkSession
     events = anonymise(checked.where(is_kept()), shared_salt(spark, salt))
-    EVENT_FILES.write(events, f"{output}/events", record_format)
+    EVENT_FILES.write(events, path, record_format)
     log.info("Prepared %s: %s", output, tally.get)
-    written = EVENT_FILES.read(spark, f"{output}/events", record_format)
-    return PreparedRows(written, rejected, **tally.get)
+    return PreparedRows(EVENT_FILES.read(spark, path, record_format), rejected, **tally.get)
 
 
 def _fail_on_any(problems: DataFrame, message: str) -> None:

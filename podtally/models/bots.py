@@ -15,20 +15,18 @@ from podtally.sources.scratch import staged
 
 # Crawlers touch many episodes once each, whole, at any hour. People return to few, in pieces.
 _FEATURES = (
-    "ln(requests)",
     "ln(visits)",
     "ln(days)",
     "ln(hours)",
     "ln(1 + active_seconds)",
-    "int(requests = 1)",
     "int(visits = 1)",
-    "visits / requests",
-    "int(visits = requests)",
-    "hours / least(requests, 24)",
-    "gets / requests",
-    "whole_files / requests",
-    "probes / requests",
-    "ranged / requests",
+    "hours / least(visits, 24)",
+    "instant / visits",
+    "int(instant = visits)",
+    "not_get / visits",
+    "whole_file / visits",
+    "probe / visits",
+    "ranged / visits",
     "int(ranged > 0)",
 )
 
@@ -36,30 +34,30 @@ _FEATURES = (
 def client_behaviour(events: DataFrame) -> DataFrame:
     """Each client's ``features``, made of its times, methods, ranges and episodes only.
 
-    A visit is one episode on one day. Active hours and days, up to 64, are kept as bits, so every
-    step is mergeable and a busy client is no burden.
+    They count visits, each one episode on one day, so redelivered events change nothing. Active
+    hours and days, up to 64, are kept as bits, which makes every step mergeable.
     """
-    counts = {
-        "requests": F.count("*"),
-        "gets": F.count_if(is_get()),
-        "whole_files": F.count_if(is_get() & asks_for_whole_file()),
-        "probes": F.count_if(is_probe()),
-        "ranged": F.count_if(~asks_for_whole_file() & ~is_probe()),
+    kinds = {
+        "not_get": ~is_get(),
+        "whole_file": is_get() & asks_for_whole_file(),
+        "probe": is_probe(),
+        "ranged": ~asks_for_whole_file() & ~is_probe(),
     }
     hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("event_ts"))
     visits = (
         readable(events)
         .groupBy(*DOWNLOAD_KEY, utc_day("event_ts").alias("day"))
         .agg(
-            *[count.alias(name) for name, count in counts.items()],
+            *[F.bool_or(is_kind).alias(name) for name, is_kind in kinds.items()],
             F.bit_or(hour_bit).alias("hour_bits"),
             F.min(F.unix_seconds("event_ts")).alias("first_second"),
             F.max(F.unix_seconds("event_ts")).alias("last_second"),
         )
     )
     clients = visits.groupBy(*LISTENER).agg(
-        *[F.sum(name).alias(name) for name in counts],
+        *[F.count_if(name).alias(name) for name in kinds],
         F.count("*").alias("visits"),
+        F.expr("count_if(first_second = last_second)").alias("instant"),
         F.expr("bit_count(bit_or(shiftleft(1L, pmod(unix_date(day), 64))))").alias("days"),
         F.bit_count(F.bit_or("hour_bits")).alias("hours"),
         F.expr("max(last_second) - min(first_second)").alias("active_seconds"),

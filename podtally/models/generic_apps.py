@@ -20,7 +20,7 @@ _TRAITS = {
     "smallest_piece": "smallest_piece",
     "pause": "floor(1.5 * log2(1 + fetch_seconds / nullif(fetches - 1, 0)))",
     "probes": "probes > 0",
-    "player": r"regexp_replace(substring_index(user_agent, ';', 1), '[^ (]*[0-9][^ )]*', '')",
+    "player": "regexp_replace(user_agent, '[0-9][0-9a-f.]*', '')",
 }
 
 

@@ -71,13 +71,13 @@ def find_downloads(
 
 def as_download_records(downloads: DataFrame, players: Players, *keep: str) -> DataFrame:
     """Downloads as the six fields of the download record, followed by the ``keep`` columns."""
-    return (
-        players.attach(downloads, "label")
-        .withColumns(
-            {"id": download_id(), "event_time": format_time("first_ts"), "app": F.col("label")}
-        )
-        .select(*DOWNLOAD_FIELDS, *keep)
-    )
+    return labelled_records(players.attach(downloads, "label"), *keep)
+
+
+def labelled_records(downloads: DataFrame, *keep: str | Column) -> DataFrame:
+    """:func:`as_download_records` for downloads that already have their agent's ``label``."""
+    fields = {"id": download_id(), "event_time": format_time("first_ts"), "app": F.col("label")}
+    return downloads.withColumns(fields).select(*DOWNLOAD_FIELDS, *keep)
 
 
 def to_downloads(events: DataFrame, rules: Players, offset: int | None = 0) -> DataFrame:

@@ -103,21 +103,25 @@ def join_in_tiles(
     """Inner many-to-many join whose large groups are cut into tiles, which run as separate work.
 
     Adaptive execution judges skew by the bytes that go into a join, and misses a small group
-    with a large product. Here a key with ``n`` right rows gets a square grid of
-    ``ceil(n / tile_rows)`` tiles a side. The left side should have no more rows per key.
+    with a large product. Here each key gets a grid whose tiles hold about ``tile_rows`` rows of
+    either side. A left row goes to all tiles of one grid row, and a right row to one column.
     """
-    grids = (
-        right.groupBy(*on)
-        .agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("_side"))
-        .where("_side > 1")
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    grids = Lookup.of_result(
+        sides.groupBy(*on)
+        .agg(
+            F.expr(f"int(ceil(count_if(is_left) / {tile_rows}))").alias("_rows"),
+            F.expr(f"int(ceil(count_if(NOT is_left) / {tile_rows}))").alias("_columns"),
+        )
+        .where("least(_rows, _columns) > 0 AND greatest(_rows, _columns) > 1")
     )
-    side = F.coalesce("_side", F.lit(1))
 
     def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        return join_skewed(rows, grids, on, "left").select(
+        own, other = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own_axis, other_axis))
+        return join_lookup(rows, grids, on, "left").select(
             *rows.columns,
-            F.pmod(F.hash(*rows.columns), side).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), side - 1)).alias(other_axis),
+            F.pmod(F.hash(*rows.columns), own).alias(own_axis),
+            F.explode(F.sequence(F.lit(0), other - 1)).alias(other_axis),
         )
 
     # A fixed number of partitions keeps the small tiles from being merged into one task again.

@@ -134,7 +134,7 @@ class _WideSearch:
         shelves = others.groupBy(shelf).agg(F.min("other_show_id").alias("other_show_id"))
         could_win = F.expr("least(ceiling, other_ceiling) + int(other_show_id < holder) > bar")
         # Whole shelves are ruled out by their lowest id before any of their shows is paired.
-        hopeful = join_skewed(probes, shelves, ["listener"], condition=could_win)
+        hopeful = checkpointed(join_skewed(probes, shelves, ["listener"], condition=could_win))
         return (
             join_in_tiles(hopeful.drop("other_show_id"), others, shelf, condition=could_win)
             .where("show_id <> other_show_id")

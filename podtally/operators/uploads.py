@@ -63,7 +63,7 @@ def judge_uploads(
     numbers of ``records`` and ``listed`` records, and invalid ones the position
     (``first_invalid``) and the failing fields (``faults``) of their first bad record.
     """
-    return _verdicts(_checked_records(uploads, mappings, datacenters, keep), keep)
+    return _verdicts(_checked_records(_with_mappings(uploads, mappings), datacenters, keep), keep)
 
 
 def screen_uploads(
@@ -78,12 +78,13 @@ def screen_uploads(
     Without a salt, every upload gets a secret one of its own that is kept nowhere. One task
     handles a whole file, so a retry redraws the salt for all of its records at once.
     """
+    uploads = _with_mappings(uploads, mappings)
     if salt:
         salt_column, carried = shared_salt(uploads.sparkSession, salt), keep
     else:
         uploads = uploads.withColumn("_salt", salt_per_row())
         salt_column, carried = F.col("_salt"), [*keep, "_salt"]
-    checked = _checked_records(uploads, mappings, datacenters, carried)
+    checked = _checked_records(uploads, datacenters, carried)
     judged = ["upload_id", "source_id", *keep, "well_formed", "record_no", "listed", "fault_bits"]
     records = staged(anonymise(checked, salt_column, *judged), "records")
     return ScreenedUploads(records, _verdicts(records, keep))
@@ -98,9 +99,9 @@ def _with_mappings(uploads: DataFrame, mappings: Mappings) -> DataFrame:
 
 
 def _checked_records(
-    uploads: DataFrame, mappings: Mappings, datacenters: DatacenterList, keep: Sequence[str]
+    uploads: DataFrame, datacenters: DatacenterList, keep: Sequence[str]
 ) -> DataFrame:
-    records = split_records(_with_mappings(uploads, mappings), ["upload_id", "source_id", *keep])
+    records = split_records(uploads, ["upload_id", "source_id", *keep])
     requests = records.withColumns({name: trimmed(F.col(name)) for name in TEXT_FIELDS})
     return check_requests(requests, datacenters)
 

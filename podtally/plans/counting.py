@@ -22,8 +22,8 @@ from podtally.streaming.replay import arrival_batch
 def download_records(spark: SparkSession, folder: str) -> DataFrame:
     """One record for each listener's download of an episode on a UTC day, as written."""
     inputs = Inputs(spark, folder)
-    path = scratch_path(spark, "downloads")
-    return write_downloads(inputs.events, path, inputs.rules, offset=0).records
+    output = scratch_path(spark, "counted")
+    return write_downloads(inputs.events, output, inputs.rules, offset=0).records
 
 
 def count_downloads_job(spark: SparkSession, folder: str) -> DataFrame:

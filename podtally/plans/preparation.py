@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podtally.jobs.ingest import UploadStore
-from podtally.jobs.prepare import prepare_logs, prepare_rows
+from podtally.jobs.prepare import prepare_logs, prepare_rows, validate_uploads
 from podtally.operators.cleaning import rejected_requests
-from podtally.operators.uploads import judge_uploads, resolve_keys
+from podtally.operators.uploads import resolve_keys
 from podtally.plans.inputs import ACCESS_LOG_MAPPINGS, EXAMPLE_SALT, Inputs
 from podtally.schemas import EVENT_FIELDS, RANGE_FIELDS
 from podtally.sources.scratch import scratch_path
@@ -59,9 +59,9 @@ def rejected_request_rows(spark: SparkSession, folder: str) -> DataFrame:
 def validate_log_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload's verdict. The written report also names an invalid record's failing fields."""
     inputs = Inputs(spark, folder)
-    verdicts = judge_uploads(inputs.uploads, inputs.sources, inputs.datacenters, ["file_name"])
-    report = write_table(verdicts, scratch_path(spark, "verdicts"))
-    return report.select("upload_id", "status", "records", "listed", "first_invalid")
+    output = scratch_path(spark, "validated")
+    verdicts = validate_uploads(inputs.uploads, output, inputs.datacenters, inputs.sources)
+    return verdicts.select("upload_id", "status", "records", "listed", "first_invalid")
 
 
 def resolve_log_fields(spark: SparkSession, folder: str) -> DataFrame:

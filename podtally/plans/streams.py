@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podtally.functions.times import HOUR
+from podtally.functions.times import DAY, HOUR
 from podtally.plans.inputs import ACCESS_LOG_MAPPINGS, EXAMPLE_SALT, Inputs
 from podtally.sources.scratch import scratch_path
 from podtally.streaming.agents import AgentPairStream, LookbackStream
 from podtally.streaming.counts import HourlyStream, RunningTotalsStream
-from podtally.streaming.downloads import ClosedDayStream, DownloadStream
+from podtally.streaming.downloads import ClosedDayStream, DownloadStream, FinalDownloadStream
 from podtally.streaming.job import StreamJob
 from podtally.streaming.prepare import RequestStream, UploadStream
 from podtally.streaming.replay import replay
@@ -30,6 +30,14 @@ def stream_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return _replay_events(job, inputs)
 
 
+def stream_final_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Download records that are written once and for all, a day after their UTC day has ended."""
+    inputs = Inputs(spark, folder)
+    output = scratch_path(spark, "final-downloads")
+    job = FinalDownloadStream(spark, output, inputs.rules, offset=0, allowed_lateness=DAY)
+    return _replay_events(job, inputs)
+
+
 def stream_downloads_drop_late(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's count as closed at midnight, and the events that came too late for it."""
     inputs = Inputs(spark, folder)

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from podtally.errors import PodtallyError
+
 
 class Location:
     """A file or folder, with the few operations that Spark's readers and writers lack."""
@@ -44,17 +46,18 @@ class Location:
 
     def publish_as(self, target: "Location") -> None:
         """Give this finished file its final name in one step, in place of an earlier edition."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
         files, path = self._resolve()
         _, target_path = target._resolve()
+        if not files.exists(target_path) and files.rename(path, target_path):
+            return
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
         options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
-        files.mkdirs(target_path.getParent())
         context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
         context.rename(files.makeQualified(path), files.makeQualified(target_path), options)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -77,3 +80,18 @@ class WorkFolder(Location):
         files, path = self._resolve()
         files.delete(path, True)
         files.cancelDeleteOnExit(path)
+
+
+def output_path(spark: SparkSession, output: str, name: str) -> str:
+    """The path ``<output>/<name>`` for a result that a rerun will replace.
+
+    The first run leaves a mark next to it. A folder that holds files but has no mark belongs to
+    someone else, and is refused instead of written over.
+    """
+    folder = Location(spark, output)
+    result, mark = folder / name, folder / f".podtally-{name}"
+    if not mark.exists():
+        if result.names():
+            raise PodtallyError(f"{result.path} holds files that no earlier run wrote.")
+        mark.write_empty_file()
+    return result.path

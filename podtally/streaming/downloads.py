@@ -1,4 +1,6 @@
-"""Download records and final daily counts from a stream of events."""
+"""Downloads from a stream of events: as a table that is kept current, or final once per window."""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from podtally.functions.requests import is_audio_fetch
 from podtally.functions.times import utc_day
-from podtally.jobs.merge import DownloadTable, first_audio_delivery
-from podtally.operators.downloads import readable
+from podtally.jobs.merge import DownloadTable
+from podtally.operators.downloads import labelled_records, readable
 from podtally.operators.players import RuleList
-from podtally.schemas import DOWNLOAD_KEY
+from podtally.schemas import DOWNLOAD_KEY, DOWNLOAD_SCHEMA
 from podtally.sources.folders import Location
-from podtally.sources.scratch import cached
 from podtally.sources.tables import TABLE_SCHEMAS, read_if_written
 from podtally.streaming.job import StreamJob
 from podtally.streaming.windows import WINDOW, in_windows, is_late
@@ -23,8 +24,9 @@ _END_OF_FEED = 2**38
 class DownloadStream(StreamJob):
     """Keeps a table with one download record per listener, episode and 24-hour window.
 
-    A group is written whenever a micro-batch changes it, so open windows are in the table too.
-    ``allowed_lateness`` is in seconds; ``None`` waits for late events without end.
+    Every micro-batch is merged into the days that it touches, so open windows are in the table
+    too. The table is the only state, which lets ``allowed_lateness`` be ``None``: no event is
+    ever too late. Otherwise it is in seconds after the window's end.
     """
 
     def __init__(
@@ -42,77 +44,107 @@ class DownloadStream(StreamJob):
         self._table = DownloadTable(spark, f"{folder}/downloads")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        groups = (
-            in_windows(stream, self._offset, self._allowed_lateness)
-            .groupBy(*DOWNLOAD_KEY, *WINDOW)
-            .agg(F.min("event_ts").alias("first_ts"), first_audio_delivery().alias("counted_at"))
-            .drop("window")
-        )
-        return {"downloads": groups.writeStream.outputMode("update").foreachBatch(self._store)}
+        if self._allowed_lateness is not None:
+            stream = readable(stream).where(~is_late(self._offset, self._allowed_lateness))
+        return {"downloads": stream.writeStream.foreachBatch(self._merge)}
 
     def result(self) -> DataFrame:
         return self._table.downloads().drop("counted_at")
 
-    def _store(self, groups: DataFrame, batch_id: int) -> None:
-        with cached(groups):
-            self._table.merge_groups(groups, batch_id, self._rules.for_traffic(groups))
+    def _merge(self, events: DataFrame, batch_id: int) -> None:
+        self._table.merge_events(events, batch_id, self._rules, self._offset)
 
 
-class ClosedDayStream(StreamJob):
-    """Writes each UTC day's download count once, as soon as deliveries pass the day's end.
+class ClosingStream(StreamJob):
+    """Writes each window's result once, when deliveries are ``allowed_lateness`` seconds past it.
 
-    The day's listeners are then dropped from the state. Its later events change nothing and go
-    to ``<folder>/late``.
+    The window's listeners then leave the state. Its later events change nothing and go to
+    ``<folder>/late``. Nothing is ever rewritten, so this is the cheapest way to count a stream.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: RuleList):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: RuleList,
+        offset: int | None = 0,
+        allowed_lateness: int = 0,
+    ):
         super().__init__(spark, folder)
         self._rules = rules
+        self._offset = offset
+        self._allowed_lateness = allowed_lateness
         root = Location(spark, folder)
-        self._days, self._late, self._clock = root / "days", root / "late", root / "clock"
+        self._closed, self._late, self._clock = root / "closed", root / "late", root / "clock"
+
+    @abstractmethod
+    def outcome(self, groups: DataFrame) -> DataFrame:
+        """What to write for the request groups of closed windows."""
 
     def advance_clock(self, unix_time: int) -> None:
-        """State that all deliveries up to this time are in, so that a quiet feed's days close."""
+        """State that all deliveries up to this time are in, so that a quiet feed's windows close."""
         tick = self.spark.range(1, numPartitions=1).select(
             F.timestamp_seconds(F.lit(unix_time)).alias("delivered_at")
         )
         tick.write.parquet(self._clock.path, mode="append")
 
     def end_feed(self) -> None:
-        self.advance_clock(_END_OF_FEED)
+        self.advance_clock(_END_OF_FEED + self._allowed_lateness)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self._clock.make_folder()
         ticks = self.spark.readStream.schema("delivered_at timestamp_ltz").parquet(self._clock.path)
-        closed_groups = (
-            in_windows(stream, allowed_lateness=0, clock=ticks.union(stream.select("delivered_at")))
+        clock = ticks.union(stream.select("delivered_at"))
+        groups = (
+            in_windows(stream, self._offset, self._allowed_lateness, clock)
             .groupBy(*DOWNLOAD_KEY, *WINDOW)
-            .agg(F.bool_or(is_audio_fetch()).alias("has_audio"))
-        )
-        by_agent = closed_groups.groupBy("user_agent", *WINDOW).agg(
-            F.count_if("has_audio").alias("downloads")
-        )
-        days = (
-            self._rules.attach(by_agent, "bot")
-            .groupBy(*WINDOW)
-            .agg(F.expr("sum(if(bot, 0, downloads))").alias("downloads"))
-            .select(utc_day("window_start").alias("event_day"), "downloads")
+            .agg(F.min("event_ts").alias("first_ts"), F.bool_or(is_audio_fetch()).alias("has_audio"))
         )
         late = (
             readable(stream)
-            .where(is_late())
+            .where(is_late(self._offset, self._allowed_lateness))
             .select(*stream.columns, utc_day("event_ts").alias("event_day"))
         )
+        outputs = {"closed": (self.outcome(groups), self._closed), "late": (late, self._late)}
         return {
-            "days": days.writeStream.format("parquet").option("path", self._days.path),
-            "late": late.writeStream.format("parquet").option("path", self._late.path),
+            name: rows.writeStream.format("parquet").option("path", folder.path)
+            for name, (rows, folder) in outputs.items()
         }
 
     def late_events(self) -> DataFrame:
-        """The events that came after their day had closed."""
+        """The events that came after their window had closed, with their UTC ``event_day``."""
         return read_if_written(self._late, f"{TABLE_SCHEMAS['request_events']}, event_day date")
 
+
+class FinalDownloadStream(ClosingStream):
+    """Appends each closed window's download records."""
+
+    def outcome(self, groups: DataFrame) -> DataFrame:
+        labelled = self._rules.attach(groups.where("has_audio"), "label", "bot")
+        return labelled_records(labelled.where("NOT bot"))
+
+    def result(self) -> DataFrame:
+        return read_if_written(self._closed, DOWNLOAD_SCHEMA.toDDL())
+
+
+class ClosedDayStream(ClosingStream):
+    """Appends each UTC day's download count as soon as deliveries pass its end."""
+
+    def __init__(self, spark: SparkSession, folder: str, rules: RuleList):
+        super().__init__(spark, folder, rules, offset=0, allowed_lateness=0)
+
+    def outcome(self, groups: DataFrame) -> DataFrame:
+        # Counting by agent first leaves few rows to match against the rules.
+        agents = groups.groupBy("user_agent", *WINDOW).agg(F.count_if("has_audio").alias("groups"))
+        return (
+            self._rules.attach(agents, "bot")
+            .groupBy(*WINDOW)
+            .agg(F.expr("sum(if(bot, 0, groups))").alias("downloads"))
+            .select(utc_day("window_start").alias("event_day"), "downloads")
+        )
+
     def result(self) -> DataFrame:
-        closed = read_if_written(self._days, "event_day date, downloads long")
+        """Each closed day's ``downloads`` and its number of ``late_events``."""
+        closed = read_if_written(self._closed, "event_day date, downloads long")
         late = self.late_events().groupBy("event_day").agg(F.count("*").alias("late_events"))
         return closed.join(late, "event_day", "full").fillna(0)

@@ -16,6 +16,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, the default way to save a checkpoint file starts several shell commands.
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 class StreamJob(ABC):
     """One or more streaming queries that write below ``folder``.
@@ -57,5 +62,6 @@ class StreamJob(ABC):
         if context.master.startswith("local"):
             # Every partition is a state store to commit, and Spark's 200 suit only a cluster.
             settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
         with default_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")

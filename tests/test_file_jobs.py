@@ -188,6 +188,35 @@ def test_event_files_must_have_all_fields(spark, rules, tmp_path, out):
         count_downloads(spark, f"{tmp_path}/in", out, rules, events_format="parquet")
 
 
+def test_files_that_no_run_wrote_are_not_replaced(spark, datacenters, tmp_path, out):
+    own = Path(out, "events", "notes.txt")
+    own.parent.mkdir(parents=True)
+    own.write_text("mine")
+    with pytest.raises(PodtallyError, match="no earlier run wrote"):
+        prepare_rows(log_rows(spark, tmp_path, GOOD), out, datacenters, mappings=MAPPINGS)
+    assert own.read_text() == "mine"
+
+
+def test_avro_from_another_writer_is_read_even_with_a_space_in_its_name(spark, tmp_path):
+    def long(number):
+        number, encoded = number << 1, b""
+        while number > 127:
+            number, encoded = number >> 7, encoded + bytes([number & 127 | 128])
+        return encoded + bytes([number])
+
+    def text(value):
+        return long(len(value.encode())) + value.encode()
+
+    fields = [{"name": name, "type": kind} for name, kind in EVENT_LAYOUT]
+    schema = json.dumps({"type": "record", "name": "Host Events", "fields": fields})
+    record = b"".join(map(text, PREPARED[:5])) + long(0) + long(7) + long(1)
+    sync = bytes(range(16))
+    header = b"Obj\x01" + long(1) + text("avro.schema") + text(schema) + long(0) + sync
+    path = tmp_path / "host.events"
+    path.write_bytes(header + long(1) + long(len(record)) + record + sync)
+    assert rows(EVENT_FILES.read(spark, str(path))) == [(*PREPARED[:5], 7, None)]
+
+
 def test_restart_counts_the_finished_event_files(spark, datacenters, rules, tmp_path, out):
     log = log_rows(spark, tmp_path, GOOD, BAD)
     with pytest.raises(PodtallyError, match="no finished event files"):

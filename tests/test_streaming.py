@@ -13,7 +13,7 @@ from podtally.sources.folders import Location
 from podtally.sources.tables import stream_table
 from podtally.streaming.agents import AgentPairStream, LookbackStream
 from podtally.streaming.counts import HourlyStream, RunningTotalsStream
-from podtally.streaming.downloads import ClosedDayStream, DownloadStream
+from podtally.streaming.downloads import ClosedDayStream, DownloadStream, FinalDownloadStream
 from podtally.streaming.prepare import RequestStream, UploadStream
 from tests.support import arrow_table, event, rows, stopping_at
 from tests.test_stored_tables import upload
@@ -83,17 +83,28 @@ def test_totals_survive_a_stop_while_publishing(spark, rules, out):
     ]
 
 
-def test_allowed_lateness_bounds_the_state_and_ignores_fast_clocks(spark, rules, out):
-    feed = Feed(DownloadStream(spark, out, rules, offset=3_600, allowed_lateness=600))
+def deliver_around_the_close(feed, query):
     feed.deliver(event(), event("2031-01-01T00:00:00Z", encoded_ip="fast-clock"))
-    feed.deliver_twice("downloads", event(delivered="2024-02-06T01:09:59", encoded_ip="in-time"))
+    feed.deliver_twice(query, event(delivered="2024-02-06T01:09:59", encoded_ip="in-time"))
     feed.deliver(event(delivered="2024-02-06T01:10:00", encoded_ip="too-late"))
+
+
+def test_table_has_open_windows_and_no_late_events(spark, rules, out):
+    feed = Feed(DownloadStream(spark, out, rules, offset=3_600, allowed_lateness=600))
+    deliver_around_the_close(feed, "downloads")
     assert rows(feed.job.result().select("encoded_ip", "window_start")) == [
         ("fast-clock", "2030-12-31T01:00:00+00:00"),
         ("home", "2024-02-05T01:00:00+00:00"),
         ("in-time", "2024-02-05T01:00:00+00:00"),
     ]
-    assert feed.state_rows("downloads") == 1
+
+
+def test_allowed_lateness_bounds_the_state_and_a_fast_clock_closes_nothing(spark, rules, out):
+    feed = Feed(FinalDownloadStream(spark, out, rules, offset=3_600, allowed_lateness=600))
+    deliver_around_the_close(feed, "closed")
+    assert rows(feed.job.result().select("encoded_ip")) == [("home",), ("in-time",)]
+    assert rows(feed.job.late_events().select("encoded_ip")) == [("too-late",)]
+    assert feed.state_rows("closed") == 1
 
 
 def test_day_is_written_once_when_deliveries_pass_its_end(spark, rules, out):
@@ -102,9 +113,9 @@ def test_day_is_written_once_when_deliveries_pass_its_end(spark, rules, out):
     assert feed.deliver(event(), early) == []
     last_moment = event(delivered="2024-02-05T23:59:59.999999", encoded_ip="work")
     late = event(delivered="2024-02-06T00:00:00", encoded_ip="train")
-    assert feed.deliver_twice("days", last_moment, late) == [(date(2024, 2, 5), 2, 1)]
+    assert feed.deliver_twice("closed", last_moment, late) == [(date(2024, 2, 5), 2, 1)]
     assert rows(feed.job.late_events().select("encoded_ip")) == [("train",)]
-    assert feed.state_rows("days") == 1
+    assert feed.state_rows("closed") == 1
 
     feed.job.end_feed()
     assert feed.catch_up() == [(date(2024, 2, 5), 2, 1), (date(2024, 2, 6), 1, 0)]
