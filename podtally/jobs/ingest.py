@@ -46,7 +46,8 @@ class UploadStore:
     ) -> None:
         """Load the uploads that the ledger does not know yet.
 
-        A file is a duplicate if its source has sent the same format and text before.
+        A file is a duplicate if its source has sent the same format and text before. All offered
+        uploads are scanned, so offer a long table's recent part; an overlap does no harm.
         """
         # Only ids meet the ledger, so the text of known uploads is never shuffled.
         new_ids = Lookup.of_result(
@@ -54,19 +55,14 @@ class UploadStore:
         )
         if new_ids.is_empty:
             return
-        fingerprint = F.concat_ws(":", F.sha2("body", 256), "file_format")
         new = join_lookup(uploads, new_ids, ["upload_id"], "left_semi")
-        screened = screen_uploads(
-            new.withColumn("fingerprint", fingerprint),
-            mappings,
-            datacenters,
-            salt,
-            keep=["fingerprint", "received_at"],
-        )
-        entries = checkpointed(self._entries(screened.verdicts))
-
+        new = new.withColumn("fingerprint", F.concat_ws(":", F.sha2("body", 256), "file_format"))
         run = self._ledger.next_batch()
-        self._events.write(screened.events(entries.where("outcome = 'loaded'")), run)
+        with screen_uploads(
+            new, mappings, datacenters, salt, keep=["fingerprint", "received_at"]
+        ) as screened:
+            entries = checkpointed(self._entries(screened.verdicts))
+            self._events.write(screened.events(entries.where("outcome = 'loaded'")), run)
         self._ledger.write(entries, run)
 
     def _entries(self, verdicts: DataFrame) -> DataFrame:

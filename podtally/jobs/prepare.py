@@ -79,12 +79,12 @@ def prepare_logs(
         logs = read_log_files(spark, logs, log_format)
     elif log_format:
         logs = logs.where(F.col("file_format") == checked_format(log_format))
-    screened = screen_uploads(logs, mappings, datacenters, salt, keep=["file_name"])
-    if strict:
-        _fail_on_any(screened.refused(), "A log file is refused")
-    path = output_path(spark, output, "events")
-    refused = write_table(screened.refused(), output_path(spark, output, "refused"))
-    EVENT_FILES.write(screened.events(), path, record_format, keep=keep)
+    with screen_uploads(logs, mappings, datacenters, salt, keep=["file_name"]) as screened:
+        if strict:
+            _fail_on_any(screened.refused(), "A log file is refused")
+        path = output_path(spark, output, "events")
+        refused = write_table(screened.refused(), output_path(spark, output, "refused"))
+        EVENT_FILES.write(screened.events(), path, record_format, keep=keep)
     return PreparedLogs(EVENT_FILES.read(spark, path, record_format, keep=keep), refused)
 
 

@@ -76,7 +76,8 @@ def _family_of_shapes(uses: DataFrame) -> DataFrame:
             F.expr("sum(if(rule = '', 0, agents))").alias("known_agents"),
         )
     )
-    choice = F.min(F.struct("products", "is_remark", "position", "word", "spelling", "known_agents"))
+    preference = ["products", "is_remark", "position"]
+    choice = F.min(F.struct(*preference, "word", "spelling", "known_agents"))
     return (
         join_skewed(uses.where("rule = ''"), spread, ["word"])
         .groupBy("shape")

@@ -11,7 +11,9 @@ def is_held_out(hex_digest: Column) -> Column:
     return hex_digest < "4"
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel, features: Column) -> Column:
+def linear_score(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Column
+) -> Column:
     """A model's weighted sum of an array of features, as a plain expression without vectors."""
     terms = [features[at] * float(weight) for at, weight in enumerate(model.coefficients.toArray())]
     return sum(terms, F.lit(model.intercept))

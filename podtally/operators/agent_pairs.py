@@ -4,7 +4,7 @@ Pairs of events are never formed: two agents with ``m`` and ``n`` events at an a
 ``m * n`` of them. What remains is one product per pair of agents, the size of the answer.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podtally.operators.joins import join_in_tiles, join_skewed
@@ -26,18 +26,17 @@ def count_agent_pairs(events: DataFrame) -> DataFrame:
         ["encoded_ip"],
         condition=F.expr("agent_a < agent_b"),
     )
-    return _sum_both_ways(pairs, F.expr("requests_a * requests_b")).select(
-        "agent_a",
-        "agent_b",
-        F.concat_ws("||", "agent_a", "agent_b").alias("pair_label"),
-        "event_pairs",
+    counts = pairs.groupBy("agent_a", "agent_b").agg(
+        F.expr("sum(requests_a * requests_b)").alias("event_pairs")
     )
+    label = F.concat_ws("||", "agent_a", "agent_b").alias("pair_label")
+    return both_ways(counts).select("agent_a", "agent_b", label, "event_pairs")
 
 
 def added_agent_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """The ``event_pairs`` that an ``added`` presence brings on top of the ``earlier`` ones.
 
-    Only pairs with a changed agent are formed.
+    Only pairs with a changed agent are formed: one row per address, the lesser agent first.
     """
     touched = join_skewed(earlier, added.select("encoded_ip").distinct(), ["encoded_ip"], "semi")
     presence = checkpointed(
@@ -53,15 +52,14 @@ def added_agent_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
         condition=F.expr("agent_a <> agent_b"),
     )
     # Two changed agents meet twice, and only one meeting counts the pairs of two new events.
-    return _sum_both_ways(pairs, F.expr("new_a * (before_b + if(agent_a < agent_b, new_b, 0))"))
+    return pairs.selectExpr(
+        "least(agent_a, agent_b) AS agent_a",
+        "greatest(agent_a, agent_b) AS agent_b",
+        "new_a * (before_b + if(agent_a < agent_b, new_b, 0)) AS event_pairs",
+    ).where("event_pairs > 0")
 
 
-def _sum_both_ways(pairs: DataFrame, event_pairs: Column) -> DataFrame:
-    return (
-        pairs.groupBy(
-            F.least("agent_a", "agent_b").alias("low"),
-            F.greatest("agent_a", "agent_b").alias("high"),
-        )
-        .agg(F.sum(event_pairs).alias("event_pairs"))
-        .selectExpr("stack(2, low, high, high, low) AS (agent_a, agent_b)", "event_pairs")
-    )
+def both_ways(counts: DataFrame) -> DataFrame:
+    """Counts that are kept once per two agents, in both directions."""
+    directions = "stack(2, agent_a, agent_b, agent_b, agent_a) AS (agent_a, agent_b)"
+    return counts.selectExpr(directions, "event_pairs")

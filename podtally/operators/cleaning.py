@@ -54,7 +54,7 @@ def check_requests(requests: DataFrame, datacenters: DatacenterList) -> DataFram
 
 def fault_names(fault_bits: Column) -> Column:
     """The failing fields, joined by commas."""
-    names = [F.when(F.getbit(fault_bits, F.lit(bit)) == 1, name) for bit, name in enumerate(_FAULTS)]
+    names = [F.when(fault_bits.bitwiseAND(1 << bit) > 0, name) for bit, name in enumerate(_FAULTS)]
     return F.concat_ws(",", *names)
 
 

@@ -29,6 +29,11 @@ def readable(events: DataFrame) -> DataFrame:
     return with_instant(events).where("event_ts IS NOT NULL")
 
 
+def group_summary() -> list[Column]:
+    """Aggregates: the ``first_ts`` of any request of a group, and whether it ``has_audio``."""
+    return [F.min("event_ts").alias("first_ts"), F.bool_or(is_audio_fetch()).alias("has_audio")]
+
+
 def request_groups(
     events: DataFrame,
     offset: int | Column | None = 0,
@@ -38,17 +43,13 @@ def request_groups(
 ) -> DataFrame:
     """Group events by key and 24-hour window, whether or not they make a download.
 
-    Each group has its ``window_start``, the ``first_ts`` of any of its requests, ``has_audio``
-    and the named ``aggregates``. Unreadable times form groups with a null window.
+    Each group has its ``window_start``, its :func:`group_summary` and the named ``aggregates``.
+    Unreadable times form groups with a null window.
     """
     return (
         with_instant(events)
         .groupBy(*key, window_start("event_ts", offset=offset).alias("window_start"))
-        .agg(
-            F.min("event_ts").alias("first_ts"),
-            F.bool_or(is_audio_fetch()).alias("has_audio"),
-            *[value.alias(name) for name, value in aggregates.items()],
-        )
+        .agg(*group_summary(), *[value.alias(name) for name, value in aggregates.items()])
     )
 
 

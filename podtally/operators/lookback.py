@@ -19,8 +19,6 @@ from podtally.sources.scratch import staged
 
 LOOKBACK_SECONDS = 300
 
-_ENTRIES_TYPE = "array<struct<user_agent: string, unix_time: long>>"
-
 
 def sightings(events: DataFrame) -> DataFrame:
     """The address, agent and ``unix_time`` of every event with a readable time."""
@@ -44,27 +42,18 @@ def with_earlier_agents(events: DataFrame, lookback: int = LOOKBACK_SECONDS) ->
     It has one ``(user_agent, unix_time)`` for every earlier event at the address whose agent is
     neither generic nor the event's own.
     """
-    # Repeats are counted and times are nested under their agent. A crawler's flood of requests
-    # so adds at most one entry per second to a cell, and a cell is no larger than its results.
+    # Repeats are counted, so a crawler's flood adds one entry per second to a cell, and a cell
+    # holds little more than the lists that are made from it.
+    entry = F.struct("unix_time", "user_agent", "copies")
+    sole_agent = "if(size(array_distinct(_seen.user_agent)) = 1, _seen[0].user_agent, NULL)"
     cells = (
         sightings(events.where(~has_generic_agent()))
         .groupBy("encoded_ip", "user_agent", "unix_time")
         .agg(F.count("*").alias("copies"))
-        .groupBy("encoded_ip", "user_agent", own_cell(lookback).alias("cell"))
-        .agg(F.collect_list(F.struct("unix_time", "copies")).alias("times"))
-        .withColumn("_cell", F.expr("explode(array(cell, cell + 1))"))
+        .withColumn("_cell", cells_in_reach(lookback))
         .groupBy("encoded_ip", "_cell")
-        .agg(F.collect_list(F.struct("user_agent", "times")).alias("_seen"))
-    )
-    entries = F.expr(
-        f"""flatten(transform(
-            filter(_seen, other -> other.user_agent <> user_agent),
-            other -> flatten(transform(
-                filter(other.times, t -> unix_time - t.unix_time BETWEEN 1 AND {lookback - 1}),
-                t -> array_repeat(struct(t.unix_time, other.user_agent), int(t.copies))))))"""
-    )
-    newest_first = F.transform(
-        F.sort_array(entries, asc=False), lambda entry: F.struct(entry.user_agent, entry.unix_time)
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("_seen"))
+        .withColumn("_sole_agent", F.expr(sole_agent))
     )
     requests = (
         readable(events)
@@ -72,10 +61,19 @@ def with_earlier_agents(events: DataFrame, lookback: int = LOOKBACK_SECONDS) ->
         .withColumn("_cell", own_cell(lookback))
     )
     # Spark's size estimate ignores the lists, and must not tempt it into a broadcast.
-    return join_skewed(requests, cells.hint("merge"), ["encoded_ip", "_cell"], "left").select(
-        *events.columns,
-        F.coalesce(newest_first.cast(_ENTRIES_TYPE), F.array()).alias("ip_user_agents"),
+    joined = join_skewed(
+        requests,
+        cells.hint("merge"),
+        ["encoded_ip", "_cell"],
+        "left",
+        condition=F.expr("_sole_agent IS NULL OR _sole_agent <> user_agent"),
     )
+    entries = f"""flatten(transform(
+        filter(_seen, seen ->
+            unix_time - seen.unix_time BETWEEN 1 AND {lookback - 1}
+            AND seen.user_agent <> user_agent),
+        seen -> array_repeat(struct(seen.user_agent, seen.unix_time), int(seen.copies))))"""
+    return joined.select(*events.columns, F.expr(f"coalesce({entries}, array()) AS ip_user_agents"))
 
 
 def generic_downloads(

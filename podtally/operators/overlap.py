@@ -17,7 +17,7 @@ from podtally.sources.scratch import checkpointed
 _PAIR = ["show_id", "other_show_id"]
 
 
-def top_overlaps(audiences: DataFrame, places: int = 5, wide_above: int = 128) -> DataFrame:
+def top_overlaps(audiences: DataFrame, places: int = 5, wide_above: int = 512) -> DataFrame:
     """Place each show's partners by ``shared`` listeners, ties going to the lower id.
 
     ``audiences`` is a stored table of distinct listeners and shows. A listener with more than

@@ -4,7 +4,8 @@ An upload is a row with ``upload_id``, ``source_id``, ``file_format`` and ``body
 is either one dictionary for all uploads, or a table of each ``source_id``'s ``mappings``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from podtally.operators.datacenters import DatacenterList
 from podtally.operators.joins import Lookup, join_lookup, join_skewed
 from podtally.operators.log_records import list_keys, split_records
 from podtally.schemas import EVENT_FIELDS, TEXT_FIELDS
-from podtally.sources.scratch import staged
+from podtally.sources.scratch import work_folder
+from podtally.sources.tables import write_table
 
 Mappings = Mapping[str, str] | DataFrame | None
 
@@ -66,14 +68,15 @@ def judge_uploads(
     return _verdicts(_checked_records(_with_mappings(uploads, mappings), datacenters, keep), keep)
 
 
+@contextmanager
 def screen_uploads(
     uploads: DataFrame,
     mappings: Mappings,
     datacenters: DatacenterList,
     salt: str | None,
     keep: Sequence[str] = (),
-) -> ScreenedUploads:
-    """Judge uploads as :func:`judge_uploads` does, and keep their records for later steps.
+) -> Iterator[ScreenedUploads]:
+    """Judge uploads as :func:`judge_uploads` does, and hold their records for a ``with`` block.
 
     Without a salt, every upload gets a secret one of its own that is kept nowhere. One task
     handles a whole file, so a retry redraws the salt for all of its records at once.
@@ -86,8 +89,9 @@ def screen_uploads(
         salt_column, carried = F.col("_salt"), [*keep, "_salt"]
     checked = _checked_records(uploads, datacenters, carried)
     judged = ["upload_id", "source_id", *keep, "well_formed", "record_no", "listed", "fault_bits"]
-    records = staged(anonymise(checked, salt_column, *judged), "records")
-    return ScreenedUploads(records, _verdicts(records, keep))
+    with work_folder(uploads.sparkSession, "records") as work:
+        records = write_table(anonymise(checked, salt_column, *judged), work.path)
+        yield ScreenedUploads(records, _verdicts(records, keep))
 
 
 def _with_mappings(uploads: DataFrame, mappings: Mappings) -> DataFrame:

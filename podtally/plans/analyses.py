@@ -6,6 +6,7 @@ from podtally.operators.rolling import rolling_downloads
 from podtally.operators.uploads import screen_uploads
 from podtally.plans.inputs import EXAMPLE_SALT, Inputs
 from podtally.reports import addresses, agents, audience, episodes, traffic, verification, windows
+from podtally.sources.scratch import checkpointed
 
 
 def verify_dashboard_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,9 +25,9 @@ def late_delivery_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def cross_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The downloads that two hosts both count."""
     inputs = Inputs(spark, folder)
-    screened = screen_uploads(inputs.uploads, inputs.sources, inputs.datacenters, EXAMPLE_SALT)
-    players = inputs.rules.for_traffic(screened.records)
-    return verification.source_overlap(screened.events(), players)
+    with screen_uploads(inputs.uploads, inputs.sources, inputs.datacenters, EXAMPLE_SALT) as files:
+        players = inputs.rules.for_traffic(files.records)
+        return checkpointed(verification.source_overlap(files.events(), players))
 
 
 def request_funnel(spark: SparkSession, folder: str) -> DataFrame:

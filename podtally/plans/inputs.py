@@ -31,7 +31,7 @@ class Inputs:
 
     @cached_property
     def access_log(self) -> DataFrame:
-        return self.table("access_log")
+        return spread(self.table("access_log"), "request_id")
 
     @cached_property
     def catalog(self) -> DataFrame:

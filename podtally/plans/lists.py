@@ -62,7 +62,7 @@ def load_datacenter_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def datacenter_request_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The access log's rows that come from no datacenter."""
     inputs = Inputs(spark, folder)
-    return inputs.datacenters.drop_listed(inputs.access_log, "ip_address").select(
+    return inputs.datacenters.drop_listed(inputs.table("access_log"), "ip_address").select(
         "request_id", "ip_address", "user_agent", "started_at", "enclosure_url"
     )
 

@@ -19,7 +19,7 @@ def stream_prepare_requests(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     output = scratch_path(spark, "requests")
     job = RequestStream(spark, output, inputs.datacenters, EXAMPLE_SALT, ACCESS_LOG_MAPPINGS)
-    return replay(job, inputs.access_log, F.col("request_id"))
+    return replay(job, inputs.table("access_log"), F.col("request_id"))
 
 
 def stream_downloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ from podtally.operators.players import Players
 from podtally.schemas import DOWNLOAD_KEY
 
 
-def attribute_apps(events: DataFrame, rules: Players, lookback: int = LOOKBACK_SECONDS) -> DataFrame:
+def attribute_apps(
+    events: DataFrame, rules: Players, lookback: int = LOOKBACK_SECONDS
+) -> DataFrame:
     """Each generic download with the app that called from its address last before it."""
     nearest = F.get("candidates", 0)
     return generic_downloads(events, rules, lookback).select(

@@ -18,7 +18,9 @@ from podtally.operators.players import UNKNOWN, Players
 RAW_DOWNLOAD_KEY = ("ip", "user_agent", "episode_id")
 
 
-def datacenter_owners(requests: DataFrame, datacenters: DatacenterList, rules: Players) -> DataFrame:
+def datacenter_owners(
+    requests: DataFrame, datacenters: DatacenterList, rules: Players
+) -> DataFrame:
     """Listed requests by datacenter owner, and how many the agent list alone would have let in."""
     return (
         datacenters.listed_with_owner(_by_address(requests, rules))
@@ -60,12 +62,12 @@ def funnel(requests: DataFrame, datacenters: DatacenterList, rules: Players) ->
     removed_as = F.coalesce(*[F.when(applies, name) for name, applies in removals.items()])
     counts = F.col("removed_as").isNull()
     # Only the requests that count keep their key, so the others collapse before the shuffle.
-    download = [F.when(counts, part) for part in (F.col("ip"), F.col("user_agent"), utc_day("event_ts"))]
+    key = (F.col("ip"), F.col("user_agent"), utc_day("event_ts"))
     return (
         rules.for_traffic(requests)
         .attach(check_requests(requests, datacenters), "bot")
         .withColumn("removed_as", removed_as)
-        .groupBy("episode_id", "removed_as", *download)
+        .groupBy("episode_id", "removed_as", *[F.when(counts, part) for part in key])
         .agg(F.count("*").alias("rows"))
         .groupBy("episode_id")
         .agg(

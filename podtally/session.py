@@ -17,14 +17,28 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
-
-
-def get_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("podtally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+_THROUGHPUT_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. ``spark-submit`` decides where it runs and with what memory."""
+    builder = SparkSession.builder.appName("podtally")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int | str = "*", memory: str = "4g", partitions: int = 8) -> SparkSession:
+    """Start or reuse a session on this machine, with its JVM set up for throughput."""
+    return get_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": f"-Xms{memory} {_THROUGHPUT_OPTIONS}",
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
 
 
 @contextmanager

@@ -62,8 +62,12 @@ class MergedTable:
 
     def _merge_touched_days(self, changes: DataFrame) -> None:
         with cached(changes):
-            days = changes.agg(F.collect_set(F.unix_date(self._day))).first()[0]
-            self._write_pending(self.read().where(F.unix_date(self._day).isin(days)), changes)
+            days = changes.agg(F.collect_set(self._day).cast("array<string>")).first()[0]
+            touched = {f"{self._day}={day}" for day in days}.intersection(self._table.names())
+            self._table.make_folder()
+            reader = self._spark.read.schema(self._schema).option("basePath", self._table.path)
+            stored = reader.parquet(*[(self._table / name).path for name in touched])
+            self._write_pending(stored, changes)
 
     def _write_pending(self, stored: DataFrame, changes: DataFrame) -> None:
         key = [name for name in stored.columns if name not in self._combine]

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,14 +26,19 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _session_folder(spark: SparkSession) -> WorkFolder:
-    return WorkFolder(Location(spark, checkpoint_folder(spark)), "podtally")
+@lru_cache(maxsize=1)
+def _lasting_folder(spark: SparkSession) -> WorkFolder:
+    return work_folder(spark, "podtally")
+
+
+def work_folder(spark: SparkSession, name: str) -> WorkFolder:
+    """A new folder in the shared one, for the length of a ``with`` block."""
+    return WorkFolder(Location(spark, checkpoint_folder(spark)), name)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the session."""
-    return f"{_session_folder(spark).path}/{name}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder, whose content lasts until the application ends."""
+    return f"{_lasting_folder(spark).path}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

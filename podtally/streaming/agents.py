@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from podtally.functions.requests import has_generic_agent
 from podtally.functions.times import DAY, utc_day
-from podtally.operators.agent_pairs import added_agent_pairs, agent_presence
+from podtally.operators.agent_pairs import added_agent_pairs, agent_presence, both_ways
 from podtally.operators.joins import join_skewed
 from podtally.operators.lookback import LOOKBACK_SECONDS, newest_matches, own_cell, sightings
 from podtally.schemas import LISTENER
@@ -96,7 +96,7 @@ class AgentPairStream(StreamJob):
         return {"pairs": stream.select(*LISTENER).writeStream.foreachBatch(self._count)}
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        return both_ways(self._pairs.read())
 
     def _count(self, events: DataFrame, batch_id: int) -> None:
         self._presence.write(agent_presence(events), batch_id)

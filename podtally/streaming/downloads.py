@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from podtally.functions.requests import is_audio_fetch
 from podtally.functions.times import utc_day
 from podtally.jobs.merge import DownloadTable
-from podtally.operators.downloads import labelled_records, readable
+from podtally.operators.downloads import group_summary, labelled_records, readable
 from podtally.operators.players import RuleList
 from podtally.schemas import DOWNLOAD_KEY, DOWNLOAD_SCHEMA
 from podtally.sources.folders import Location
@@ -82,7 +81,7 @@ class ClosingStream(StreamJob):
         """What to write for the request groups of closed windows."""
 
     def advance_clock(self, unix_time: int) -> None:
-        """State that all deliveries up to this time are in, so that a quiet feed's windows close."""
+        """State that all deliveries up to this time are in, to close a quiet feed's windows."""
         tick = self.spark.range(1, numPartitions=1).select(
             F.timestamp_seconds(F.lit(unix_time)).alias("delivered_at")
         )
@@ -98,7 +97,7 @@ class ClosingStream(StreamJob):
         groups = (
             in_windows(stream, self._offset, self._allowed_lateness, clock)
             .groupBy(*DOWNLOAD_KEY, *WINDOW)
-            .agg(F.min("event_ts").alias("first_ts"), F.bool_or(is_audio_fetch()).alias("has_audio"))
+            .agg(*group_summary())
         )
         late = (
             readable(stream)

@@ -111,11 +111,11 @@ class UploadStream(StreamJob):
         return self._quarantine.read()
 
     def _prepare(self, uploads: DataFrame, batch_id: int) -> None:
-        screened = screen_uploads(
+        with screen_uploads(
             uploads, self._mappings, self._datacenters, self._salt, keep=["file_name"]
-        )
-        self._quarantine.write(screened.refused(), batch_id)
-        self._events.write(screened.events(), batch_id)
+        ) as screened:
+            self._quarantine.write(screened.refused(), batch_id)
+            self._events.write(screened.events(), batch_id)
 
 
 def _without_nearby_copies(requests: DataFrame) -> DataFrame:

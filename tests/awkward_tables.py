@@ -218,7 +218,8 @@ def _csv_body(draw, keys, requests):
     writer = csv.writer(text, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
     writer.writerow(["Method", *keys])
     for *texts, start, end in requests:
-        cells = [draw.choice(["", "", "HEAD"]), *texts, *(_range_cell(draw, v) for v in (start, end))]
+        ranges = [_range_cell(draw, start), _range_cell(draw, end)]
+        cells = [draw.choice(["", "", "HEAD"]), *texts, *ranges]
         writer.writerow(draw.choices([cells, cells[:-2], [*cells, ""], []], [200, 10, 1, 5])[0])
     return text.getvalue()
 

@@ -137,7 +137,7 @@ class Uploads:
         blank = {"user_agents": [f"^[{SPACE}]*$"], "bot": True}
         for rule in [*self.rules[:1], blank, *self.rules[1:], {"user_agents": [""]}]:
             if any(p is not None and re.search(p, agent, re.ASCII) for p in rule["user_agents"]):
-                app, device, system = (rule.get(key) or "Unknown" for key in ("app", "device", "os"))
+                app, device, system = (rule.get(k) or "Unknown" for k in ("app", "device", "os"))
                 if rule.get("bot"):
                     return None
                 return f"{device}.{system}" if app == "Unknown" else app

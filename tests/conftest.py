@@ -5,19 +5,14 @@ import pytest
 
 from podtally.operators.datacenters import DatacenterList
 from podtally.operators.players import RuleList
-from podtally.session import get_session
+from podtally.session import local_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import RANGES, RULES, frame
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = get_session("local[*]", settings)
+    session = local_session()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

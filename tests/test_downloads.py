@@ -38,7 +38,8 @@ def test_which_single_requests_count(spark, rules):
 
 
 def test_download_is_timed_at_its_earliest_request_of_any_kind(spark, rules):
-    requests = [event("2024-02-05T10:00:00Z"), event("2024-02-05T10:00:00.25+01:00", http_method="HEAD")]
+    head = event("2024-02-05T10:00:00.25+01:00", http_method="HEAD")
+    requests = [event("2024-02-05T10:00:00Z"), head]
     download_id = hashlib.md5(b"home^Tuner/1^one.mp3").hexdigest()
     assert rows(to_downloads(frame(spark, "request_events", requests), rules)) == [
         (download_id, "home", "Tuner/1", "2024-02-05T09:00:00.250000+00:00", "one.mp3", "Tuner")

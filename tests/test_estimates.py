@@ -22,7 +22,8 @@ def exact(folder, sql):
 
 
 def test_daily_download_sketches(spark, folder):
-    counts = dict(exact(folder, "-- uses: downloads\nFROM downloads SELECT download_day, count(*) GROUP BY 1"))
+    sql = "-- uses: downloads\nSELECT download_day, count(*) FROM downloads GROUP BY download_day"
+    counts = dict(exact(folder, sql))
     found = dict(estimates.approx_daily_downloads(spark, folder).collect())
     assert found.keys() == counts.keys()
     assert all(abs(found[day] - n) <= max(0.03 * n, 2) for day, n in counts.items())
@@ -146,7 +147,7 @@ def test_forecast_beats_the_first_day(spark, sample_folder):
 
 def test_agent_families_follow_products_and_not_platforms(spark, rules):
     forms = {
-        "larkcast": ["Larkcast/{v} Net/{v} {os}/9", "LARKCAST/{v}", "Larkcast/{v} id/0badc0ffee{v}"],
+        "larkcast": ["Larkcast/{v} Net/{v} {os}/9", "LARKCAST/{v}", "Larkcast/{v} id/0badc0de{v}"],
         "mossfm": ["Runtime/{v} ({os}; model 7; MossFM {v})"],
         "pebble": ["Runtime/{v} ({os}; model 8; Pebble {v})"],
         "ivybot": ["Browser/5 (robot; IvyBot/{v}; +https://ivy.example/about)"],

@@ -48,7 +48,11 @@ PREPARED = (
     9,
 )
 EVENT_LAYOUT = [
-    *[(name, "string") for name in "encoded_ip user_agent http_method timestamp episode_id".split()],
+    ("encoded_ip", "string"),
+    ("user_agent", "string"),
+    ("http_method", "string"),
+    ("timestamp", "string"),
+    ("episode_id", "string"),
     ("byte_range_start", ["int", "null"]),
     ("byte_range_end", ["int", "null"]),
 ]
@@ -81,7 +85,8 @@ def log_folder(tmp_path):
 
 
 def test_folder_of_logs(spark, datacenters, log_folder, out):
-    prepared = prepare_logs(spark, str(log_folder), out, datacenters, mappings=MAPPINGS, salt="pepper")
+    logs = str(log_folder)
+    prepared = prepare_logs(spark, logs, out, datacenters, mappings=MAPPINGS, salt="pepper")
     assert rows(prepared.events) == [PREPARED] * 3
     assert avro_layout(f"{out}/events") == EVENT_LAYOUT
     refused = prepared.refused.selectExpr(

@@ -89,7 +89,8 @@ def test_trimming_takes_ascii_white_space_only(spark):
 
 def test_equal_salts_agree_and_absent_ones_differ(spark):
     def encoded(salt):
-        return evaluate(spark, ["1.2.3.4"] * 2, lambda ip: encode_address(ip, shared_salt(spark, salt)))
+        secret = shared_salt(spark, salt)
+        return evaluate(spark, ["1.2.3.4"] * 2, lambda address: encode_address(address, secret))
 
     assert encoded("pepper") == [hashlib.md5(b"1.2.3.4|pepper").hexdigest()] * 2
     fresh = [encoded(None), encoded(None), encoded("")]

@@ -71,7 +71,8 @@ def test_broken_pattern_is_named(spark):
 def test_range_file(spark, tmp_path):
     path = tmp_path / "ranges.csv"
     path.write_text(
-        '5.0.255.0,5.2.0.9,"Big, ""Cloud""",\n5.2.0.10,5.2.0.10,,\n9.0.0.2,9.0.0.1,,\n::1,::2,Six,\n'
+        '5.0.255.0,5.2.0.9,"Big, ""Cloud""",\n5.2.0.10,5.2.0.10,,\n'
+        "9.0.0.2,9.0.0.1,,\n::1,::2,Six,\n"
     )
     datacenters = DatacenterList(read_datacenter_ranges(spark, str(path)))
     assert rows(datacenters.spans()) == [("5.0.255.0", "5.2.0.10", 65_803, 2)]

@@ -30,7 +30,7 @@ SMALL_CLUSTER = {
 
 
 def test_hot_key_is_split_between_two_aggregates_by_that_key(spark):
-    facts = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key")
+    facts = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key")
     with settings(spark, SMALL_CLUSTER):
         joined = join_skewed(facts, facts.groupBy("key").count(), ["key"])
         totals = joined.groupBy("key").agg(F.sum("id"), F.max("count") == F.count("*"))

@@ -105,7 +105,8 @@ def test_reports_by_source(spark, folder, uploads):
 
 
 def test_overlap_between_sources(spark, folder, uploads):
-    counted = {source: set(uploads.downloads(files)) for source, files in uploads.by_source().items()}
+    sources = uploads.by_source()
+    counted = {source_id: set(uploads.downloads(files)) for source_id, files in sources.items()}
     expected = [
         (a, b, len(counted[a] & counted[b]), len(counted[a]), len(counted[b]))
         for a, b in combinations(sorted(counted), 2)
