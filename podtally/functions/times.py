@@ -21,7 +21,7 @@ def parse_time(text: Column) -> Column:
     bare_utc = F.substring_index(F.substring_index(text, "+00:00", 1), "Z", 1)
     zoned = F.regexp_replace(text, _WITHOUT_ZONE, "$0Z")
     spelled = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), bare_utc).otherwise(zoned)
-    return F.when(text.rlike(_READABLE), spelled.try_cast("timestamp"))
+    return F.when(text.rlike(_READABLE), spelled.try_cast("timestamp_ltz"))
 
 
 def format_time(instant: Column | str) -> Column:

@@ -62,7 +62,7 @@ class UploadStore:
             new, mappings, datacenters, salt, keep=["fingerprint", "received_at"]
         ) as screened:
             entries = checkpointed(self._entries(screened.verdicts))
-            self._events.write(screened.events(entries.where("outcome = 'loaded'")), run)
+            self._events.write(screened.events(entries.where("outcome <> 'loaded'")), run)
         self._ledger.write(entries, run)
 
     def _entries(self, verdicts: DataFrame) -> DataFrame:

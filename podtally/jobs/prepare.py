@@ -84,7 +84,7 @@ def prepare_logs(
             _fail_on_any(screened.refused(), "A log file is refused")
         path = output_path(spark, output, "events")
         refused = write_table(screened.refused(), output_path(spark, output, "refused"))
-        EVENT_FILES.write(screened.events(), path, record_format, keep=keep)
+        EVENT_FILES.write(screened.events(refused), path, record_format, keep=keep)
     return PreparedLogs(EVENT_FILES.read(spark, path, record_format, keep=keep), refused)
 
 

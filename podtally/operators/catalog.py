@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from podtally.operators.downloads import audio_fetches, daily_downloads
 from podtally.operators.joins import Lookup, join_lookup
+from podtally.operators.players import Players
+from podtally.schemas import LISTENER
 
 
 def with_catalog(
@@ -14,3 +17,13 @@ def with_catalog(
     """
     entries = Lookup.of_table(catalog.select("episode_id", *columns))
     return join_lookup(rows, entries, ["episode_id"], how)
+
+
+def show_listeners(events: DataFrame, rules: Players, catalog: DataFrame) -> DataFrame:
+    """The listeners of each show by ``download_day``. A row may come more than once.
+
+    If the catalog is too large to broadcast, fetches are folded into downloads before the join.
+    """
+    shows = Lookup.of_table(catalog.select("episode_id", "show_id"))
+    rows = (audio_fetches if shows.fits_broadcast else daily_downloads)(events, rules)
+    return join_lookup(rows, shows, ["episode_id"]).select(*LISTENER, "show_id", "download_day")

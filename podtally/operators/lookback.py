@@ -88,28 +88,27 @@ def generic_downloads(
     players = rules.for_traffic(events)
     downloads = find_downloads(events.where(has_generic_agent()), players, **aggregates)
     downloads = staged(downloads.withColumn("unix_time", F.unix_seconds("first_ts")), "generic")
+    known_apps = players.attach(events.where(~has_generic_agent()), "app", "bot").where(
+        ~F.col("bot") & (F.col("app") != UNKNOWN)
+    )
     app_seconds = (
-        readable(
-            players.attach(events.where(~has_generic_agent()), "app", "bot").where(
-                ~F.col("bot") & (F.col("app") != UNKNOWN)
-            )
-        )
+        readable(known_apps)
         .select("encoded_ip", "app", F.unix_seconds("event_ts").alias("unix_time"))
         .distinct()
-        .withColumn("cell", cells_in_reach(lookback))
+        .withColumn("cell", own_cell(lookback))
         .withColumnRenamed("unix_time", "seen_at")
     )
+    # Downloads are the smaller side here, so it is they that go to two cells.
     candidates = (
         downloads.select("encoded_ip", "unix_time")
         .distinct()
-        .withColumn("cell", own_cell(lookback))
+        .withColumn("cell", F.explode(F.array(own_cell(lookback) - 1, own_cell(lookback))))
         .join(app_seconds, ["encoded_ip", "cell"])
         .where(f"unix_time - seen_at BETWEEN 1 AND {lookback - 1}")
-        .groupBy("encoded_ip", "cell", "unix_time", "app")
+        .groupBy("encoded_ip", "unix_time", "app")
         .agg(F.expr("int(min(unix_time - seen_at))").alias("gap_seconds"))
-        .groupBy("encoded_ip", "cell", "unix_time")
+        .groupBy("encoded_ip", "unix_time")
         .agg(F.sort_array(F.collect_list(F.struct("gap_seconds", "app"))).alias("candidates"))
-        .drop("cell")
     )
     return (
         join_skewed(downloads, candidates, ["encoded_ip", "unix_time"], "left")

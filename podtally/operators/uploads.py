@@ -33,16 +33,17 @@ class ScreenedUploads:
     records: DataFrame
     verdicts: DataFrame
 
-    def events(self, chosen: DataFrame | None = None) -> DataFrame:
-        """The events of all accepted uploads, or of those accepted uploads that are ``chosen``."""
-        if chosen is None:
-            chosen = self.verdicts.where("status = 'accepted'")
+    def events(self, left_out: DataFrame | None = None) -> DataFrame:
+        """The events of the accepted uploads.
+
+        ``left_out`` stands in for :meth:`refused`, where that is stored or more is to be left out.
+        """
         unlisted = self.records.where("record_no IS NOT NULL AND NOT listed")
         return join_skewed(
             unlisted.select("upload_id", "source_id", "record_no", *EVENT_FIELDS),
-            chosen.select("upload_id"),
+            (self.refused() if left_out is None else left_out).select("upload_id"),
             ["upload_id"],
-            "left_semi",
+            "left_anti",
         )
 
     def refused(self) -> DataFrame:

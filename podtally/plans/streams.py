@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from podtally.functions.times import DAY, HOUR
 from podtally.plans.inputs import ACCESS_LOG_MAPPINGS, EXAMPLE_SALT, Inputs
+from podtally.schemas import LISTENER
 from podtally.sources.scratch import scratch_path
 from podtally.streaming.agents import AgentPairStream, LookbackStream
 from podtally.streaming.counts import HourlyStream, RunningTotalsStream
@@ -27,7 +28,7 @@ def stream_downloads(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     output = scratch_path(spark, "downloads")
     job = DownloadStream(spark, output, inputs.rules, offset=HOUR, allowed_lateness=None)
-    return _replay_events(job, inputs)
+    return _replay_events(job, inputs.events)
 
 
 def stream_final_downloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,42 +36,42 @@ def stream_final_downloads(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     output = scratch_path(spark, "final-downloads")
     job = FinalDownloadStream(spark, output, inputs.rules, offset=0, allowed_lateness=DAY)
-    return _replay_events(job, inputs)
+    return _replay_events(job, inputs.events)
 
 
 def stream_downloads_drop_late(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's count as closed at midnight, and the events that came too late for it."""
     inputs = Inputs(spark, folder)
     job = ClosedDayStream(spark, scratch_path(spark, "closed-days"), inputs.rules)
-    return _replay_events(job, inputs)
+    return _replay_events(job, inputs.events)
 
 
 def stream_hourly_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly report, kept current batch by batch."""
     inputs = Inputs(spark, folder)
     job = HourlyStream(spark, scratch_path(spark, "hourly"), inputs.rules)
-    return _replay_events(job, inputs)
+    return _replay_events(job, inputs.events)
 
 
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The all-time total and the totals by episode and app, as last published."""
     inputs = Inputs(spark, folder)
     job = RunningTotalsStream(spark, scratch_path(spark, "totals"), inputs.rules)
-    return _replay_events(job, inputs)
+    return _replay_events(job, inputs.events)
 
 
 def stream_agent_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Generic players' live requests, each with the newest agent seen at its address before."""
     inputs = Inputs(spark, folder)
     job = LookbackStream(spark, scratch_path(spark, "lookback"))
-    return _replay_events(job, inputs)
+    return _replay_events(job, inputs.events.select(*LISTENER, "event_time", "delivered_at"))
 
 
 def stream_agent_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of agent pairs at one address, kept current batch by batch."""
     inputs = Inputs(spark, folder)
     job = AgentPairStream(spark, scratch_path(spark, "pairs"))
-    return _replay_events(job, inputs)
+    return _replay_events(job, inputs.events.select(*LISTENER, "delivered_at"))
 
 
 def stream_uploads_to_episode_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,5 +84,5 @@ def stream_uploads_to_episode_days(spark: SparkSession, folder: str) -> DataFram
     return replay(job, inputs.uploads, F.unix_micros("received_at"))
 
 
-def _replay_events(job: StreamJob, inputs: Inputs) -> DataFrame:
-    return replay(job, inputs.events, F.unix_micros("delivered_at"))
+def _replay_events(job: StreamJob, events: DataFrame) -> DataFrame:
+    return replay(job, events, F.unix_micros("delivered_at"))

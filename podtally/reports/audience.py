@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podtally.functions.times import monday_of
-from podtally.operators.catalog import with_catalog
-from podtally.operators.downloads import audio_fetches, daily_downloads
+from podtally.operators.catalog import show_listeners
+from podtally.operators.downloads import daily_downloads
 from podtally.operators.joins import join_skewed
 from podtally.operators.overlap import top_overlaps
 from podtally.operators.players import Players
@@ -47,7 +47,7 @@ def weekly_retention(events: DataFrame, rules: Players, catalog: DataFrame) -> D
     """For each show and week of first listening, the listeners who are back some weeks later."""
     cohort = Window.partitionBy("show_id", "cohort_week")
     return (
-        with_catalog(audio_fetches(events, rules), catalog, "show_id")
+        show_listeners(events, rules, catalog)
         .groupBy("show_id", *LISTENER)
         .agg(F.collect_set(monday_of("download_day")).alias("weeks"))
         .selectExpr("show_id", "array_min(weeks) AS cohort_week", "explode(weeks) AS week")
@@ -65,8 +65,8 @@ def similar_shows(
     events: DataFrame, rules: Players, catalog: DataFrame, places: int = 5
 ) -> DataFrame:
     """For each show, the shows that share the most listeners with it, and their Jaccard index."""
-    fetches = with_catalog(audio_fetches(events, rules), catalog, "show_id")
-    audiences = staged(fetches.select(*LISTENER, "show_id").distinct(), "audiences")
+    listeners = show_listeners(events, rules, catalog).drop("download_day")
+    audiences = staged(listeners.distinct(), "audiences")
     sizes = audiences.groupBy("show_id").count()
     partners = top_overlaps(audiences, places)
     for show, size in (("show_id", "size"), ("other_show_id", "other_size")):

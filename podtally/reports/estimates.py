@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podtally.functions.times import monday_of, utc_day
-from podtally.operators.catalog import with_catalog
+from podtally.operators.catalog import show_listeners
 from podtally.operators.downloads import audio_fetches, readable
 from podtally.operators.players import Players
 from podtally.schemas import DOWNLOAD_KEY, LISTENER
@@ -35,7 +35,7 @@ def summarise_listeners(events: DataFrame, rules: Players, catalog: DataFrame) -
     """One sketch of the listeners per show and day."""
     sketch = F.hll_sketch_agg(F.xxhash64(*LISTENER), LISTENER_SKETCH_BITS)
     return (
-        with_catalog(audio_fetches(events, rules), catalog, "show_id")
+        show_listeners(events, rules, catalog)
         .groupBy("show_id", "download_day")
         .agg(sketch.alias("sketch"))
     )

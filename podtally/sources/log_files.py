@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podtally.errors import PodtallyError
+
 LOG_FORMATS = ("csv", "json", "json-line")
 
 
-def read_log_files(spark: SparkSession, path: str, log_format: str | None = None) -> DataFrame:
+def read_log_files(
+    spark: SparkSession, path: str, log_format: str | None = None, max_bytes: int = 128 * 1024**2
+) -> DataFrame:
     """Read each non-empty file as one upload, to be accepted or refused as a whole.
 
     Without a format the extension decides, ``.jsonl`` and ``.ndjson`` meaning ``json-line``.
-    ``upload_id`` is a hash of the file's path. A file must fit in a task's memory; read larger
-    logs with :func:`read_log_rows`.
+    ``upload_id`` is a hash of the file's path. One task holds a whole file, so one above
+    ``max_bytes`` is an error: such logs are for :func:`read_log_rows`.
     """
+    sizes = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "length")
+    if large := sizes.where(F.col("length") > max_bytes).first():
+        raise PodtallyError(f"{large.path} is too large to be judged whole. Prepare it by row.")
     if log_format is None:
         extension = F.regexp_extract("_metadata.file_name", r"\.(\w+?)(?:\.gz|\.bz2|\.zst)?$", 1)
         file_format = F.when(extension.isin("jsonl", "ndjson"), "json-line").otherwise(extension)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podtally.sources.folders import Location
+from podtally.sources.folders import Location, output_path
 from podtally.sources.scratch import cached
 from podtally.sources.tables import read_if_written
 
@@ -35,10 +35,9 @@ class MergedTable:
         self._schema = schema
         self._combine = combine
         self._day = day
-        root = Location(spark, folder)
-        self._table = root / "table"
-        self._pending = root / "pending"
-        self._finished = root / "finished"
+        self._table = Location(spark, output_path(spark, folder, "table"))
+        self._pending = Location(spark, output_path(spark, folder, "pending"))
+        self._finished = Location(spark, folder) / "finished"
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first batch."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from podtally.errors import MissingFieldError
 from podtally.functions.text import or_empty
 from podtally.schemas import DOWNLOAD_SCHEMA, EVENT_SCHEMA
-from podtally.session import default_settings
+from podtally.session import temporary_settings, unless_set
 
 # Spark SQL ships the Avro source itself; only the short name "avro" needs an extra package.
 RECORD_FORMATS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat", "parquet": "parquet"}
@@ -71,7 +71,7 @@ class RecordFiles:
         """Read a file, folder or glob, and fail if the files lack a field of the layout."""
         # Spark would start one listing task for each of up to 10,000 folders.
         listing = {_LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, listing):
+        with temporary_settings(spark, unless_set(spark, listing)):
             found = spark.read.format(_source(record_format)).load(path, **options)
         found = found.withColumnRenamed("timestamp", "event_time")
         missing = [name for name in self.schema.names if name not in found.columns]

@@ -1,7 +1,7 @@
 """Reports that a stream of events keeps current.
 
 Spark's state decides what each micro-batch changes about the downloads. Only those changes are
-added to the stored counts, so a batch costs the same however long the stream has run.
+added to the stored counts, and no earlier event is read again.
 """
 
 from abc import abstractmethod

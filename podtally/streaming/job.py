@@ -5,21 +5,23 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from podtally.session import default_settings
+from podtally.session import temporary_settings, unless_set
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State has an entry per download or request, so it is kept on disk and saved incrementally.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a local disk, the default way to save a checkpoint file starts several shell commands.
-_PLAIN_RENAMES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class StreamJob(ABC):
@@ -51,17 +53,24 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived and stop, as a scheduled run would."""
+    def catch_up(self, stream: DataFrame, checkpoints: str | None = None) -> None:
+        """Process all that has arrived and stop, as a scheduled run would.
+
+        ``checkpoints`` names another place for them than the job's folder.
+        """
         for name, writer in self.writers(stream).items():
-            self._start(name, writer.trigger(availableNow=True)).awaitTermination()
+            self._start(name, writer.trigger(availableNow=True), checkpoints).awaitTermination()
 
-    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(
+        self, name: str, writer: DataStreamWriter, checkpoints: str | None = None
+    ) -> StreamingQuery:
+        checkpoints = checkpoints or f"{self.folder}/checkpoints"
         context = self.spark.sparkContext
-        settings = dict(_STATE_SETTINGS)
+        settings = unless_set(self.spark, _STATE_SETTINGS)
         if context.master.startswith("local"):
-            # Every partition is a state store to commit, and Spark's 200 suit only a cluster.
+            # Every partition is a state store to commit, so one machine needs one per core.
             settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
-        with default_settings(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+            settings |= unless_set(self.spark, _LOCAL_SETTINGS)
+        # A query copies the session's settings as it starts.
+        with temporary_settings(self.spark, settings):
+            return writer.start(checkpointLocation=f"{checkpoints}/{name}")

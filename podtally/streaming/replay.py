@@ -1,11 +1,16 @@
-"""Replaying a stored table in order of arrival, to backfill or try out an incremental job."""
+"""Replaying a stored table in order of arrival, to run an incremental job on past data."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podtally.sources.folders import Location, WorkFolder
+from podtally.session import temporary_settings
+from podtally.sources.folders import Location
+from podtally.sources.scratch import work_folder
 from podtally.streaming.job import StreamJob
 
+# A sorted table gives each batch only a few files. Small row groups let all tasks share them.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def arrival_batch(rows: DataFrame, arrival: Column, batches: int) -> Column:
     """Each row's batch, from 0, in batches of similar size by a numeric order of arrival."""
@@ -15,21 +20,31 @@ def arrival_batch(rows: DataFrame, arrival: Column, batches: int) -> Column:
 
 
 def replay(job: StreamJob, rows: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:
-    """Feed rows to a new streaming job as arriving files, and return the job's result.
+    """Feed all rows, unchanged, to a new streaming job as arriving files, and return its result.
 
-    The job is stopped after each batch and restarted from its checkpoints for the next.
+    The job is stopped after each batch and restarted from its checkpoints for the next. The
+    files and the checkpoints go when the feed has ended; what the job stored stays.
     """
     spark = rows.sparkSession
-    with WorkFolder(Location(spark, job.folder), "replay") as work:
+    with work_folder(spark, "replay") as work:
         waiting, inbox = work / "waiting", work / "inbox"
-        numbered = rows.withColumn("batch", arrival_batch(rows, arrival, batches))
-        numbered.write.partitionBy("batch").parquet(waiting.path)
+        numbers = _write_batches(rows, arrival, batches, waiting)
         inbox.make_folder()
         stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
-        numbers = sorted(waiting.values("batch="), key=int)
         for number in numbers:
             (waiting / f"batch={number}").publish_as(inbox / number)
             if number == numbers[-1]:
                 job.end_feed()
-            job.catch_up(stream)
+            job.catch_up(stream, checkpoints=(work / "checkpoints").path)
     return job.result()
+
+
+def _write_batches(rows: DataFrame, arrival: Column, batches: int, folder: Location) -> list[str]:
+    writer = rows.withColumn("batch", arrival_batch(rows, arrival, batches)).write
+    # With a file open for every batch, tasks need not sort their rows.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}
+    with temporary_settings(rows.sparkSession, open_files):
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(
+            folder.path, partitionBy="batch"
+        )
+    return sorted(folder.values("batch="), key=int)

@@ -160,6 +160,8 @@ def _events(draw):
     events += [one(_instant(draw), **loyal, episode_id=f"e{n % 3}") for n in range(500)]
     events += [one(START, event_time=text) for text in UNREADABLE]
     events += [one(datetime(1969, 12, 31, 23, 59, n, 5), encoded_ip="a") for n in range(30, 60)]
+    for text in ("0001-01-02T00:00:00Z", "9999-12-30T12:00:00Z"):
+        events.append(one(START, event_time=text, episode_id="e1", **loyal, **fetch))
     for day, size in ((2, 12), (3, 10), (9, 9)):
         hour = START + timedelta(days=day, hours=5)
         burst = {"user_agent": "Wave/3", "episode_id": "e5", **fetch}

@@ -112,6 +112,18 @@ def event(time="2024-02-05T10:00:00Z", delivered="2024-02-05T12:00:00", **fields
     }
 
 
+def upload(upload_id, episode):
+    """A CSV file with one sound request for an episode."""
+    header = "ip,user_agent,http_method,timestamp,episode_id,byte_range_start,byte_range_end"
+    return {
+        "upload_id": upload_id,
+        "source_id": 1,
+        "file_format": "csv",
+        "received_at": datetime(2024, 2, 5),
+        "body": f"{header}\n1.2.3.4,Tuner/1,GET,2024-02-05T10:00:00Z,{episode},,",
+    }
+
+
 def time_text(unix_seconds):
     return datetime.fromtimestamp(unix_seconds, timezone.utc).isoformat()
 
@@ -159,21 +171,6 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands in for a crash at a chosen point."""
 

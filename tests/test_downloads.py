@@ -5,9 +5,10 @@ import hashlib
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from podtally.operators.downloads import rejected_groups, to_downloads
+from podtally.operators.downloads import daily_downloads, rejected_groups, to_downloads
 from podtally.operators.rollups import count_by_hour, count_total
-from tests.support import event, frame, rows, time_text
+from podtally.sources.tables import read_table
+from tests.support import event, final_plan, frame, rows, time_text
 
 
 def ranged(start, end, **fields):
@@ -67,6 +68,15 @@ def test_no_downloads_give_no_total(spark, rules):
     assert rows(count_total(to_downloads(events, rules))) == []
 
 
+def test_events_are_folded_and_then_shuffled_once(spark, sample_folder, rules):
+    events = read_table(spark, sample_folder, "request_events")
+    plan = final_plan(to_downloads(events, rules))
+    assert plan.count("Exchange hashpartitioning") == 1 and "partial_min" in plan
+    assert plan.count("RLIKE") == 1, "times are parsed once, and no agent is matched per event"
+    assert "delivered_at" not in plan and "Python" not in plan
+    assert "PushedFilters: [In(http_method" in final_plan(daily_downloads(events, rules))
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(
     requests=st.lists(st.tuples(st.sampled_from("ab"), st.integers(-200_000, 200_000)), min_size=5),

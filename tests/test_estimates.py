@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from statistics import mean
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from podtally.models.agent_families import agent_families
 from podtally.models.bots import score_clients
@@ -14,6 +15,7 @@ from podtally.models.fraud import score_downloads
 from podtally.operators.fields import request_fields
 from podtally.plans import estimates
 from podtally.plans.statements import statement, with_definitions
+from podtally.reports.estimates import estimate_daily_downloads, summarise_downloads
 from tests.support import assert_same_rows, duckdb_over, event, frame, time_text
 
 
@@ -29,6 +31,17 @@ def test_daily_download_sketches(spark, folder):
     assert all(abs(found[day] - n) <= max(0.03 * n, 2) for day, n in counts.items())
 
 
+def test_sketches_of_overlapping_deliveries_stay_small_and_count_once(spark, rules):
+    def delivery(first, last):
+        template = frame(spark, "request_events", [event()])
+        listeners = template.withColumn("n", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        return summarise_downloads(listeners.withColumn("encoded_ip", F.hex("n")), rules)
+
+    summaries = delivery(1, 150_000).union(delivery(100_001, 250_000))
+    assert all(len(row.sketch) < 70_000 for row in summaries.collect())
+    assert abs(estimate_daily_downloads(summaries).first()[1] - 250_000) < 0.02 * 250_000
+
+
 def test_show_listener_sketches(spark, folder):
     counts = exact(
         folder,

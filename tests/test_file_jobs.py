@@ -19,7 +19,7 @@ from podtally.jobs.exchange import export_by_show
 from podtally.jobs.prepare import prepare_logs, prepare_rows
 from podtally.operators.cleaning import anonymise, kept_requests
 from podtally.operators.fields import request_fields
-from podtally.sources.log_files import read_log_rows
+from podtally.sources.log_files import read_log_files, read_log_rows
 from podtally.sources.record_files import DOWNLOAD_FILES, EVENT_FILES
 from tests.support import RULES, Stopped, event, files_under, frame, rows, stopping_at
 
@@ -98,6 +98,12 @@ def test_folder_of_logs(spark, datacenters, log_folder, out):
     ]
 
 
+def test_file_too_large_for_one_task_is_named(spark, log_folder):
+    (log_folder / "large.csv").write_text(HEADER + GOOD * 100)
+    with pytest.raises(PodtallyError, match="large.csv is too large"):
+        read_log_files(spark, str(log_folder), max_bytes=5_000)
+
+
 def test_half_a_surrogate_pair_stops_nothing(spark, datacenters, out):
     body = json.dumps({**RECORD, "userAgent": "a\ud800"})
     upload = {"upload_id": 1, "source_id": 1, "file_format": "json-line", "body": body}

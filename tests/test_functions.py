@@ -14,9 +14,9 @@ from podtally.functions import log_text
 from podtally.functions.addresses import encode_address, ipv4_number, ipv4_text, shared_salt
 from podtally.functions.text import parse_int32, trimmed
 from podtally.functions.times import format_time, parse_time, utc_day, window_start
+from podtally.session import temporary_settings
 from tests import brute_force
 from tests.awkward_tables import ADDRESSES, BAD_CELLS, UNREADABLE
-from tests.support import settings
 
 NO_ALIASES = log_text.aliases_with([])
 
@@ -47,7 +47,7 @@ def test_times_are_read_and_written_in_utc_in_any_session(spark, zone):
     ]
     texts = [*valid, *UNREADABLE, None, *mutations(valid, "019:-+.TZz \n٣")]
     expected = [time and time.isoformat() + "+00:00" for time in map(brute_force.instant, texts)]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluate(spark, texts, lambda text: format_time(parse_time(text))) == expected
         days = evaluate(spark, ["1969-12-31T23:59:59.9Z"], lambda text: utc_day(parse_time(text)))
     assert days == [date(1969, 12, 31)]

@@ -8,8 +8,9 @@ from podtally.errors import RuleListError
 from podtally.operators.datacenters import DatacenterList
 from podtally.operators.joins import BROADCAST_LIMIT_SETTING
 from podtally.operators.players import RuleList, with_player, without_bots
+from podtally.session import temporary_settings
 from podtally.sources.lists import read_agent_rules, read_datacenter_ranges
-from tests.support import event, final_plan, frame, rows, settings
+from tests.support import event, final_plan, frame, rows
 
 
 def events_of(spark, agents):
@@ -35,7 +36,7 @@ def test_traffic_is_not_shuffled_however_few_agents_fit_a_broadcast(spark, rules
     agents = ["Tuner/1"] * 60 + ["", "SneakBot"] + [f"Wave/{n}" for n in range(20)]
     events = events_of(spark, agents)
     expected = rules.attach(events, "app", "device", "os", "bot")
-    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         attached = with_player(events, rules)
         assert rows(attached) == rows(expected)
         assert "Exchange hashpartitioning" not in final_plan(attached)

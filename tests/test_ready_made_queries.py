@@ -8,7 +8,8 @@ import pytest
 from podtally.operators.joins import BROADCAST_LIMIT_SETTING
 from podtally.plans import analyses, counting, estimates, lists, preparation, shared_agents, streams
 from podtally.plans.statements import has_statement, statement
-from tests.support import ARROW_TYPES, arrow_table, assert_same_rows, duckdb_over, settings
+from podtally.session import temporary_settings
+from tests.support import ARROW_TYPES, arrow_table, assert_same_rows, duckdb_over
 
 QUERIES = {
     name: query
@@ -41,7 +42,7 @@ def test_query_matches_its_statement(spark, sample_folder, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_on_awkward_rows_without_utc_or_broadcasts(spark, awkward_folder, name):
-    with settings(spark, UNFRIENDLY_SESSION):
+    with temporary_settings(spark, UNFRIENDLY_SESSION):
         check(spark, awkward_folder, name)
 
 

@@ -19,7 +19,8 @@ from podtally.operators.joins import (
 )
 from podtally.operators.overlap import top_overlaps
 from podtally.operators.rolling import rolling_downloads
-from tests.support import event, final_plan, frame, rows, settings
+from podtally.session import temporary_settings
+from tests.support import event, final_plan, frame, rows
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -31,7 +32,7 @@ SMALL_CLUSTER = {
 
 def test_hot_key_is_split_between_two_aggregates_by_that_key(spark):
     facts = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS key")
-    with settings(spark, SMALL_CLUSTER):
+    with temporary_settings(spark, SMALL_CLUSTER):
         joined = join_skewed(facts, facts.groupBy("key").count(), ["key"])
         totals = joined.groupBy("key").agg(F.sum("id"), F.max("count") == F.count("*"))
         assert "skew=true" in final_plan(totals)
@@ -43,7 +44,7 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
     lookup = Lookup.of_table(keys.selectExpr("id", "repeat('x', 1000) AS text"))
     assert 100_000 < lookup.size < 120_000
     for limit, join in ((lookup.size, "BroadcastHashJoin"), (lookup.size - 1, "SortMergeJoin")):
-        with settings(spark, SMALL_CLUSTER | {BROADCAST_LIMIT_SETTING: str(limit)}):
+        with temporary_settings(spark, SMALL_CLUSTER | {BROADCAST_LIMIT_SETTING: str(limit)}):
             assert join in final_plan(join_lookup(keys, lookup, ["id"]))
 
 

@@ -1,6 +1,6 @@
 """Tables that are kept up to date, under repeats and stops."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pyarrow as pa
 import pytest
@@ -16,7 +16,7 @@ from podtally.sources.batch_log import BatchLog
 from podtally.sources.folders import Location
 from podtally.sources.merged_table import MergedTable
 from podtally.sources.scratch import checkpoint_folder, scratch_path
-from tests.support import Stopped, event, files_under, final_plan, frame, rows, stopping_at
+from tests.support import Stopped, event, files_under, final_plan, frame, rows, stopping_at, upload
 
 
 def test_scratch_lies_in_the_checkpoint_folder(spark):
@@ -54,17 +54,6 @@ def test_merging_deliveries(spark, rules, out):
     assert untouched and files_under(f"{out}/table/window_day=2024-02-01") == untouched
 
 
-def upload(upload_id, episode):
-    header = "ip,user_agent,http_method,timestamp,episode_id,byte_range_start,byte_range_end"
-    return {
-        "upload_id": upload_id,
-        "source_id": 1,
-        "file_format": "csv",
-        "received_at": datetime(2024, 2, 5),
-        "body": f"{header}\n1.2.3.4,Tuner/1,GET,2024-02-05T10:00:00Z,{episode},,",
-    }
-
-
 def test_ingest_stopped_between_its_two_writes(spark, datacenters, out):
     def ingest(*uploads):
         UploadStore(spark, out).ingest(frame(spark, "log_uploads", uploads), None, datacenters, "s")

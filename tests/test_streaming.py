@@ -1,4 +1,4 @@
-"""Streaming jobs under late events, restarts and stops."""
+"""Streaming jobs under late events, restarts and stops. Addresses and salts here are made up."""
 
 from datetime import date
 from itertools import count
@@ -15,8 +15,7 @@ from podtally.streaming.agents import AgentPairStream, LookbackStream
 from podtally.streaming.counts import HourlyStream, RunningTotalsStream
 from podtally.streaming.downloads import ClosedDayStream, DownloadStream, FinalDownloadStream
 from podtally.streaming.prepare import RequestStream, UploadStream
-from tests.support import arrow_table, event, rows, stopping_at
-from tests.test_stored_tables import upload
+from tests.support import arrow_table, event, rows, stopping_at, upload
 
 
 class Feed:
