@@ -1,4 +1,4 @@
-"""The command line: ``python -m podtally prepare ...`` and ``python -m podtally count ...``."""
+"""The command line: ``python -m podtally`` with ``prepare``, ``count`` or ``query``."""
 
 import argparse
 import os
@@ -11,10 +11,13 @@ from podtally.jobs.count import count_downloads
 from podtally.jobs.prepare import prepare_logs, prepare_rows
 from podtally.operators.datacenters import DatacenterList
 from podtally.operators.players import RuleList
-from podtally.session import get_session
+from podtally.plans.directory import ready_made_queries
+from podtally.session import get_session, local_session
+from podtally.sources.folders import output_path
 from podtally.sources.lists import read_agent_rules, read_datacenter_ranges
 from podtally.sources.log_files import LOG_FORMATS, read_log_rows
 from podtally.sources.record_files import RECORD_FORMATS
+from podtally.sources.tables import write_table
 
 # Spark logs its command line, so the salt comes from the environment.
 SALT_VARIABLE = "PODTALLY_SALT"
@@ -23,8 +26,9 @@ SALT_VARIABLE = "PODTALLY_SALT"
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    spark = local_session(memory=options.local) if options.local else get_session()
     try:
-        print(options.run(get_session(), options))
+        print(options.run(spark, options))
     except PodtallyError as error:
         parser.exit(1, f"{error}\n")
 
@@ -61,6 +65,12 @@ def _count(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"Downloads: {total.downloads if total else 0}"
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> str:
+    path = output_path(spark, options.output, options.name)
+    result = write_table(ready_made_queries()[options.name](spark, options.tables), path)
+    return f"Rows: {result.count()}, in {path}"
+
+
 def _mapping(text: str) -> tuple[str, str]:
     key, colon, field = text.rpartition(":")
     if not colon:
@@ -75,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     paths.add_argument("--record-format", choices=RECORD_FORMATS, default="avro")
 
     parser = argparse.ArgumentParser(prog="podtally")
+    parser.add_argument("--local", metavar="MEMORY", help="run on this machine, say with 8g")
     jobs = parser.add_subparsers(required=True)
 
     prepare = jobs.add_parser(
@@ -96,6 +107,14 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("--agents", required=True, help="JSON file of players and bots")
     count.add_argument("--offset", type=int, default=0, help="window start, in seconds from UTC")
     count.set_defaults(run=_count)
+
+    query = jobs.add_parser("query", help="run a ready-made query and store its result")
+    query.set_defaults(run=_query)
+    names = query.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in ready_made_queries().items():
+        named = names.add_parser(name, help=function.__doc__.replace("%", "%%"))
+        named.add_argument("tables", help="the folder of Parquet tables")
+        named.add_argument("output", help="the folder to write to")
     return parser
 
 

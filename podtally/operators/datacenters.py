@@ -11,6 +11,7 @@ from podtally.operators.intervals import cut_into_blocks, merge_touching, withou
 from podtally.operators.joins import Lookup, join_lookup
 
 _BLOCK_BITS = 16
+_JOIN_NAMES = {"block": "_block", "first": "_first", "last": "_last"}
 
 
 class DatacenterList:
@@ -59,34 +60,39 @@ class DatacenterList:
 
     def mark_listed(self, rows: DataFrame, address: str = "ip") -> DataFrame:
         """Add the boolean column ``listed``. Works on streams too."""
-        disjoint = without_overlaps(self._pieces.select("block", "first", "last"), ["block"])
-        marked = self._join(rows, address, disjoint.withColumn("listed", F.lit(True)), "left")
-        return marked.withColumn("listed", F.col("listed").isNotNull())
+        matched = _join_ranges(rows, address, self._disjoint, "left")
+        marked = matched.withColumn("listed", F.col("_first").isNotNull())
+        return marked.drop("_number", *_JOIN_NAMES.values())
 
     def drop_listed(self, rows: DataFrame, address: str = "ip") -> DataFrame:
         """Keep the rows whose address is not listed. Works on streams too."""
-        return self._join(rows, address, self._pieces.select("block", "first", "last"), "left_anti")
+        return _join_ranges(rows, address, self._owned, "left_anti").drop("_number", "_block")
 
     def listed_with_owner(self, rows: DataFrame, address: str = "ip") -> DataFrame:
         """The distinct listed rows, with the ``owner_name`` of the narrowest range around each."""
         narrowest = F.min(F.struct("range_size", "owner_name"))
         return (
-            self._join(rows, address, self._pieces, "inner")
+            _join_ranges(rows, address, self._owned, "inner")
             .groupBy(rows.columns)
             .agg(narrowest["owner_name"].alias("owner_name"))
         )
 
     @cached_property
-    def _size(self) -> int:
-        return Lookup.of_table(self._pieces).size
-
-    def _join(self, rows: DataFrame, address: str, pieces: DataFrame, how: str) -> DataFrame:
-        numbered = computed_once(rows, _number=ipv4_number(F.col(address)))
-        renamed = pieces.withColumnsRenamed({"block": "_block", "first": "_first", "last": "_last"})
-        return join_lookup(
-            numbered.withColumn("_block", F.shiftright("_number", _BLOCK_BITS)),
-            Lookup(renamed, self._size),
-            ["_block"],
-            how,
-            condition=F.expr("_first <= _number AND _number <= _last"),
-        ).drop("_number", "_block", "_first", "_last")
+    def _owned(self) -> Lookup:
+        return Lookup.of_table(self._pieces.withColumnsRenamed(_JOIN_NAMES))
+
+    @cached_property
+    def _disjoint(self) -> Lookup:
+        pieces = without_overlaps(self._pieces.select(*_JOIN_NAMES), ["block"])
+        return Lookup.of_result(pieces.withColumnsRenamed(_JOIN_NAMES))
+
+
+def _join_ranges(rows: DataFrame, address: str, pieces: Lookup, how: str) -> DataFrame:
+    numbered = computed_once(rows, _number=ipv4_number(F.col(address)))
+    return join_lookup(
+        numbered.withColumn("_block", F.shiftright("_number", _BLOCK_BITS)),
+        pieces,
+        ["_block"],
+        how,
+        condition=F.expr("_first <= _number AND _number <= _last"),
+    )

@@ -92,6 +92,39 @@ def join_skewed(
     return _join(rows, lookup, ["_key_hash", *on], how, condition).drop("_key_hash")
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    ways: DataFrame,
+    condition: Column | None = None,
+) -> DataFrame:
+    """:func:`join_skewed`, with each key's rows divided among its number of ``ways`` tasks.
+
+    This is for joins whose work is not in proportion to the shuffled bytes, by which adaptive
+    execution goes. ``ways`` may be an estimate: it changes the balance and never the result.
+    The lookup is never broadcast.
+    """
+    hot = Lookup.of_result(ways.where("ways > 1").selectExpr(*on, "int(ways) AS _ways"))
+    if hot.is_empty:
+        return join_skewed(rows, lookup.hint("merge"), on, how, condition=condition)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_lookup(side, hot, on, "left").select(*side.columns, salt.alias("_salt"))
+
+    # The partition parts exact copies. Unlike a random number, it is the same on a task's retry.
+    parts = F.coalesce("_ways", F.lit(1))
+    return join_skewed(
+        salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts)),
+        salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1))).hint("merge"),
+        [*on, "_salt"],
+        how,
+        condition=condition,
+    ).drop("_salt")
+
+
 def join_in_tiles(
     left: DataFrame,
     right: DataFrame,

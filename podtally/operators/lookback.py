@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podtally.functions.requests import has_generic_agent
+from podtally.operators.columns import computed_once
 from podtally.operators.downloads import find_downloads, readable
-from podtally.operators.joins import join_skewed
+from podtally.operators.joins import join_salted, join_skewed
 from podtally.operators.players import UNKNOWN, Players
 from podtally.sources.scratch import staged
 
@@ -36,44 +37,76 @@ def cells_in_reach(lookback: int) -> Column:
     return F.explode(F.array(own_cell(lookback), own_cell(lookback) + 1))
 
 
-def with_earlier_agents(events: DataFrame, lookback: int = LOOKBACK_SECONDS) -> DataFrame:
+def with_earlier_agents(
+    events: DataFrame, lookback: int = LOOKBACK_SECONDS, task_rows: int = 50_000
+) -> DataFrame:
     """Give each event with a readable time the list ``ip_user_agents``, newest first.
 
     It has one ``(user_agent, unix_time)`` for every earlier event at the address whose agent is
-    neither generic nor the event's own.
+    neither generic nor the event's own. A burst of more than ``task_rows`` events in one cell is
+    shared between tasks.
     """
-    # Repeats are counted, so a crawler's flood adds one entry per second to a cell, and a cell
-    # holds little more than the lists that are made from it.
-    entry = F.struct("unix_time", "user_agent", "copies")
-    sole_agent = "if(size(array_distinct(_seen.user_agent)) = 1, _seen[0].user_agent, NULL)"
-    cells = (
-        sightings(events.where(~has_generic_agent()))
-        .groupBy("encoded_ip", "user_agent", "unix_time")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("_cell", cells_in_reach(lookback))
-        .groupBy("encoded_ip", "_cell")
-        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("_seen"))
-        .withColumn("_sole_agent", F.expr(sole_agent))
-    )
     requests = (
         readable(events)
         .select(*events.columns, F.unix_seconds("event_ts").alias("unix_time"))
         .withColumn("_cell", own_cell(lookback))
     )
-    # Spark's size estimate ignores the lists, and must not tempt it into a broadcast.
-    joined = join_skewed(
+    joined = join_salted(
         requests,
-        cells.hint("merge"),
+        _cell_lists(events, lookback),
         ["encoded_ip", "_cell"],
         "left",
+        ways=_tasks_per_cell(events, lookback, task_rows),
         condition=F.expr("_sole_agent IS NULL OR _sole_agent <> user_agent"),
     )
+    second = f"int(pmod(unix_time, {lookback}))"
+    too_new, new_enough = f"_newer[{second} + {lookback}]", f"_newer[{second} + 1]"
+    near = f"if(_newer IS NULL, _seen, slice(_seen, {too_new} + 1, {new_enough} - {too_new}))"
     entries = f"""flatten(transform(
-        filter(_seen, seen ->
+        filter(_near, seen ->
             unix_time - seen.unix_time BETWEEN 1 AND {lookback - 1}
             AND seen.user_agent <> user_agent),
         seen -> array_repeat(struct(seen.user_agent, seen.unix_time), int(seen.copies))))"""
-    return joined.select(*events.columns, F.expr(f"coalesce({entries}, array()) AS ip_user_agents"))
+    return computed_once(joined, _near=F.expr(near)).select(
+        *events.columns, F.expr(f"coalesce({entries}, array())").alias("ip_user_agents")
+    )
+
+
+def _tasks_per_cell(events: DataFrame, lookback: int, task_rows: int) -> DataFrame:
+    """An estimate of each cell's events, in tasks. It takes about 50 of a task's rows to tell."""
+    share = min(50 / task_rows, 1.0)
+    return (
+        sightings(events.sample(share, seed=0))
+        .groupBy("encoded_ip", own_cell(lookback).alias("_cell"))
+        .agg(F.ceil(F.count("*") / (share * task_rows)).alias("ways"))
+    )
+
+
+def _cell_lists(events: DataFrame, lookback: int) -> DataFrame:
+    """For each address and cell, the informative sightings in reach (``_seen``), newest first.
+
+    Repeats are counted, so a crawler's flood adds one entry per second, and a cell holds little
+    more than the lists that are made from it. Two further columns spare a request the search:
+    ``_sole_agent`` if the cell has no other, and for a crowded cell ``_newer``, the number of
+    entries from each second in reach on.
+    """
+    entry = F.struct("unix_time", "user_agent", "copies")
+    return (
+        sightings(events.where(~has_generic_agent()))
+        .groupBy("encoded_ip", "user_agent", "unix_time")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("_cell", cells_in_reach(lookback))
+        .groupBy("encoded_ip", "_cell")
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("_seen"))
+        .selectExpr(
+            "*",
+            "if(size(array_distinct(_seen.user_agent)) = 1, _seen[0].user_agent, NULL)"
+            " AS _sole_agent",
+            f"""if(size(_seen) <= {2 * lookback}, NULL, transform(
+                sequence((_cell - 1) * {lookback}, (_cell + 1) * {lookback}),
+                since -> size(filter(_seen, seen -> seen.unix_time >= since)))) AS _newer""",
+        )
+    )
 
 
 def generic_downloads(

@@ -284,3 +284,8 @@ def test_command_line(spark, log_folder, tmp_path, out, capsys, monkeypatch):
         "Events: 3, refused files: 2",
         "Downloads: 1",
     ]
+
+
+def test_command_line_stores_a_ready_made_query(spark, awkward_folder, out):
+    main(["query", "download_total", awkward_folder, out])
+    assert spark.read.parquet(f"{out}/download_total").first().downloads > 0

@@ -1,22 +1,15 @@
 """Every ready-made query against its SQL statement, and on tables without rows."""
 
-import inspect
-
 import pyarrow.parquet as pq
 import pytest
 
 from podtally.operators.joins import BROADCAST_LIMIT_SETTING
-from podtally.plans import analyses, counting, estimates, lists, preparation, shared_agents, streams
+from podtally.plans.directory import ready_made_queries
 from podtally.plans.statements import has_statement, statement
 from podtally.session import temporary_settings
 from tests.support import ARROW_TYPES, arrow_table, assert_same_rows, duckdb_over
 
-QUERIES = {
-    name: query
-    for module in (preparation, lists, counting, shared_agents, analyses, estimates, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = ready_made_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 UNFRIENDLY_SESSION = {

@@ -15,12 +15,14 @@ from podtally.operators.joins import (
     Lookup,
     join_in_tiles,
     join_lookup,
+    join_salted,
     join_skewed,
 )
+from podtally.operators.lookback import with_earlier_agents
 from podtally.operators.overlap import top_overlaps
 from podtally.operators.rolling import rolling_downloads
 from podtally.session import temporary_settings
-from tests.support import event, final_plan, frame, rows
+from tests.support import event, final_plan, frame, rows, time_text
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,6 +50,16 @@ def test_lookup_is_broadcast_only_within_the_limit(spark):
             assert join in final_plan(join_lookup(keys, lookup, ["id"]))
 
 
+def test_salt_parts_even_exact_copies(spark):
+    copies = spark.range(0, 6_400, 1, 64).selectExpr("id div 6400 AS key")
+    lookup = spark.range(2).selectExpr("id AS key", "id + 7 AS value")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(copies, lookup, ["key"], ways=lookup.selectExpr("key", "64 AS ways"))
+        tasks = joined.groupBy(F.spark_partition_id(), "value").count().collect()
+    assert {task.value for task in tasks} == {7}
+    assert sum(task["count"] for task in tasks) == 6_400 > 3 * max(task["count"] for task in tasks)
+
+
 def test_tiles_spread_one_groups_pairs_over_all_tasks(spark):
     left = spark.range(330).selectExpr("if(id < 300, 0, id div 3) AS key", "id AS a")
     pairs = join_in_tiles(left, left.toDF("key", "b"), ["key"], tile_rows=20)
@@ -56,6 +68,28 @@ def test_tiles_spread_one_groups_pairs_over_all_tasks(spark):
     assert max(task["count"] for task in tasks) < 300**2 / 4
 
 
+@pytest.mark.parametrize("task_rows", [8, 50_000])
+def test_crowded_cells_give_the_same_look_back(spark, task_rows):
+    draw, lookback = random.Random(4), 5
+    seen = [(f"agent {draw.randrange(9)}", draw.choice([*range(-12, 12), 30])) for _ in range(250)]
+    seen += [("okhttp", second) for second in range(-15, 40)]
+    expected = [
+        (
+            agent,
+            time_text(second),
+            [
+                (other, at)
+                for other, at in sorted(seen, key=lambda pair: pair[::-1], reverse=True)
+                if other not in (agent, "okhttp") and 0 < second - at < lookback
+            ],
+        )
+        for agent, second in seen
+    ]
+    requests = [event(time_text(second), user_agent=agent) for agent, second in seen]
+    found = with_earlier_agents(frame(spark, "request_events", requests), lookback, task_rows)
+    assert rows(found.select("user_agent", "event_time", "ip_user_agents")) == rows(expected)
+
+
 @pytest.mark.parametrize("group_rows", [3, 10_000])
 def test_thinning_changes_no_rolling_download(spark, rules, group_rows):
     draw, day = random.Random(3), 86_400 * 10**6
