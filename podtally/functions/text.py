@@ -5,6 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options by which Spark reads CSV whose only escape is the doubled quote.
+PLAIN_CSV = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def trimmed(text: Column) -> Column:
     """Text without surrounding ASCII white space. Spark's ``trim`` only removes spaces."""

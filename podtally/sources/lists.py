@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podtally.functions.text import PLAIN_CSV
+
 _RULE_ENTRIES = (
     "array<struct<user_agents: array<string>, app: string, device: string, os: string,"
     " bot: boolean, description: string>>"
@@ -22,4 +24,4 @@ def read_agent_rules(spark: SparkSession, path: str) -> DataFrame:
 
 def read_datacenter_ranges(spark: SparkSession, path: str) -> DataFrame:
     """Read address ranges from a headerless CSV file of first, last, owner and owner's URL."""
-    return spark.read.csv(path, RANGE_COLUMNS, escape='"')
+    return spark.read.csv(path, RANGE_COLUMNS, **PLAIN_CSV)

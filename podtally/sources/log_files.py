@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podtally.errors import PodtallyError
+from podtally.functions.text import PLAIN_CSV
 
 LOG_FORMATS = ("csv", "json", "json-line")
 
@@ -44,7 +45,7 @@ def read_log_rows(
     between tasks with ``multiLine=False``.
     """
     if checked_format(log_format) == "csv":
-        defaults = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+        defaults = {**PLAIN_CSV, "header": True, "multiLine": True, "enforceSchema": False}
         return spark.read.options(**{**defaults, **options}).csv(path)
     defaults = {"mode": "FAILFAST", "multiLine": log_format == "json"}
     return spark.read.options(**{**defaults, **options}).json(path)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podtally.functions.text import csv_cell, or_empty
+from podtally.functions.text import PLAIN_CSV, csv_cell, or_empty
 from podtally.sources.folders import Location, WorkFolder
 
 REPORT_FILES = {
@@ -78,7 +78,7 @@ def _read_report_sets(spark: SparkSession, pattern: str) -> DataFrame:
         has_labels = report != "count"
         schema = "label string, downloads long" if has_labels else "downloads long"
         rows = spark.read.csv(
-            f"{pattern}/{file_name}", schema, escape='"', multiLine=True, lineSep="\n"
+            f"{pattern}/{file_name}", schema, multiLine=True, lineSep="\n", **PLAIN_CSV
         )
         return rows.select(
             F.lit(report).alias("report"),

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import json
 from datetime import datetime, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from podtally.operators.cleaning import anonymise, kept_requests
 from podtally.operators.fields import request_fields
 from podtally.sources.log_files import read_log_files, read_log_rows
 from podtally.sources.record_files import DOWNLOAD_FILES, EVENT_FILES
+from podtally.sources.report_files import read_reports, write_reports
 from tests.support import RULES, Stopped, event, files_under, frame, rows, stopping_at
 
 HEADER = "ipAddress,userAgent,method,startedAt,enclosureUrl,byteRangeStart,byteRangeEnd\n"
@@ -193,6 +195,14 @@ def test_reports_are_plain_files_that_a_rerun_replaces(spark, rules, tmp_path, o
     assert not list(Path(out).glob("_*"))
 
 
+def test_any_label_survives_its_report_file(spark, out):
+    marks = ["", "a", " ", "\t", ",", '"', "\\", "#", "\r", "\n", "\x00", "\x85", "\ufeff", "😀"]
+    labels = sorted({"".join(parts) for parts in product(marks, repeat=3)} | {"x," * 100_000})
+    lines = [{"report": "episodes", "label": label, "downloads": 1} for label in labels]
+    write_reports(spark.createDataFrame(pa.Table.from_pylist(lines)), out)
+    assert sorted(line.label for line in read_reports(spark, out).collect()) == labels
+
+
 def test_event_files_must_have_all_fields(spark, rules, tmp_path, out):
     frame(spark, "request_events", [event()]).drop("http_method").write.parquet(f"{tmp_path}/in")
     with pytest.raises(MissingFieldError, match="http_method"):

@@ -6,7 +6,7 @@ import pytest
 from podtally.operators.joins import BROADCAST_LIMIT_SETTING
 from podtally.plans.directory import ready_made_queries
 from podtally.plans.statements import has_statement, statement
-from podtally.session import temporary_settings
+from tests.side_by_side import run_selected
 from tests.support import ARROW_TYPES, arrow_table, assert_same_rows, duckdb_over
 
 QUERIES = ready_made_queries()
@@ -19,35 +19,46 @@ UNFRIENDLY_SESSION = {
 }
 
 
-def check(spark, folder, name):
+def assert_as_stated(result, folder, name):
     expected = duckdb_over(folder).sql(statement(name))
-    result = QUERIES[name](spark, folder)
     wanted = expected.fetchall()
     assert wanted, "the tables do not exercise this query"
-    assert result.columns == expected.columns
     assert_same_rows(result, wanted)
+    assert list(result[0].asDict()) == expected.columns
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, sample_folder, name):
-    check(spark, sample_folder, name)
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, sample_folder):
+        return run_selected(request, spark, QUERIES, sample_folder)
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_statement(self, runs, sample_folder, name):
+        assert_as_stated(runs[name].result(), sample_folder, name)
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_on_awkward_rows_without_utc_or_broadcasts(spark, awkward_folder, name):
-    with temporary_settings(spark, UNFRIENDLY_SESSION):
-        check(spark, awkward_folder, name)
 
+class TestOnAwkwardTablesWithoutUtcOrBroadcasts:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, awkward_folder):
+        return run_selected(request, spark, QUERIES, awkward_folder, UNFRIENDLY_SESSION)
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in ARROW_TYPES:
-        pq.write_table(arrow_table(name, []), folder / f"{name}.parquet")
-    return str(folder)
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_matches_its_statement(self, runs, awkward_folder, name):
+        assert_as_stated(runs[name].result(), awkward_folder, name)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_folder, name):
-    always_there = {"load_agent_rules": 1, "window_offset_sensitivity": 24}
-    assert len(QUERIES[name](spark, empty_folder).collect()) == always_there.get(name, 0)
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        for table in ARROW_TYPES:
+            pq.write_table(arrow_table(table, []), folder / f"{table}.parquet")
+        return run_selected(request, spark, QUERIES, str(folder))
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_runs(self, runs, name):
+        always_there = {"load_agent_rules": 1, "window_offset_sensitivity": 24}
+        assert len(runs[name].result()) == always_there.get(name, 0)
