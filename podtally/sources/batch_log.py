@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podtally.sources.folders import Location
-from podtally.sources.tables import read_if_written
+from podtally.sources.tables import day_writer, read_if_written
 
 
 class BatchLog:
@@ -23,8 +23,8 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Append a batch, in place of an earlier attempt with the same number."""
-        writer = rows.select(self._columns).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._batch(batch).path, mode="overwrite", partitionBy=self._day)
+        writer = day_writer(rows.select(self._columns), self._day).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._batch(batch).path)
 
     def next_batch(self) -> int:
         """The number after the last batch that was written to its end."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podtally.sources.folders import Location, output_path
 from podtally.sources.scratch import cached
-from podtally.sources.tables import read_if_written
+from podtally.sources.tables import day_writer, read_if_written
 
 _PENDING_MARK = "_BATCH_"
 
@@ -81,8 +81,7 @@ class MergedTable:
         for batch_id in self._pending.values(_PENDING_MARK):
             if self.has_batch(int(batch_id)):
                 continue
-            writer = self._spark.read.schema(self._schema).parquet(self._pending.path).write
-            if self._day:
-                writer = writer.partitionBy(self._day).option("partitionOverwriteMode", "dynamic")
+            merged = self._spark.read.schema(self._schema).parquet(self._pending.path)
+            writer = day_writer(merged, self._day).option("partitionOverwriteMode", "dynamic")
             writer.parquet(self._table.path, mode="overwrite")
             (self._finished / batch_id).write_empty_file()

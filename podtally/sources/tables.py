@@ -1,6 +1,6 @@
-"""A folder with one Parquet table for each kind of input, read with declared schemas."""
+"""Parquet tables: the inputs with their declared schemas, and the tables that jobs store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from podtally.sources.folders import Location
@@ -62,6 +62,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def day_writer(rows: DataFrame, day: str | None) -> DataFrameWriter:
+    """A writer that, given a ``day`` column, gives each day a folder of evenly sized files."""
+    return rows.hint("rebalance", day).write.partitionBy(day) if day else rows.write
+
+
 def read_if_written(table: Location, schema: str) -> DataFrame:
     """A stored Parquet table in the schema's column order; empty before its first write."""
     paths = [table.path] if table.exists() else []
