@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,19 +7,24 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podtally.errors import PodtallyError
+from podtally.session import temporary_settings
 from podtally.sources.folders import Location, WorkFolder
 from podtally.sources.tables import write_table
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    A session that names none gets a folder in its warehouse, which executors share as well. That
+    folder goes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
-            raise PodtallyError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="podtally-")
+        warehouse = Location(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        folder = WorkFolder(warehouse, "podtally-checkpoints").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -48,8 +52,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def staged(frame: DataFrame, name: str) -> DataFrame:
-    """Compute a frame now into a Parquet table. Suits wide results whose readers prune columns."""
-    return write_table(frame, scratch_path(frame.sparkSession, name))
+    """Compute a frame now into a Parquet table. Suits wide results whose readers prune columns.
+
+    The table stands in for the shuffles behind it, so Spark frees their files at once.
+    """
+    with temporary_settings(frame.sparkSession, _DROP_SHUFFLE_FILES):
+        return write_table(frame, scratch_path(frame.sparkSession, name))
 
 
 @contextmanager
