@@ -33,14 +33,15 @@ _END = b"\n"
 _PRIOR_COUNT = 0.4
 _LOGIT_UNIT = 1 / 12
 _SHARDS = 256
-_COUNT_BYTES = 1 << 16
+_COUNT_BYTES = 1 << 15
 
 _STEP_BYTES = 128
 _LANES = 64
 _MIXER_RATE = 0.003
-_MAP_RATE = 0.002
-_MAP_CELLS = 24
-_HALF_BYTE_SALTS = odd_numbers(16)
+_MAP_RATE = 0.001
+# The adaptive map is piecewise linear in the mixer's logit, bends at these sizes and ends there.
+_MAP_KNOTS = np.array([1, 3, 16], np.float32)[:, None]
+_LAST_BYTES = np.array([256**count - 1 for count in range(_HISTORY + 1)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -83,39 +84,48 @@ def _modelled(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + _END
 
 
-def _cells(data: np.ndarray, bits: int) -> np.ndarray:
-    """The table cell for each predictor, byte and half of it. The first bytes are only history."""
-    history = sliding_window_view(data[..., :-1], _HISTORY, axis=-1).view(">u8")[..., 0]
-    history, values = history.astype(np.uint64), data[..., _HISTORY:].astype(np.int64)
-    places = np.arange(data.shape[-1] - 1)
-    last_space = np.maximum.accumulate(places * (data[..., :-1] <= 32), axis=-1)
-    in_word = np.minimum(places - last_space + 1, _HISTORY)[..., _HISTORY - 1 :].view(np.uint64)
+def _cell_offsets(bits: int) -> np.ndarray:
+    """By byte, what turns a context's first cell into the cells of the byte's two halves.
 
-    high, low = values >> 4, values & 15
-    salts = _HALF_BYTE_SALTS.take(high)
-    cells = np.empty((_PREDICTORS, *values.shape, 2), np.int64)
-    for predictor, order in enumerate((*ORDERS, in_word)):
-        unseen = 64 - 8 * order
-        context = (((history << unseen) >> unseen) + np.uint64(1)) * np.uint64(GOLDEN)
-        for half, (key, value) in enumerate(((context, high), (context * salts, low))):
-            row = (key >> (64 - bits)).view(np.int64) + (predictor << bits)
-            np.bitwise_or(row << 4, value, out=cells[predictor, ..., half])
-    return cells
+    The two lie in the halves of one number. The second has a row that depends on the first half.
+    """
+    high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
+    return high | ((odd_numbers(16)[high] >> (64 - bits) << 4 | low) << 32)
+
+
+def _cells(data: np.ndarray, offsets: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """For each predictor, the two table cells of every byte. The first bytes are only history."""
+    before = data[..., :-1]
+    history = sliding_window_view(before, _HISTORY, axis=-1).view(">u8")[..., 0].astype(np.uint64)
+    word_so_far, in_word = np.ones(history.shape, np.uint8), True
+    for back in range(1, _HISTORY):
+        in_word = in_word & (data[..., _HISTORY - back : -back] > 32)
+        word_so_far += in_word.view(np.uint8)
+
+    own = offsets.take(data[..., _HISTORY:])
+    for seen in (*_LAST_BYTES.take(ORDERS), _LAST_BYTES.take(word_so_far)):
+        cells = history & seen
+        cells *= np.uint64(GOLDEN)
+        cells >>= 64 - bits
+        cells *= np.uint64(16 | 16 << 32)
+        cells ^= own
+        yield cells.view(np.uint32).astype(np.intp)
 
 
 def _count(batches: Batches, bits: int) -> Iterator[list]:
-    counts = None
+    counts, offsets = None, _cell_offsets(bits)
     for batch in batches:
         if counts is None:
-            counts = np.zeros(_PREDICTORS << (bits + 4), np.uint32)
+            counts = np.zeros((_PREDICTORS, 16 << bits), np.uint32)
         texts = [_END * _HISTORY + _modelled(text) for text in batch["text"].to_pylist()]
         data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
         is_text = np.ones(len(data), bool)
         is_text[(np.cumsum(sizes) - sizes)[:, None] + np.arange(_HISTORY)] = False
         for start in range(_HISTORY, len(data), _COUNT_BYTES):
-            weights = np.repeat(is_text[start : start + _COUNT_BYTES], 2).astype(np.uint32)
-            for cells in _cells(data[start - _HISTORY : start + _COUNT_BYTES], bits):
-                np.add.at(counts, cells.ravel(), weights)
+            weights = (is_text[start : start + _COUNT_BYTES] * np.uint64(1 | 1 << 32)).view("u4")
+            block = data[start - _HISTORY : start + _COUNT_BYTES]
+            for table, cells in zip(counts, _cells(block, offsets, bits)):
+                np.add.at(table, cells, weights)
     if counts is not None:
         yield [range(_SHARDS), [_pack_counts(shard) for shard in counts.reshape(_SHARDS, -1)]]
 
@@ -150,60 +160,74 @@ def _logits(counts: np.ndarray) -> np.ndarray:
 
 
 def _score(batches: Batches, shards: Broadcast, bits: int) -> Iterator[list]:
-    table = None
+    tables = None
     for batch in batches:
-        if table is None:
-            table = np.zeros(_PREDICTORS << (bits + 4), np.uint32)
+        if tables is None:
+            tables = np.zeros((_PREDICTORS, 16 << bits), np.uint32)
             for shard, packed in shards.value.items():
-                table.reshape(_SHARDS, -1)[shard] = np.frombuffer(zstandard.decompress(packed), "u4")
+                logits = np.frombuffer(zstandard.decompress(packed), np.uint32)
+                tables.reshape(_SHARDS, -1)[shard] = logits
         texts = list(map(_modelled, batch["text"].to_pylist()))
         sizes = np.array(list(map(len, texts)))
         longest_first, nats = np.argsort(-sizes), np.empty(len(texts))
         for start in range(0, len(texts), _LANES):
             rows = longest_first[start : start + _LANES]
-            nats[rows] = _code_lengths([texts[row] for row in rows], table, bits)
+            nats[rows] = _code_lengths([texts[row] for row in rows], tables, bits)
         bits_per_byte = nats / math.log(2) / sizes
         yield [*batch.select(IDENTITY).columns, sizes, -nats / math.log(10), bits_per_byte]
 
 
-def _code_lengths(texts: Sequence[bytes], table: np.ndarray, bits: int) -> np.ndarray:
-    """The cost in nats of some texts, longest first, which are read side by side.
-
-    Each step predicts ``_STEP_BYTES`` of every text and then learns from them. All logits are in
-    favour of the bit that did come, so an error is simply one minus its chance.
-    """
-    sizes = np.array(list(map(len, texts)))
+def _code_lengths(texts: Sequence[bytes], tables: np.ndarray, bits: int) -> np.ndarray:
+    """The cost in nats of some texts, longest first, which are read side by side in lanes."""
+    sizes, offsets = np.array(list(map(len, texts))), _cell_offsets(bits)
     padded = [_END * _HISTORY + text + _END * _STEP_BYTES for text in texts]
     steps = sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), _HISTORY + _STEP_BYTES)
     starts = np.cumsum([0, *map(len, padded[:-1])])
-
-    # The gate is the bit's place in its byte, and how many predictors have an opinion on the byte.
-    gates = np.eye(_PREDICTORS + 1, dtype=np.float32)
-    weights = np.empty((_PREDICTORS, len(texts), len(gates), 8), np.float32)
-    weights[:] = _first_weights()[:, None, :, None]
-    corrections = np.zeros(len(texts) * _MAP_CELLS, np.float32)
-    map_starts = _MAP_CELLS * np.arange(len(texts))[:, None, None]
-    nats = np.zeros(len(texts))
+    mixer, nats = _Mixer(len(texts)), np.zeros(len(texts))
     for done in range(0, sizes[0], _STEP_BYTES):
         lanes = np.count_nonzero(sizes > done)
-        opinions = table.take(_cells(steps[starts[:lanes] + done], bits)).view(np.int8)
-        gate = gates.take((opinions[..., 0] != 0).sum(axis=0), axis=0)
-        inputs = opinions * np.float32(_LOGIT_UNIT)
-
-        mixed = np.einsum("plbi,plbi->lbi", gate @ weights[:, :lanes], inputs).clip(-11.9, 11.9)
-        cell, side = np.abs(2 * mixed).astype(np.int64) + map_starts[:lanes], np.sign(mixed)
-        odds_against = np.exp(-(mixed + side * corrections.take(cell)))
-        is_text = np.arange(8 * _STEP_BYTES) < 8 * (sizes[:lanes, None] - done)
-        nats[:lanes] += (np.log(1 + odds_against).reshape(lanes, -1) * is_text).sum(axis=1)
-
-        errors = np.float32(_MIXER_RATE) / (1 + np.exp(mixed))
-        weights[:, :lanes] += gate.transpose(0, 2, 1) @ (inputs * errors)
-        errors = side * odds_against / (1 + odds_against)
-        corrections += _MAP_RATE * np.bincount(cell.ravel(), errors.ravel(), len(corrections))
+        opinions = np.empty((_PREDICTORS, lanes, 2 * _STEP_BYTES), np.uint32)
+        for predictor, cells in enumerate(_cells(steps[starts[:lanes] + done], offsets, bits)):
+            tables[predictor].take(cells, out=opinions[predictor], mode="wrap")
+        logits = opinions.view(np.int8).reshape(_PREDICTORS, lanes, _STEP_BYTES, 8)
+        nats[:lanes] += mixer.predict_and_learn(logits, sizes[:lanes] - done)
     return nats
 
 
-def _first_weights() -> np.ndarray:
-    """By predictor and gate. Of those likely to have an opinion, longer contexts weigh more."""
-    trust = 2.0 ** np.arange(_PREDICTORS)
-    return trust[:, None] / np.cumsum(trust)[np.maximum(np.arange(_PREDICTORS + 1) - 1, 1)]
+class _Mixer:
+    """The gated weights and the adaptive map of each lane.
+
+    The gate is a bit's place in its byte, and how many predictors have an opinion on that byte. All
+    logits are in favour of the bit that did come, so an error is simply one minus its chance.
+    """
+
+    _GATES = np.eye(_PREDICTORS + 1, dtype=np.float32)[:, 1:]
+
+    def __init__(self, lanes: int):
+        # Of the predictors that are likely to have an opinion, longer contexts start out heavier.
+        trust = 2.0 ** np.arange(_PREDICTORS)
+        first = np.minimum(trust[:, None] / np.cumsum(trust), 1) * _LOGIT_UNIT
+        self._weights = np.tile(first[:, None, :, None].astype(np.float32), (1, lanes, 1, 8))
+        self._slopes = np.tile(np.array([0, 0, 1], np.float32), (lanes, 1, 1))
+
+    def predict_and_learn(self, logits: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        """The first lanes' costs of a step, from logits by predictor, lane, byte and bit."""
+        lanes = len(bytes_left)
+        # Past its end a text has no opinions, so each of its bits costs exactly one, paid back below.
+        is_text = np.arange(_STEP_BYTES) < bytes_left[:, None]
+        gates = self._GATES.take((logits[..., 0] != 0).sum(axis=0, dtype=np.uint8) * is_text, axis=0)
+        inputs = logits.astype(np.float32)
+        mixed = np.einsum("plbi,plbi->lbi", gates @ self._weights[:, :lanes], inputs)
+        pieces = np.minimum(mixed.reshape(lanes, 1, -1), _MAP_KNOTS)
+        np.maximum(pieces, -_MAP_KNOTS, out=pieces)
+
+        chances = np.exp(-self._slopes[:lanes] @ pieces)
+        chances += 1
+        np.reciprocal(chances, out=chances)
+        errors = 1 - chances
+        self._slopes[:lanes] += _MAP_RATE * (errors @ pieces.transpose(0, 2, 1))
+        np.clip(self._slopes, -1.5, 1.5, out=self._slopes)
+        inputs *= errors.reshape(mixed.shape)
+        self._weights[:, :lanes] += _MIXER_RATE * _LOGIT_UNIT**2 * (gates.transpose(0, 2, 1) @ inputs)
+        padding = 8 * np.maximum(_STEP_BYTES - bytes_left, 0)
+        return -np.log(chances).sum(axis=(1, 2)) - padding * math.log(2)
