@@ -28,10 +28,16 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "4g", partitions: int = 8) -> SparkSession:
-    """Start or reuse a session on this machine, with its JVM set up for throughput."""
+def local_session(
+    cores: int | str = "*", memory: str = "4g", partitions: int = 8, checkpoints: str | None = None
+) -> SparkSession:
+    """Start or reuse a session on this machine, with its JVM set up for throughput.
+
+    ``checkpoints`` is the folder for intermediate results, by default one in the warehouse.
+    """
     return get_session(
         {
+            **({"spark.checkpoint.dir": checkpoints} if checkpoints else {}),
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": f"-Xms{memory} {_THROUGHPUT_OPTIONS}",
