@@ -5,7 +5,7 @@ next to it and the other chunks keep their digests. Everything here is a column
 no shuffle, and a null text counts as empty.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from functools import partial
 from itertools import pairwise
 
@@ -64,7 +64,7 @@ def _borders(data: bytes, normal: int) -> list[int]:
     while start < size:
         end = strict[bisect_left(strict, min(start + max(1, normal // 4), size))]
         if end > start + normal:
-            end = min(loose[bisect_left(loose, start + normal)], start + 4 * normal)
+            end = min(loose[bisect_right(loose, start + normal)], start + 4 * normal)
         borders.append(start := end)
     return borders
 

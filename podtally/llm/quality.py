@@ -48,7 +48,7 @@ FEATURES = ("log_words", "log_word_length", *_SHARES, *(f"root_of_{name}" for na
 _CLASS_OF_BYTE = np.array([[chr(b) in own for b in range(256)] for own in _BYTE_CLASSES.values()])
 _NO_LETTERS = (string.punctuation + string.digits).encode()
 # Strengths are counted in steps of this size and up to this far, to find a quantile.
-_STEP, _REACH = 0.002, 100.0
+_STEP, _REACH = 0.0001, 50.0
 
 
 @dataclass(frozen=True)
@@ -118,10 +118,10 @@ def strength_quantile(ranked: DataFrame, share: float) -> float:
     It lies midway between two documents, so documents that tie stay on the same side.
     """
     step = F.floor(F.greatest(F.least("strength", F.lit(_REACH)), F.lit(-_REACH)) / _STEP)
-    histogram = sorted(ranked.groupBy(step).count().collect())
-    if not histogram:
+    histogram = ranked.groupBy(step.alias("step")).count().toArrow().sort_by("step")
+    if not histogram.num_rows:
         return 0.0
-    steps, counts = np.array(histogram).T
+    steps, counts = histogram["step"].to_numpy(), histogram["count"].to_numpy()
     middles = (steps + 0.5) * _STEP
     cuts = np.concatenate([middles[:1] - 1, (middles[:-1] + middles[1:]) / 2, middles[-1:] + 1])
     below = np.concatenate([[0], np.cumsum(counts)])
