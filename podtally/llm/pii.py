@@ -26,6 +26,7 @@ _RESULT = (
     " spans array<struct<kind: string, start: int, end: int, strict: boolean, chance: double>>"
 )
 _JUDGED_AT_ONCE = 4_096
+_SAMPLE_TEXT_BYTES = 16_384
 _THRESHOLDS = np.arange(1, 20) / 20
 
 
@@ -69,10 +70,13 @@ def fit_pii_model(examples: Iterable[Example], miss_cost: float = 2.0) -> PiiMod
     return PiiModel(trees, tuple(calibration.tolist()), tuple(_THRESHOLDS[best].tolist()))
 
 
-def fit_to_corpus(docs: DataFrame, documents: int = 500, examples: int = 6_000) -> PiiModel:
-    """Fit a model without annotations, on made-up values among the words of some ``documents``."""
-    sample = docs.select(F.xxhash64("text"), F.substring(whole_text(), 1, 200)).toDF("lot", "text")
-    texts = [row.text for row in sample.orderBy("lot").limit(documents).collect()]
+def fit_to_corpus(docs: DataFrame, documents: int = 200, examples: int = 6_000) -> PiiModel:
+    """Fit a model without annotations, on made-up values among the corpus's own words.
+
+    The words come from a sample of at most ``documents`` documents of moderate length.
+    """
+    moderate = docs.select(whole_text()).where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES)
+    texts = [row.text for row in moderate.orderBy(F.xxhash64("text")).limit(documents).collect()]
     words = [word for word in " ".join(texts).split() if re.fullmatch(r"[^\W\d]+[.,]?", word)]
     return fit_pii_model(planted_examples(words, examples))
 

@@ -27,7 +27,7 @@ _FORMATS = {
         "+N# ### #######", "0N## #######", "0N ## ## ## ##", "0N#/########", "+N###########",
     ),
     "national_id": ("N##-##-####", "N## ## ####"),
-    "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "NL00 BANK #### #### ##"),
+    "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 TEST #### #### ##"),
 }
 # Formats that are personal data only where the words before them say so.
 _BARE_FORMATS = {"card": "N###############", "phone": "N#########", "national_id": "N########"}
