@@ -1,6 +1,8 @@
 """Naming the player behind a user agent by an ordered list of rules, and removing bots."""
 
 import json
+import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -25,8 +27,15 @@ PLAYER_COLUMNS = {
 # The pattern of the built-in rule, by which a client that does not name itself is a bot.
 BLANK_AGENT_PATTERN = r"^(|\s+)$"
 
-# The rules become one expression, so a table that is too long to be a rule list is refused.
-MAX_RULES = 20_000
+# Code is generated for this many rules. Those of a longer list are tried in further chunks.
+_CHUNK_RULES = 500
+
+# Java's \b takes any letter for part of a word. These spell it and \B out for ASCII words.
+_BOUNDARIES = {
+    r"\b": r"(?:(?<=\w)(?!\w)|(?<!\w)(?=\w))",
+    r"\B": r"(?:(?<=\w)(?=\w)|(?<!\w)(?!\w))",
+}
+_ESCAPE_OR_CLASS = re.compile(r"\\Q.*?(?:\\E|\Z)|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]", re.DOTALL)
 
 
 class Rule(NamedTuple):
@@ -64,9 +73,7 @@ class RuleList:
             *[F.coalesce(name, F.lit(UNKNOWN)).alias(name) for name in PLAYER_NAMES],
             F.coalesce("bot", F.lit(False)).alias("bot"),
         )
-        listed = [Rule(*row) for row in self.table.orderBy("rule_no").take(MAX_RULES + 1)]
-        if len(listed) > MAX_RULES:
-            raise RuleListError(f"The agent list has more than {MAX_RULES} rules.")
+        listed = sorted((Rule(*row) for row in self.table.collect()), key=lambda rule: rule.rule_no)
         _check_patterns(table.sparkSession, listed)
         self._rules = [*listed[:1], _BLANK_AGENT, *listed[1:]]
 
@@ -90,7 +97,8 @@ class RuleList:
     def first_match(self) -> Column:
         """The position of the rule that decides ``user_agent``."""
         branches = [f"WHEN {_matches(rule)} THEN {place}" for place, rule in enumerate(self._rules)]
-        return F.expr(f"CASE {' '.join(branches)} ELSE {len(self._rules)} END")
+        chunks = _in_chunks(branches, lambda chunk: f"CASE {' '.join(chunk)} END")
+        return F.coalesce(*chunks, F.lit(len(self._rules)))
 
     def player_column(self, name: str) -> Column:
         """One player column of the rule at the position ``_match``."""
@@ -109,7 +117,8 @@ class RuleList:
             for rule in self._rules
             if rule is not _BLANK_AGENT
         ]
-        return F.array_compact(F.expr(f"array({', '.join(numbers)})").cast("array<long>"))
+        chunks = _in_chunks(numbers, lambda chunk: f"array({', '.join(chunk)})")
+        return F.array_compact(F.concat(F.array().cast("array<long>"), *chunks))
 
     def patterns(self) -> DataFrame:
         """One row per pattern, the built-in one included, numbered in the order they are tried."""
@@ -196,13 +205,25 @@ def without_bots(events: DataFrame, rules: Players) -> DataFrame:
     return rules.for_traffic(events).drop_bots(events)
 
 
+def _in_chunks(terms: list[str], join: Callable[[list[str]], str]) -> list[Column]:
+    """SQL terms joined chunk by chunk. Inside a lambda, a chunk adds nothing to the generated code."""
+    chunks = [join(terms[at : at + _CHUNK_RULES]) for at in range(0, len(terms), _CHUNK_RULES)]
+    later = [f"transform(array(0), unused -> {chunk})[0]" for chunk in chunks[1:]]
+    return list(map(F.expr, [*chunks[:1], *later]))
+
+
+def _for_java(pattern: str) -> str:
+    """A pattern with the meaning it has in other engines: ASCII words, and LF the only line end."""
+    return "(?d)" + _ESCAPE_OR_CLASS.sub(lambda part: _BOUNDARIES.get(part[0], part[0]), pattern)
+
+
 def _matches(rule: Rule) -> str:
     """SQL for whether one of the rule's patterns is found in ``user_agent``.
 
-    ``(?d)`` makes LF the only line end, as in other engines. Hex literals carry any pattern
-    through the SQL parser unchanged, whatever its escape and substitution settings.
+    Hex literals carry any pattern through the SQL parser unchanged, whatever its escape and
+    substitution settings.
     """
-    literals = [f"CAST(X'{('(?d)' + text).encode().hex()}' AS STRING)" for text in rule.patterns]
+    literals = [f"CAST(X'{_for_java(text).encode().hex()}' AS STRING)" for text in rule.patterns]
     return " OR ".join(f"user_agent RLIKE {literal}" for literal in literals) or "false"
 
 

@@ -1,6 +1,7 @@
 """The list of players and bots, and the list of datacenters."""
 
 import json
+import re
 
 import pytest
 
@@ -57,11 +58,22 @@ def test_rule_file_keeps_its_order(spark, tmp_path):
 
 
 def test_long_rule_list(spark):
-    table = [{"rule_no": n, "user_agents": [f"^App{n}/"], "app": f"{n}"} for n in range(1_500)]
-    agents = RuleList(frame(spark, "agent_rules", table)).classify_agents(
-        events_of(spark, ["App1499/2", "App7/1"])
+    table = [{"rule_no": n, "user_agents": [f"App{n}/"], "app": f"{n}"} for n in range(20_500)]
+    agents = RuleList(frame(spark, "agent_rules", table[::-1])).classify_agents(
+        events_of(spark, ["App20499/2", "App20400/1 App1499/1", "App900/1 App7/1", "App"])
     )
-    assert rows(agents.select("label")) == [("1499",), ("7",)]
+    assert rows(agents.select("label")) == [("1499",), ("20499",), ("7",), ("Unknown.Unknown",)]
+
+
+def test_word_boundaries_are_ascii(spark):
+    patterns = [r"\bBot\b", r"\BBot", r"t\B", r"[\\b]\b", r"\\b", r"[]x]\b"]
+    table = [{"rule_no": n, "user_agents": [pattern]} for n, pattern in enumerate(patterns)]
+    agents = ["Bot", "éBot", "ラジオBot/1", "aBot", "Boté", "Bot_", "\\b", "bé", "xé", "e\u0301Bot"]
+    matches = RuleList(frame(spark, "agent_rules", table)).all_matches()
+    assert dict(events_of(spark, agents).select("user_agent", matches).collect()) == {
+        agent: [n for n, pattern in enumerate(patterns) if re.search(pattern, agent, re.ASCII)]
+        for agent in agents
+    }
 
 
 def test_broken_pattern_is_named(spark):
