@@ -88,7 +88,7 @@ def _cell_lists(events: DataFrame, lookback: int) -> DataFrame:
     Repeats are counted, so a crawler's flood adds one entry per second, and a cell holds little
     more than the lists that are made from it. Two further columns spare a request the search:
     ``_sole_agent`` if the cell has no other, and for a crowded cell ``_newer``, the number of
-    entries from each second in reach on.
+    entries from each second in reach on, found by binary search.
     """
     entry = F.struct("unix_time", "user_agent", "copies")
     return (
@@ -104,7 +104,11 @@ def _cell_lists(events: DataFrame, lookback: int) -> DataFrame:
             " AS _sole_agent",
             f"""if(size(_seen) <= {2 * lookback}, NULL, transform(
                 sequence((_cell - 1) * {lookback}, (_cell + 1) * {lookback}),
-                since -> size(filter(_seen, seen -> seen.unix_time >= since)))) AS _newer""",
+                since -> aggregate(
+                    sequence(int(log2(size(_seen))) + 1, 0), 0,
+                    (found, bit) -> if(
+                        get(_seen, found + (1 << bit) - 1).unix_time >= since,
+                        found + (1 << bit), found)))) AS _newer""",
         )
     )
 
