@@ -5,26 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podtally.sources.folders import Location
-from podtally.sources.tables import day_writer, read_if_written
+from podtally.sources.tables import read_if_written
 
 
 class BatchLog:
-    """Keeps each batch in its own ``batch=<n>`` folder, so that a retry doubles nothing.
+    """Keeps each batch in its own ``batch=<n>`` folder, so that a retry doubles nothing."""
 
-    With a ``day`` column each batch is divided by it, so that readers can skip other days.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._folder = Location(spark, path)
         self._schema = schema
-        self._day = day
         self._columns = StructType.fromDDL(schema).names
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Append a batch, in place of an earlier attempt with the same number."""
-        writer = day_writer(rows.select(self._columns), self._day).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._batch(batch).path)
+        rows.select(self._columns).write.parquet(self._batch(batch).path, mode="overwrite")
 
     def next_batch(self) -> int:
         """The number after the last batch that was written to its end."""
@@ -37,10 +32,6 @@ class BatchLog:
         limit = self.next_batch() if before is None else before
         return rows.where(F.col("batch") < limit).select(self._columns)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._spark.read.schema(self._schema).parquet(self._batch(batch).path)
-
     def stream(self) -> DataFrame:
         """The rows as a stream. A batch that is written again arrives again."""
         self._folder.make_folder()

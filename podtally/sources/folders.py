@@ -1,6 +1,7 @@
 """Paths on any file system that the session can reach: local, HDFS or an object store."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,39 @@ class Location:
         """What follows ``prefix`` in the names that start with it, such as partition values."""
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def has_files(self) -> bool:
+        """Whether there is a file below this folder that Spark's readers would take."""
+        files, path = self._resolve()
+        found = files.listFiles(path, True) if files.exists(path) else None
+        while found and found.hasNext():
+            if not found.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
+    def matches(self) -> list[str]:
+        """The full URIs of what this path names, read as a glob."""
+        files, path = self._resolve()
+        return [status.getPath().toString() for status in files.globStatus(path) or ()]
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        files, path = self._resolve()
+        with closing(files.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def replace_text(self, text: str) -> None:
+        """Give a small file new content in one step."""
+        draft = Location(self.spark, f"{self.path}.draft")
+        files, path = draft._resolve()
+        # A checksum file beside it could not be renamed in the same step.
+        if files.getScheme() == "file":
+            files = files.getRawFileSystem()
+        with closing(files.create(path, True)) as stream:
+            stream.write(text.encode())
+        # A local rename replaces its target. Other file systems need to be told to.
+        if files.getUri().getScheme() != "file" or not files.rename(path, self._resolve()[1]):
+            draft.publish_as(self)
+
     def make_folder(self) -> None:
         files, path = self._resolve()
         files.mkdirs(path)

@@ -1,26 +1,60 @@
-"""A plain Parquet table that numbered batches of changes are merged into, each exactly once."""
+"""A Parquet table that numbered batches of changes are added to, each exactly once."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from podtally.sources.folders import Location, output_path
-from podtally.sources.scratch import cached
-from podtally.sources.tables import day_writer, read_if_written
+from podtally.sources.tables import quick_listing
 
-_PENDING_MARK = "_BATCH_"
+# The name under which a table without a day column files its rows.
+_ALL_DAYS = "all"
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
+@dataclass
+class _Manifest:
+    """Which batches are in the table, and by day which folders hold its rows.
+
+    ``slots`` gives each folder's level: how often its rows have been compacted. ``resting`` are the
+    folders that the day's last compaction replaced, which a reader may still be using.
+    """
+
+    batches_below: int = 0
+    later_batches: list[int] = field(default_factory=list)
+    slots: dict[str, dict[str, int]] = field(default_factory=dict)
+    resting: dict[str, list[str]] = field(default_factory=dict)
+
+    def has_batch(self, batch_id: int) -> bool:
+        return 0 <= batch_id < self.batches_below or batch_id in self.later_batches
+
+    def add_batch(self, batch_id: int) -> None:
+        self.later_batches.append(batch_id)
+        while self.batches_below in self.later_batches:
+            self.later_batches.remove(self.batches_below)
+            self.batches_below += 1
+
+    def free_slot(self, day: str) -> str:
+        taken = {*self.slots.get(day, ()), *self.resting.get(day, ())}
+        return next(slot for slot in map(str, count()) if slot not in taken)
 
 
 class MergedTable:
-    """Upserts rows by combining each value column with its stored counterpart.
+    """Appends each batch as a delta, and folds the deltas when it is read.
 
-    ``combine`` names an aggregate for every value column, such as ``F.sum`` or ``F.min``; the
-    other columns are the key. A table with a ``day`` column is divided by it, and a batch reads
-    and rewrites only the days that it touches.
+    ``combine`` names an aggregate for every value column, such as ``F.sum`` or ``F.min``; the other
+    columns are the key. A batch writes only its own rows. When a day has ``fan_in`` deltas of one
+    level, they are folded into one of the next, so a row is rewritten a logarithmic number of times.
+    Files are sorted by ``cluster_by``, so that a filter on it skips most of them.
 
-    The merged rows are written to ``pending/`` before they replace those in ``table/``. After a
-    stop, either the table is untouched or the pending rows are whole and are copied again.
+    Rows always go to a folder that is not in use, and count once the manifest is replaced in one
+    step. A stop leaves at most an unused folder, and a reader sees a batch whole or not at all.
     """
 
     def __init__(
@@ -30,58 +64,100 @@ class MergedTable:
         schema: str,
         combine: Mapping[str, Callable[[str], Column]],
         day: str | None = None,
+        cluster_by: str | None = None,
+        fan_in: int = 8,
     ):
         self._spark = spark
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._day = day
+        self._day = [day] if day else []
+        self._cluster_by = [cluster_by] if cluster_by else []
+        self._fan_in = fan_in
         self._table = Location(spark, output_path(spark, folder, "table"))
-        self._pending = Location(spark, output_path(spark, folder, "pending"))
-        self._finished = Location(spark, folder) / "finished"
+        self._manifest_file = Location(spark, folder) / "manifest.json"
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first batch."""
-        return read_if_written(self._table, self._schema)
+        """The folded rows; none before the first batch."""
+        manifest = self._manifest()
+        deltas = self._scan(manifest.slots)
+        return self._fold(deltas) if any(len(own) > 1 for own in manifest.slots.values()) else deltas
+
+    def deltas(self, days: Collection[str] | None = None) -> DataFrame:
+        """The stored rows of some ISO days, or of all, in which a key may come more than once."""
+        slots = self._manifest().slots
+        return self._scan({day: slots[day] for day in slots if days is None or day in days})
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch has been merged to the end."""
-        return (self._finished / str(batch_id)).exists()
+        """Whether a batch is in the table."""
+        return self._manifest().has_batch(batch_id)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge a batch of rows, unless a batch with this number has been merged before."""
-        self._publish_pending()
-        if self.has_batch(batch_id):
-            return
+        """Add a batch of rows, unless a batch with this number has been added before."""
+        manifest = self._manifest()
+        if not manifest.has_batch(batch_id):
+            for day in self._write(changes, manifest):
+                manifest.slots.setdefault(day, {})[manifest.free_slot(day)] = 0
+            manifest.add_batch(batch_id)
+            self._publish(manifest)
+        while due := self._due_for_compaction(manifest):
+            for day in self._write(self._scan(due), manifest):
+                slots, merged = manifest.slots[day], manifest.free_slot(day)
+                slots[merged] = 1 + max([slots.pop(slot) for slot in due[day]])
+                manifest.resting[day] = due[day]
+            self._publish(manifest)
+
+    def _due_for_compaction(self, manifest: _Manifest) -> dict[str, list[str]]:
+        """A full level, and the levels above it that the result would fill in turn."""
+        due = {}
+        for day, slots in manifest.slots.items():
+            sizes = Counter(slots.values())
+            top = next(level for level in count() if sizes[level] + (level > 0) < self._fan_in)
+            if top:
+                due[day] = [slot for slot, level in slots.items() if level < top]
+        return due
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        key = [name for name in self._schema.names if name not in self._combine]
+        values = [aggregate(name).alias(name) for name, aggregate in self._combine.items()]
+        folded = rows.groupBy(key).agg(*values) if values else rows.select(key).distinct()
+        return folded.select(self._schema.names)
+
+    def _scan(self, slots: Mapping[str, Collection[str]]) -> DataFrame:
+        folders = [
+            "/".join([self._table.path, *(f"{name}={day}" for name in self._day), f"slot={slot}"])
+            for day, own in slots.items()
+            for slot in own
+        ]
+        reader = self._spark.read.schema(self._schema)
+        if folders:
+            reader = reader.option("basePath", self._table.path)
+        with quick_listing(self._spark):
+            return reader.parquet(*folders).select(self._schema.names)
+
+    def _write(self, rows: DataFrame, manifest: _Manifest) -> Sequence[str]:
+        """Fold rows into each day's free slot, and return the days that got any."""
+        day = F.col(self._day[0]).cast("string") if self._day else F.lit(_ALL_DAYS)
+        free = json.dumps({known: manifest.free_slot(known) for known in manifest.slots})
+        slot = F.try_element_at(F.from_json(F.lit(free), "map<string, string>"), day)
+        folded, written = self._fold(rows), Observation()
         if self._day:
-            self._merge_touched_days(changes)
-        else:
-            self._write_pending(self.read(), changes)
-        (self._pending / f"{_PENDING_MARK}{batch_id}").write_empty_file()
-        self._publish_pending()
-
-    def _merge_touched_days(self, changes: DataFrame) -> None:
-        with cached(changes):
-            days = changes.agg(F.collect_set(self._day).cast("array<string>")).first()[0]
-            touched = {f"{self._day}={day}" for day in days}.intersection(self._table.names())
-            self._table.make_folder()
-            reader = self._spark.read.schema(self._schema).option("basePath", self._table.path)
-            stored = reader.parquet(*[(self._table / name).path for name in touched])
-            self._write_pending(stored, changes)
-
-    def _write_pending(self, stored: DataFrame, changes: DataFrame) -> None:
-        key = [name for name in stored.columns if name not in self._combine]
+            folded = folded.hint("rebalance", *self._day)
         (
-            stored.unionByName(changes.select(stored.columns))
-            .groupBy(key)
-            .agg(*[aggregate(name).alias(name) for name, aggregate in self._combine.items()])
-            .write.parquet(self._pending.path, mode="overwrite")
+            folded.observe(written, F.collect_set(day).alias("days"))
+            .withColumn("slot", F.coalesce(slot, F.lit("0")).cast("int"))
+            .sortWithinPartitions(*self._day, "slot", *self._cluster_by)
+            .write.partitionBy(*self._day, "slot")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("parquet.block.size", _ROW_GROUP_BYTES)
+            .options(**{f"parquet.bloom.filter.enabled#{name}": True for name in self._cluster_by})
+            .option("parquet.bloom.filter.adaptive.enabled", True)
+            .parquet(self._table.path, mode="overwrite")
         )
+        return written.get["days"]
+
+    def _manifest(self) -> _Manifest:
+        file = self._manifest_file
+        return _Manifest(**json.loads(file.read_text())) if file.exists() else _Manifest()
 
-    def _publish_pending(self) -> None:
-        for batch_id in self._pending.values(_PENDING_MARK):
-            if self.has_batch(int(batch_id)):
-                continue
-            merged = self._spark.read.schema(self._schema).parquet(self._pending.path)
-            writer = day_writer(merged, self._day).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._table.path, mode="overwrite")
-            (self._finished / batch_id).write_empty_file()
+    def _publish(self, manifest: _Manifest) -> None:
+        self._manifest_file.replace_text(json.dumps(asdict(manifest)))

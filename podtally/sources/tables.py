@@ -1,8 +1,11 @@
 """Parquet tables: the inputs with their declared schemas, and the tables that jobs store."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from podtally.session import temporary_settings, unless_set
 from podtally.sources.folders import Location
 from podtally.sources.lists import RANGE_COLUMNS
 
@@ -62,9 +65,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def day_writer(rows: DataFrame, day: str | None) -> DataFrameWriter:
-    """A writer that, given a ``day`` column, gives each day a folder of evenly sized files."""
-    return rows.hint("rebalance", day).write.partitionBy(day) if day else rows.write
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """A block in which many folders are listed by a few tasks. Spark would start one for each."""
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    return temporary_settings(spark, unless_set(spark, setting))
 
 
 def read_if_written(table: Location, schema: str) -> DataFrame:

@@ -5,23 +5,30 @@ stream with itself would hold a gateway's whole history under one key of the sta
 micro-batch is pre-aggregated and appended to a table, and only what it touches is worked out.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from podtally.functions.requests import has_generic_agent
-from podtally.functions.times import DAY, utc_day
+from podtally.functions.times import HOUR, utc_day
 from podtally.operators.agent_pairs import added_agent_pairs, agent_presence, both_ways
 from podtally.operators.joins import join_skewed
 from podtally.operators.lookback import LOOKBACK_SECONDS, newest_matches, own_cell, sightings
 from podtally.schemas import LISTENER
-from podtally.sources.batch_log import BatchLog
 from podtally.sources.merged_table import MergedTable
 from podtally.sources.scratch import checkpointed
 from podtally.streaming.job import StreamJob
 
 _SIGHTING_COLUMNS = "encoded_ip string, user_agent string, unix_time long"
 
+# A filter with more time ranges or addresses than this would cost more than it lets the scan skip.
+_PUSHED_RANGES = 32
+_PUSHED_ADDRESSES = 1_000
+
 
 class LookbackStream(StreamJob):
     """Matches generic players' requests with the agents seen at their address just before."""
@@ -29,7 +36,9 @@ class LookbackStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lookback: int = LOOKBACK_SECONDS):
         super().__init__(spark, folder)
         self._lookback = lookback
-        self._seen = BatchLog(spark, f"{folder}/sightings", f"{_SIGHTING_COLUMNS}, day date", "day")
+        self._seen = MergedTable(
+            spark, f"{folder}/sightings", f"{_SIGHTING_COLUMNS}, day date", {}, "day", "unix_time"
+        )
         # More events can only make a match newer and its agents more.
         self._matches = MergedTable(
             spark,
@@ -55,22 +64,23 @@ class LookbackStream(StreamJob):
 
     def _match(self, arrived: DataFrame, batch_id: int) -> None:
         day = utc_day(F.timestamp_seconds("unix_time"))
-        self._seen.write(arrived.distinct().withColumn("day", day), batch_id)
-        matches = newest_matches(self._around(batch_id), self._lookback)
+        new = checkpointed(arrived.distinct())
+        self._seen.upsert(new.withColumn("day", day), batch_id)
+        matches = newest_matches(self._around(new), self._lookback)
         newest = F.struct("earlier_time", "earlier_agent")
         self._matches.upsert(matches.withColumns({"newest": newest, "day": day}), batch_id)
 
-    def _around(self, batch_id: int) -> DataFrame:
-        """All sightings, old and new, that bear on the matches that this batch can change."""
-        new = self._seen.read_batch(batch_id)
+    def _around(self, new: DataFrame) -> DataFrame:
+        """All sightings, old and new, that bear on the matches that the new ones can change."""
         cell = own_cell(self._lookback)
         last_cell = F.when(has_generic_agent(), cell).otherwise(cell + 1)
         cells = new.select("encoded_ip", F.explode(F.sequence(cell - 1, last_cell)).alias("cell"))
 
-        new_days = new.agg(F.collect_set(F.unix_date("day"))).first()[0]
-        reach = 1 + self._lookback // DAY
-        days = {day + step for day in new_days for step in range(-reach, reach + 1)}
-        stored = self._seen.read(before=batch_id + 1).where(F.unix_date("day").isin(*days))
+        ends = (F.col("cell") * self._lookback + shift for shift in (0, self._lookback - 1))
+        touched = cells.select(F.explode(F.sequence(*(F.floor(x / HOUR) for x in ends))).alias("hour"))
+        day = utc_day(F.timestamp_seconds(F.col("hour") * HOUR)).cast("string")
+        hours, days = touched.agg(F.collect_set("hour"), F.collect_set(day)).first()
+        stored = self._seen.deltas(set(days)).where(_within_hours(sorted(hours)))
         near = join_skewed(
             stored.withColumn("cell", cell), cells.distinct(), ["encoded_ip", "cell"], "left_semi"
         )
@@ -82,8 +92,12 @@ class AgentPairStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._presence = BatchLog(
-            spark, f"{folder}/presence", "encoded_ip string, user_agent string, requests long"
+        self._presence = MergedTable(
+            spark,
+            f"{folder}/presence",
+            "encoded_ip string, user_agent string, requests long",
+            {"requests": F.sum},
+            cluster_by="encoded_ip",
         )
         self._pairs = MergedTable(
             spark,
@@ -99,6 +113,26 @@ class AgentPairStream(StreamJob):
         return both_ways(self._pairs.read())
 
     def _count(self, events: DataFrame, batch_id: int) -> None:
-        self._presence.write(agent_presence(events), batch_id)
-        earlier, added = self._presence.read(before=batch_id), self._presence.read_batch(batch_id)
-        self._pairs.upsert(added_agent_pairs(earlier, added), batch_id)
+        # The pairs come first: until they are stored, the presence must be that before this batch.
+        added = checkpointed(agent_presence(events))
+        if not self._pairs.has_batch(batch_id):
+            self._pairs.upsert(added_agent_pairs(self._presence_around(added), added), batch_id)
+        self._presence.upsert(added, batch_id)
+
+    def _presence_around(self, added: DataFrame) -> DataFrame:
+        """The stored presence. For a few addresses, Bloom filters spare most of its row groups."""
+        addresses = added.select("encoded_ip").distinct().take(_PUSHED_ADDRESSES + 1)
+        if len(addresses) > _PUSHED_ADDRESSES:
+            return self._presence.deltas()
+        return self._presence.deltas().where(F.col("encoded_ip").isin([x for (x,) in addresses]))
+
+
+def _within_hours(hours: Sequence[int]) -> Column:
+    """A few ranges of ``unix_time`` that cover some sorted hours and leave out the widest gaps."""
+    gaps = sorted(pairwise(hours), key=lambda gap: gap[0] - gap[1])[: _PUSHED_RANGES - 1]
+    ends = sorted([*hours[:1], *(x for gap in gaps if gap[1] > gap[0] + 1 for x in gap), *hours[-1:]])
+    ranges = [
+        F.col("unix_time").between(first * HOUR, (last + 1) * HOUR - 1)
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+    return reduce(lambda some, more: some | more, ranges, F.lit(False))

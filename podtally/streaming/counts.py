@@ -16,11 +16,10 @@ from podtally.operators.players import Players, RuleList
 from podtally.schemas import DOWNLOAD_KEY
 from podtally.sources.merged_table import MergedTable
 from podtally.sources.scratch import cached
-from podtally.streaming.job import StreamJob
-from podtally.streaming.windows import WINDOW, in_windows
+from podtally.streaming.windows import WINDOW, WindowedJob, in_windows
 
 
-class CountStream(StreamJob):
+class CountStream(WindowedJob):
     """A stored table of ``downloads`` by some key, counted by UTC day.
 
     ``allowed_lateness`` is in seconds; ``None`` waits for late events without end.
@@ -32,9 +31,7 @@ class CountStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, rules: RuleList, allowed_lateness: int | None = None
     ):
-        super().__init__(spark, folder)
-        self._rules = rules
-        self._allowed_lateness = allowed_lateness
+        super().__init__(spark, folder, rules, 0, allowed_lateness)
         self._counts = MergedTable(
             spark,
             f"{folder}/counts",
@@ -63,8 +60,7 @@ class CountStream(StreamJob):
         """A micro-batch of changes as the table's key and the ``downloads`` to add."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self.changes(stream).writeStream.outputMode("update")
-        return {"counts": writer.foreachBatch(self._publish)}
+        return self._query("counts", stream, self.changes(stream), self._publish, "update")
 
     def result(self) -> DataFrame:
         return self._counts.read().where("downloads > 0")

@@ -1,6 +1,7 @@
 """Downloads from a stream of events: as a table that is kept current, or final once per window."""
 
 from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,42 +11,31 @@ from podtally.functions.times import utc_day
 from podtally.jobs.merge import DownloadTable
 from podtally.operators.downloads import group_summary, labelled_records, readable
 from podtally.operators.players import RuleList
-from podtally.schemas import DOWNLOAD_KEY, DOWNLOAD_SCHEMA
+from podtally.schemas import DOWNLOAD_FIELDS, DOWNLOAD_KEY
+from podtally.sources.batch_log import BatchLog
 from podtally.sources.folders import Location
-from podtally.sources.tables import TABLE_SCHEMAS, read_if_written
-from podtally.streaming.job import StreamJob
-from podtally.streaming.windows import WINDOW, in_windows, is_late
+from podtally.streaming.windows import WINDOW, WindowedJob, in_windows, is_late
 
 # Later than any time with a four-digit year, in Unix seconds.
 _END_OF_FEED = 2**38
 
 
-class DownloadStream(StreamJob):
+class DownloadStream(WindowedJob):
     """Keeps a table with one download record per listener, episode and 24-hour window.
 
-    Every micro-batch is merged into the days that it touches, so open windows are in the table
-    too. The table is the only state, which lets ``allowed_lateness`` be ``None``: no event is
-    ever too late. Otherwise it is in seconds after the window's end.
+    Every micro-batch adds its request groups to the table, so open windows are in it too. The table
+    is the only state, so it costs nothing to leave ``allowed_lateness`` at ``None``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        rules: RuleList,
-        offset: int | None = 0,
-        allowed_lateness: int | None = None,
-    ):
-        super().__init__(spark, folder)
-        self._rules = rules
-        self._offset = offset
-        self._allowed_lateness = allowed_lateness
-        self._table = DownloadTable(spark, f"{folder}/downloads")
+    @cached_property
+    def _table(self) -> DownloadTable:
+        return DownloadTable(self.spark, f"{self.folder}/downloads")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        on_time = stream
         if self._allowed_lateness is not None:
-            stream = readable(stream).where(~is_late(self._offset, self._allowed_lateness))
-        return {"downloads": stream.writeStream.foreachBatch(self._merge)}
+            on_time = readable(stream).where(~is_late(self._offset, self._allowed_lateness))
+        return self._query("downloads", stream, on_time, self._merge)
 
     def result(self) -> DataFrame:
         return self._table.downloads().drop("counted_at")
@@ -54,13 +44,15 @@ class DownloadStream(StreamJob):
         self._table.merge_events(events, batch_id, self._rules, self._offset)
 
 
-class ClosingStream(StreamJob):
+class ClosingStream(WindowedJob):
     """Writes each window's result once, when deliveries are ``allowed_lateness`` seconds past it.
 
     The window's listeners then leave the state. Its later events change nothing and go to
     ``<folder>/late``. Nothing is ever rewritten, so this is the cheapest way to count a stream.
     """
 
+    outcome_columns: str
+
     def __init__(
         self,
         spark: SparkSession,
@@ -69,12 +61,9 @@ class ClosingStream(StreamJob):
         offset: int | None = 0,
         allowed_lateness: int = 0,
     ):
-        super().__init__(spark, folder)
-        self._rules = rules
-        self._offset = offset
-        self._allowed_lateness = allowed_lateness
-        root = Location(spark, folder)
-        self._closed, self._late, self._clock = root / "closed", root / "late", root / "clock"
+        super().__init__(spark, folder, rules, offset, allowed_lateness)
+        self._closed = BatchLog(spark, f"{folder}/closed", self.outcome_columns)
+        self._clock = Location(spark, folder) / "clock"
 
     @abstractmethod
     def outcome(self, groups: DataFrame) -> DataFrame:
@@ -99,36 +88,31 @@ class ClosingStream(StreamJob):
             .groupBy(*DOWNLOAD_KEY, *WINDOW)
             .agg(*group_summary())
         )
-        late = (
-            readable(stream)
-            .where(is_late(self._offset, self._allowed_lateness))
-            .select(*stream.columns, utc_day("event_ts").alias("event_day"))
-        )
-        outputs = {"closed": (self.outcome(groups), self._closed), "late": (late, self._late)}
-        return {
-            name: rows.writeStream.format("parquet").option("path", folder.path)
-            for name, (rows, folder) in outputs.items()
-        }
+        return self._query("closed", stream, self.outcome(groups), self._append)
+
+    def result(self) -> DataFrame:
+        return self._closed.read()
 
-    def late_events(self) -> DataFrame:
-        """The events that came after their window had closed, with their UTC ``event_day``."""
-        return read_if_written(self._late, f"{TABLE_SCHEMAS['request_events']}, event_day date")
+    def _append(self, closed: DataFrame, batch_id: int) -> None:
+        if not closed.isEmpty():
+            self._closed.write(closed, batch_id)
 
 
 class FinalDownloadStream(ClosingStream):
     """Appends each closed window's download records."""
 
+    outcome_columns = ", ".join(f"{name} string" for name in DOWNLOAD_FIELDS)
+
     def outcome(self, groups: DataFrame) -> DataFrame:
         labelled = self._rules.attach(groups.where("has_audio"), "label", "bot")
         return labelled_records(labelled.where("NOT bot"))
 
-    def result(self) -> DataFrame:
-        return read_if_written(self._closed, DOWNLOAD_SCHEMA.toDDL())
-
 
 class ClosedDayStream(ClosingStream):
     """Appends each UTC day's download count as soon as deliveries pass its end."""
 
+    outcome_columns = "event_day date, downloads long"
+
     def __init__(self, spark: SparkSession, folder: str, rules: RuleList):
         super().__init__(spark, folder, rules, offset=0, allowed_lateness=0)
 
@@ -144,6 +128,5 @@ class ClosedDayStream(ClosingStream):
 
     def result(self) -> DataFrame:
         """Each closed day's ``downloads`` and its number of ``late_events``."""
-        closed = read_if_written(self._closed, "event_day date, downloads long")
         late = self.late_events().groupBy("event_day").agg(F.count("*").alias("late_events"))
-        return closed.join(late, "event_day", "full").fillna(0)
+        return super().result().join(late, "event_day", "full").fillna(0)

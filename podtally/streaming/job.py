@@ -1,11 +1,14 @@
 """What all streaming jobs share: one folder for outputs and checkpoints, and two ways to run."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from podtally.errors import PodtallyError
 from podtally.session import temporary_settings, unless_set
+from podtally.sources.folders import Location
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -28,7 +31,8 @@ class StreamJob(ABC):
     """One or more streaming queries that write below ``folder``.
 
     Started on the same folder again, a job goes on from its checkpoints. Every sink is
-    idempotent per micro-batch, so nothing is lost or doubled, wherever the job stopped.
+    idempotent per micro-batch, so nothing is lost or doubled, wherever the job stopped. The sinks
+    go by batch numbers, so a job refuses to run with other checkpoints than those it began with.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -53,18 +57,21 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame, checkpoints: str | None = None) -> None:
-        """Process all that has arrived and stop, as a scheduled run would.
-
-        ``checkpoints`` names another place for them than the job's folder.
-        """
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process all that has arrived and stop, as a scheduled run would."""
         for name, writer in self.writers(stream).items():
-            self._start(name, writer.trigger(availableNow=True), checkpoints).awaitTermination()
-
-    def _start(
-        self, name: str, writer: DataStreamWriter, checkpoints: str | None = None
-    ) -> StreamingQuery:
-        checkpoints = checkpoints or f"{self.folder}/checkpoints"
+            self._start(name, writer.trigger(availableNow=True)).awaitTermination()
+
+    def checkpoint(self, name: str) -> Location:
+        """Where Spark keeps the progress and state of one of the job's queries."""
+        return Location(self.spark, f"{self.folder}/checkpoints/{name}")
+
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        owner = Location(self.spark, self.folder) / f"{name}.id"
+        metadata = self.checkpoint(name) / "metadata"
+        query_id = json.loads(metadata.read_text())["id"] if metadata.exists() else None
+        if owner.exists() and owner.read_text() != query_id:
+            raise PodtallyError(f"The checkpoints that {self.folder} was written with are gone.")
         context = self.spark.sparkContext
         settings = unless_set(self.spark, _STATE_SETTINGS)
         if context.master.startswith("local"):
@@ -73,4 +80,7 @@ class StreamJob(ABC):
             settings |= unless_set(self.spark, _LOCAL_SETTINGS)
         # A query copies the session's settings as it starts.
         with temporary_settings(self.spark, settings):
-            return writer.start(checkpointLocation=f"{checkpoints}/{name}")
+            query = writer.start(checkpointLocation=self.checkpoint(name).path)
+        if not owner.exists():
+            owner.replace_text(query.id)
+        return query

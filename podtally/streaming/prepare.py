@@ -1,10 +1,11 @@
 """Preparing live logs: a stream of request rows, and a stream of uploaded files."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from podtally.functions.addresses import shared_salt
@@ -25,7 +26,7 @@ _REJECTED_COLUMNS = (
 )
 _REFUSED_COLUMNS = (
     "upload_id long, source_id long, file_name string, status string, first_invalid long,"
-    " faults string"
+    " faults string, problem string"
 )
 
 
@@ -122,14 +123,16 @@ def _without_nearby_copies(requests: DataFrame) -> DataFrame:
     """Drop the copies within each Arrow batch.
 
     A stream's ``dropDuplicates`` has no map-side step, and would send a flood of copies of one
-    request to a single task.
+    request to a single task. An aggregate would have one, but would keep whole requests, raw
+    addresses included, in the state. Only the ids go through Python.
     """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+    def is_first(ids: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(ids), bool)
+        firsts[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(firsts)
 
-    return requests.mapInArrow(first_copies, requests.schema)
+    return requests.where(F.arrow_udf(is_first, "boolean").asNondeterministic()("request_id"))
 
 
 def _lasting(salt: str) -> str:

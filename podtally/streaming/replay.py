@@ -1,7 +1,10 @@
 """Replaying a stored table in order of arrival, to run an incremental job on past data."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from podtally.session import temporary_settings
 from podtally.sources.folders import Location
@@ -12,18 +15,30 @@ from podtally.streaming.job import StreamJob
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
-def arrival_batch(rows: DataFrame, arrival: Column, batches: int) -> Column:
-    """Each row's batch, from 0, in batches of similar size by a numeric order of arrival."""
-    shares = [number / batches for number in range(1, batches)]
-    borders = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    return sum(((arrival > border).cast("int") for border in borders or ()), F.lit(0))
+def arrival_ranges(rows: DataFrame, arrival: str, batches: int) -> list[Column]:
+    """Filters that cut rows into successive batches of similar size, by a time or number column.
+
+    They compare the column itself with constants, so they reach the file scan.
+    """
+    is_time = isinstance(rows.schema[arrival].dataType, TimestampType)
+    column, shares = F.col(arrival), [number / batches for number in range(1, batches)]
+    quantiles = F.percentile_approx(F.unix_micros(column) if is_time else column, shares, 100)
+    borders = (rows.agg(quantiles).first()[0] if shares else None) or ()
+    reached = [column > (F.timestamp_micros(F.lit(x)) if is_time else x) for x in borders]
+    if not reached:
+        return [F.lit(True)]
+    inner = [after & ~beyond for after, beyond in pairwise(reached)]
+    return [column.isNull() | ~reached[0], *inner, reached[-1]]
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:
-    """Feed all rows, unchanged, to a new streaming job as arriving files, and return its result.
+def replay(
+    job: StreamJob, rows: DataFrame, arrival: str, batches: int = 3, end_feed: bool = True
+) -> DataFrame:
+    """Feed all rows, unchanged, to a streaming job as arriving files, and return its result.
 
-    The job is stopped after each batch and restarted from its checkpoints for the next. The
-    files and the checkpoints go when the feed has ended; what the job stored stays.
+    The job is stopped after each batch and restarted from its checkpoints for the next. Those stay
+    in its folder, so it can go on with a live feed. In that case leave ``end_feed`` off, which would
+    close the last windows.
     """
     spark = rows.sparkSession
     with work_folder(spark, "replay") as work:
@@ -33,18 +48,18 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, batches: int = 3) -
         stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
         for number in numbers:
             (waiting / f"batch={number}").publish_as(inbox / number)
-            if number == numbers[-1]:
+            if end_feed and number == numbers[-1]:
                 job.end_feed()
-            job.catch_up(stream, checkpoints=(work / "checkpoints").path)
+            job.catch_up(stream)
     return job.result()
 
 
-def _write_batches(rows: DataFrame, arrival: Column, batches: int, folder: Location) -> list[str]:
-    writer = rows.withColumn("batch", arrival_batch(rows, arrival, batches)).write
+def _write_batches(rows: DataFrame, arrival: str, batches: int, folder: Location) -> list[str]:
+    ranges = arrival_ranges(rows, arrival, batches)
+    batch = F.coalesce(*[F.when(within, number) for number, within in enumerate(ranges)])
+    writer = rows.withColumn("batch", batch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
     # With a file open for every batch, tasks need not sort their rows.
     open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(batches + 1)}
     with temporary_settings(rows.sparkSession, open_files):
-        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(
-            folder.path, partitionBy="batch"
-        )
+        writer.parquet(folder.path, partitionBy="batch")
     return sorted(folder.values("batch="), key=int)

@@ -5,15 +5,93 @@ would make lateness depend on where micro-batches divide. Here an event is late
 ``delivered_at``, and the watermark follows that column, in whose order the stream arrives.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from podtally.functions.times import DAY, window_start
+from podtally.functions.times import DAY, utc_day, window_start
 from podtally.operators.downloads import readable
+from podtally.operators.players import RuleList
+from podtally.schemas import EVENT_FIELDS
+from podtally.sources.batch_log import BatchLog
+from podtally.sources.scratch import cached
+from podtally.sources.tables import TABLE_SCHEMAS
+from podtally.streaming.job import StreamJob
 
 # Group by both: ``window`` lets Spark drop closed state, and ``window_start`` names the window.
 WINDOW = ("window", "window_start")
 
+# Spark's watermark starts in 1970, so earlier windows are held open as if they were in it.
+_WATERMARK_TIME = "greatest(event_ts, timestamp_seconds(0))"
+
+
+class WindowedJob(StreamJob):
+    """A job that counts in windows from ``offset`` seconds after UTC midnight.
+
+    A window closes when deliveries are ``allowed_lateness`` seconds past its end, or with ``None``
+    never. Every event with a readable time is either counted or written to ``<folder>/late``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: RuleList,
+        offset: int | None = 0,
+        allowed_lateness: int | None = None,
+    ):
+        super().__init__(spark, folder)
+        self._rules = rules
+        self._offset = offset
+        self._allowed_lateness = allowed_lateness
+        self._late = BatchLog(spark, f"{folder}/late", TABLE_SCHEMAS["request_events"])
+
+    def late_events(self) -> DataFrame:
+        """The events that came after their window had closed, with their UTC ``event_day``."""
+        timed = readable(self._late.read())
+        return timed.withColumn("event_day", utc_day("event_ts")).drop("event_ts")
+
+    def _query(
+        self,
+        name: str,
+        events: DataFrame,
+        results: DataFrame,
+        publish: Callable[[DataFrame, int], None],
+        mode: str = "append",
+    ) -> dict[str, DataStreamWriter]:
+        """One query that publishes each micro-batch's results and sets its late events aside.
+
+        Spark silently drops a row whose window it has closed, even one that was delivered in time
+        and only read out of order. So the events reach the sink too, which knows the watermark.
+        """
+        if self._allowed_lateness is None:
+            return {name: results.writeStream.outputMode(mode).foreachBatch(publish)}
+
+        def divide(batch: DataFrame, batch_id: int) -> None:
+            window = window_start(F.expr(_WATERMARK_TIME), offset=self._offset)
+            was_closed = F.unix_millis(window) + 1_000 * DAY <= self._watermark(name, batch_id - 1)
+            late = was_closed | is_late(self._offset, self._allowed_lateness)
+            with cached(batch.where(F.isnotnull("result") | late)) as rows:
+                if rows.where("result IS NULL").count():
+                    self._late.write(rows.where("result IS NULL"), batch_id)
+                publish(rows.where("result IS NOT NULL").select("result.*"), batch_id)
+
+        both = results.select(F.struct("*").alias("result")).unionByName(
+            readable(events).select(*EVENT_FIELDS, "delivered_at", "event_ts"),
+            allowMissingColumns=True,
+        )
+        return {name: both.writeStream.outputMode(mode).foreachBatch(divide)}
+
+    def _watermark(self, name: str, batch_id: int) -> int:
+        """The Unix milliseconds up to which a micro-batch closed windows, from its offset log."""
+        if batch_id < 0:
+            return 0
+        entry = (self.checkpoint(name) / f"offsets/{batch_id}").read_text()
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+
 
 def is_late(offset: int | None = 0, allowed_lateness: int = 0) -> Column:
     """Whether an event was delivered ``allowed_lateness`` seconds or more after its window."""
@@ -33,12 +111,8 @@ def in_windows(
     closed windows. ``clock`` is the stream whose ``delivered_at`` closes them, by default the
     events. With ``None``, every window stays open and no event is lost.
     """
-    # Spark's watermark starts in 1970, so earlier windows are held open as if they were in it.
     timed = readable(events).withColumns(
-        {
-            "window_start": window_start("event_ts", offset=offset),
-            "_time": F.expr("greatest(event_ts, timestamp_seconds(0))"),
-        }
+        {"window_start": window_start("event_ts", offset=offset), "_time": F.expr(_WATERMARK_TIME)}
     )
     if allowed_lateness is not None:
         # These rows only move the watermark. A filter on its own column stays above it.

@@ -1,5 +1,6 @@
 """Small made-up rows for the tests, and ways to compare results."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from podtally.sources.tables import TABLE_SCHEMAS
@@ -19,6 +21,16 @@ RULES = [
     {"rule_no": 5, "user_agents": ["SneakBot"], "bot": True},
 ]
 RANGES = [{"range_start": "10.0.0.0", "range_end": "10.1.0.255", "owner_name": "Cloud"}]
+EVENT_LAYOUT = [
+    ("encoded_ip", "string"),
+    ("user_agent", "string"),
+    ("http_method", "string"),
+    ("timestamp", "string"),
+    ("episode_id", "string"),
+    ("byte_range_start", ["int", "null"]),
+    ("byte_range_end", ["int", "null"]),
+]
+DOWNLOAD_LAYOUT = [(x, "string") for x in "id encoded_ip user_agent timestamp episode_id app".split()]
 
 _TEXT, _INT, _LONG, _TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us")
 _RULE_TYPES = dict(
@@ -165,6 +177,25 @@ def files_under(folder):
     return {str(path): path.stat().st_mtime_ns for path in paths if path.name[0] not in "._"}
 
 
+def avro_layout(folder):
+    """The fields in the headers of a folder's Avro container files, which must all agree."""
+    layouts = []
+    for path in Path(folder).glob("*.avro"):
+        content = path.read_bytes()
+        assert content.startswith(b"Obj\x01")
+        text = content[content.index(b'{"type"') :].decode(errors="replace")
+        fields = json.JSONDecoder().raw_decode(text)[0]["fields"]
+        layouts.append([(field["name"], field["type"]) for field in fields])
+    assert layouts and layouts.count(layouts[0]) == len(layouts)
+    return layouts[0]
+
+
+def rows_written(folder, before):
+    """The rows of the Parquet files below a folder that are new since ``files_under`` saw it."""
+    paths = [path for path, _ in files_under(folder).items() - before.items()]
+    return sum(pq.read_metadata(path).num_rows for path in paths if path.endswith(".parquet"))
+
+
 def final_plan(result):
     """Run a frame and return the physical plan that adaptive execution ended with."""
     result.collect()

@@ -1,6 +1,7 @@
 """Tables that are kept up to date, under repeats and stops."""
 
 from datetime import date
+from itertools import count
 
 import pyarrow as pa
 import pytest
@@ -24,17 +25,32 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
 
 
-@pytest.mark.parametrize("stop_before", ["/pending/", "/finished/"])
-def test_sums_are_added_once_wherever_a_batch_stops(spark, out, stop_before):
-    table = MergedTable(spark, out, "day date, n long", {"n": F.sum}, day="day")
+@pytest.mark.parametrize("day", ["day", None])
+@pytest.mark.parametrize("finished_steps", [0, 1], ids=["appending", "compacting"])
+def test_sums_are_added_once_wherever_a_batch_stops(spark, out, day, finished_steps):
+    table = MergedTable(spark, out, "day date, n long", {"n": F.sum}, day, fan_in=2)
     changes = spark.createDataFrame(pa.table({"day": [date(2024, 2, 5)], "n": [1]}))
     table.upsert(changes, 0)
-    with stopping_at(Location, "write_empty_file", lambda mark: stop_before in mark.path):
+    steps = count()
+    with stopping_at(Location, "replace_text", lambda *_: next(steps) == finished_steps):
         with pytest.raises(Stopped):
             table.upsert(changes, 1)
+    assert rows(table.read()) == [(date(2024, 2, 5), 1 + finished_steps)]
     for batch_id in (1, 1, 0):
         table.upsert(changes, batch_id)
-    assert rows(table.read()) == [(date(2024, 2, 5), 2)]
+    assert rows(table.read()) == rows(table.deltas()) == [(date(2024, 2, 5), 2)]
+
+
+def test_compaction_keeps_deltas_few_and_disturbs_no_reader(spark, out):
+    table = MergedTable(spark, out, "n long, day date", {"n": F.sum}, "day", fan_in=3)
+    days = [date(2024, 2, 5), date(2024, 2, 6)]
+    for batch_id in range(10):
+        reader = table.read()
+        changes = pa.table({"day": [days[0], days[batch_id % 2]], "n": [1, 1]})
+        table.upsert(spark.createDataFrame(changes), 9 - batch_id)
+        assert sum(row.n for row in reader.collect()) == 2 * batch_id
+    assert rows(table.read()) == [(15, days[0]), (5, days[1])]
+    assert rows(table.deltas().groupBy("day").count()) == [(days[0], 2), (days[1], 3)]
 
 
 def test_merging_deliveries(spark, rules, out):

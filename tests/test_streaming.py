@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from podtally.errors import PodtallyError
 from podtally.operators.players import with_player
 from podtally.sources.folders import Location
 from podtally.sources.tables import stream_table
@@ -15,7 +16,18 @@ from podtally.streaming.agents import AgentPairStream, LookbackStream
 from podtally.streaming.counts import HourlyStream, RunningTotalsStream
 from podtally.streaming.downloads import ClosedDayStream, DownloadStream, FinalDownloadStream
 from podtally.streaming.prepare import RequestStream, UploadStream
-from tests.support import arrow_table, event, rows, stopping_at, upload
+from podtally.streaming.replay import replay
+from tests.support import (
+    arrow_table,
+    event,
+    files_under,
+    frame,
+    rows,
+    rows_written,
+    stopping_at,
+    time_text,
+    upload,
+)
 
 
 class Feed:
@@ -70,7 +82,7 @@ def test_late_request_moves_a_download_to_an_earlier_hour(spark, rules, out):
 def test_totals_survive_a_stop_while_publishing(spark, rules, out):
     feed = Feed(RunningTotalsStream(spark, out, rules, allowed_lateness=86_400))
     assert ("count", "", 1) in feed.deliver(event(), event())
-    with stopping_at(Location, "write_empty_file", lambda mark: "/finished/" in mark.path):
+    with stopping_at(Location, "replace_text", lambda file, text: "manifest" in file.path):
         with pytest.raises(StreamingQueryException):
             feed.deliver(event(), event(encoded_ip="work"))
     assert ("count", "", 2) in feed.catch_up()
@@ -120,6 +132,67 @@ def test_day_is_written_once_when_deliveries_pass_its_end(spark, rules, out):
     assert feed.catch_up() == [(date(2024, 2, 5), 2, 1), (date(2024, 2, 6), 1, 0)]
 
 
+@pytest.mark.parametrize("kind", [ClosedDayStream, FinalDownloadStream, HourlyStream])
+def test_event_read_after_its_window_closed_is_set_aside(spark, rules, out, kind):
+    options = {} if kind is ClosedDayStream else {"allowed_lateness": 0}
+    feed = Feed(kind(spark, out, rules, **options))
+    closed = feed.deliver(event(), event("2024-02-06T00:00:01Z", "2024-02-06T00:00:02"))
+    after = feed.deliver(event(delivered="2024-02-05T23:59:59", encoded_ip="slow"))
+    assert after == ([(date(2024, 2, 5), 1, 1)] if kind is ClosedDayStream else closed)
+    assert rows(feed.job.late_events().select("encoded_ip")) == [("slow",)]
+
+
+EVENT_JOBS = {
+    "downloads": DownloadStream,
+    "final": FinalDownloadStream,
+    "closed days": ClosedDayStream,
+    "hourly": HourlyStream,
+    "totals": RunningTotalsStream,
+    "look-back": lambda spark, folder, rules: LookbackStream(spark, folder),
+    "pairs": lambda spark, folder, rules: AgentPairStream(spark, folder),
+}
+
+
+def visits(numbers):
+    """For each number an app's and then a system player's request, 200 seconds after the last."""
+    return [
+        event(time, time[:19], encoded_ip=f"home {n}", user_agent=agent, episode_id=f"{n}.mp3")
+        for n in numbers
+        for delay, agent in enumerate((f"Tuner/{n}", "okhttp/4"))
+        for time in [time_text(1_707_091_200 + 200 * n + delay)]
+    ]
+
+
+@pytest.mark.parametrize("name", EVENT_JOBS)
+def test_live_batches_follow_a_replay(spark, rules, tmp_path, name):
+    past, live = visits([0, 300, 600]), visits([700])
+    job = EVENT_JOBS[name](spark, f"{tmp_path}/live", rules)
+    replay(job, frame(spark, "request_events", past), "delivered_at", batches=2, end_feed=False)
+    job.end_feed()
+    at_once = EVENT_JOBS[name](spark, f"{tmp_path}/at-once", rules)
+    expected = replay(at_once, frame(spark, "request_events", past + live), "delivered_at", batches=1)
+    assert Feed(job).deliver(*live) == rows(expected)
+
+
+def test_other_checkpoints_are_refused(spark, out):
+    feed = Feed(AgentPairStream(spark, out))
+    feed.deliver(event())
+    Path(out, "checkpoints").rename(Path(out, "mislaid"))
+    with pytest.raises(PodtallyError, match="checkpoints"):
+        feed.deliver(event())
+
+
+@pytest.mark.parametrize(
+    "name, new_rows, changes", [("downloads", 2, 2), ("totals", 1, 4), ("look-back", 1, 3), ("pairs", 2, 3)]
+)
+def test_a_batch_writes_only_its_changes_after_a_long_history(spark, rules, out, name, new_rows, changes):
+    feed = Feed(EVENT_JOBS[name](spark, out, rules))
+    history = feed.deliver(*visits(range(1_000)))
+    before = files_under(out)
+    assert len(feed.deliver(*visits([1_000]))) == len(history) + new_rows > 1_000
+    assert rows_written(out, before) == changes
+
+
 def test_match_may_arrive_after_its_generic_request_and_across_midnight(spark, out):
     feed = Feed(LookbackStream(spark, out))
     midnight = 1_707_177_600
