@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from podtally.errors import PodtallyError
+from podtally.functions.log_syntax import LOG_FORMATS
 from podtally.jobs.count import count_downloads
-from podtally.jobs.prepare import prepare_logs, prepare_rows
+from podtally.jobs.prepare import prepare_logs
 from podtally.operators.datacenters import DatacenterList
 from podtally.operators.players import RuleList
 from podtally.plans.directory import ready_made_queries
 from podtally.session import get_session, local_session
 from podtally.sources.folders import output_path
 from podtally.sources.lists import read_agent_rules, read_datacenter_ranges
-from podtally.sources.log_files import LOG_FORMATS, read_log_rows
 from podtally.sources.record_files import RECORD_FORMATS
 from podtally.sources.tables import write_table
 
@@ -34,21 +34,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> str:
-    datacenters = DatacenterList(read_datacenter_ranges(spark, options.datacenters))
-    settings = {
-        "mappings": dict(options.mapping),
-        "salt": os.environ.get(SALT_VARIABLE),
-        "strict": options.strict,
-        "record_format": options.record_format,
-    }
-    if options.by_row:
-        rows = read_log_rows(spark, options.input, options.format or "csv")
-        done = prepare_rows(rows, options.output, datacenters, **settings)
-        return f"Events: {done.kept_rows}, listed: {done.listed_rows}, faulty: {done.rejected_rows}"
     done = prepare_logs(
-        spark, options.input, options.output, datacenters, log_format=options.format, **settings
+        spark,
+        options.input,
+        options.output,
+        DatacenterList(read_datacenter_ranges(spark, options.datacenters)),
+        log_format=options.format,
+        mappings=dict(options.mapping),
+        salt=os.environ.get(SALT_VARIABLE),
+        strict=options.strict,
+        by_record=options.by_row,
+        with_manifest=True,
+        record_format=options.record_format,
     )
-    return f"Events: {done.events.count()}, refused files: {done.refused.count()}"
+    files, events = done.manifest.selectExpr("count(*)", "zeroifnull(sum(events))").first()
+    return f"Events: {events}, files: {files}, refused: {done.refused.count()}"
 
 
 def _count(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         "-m", "--mapping", type=_mapping, action="append", default=[], metavar="KEY:FIELD"
     )
     prepare.add_argument("--strict", action="store_true", help="fail on the first bad record")
-    prepare.add_argument("--by-row", action="store_true", help="judge rows, not whole files")
+    prepare.add_argument("--by-row", action="store_true", help="leave out bad records only")
     prepare.set_defaults(run=_prepare)
 
     count = jobs.add_parser("count", parents=[paths], help="count downloads from event files")

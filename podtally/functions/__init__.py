@@ -1 +1,8 @@
-"""Column expressions and small helpers for times, text, addresses and requests."""
+"""Column expressions, and the code that reads one log file inside a task."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry this code with them, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

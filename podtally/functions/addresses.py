@@ -1,4 +1,4 @@
-"""IPv4 arithmetic and the one-way encoding of client addresses."""
+"""Address arithmetic and the one-way encoding of client addresses."""
 
 import secrets
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+_IPV6_SHAPE = r"\A(?:[0-9a-f]{0,4}:){2,8}(?:[0-9a-f]{0,4}|[0-9.]{7,15})\z"
 
 
 def is_ipv4(address: Column) -> Column:
@@ -34,6 +35,29 @@ def ipv4_block(address: Column) -> Column:
     return F.when(is_ipv4(address), F.concat(F.substring_index(address, ".", 3), F.lit(".0/24")))
 
 
+def network(address: Column) -> Column:
+    """The /24 of an IPv4 address, also one mapped into IPv6, or the /64 of any other IPv6 address.
+
+    All spellings of a network give the same text. What is no address is a network of its own.
+    """
+    text = F.lower(F.substring_index(address, "%", 1))
+    sides = F.split(text, "::")
+    head, tail = (F.array_remove(F.split(F.get(sides, side), ":"), "") for side in (0, 1))
+    gap = 8 - F.size(head) - F.size(tail) - text.contains(".").cast("int")
+    groups = F.coalesce(F.concat(head, F.array_repeat(F.lit("0"), gap), tail), head)
+    expanded = F.regexp_replace(F.array_join(groups, ":"), r"(?<![^:])0+(?=\w)", "")
+
+    def of_ipv6(full: Column) -> Column:
+        high, low = (F.conv(F.split_part(full, F.lit(":"), F.lit(x)), 16, 10) for x in (7, 8))
+        dotted = ipv4_text(high.try_cast("long") * 65_536 + low.try_cast("long"))
+        mapped = F.when(full.contains("."), F.substring_index(full, ":", -1)).otherwise(dotted)
+        prefix = F.concat(F.substring_index(full, ":", 4), F.lit("::/64"))
+        return F.when(full.startswith("0:0:0:0:0:ffff:"), ipv4_block(mapped)).otherwise(prefix)
+
+    ipv6 = F.when(text.rlike(_IPV6_SHAPE), F.transform(F.array(expanded), of_ipv6)[0])
+    return F.coalesce(ipv4_block(address), ipv6, address)
+
+
 def encode_address(address: Column, salt: Column) -> Column:
     """The hex MD5 of the address, a bar and the salt: comparable, but not readable."""
     return F.md5(F.concat(address, F.lit("|"), salt))
@@ -46,11 +70,3 @@ def shared_salt(spark: SparkSession, salt: str | None = None) -> Column:
     so end up in Spark's event log.
     """
     return spark.createDataFrame(pa.table({"salt": [salt or secrets.token_hex(16)]})).scalar()
-
-
-def salt_per_row() -> Column:
-    """A fresh secret salt for each row, drawn from the JVM's secure random source.
-
-    Spark's ``uuid`` and ``rand`` would not do, as they can be replayed from a seed in the plan.
-    """
-    return F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))

@@ -1,16 +1,13 @@
-"""The keys and records in the text of one log file.
+"""From the keys and cells of a log file's records to the fields of an event."""
 
-This code runs on executors. It imports nothing from the rest of the package, so it can be sent
-along with its tasks.
-"""
-
-import csv
-import io
-import json
 import math
 import re
 import string
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
+
+from podtally.functions.log_syntax import Fault, Record
 
 # The fields that the keys of a raw log can become. The last two hold integers, the rest text.
 LOG_FIELDS = (
@@ -37,9 +34,10 @@ BUILT_IN_ALIASES = {
 
 _BEFORE_WORD = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<!^)(?=[A-Z][a-z])")
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_NO_FIELDS = (None,) * len(LOG_FIELDS)
+_COUNTED_VALUES = 100_000
 
-Keys = tuple[str, ...]
-Record = tuple[Keys, Sequence]
+Parsed = Iterable[Record | Fault]
 
 
 def snake_case(key: str) -> str:
@@ -60,31 +58,60 @@ def field_of(key: str, aliases: Mapping[str, str]) -> str | None:
     return name if name in LOG_FIELDS else None
 
 
-def key_rows(file_format: str, body: bytes, aliases: Mapping[str, str]) -> Iterator[tuple]:
+def key_rows(parsed: Parsed, aliases: Mapping[str, str]) -> Iterator[tuple]:
     """``(key, snake case, field)`` for each distinct key of a well-formed file."""
-    header, records = _parse(file_format, body) or ((), [])
-    for key in sorted(set(header).union(*{keys for keys, _ in records})):
+    keys = set()
+    for item in parsed:
+        if isinstance(item, Fault):
+            return
+        keys.update(item.keys)
+    for key in sorted(keys):
         yield key, snake_case(key), field_of(key, aliases)
 
 
-def record_rows(file_format: str, body: bytes, aliases: Mapping[str, str]) -> Iterator[tuple]:
-    """``(well formed, position, has extra cells, *log fields)`` for each record of a file."""
-    parsed = _parse(file_format, body)
-    records = parsed[1] if parsed else []
-    if not records:
-        yield parsed is not None, None, False, *[None] * len(LOG_FIELDS)
-    layouts = {keys: _layout(keys, aliases) for keys in {keys for keys, _ in records}}
-    for position, (keys, cells) in enumerate(records, start=1):
-        missing = len(keys) - len(cells)
-        if missing > 0:
-            cells = [*cells, *[None] * missing]
-        values = [_field_text(field, places, cells) for field, places in layouts[keys]]
-        yield True, position, missing < 0, *values
-
-
-def _layout(keys: Keys, aliases: Mapping[str, str]) -> list[tuple[str, list[int]]]:
+def cell_rows(parsed: Parsed, aliases: Mapping[str, str]) -> Iterator[tuple]:
+    """``(key, field, value, cells)`` that count a file's values, and a row of nulls at a fault."""
+
+    def drained() -> Iterator[tuple]:
+        fields = {key: field_of(key, aliases) for key in {key for key, _ in counts}}
+        yield from ((key, fields[key], value, cells) for (key, value), cells in counts.items())
+        counts.clear()
+
+    counts = Counter()
+    for item in parsed:
+        if isinstance(item, Fault):
+            yield None, None, None, None
+            return
+        texts = [None if cell is None else str(cell) for cell in item.cells]
+        counts.update(zip(item.keys, texts + [None] * len(item.keys)))
+        if len(counts) > _COUNTED_VALUES:
+            yield from drained()
+    yield from drained()
+
+
+def record_rows(parsed: Parsed, aliases: Mapping[str, str]) -> Iterator[tuple]:
+    """``(position, fault, problem, missing fields, has extra cells, *log fields)`` for a file."""
+    layout_of, is_empty = lru_cache(1_024)(partial(_layout, aliases=aliases)), True
+    for item in parsed:
+        if isinstance(item, Fault):
+            is_empty = False
+            yield *item, 0, False, *_NO_FIELDS
+        elif item.position:
+            is_empty, (position, keys, cells) = False, item
+            missing_bits, layout = layout_of(keys)
+            if (lacking := len(keys) - len(cells)) > 0:
+                cells = [*cells, *[None] * lacking]
+            values = [_field_text(field, places, cells) for field, places in layout]
+            yield position, None, None, missing_bits, lacking < 0, *values
+    if is_empty:
+        yield None, None, None, 0, False, *_NO_FIELDS
+
+
+def _layout(keys: Sequence[str], aliases: Mapping[str, str]) -> tuple[int, list[tuple]]:
+    """A bit for each field that no key supplies, and the places of each field's cells."""
     found = [field_of(key, aliases) for key in keys]
-    return [(field, [at for at, name in enumerate(found) if name == field]) for field in LOG_FIELDS]
+    places = [[at for at, name in enumerate(found) if name == field] for field in LOG_FIELDS]
+    return sum(1 << bit for bit, own in enumerate(places) if not own), list(zip(LOG_FIELDS, places))
 
 
 def _field_text(field: str, places: list[int], cells: Sequence) -> str | None:
@@ -102,27 +129,3 @@ def _field_text(field: str, places: list[int], cells: Sequence) -> str | None:
     if isinstance(value, float) and math.isfinite(value):
         value = int(value)
     return None if value is None else str(value)
-
-
-def _parse(file_format: str, body: bytes) -> tuple[Keys, list[Record]] | None:
-    """A file's header, if it has one, and its records; ``None`` if it is malformed."""
-    try:
-        text = body.decode()
-        lines = io.StringIO(text, newline="\n")
-        if file_format == "csv":
-            csv.field_size_limit(max(len(text), csv.field_size_limit()))
-            rows = [tuple(row) for row in csv.reader(lines, strict=True) if row] or [()]
-            return rows[0], [(rows[0], row) for row in rows[1:]]
-        # Objects become tuples of pairs, which keeps repeated keys. ``int`` refuses NaN.
-        decode = json.JSONDecoder(object_pairs_hook=tuple, parse_constant=int).decode
-        if file_format == "json":
-            objects = decode(text)
-        elif file_format == "json-line":
-            objects = [decode(line) for line in lines]
-        else:
-            return None
-    except (ValueError, RecursionError, csv.Error):
-        return None
-    if isinstance(objects, list) and all(isinstance(pairs, tuple) for pairs in objects):
-        return (), [tuple(zip(*pairs)) or ((), ()) for pairs in objects]
-    return None

@@ -24,6 +24,12 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_READABLE), spelled.try_cast("timestamp_ltz"))
 
 
+def parse_unix_time(text: Column) -> Column:
+    """The instant for up to ten digits of seconds since 1970, with an optional fraction."""
+    micros = F.floor(text.try_cast("decimal(19, 9)") * MICROS).cast("long")
+    return F.when(text.rlike(r"\A\d{1,10}(?:\.\d{1,9})?\z"), F.timestamp_micros(micros))
+
+
 def format_time(instant: Column | str) -> Column:
     """The standard form: ``2024-02-05T07:00:00+00:00``, with six fraction digits unless zero."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

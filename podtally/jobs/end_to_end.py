@@ -73,6 +73,26 @@ def report_by_source(
     ``<output>/sources/source_id=<id>``, in place of an earlier run's. Other sources' folders
     stay. Refused files are listed in ``<output>/refused``. Returns the report lines as written.
     """
+    folders, records = count_by_source(
+        uploads, sources, output, datacenters, rules, salt=salt, record_format=record_format
+    )
+    folder = output_path(uploads.sparkSession, output, "sources")
+    lines = report_lines(records, F.zeroifnull("window_offset"), by=["source_id"])
+    write_source_reports(lines, folder, folders)
+    return read_source_reports(uploads.sparkSession, folder)
+
+
+def count_by_source(
+    uploads: DataFrame,
+    sources: DataFrame,
+    output: str,
+    datacenters: DatacenterList,
+    rules: RuleList,
+    *,
+    salt: str | None = None,
+    record_format: str = "avro",
+) -> tuple[dict[int, str], DataFrame]:
+    """:func:`report_by_source` without the reports. Returns each source's folder, and the records."""
     spark = uploads.sparkSession
     # A listener must look the same in all of a source's files, so the run shares one salt.
     events = prepare_logs(
@@ -82,7 +102,7 @@ def report_by_source(
         datacenters,
         mappings=sources,
         salt=salt or secrets.token_hex(16),
-        keep=["source_id"],
+        by_source=True,
         record_format="parquet",
     ).events
     players = rules.for_traffic(events)
@@ -99,11 +119,10 @@ def report_by_source(
     DOWNLOAD_FILES.write(
         records, folder, record_format, folder_by=["source_id"], only_their_folders=True
     )
-    source_ids = _source_ids(uploads)
-    for source_id in source_ids - _source_ids(records):
-        DOWNLOAD_FILES.write(records.limit(0), f"{folder}/source_id={source_id}", record_format)
-    write_source_reports(report_lines(records, offset, by=["source_id"]), folder, source_ids)
-    return read_source_reports(spark, folder)
+    folders = {source_id: f"{folder}/source_id={source_id}" for source_id in _source_ids(uploads)}
+    for source_id in folders.keys() - _source_ids(records):
+        DOWNLOAD_FILES.write(records.limit(0), folders[source_id], record_format)
+    return folders, records
 
 
 def _source_ids(rows: DataFrame) -> set[int]:

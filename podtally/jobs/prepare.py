@@ -7,11 +7,12 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from podtally.errors import FaultyInputError
 from podtally.functions.addresses import shared_salt
+from podtally.functions.times import format_time, parse_time
 from podtally.operators.cleaning import (
     anonymise,
     check_requests,
@@ -21,21 +22,37 @@ from podtally.operators.cleaning import (
 )
 from podtally.operators.datacenters import DatacenterList
 from podtally.operators.fields import request_fields
-from podtally.operators.uploads import Mappings, judge_uploads, screen_uploads
+from podtally.operators.joins import join_skewed
+from podtally.operators.uploads import (
+    Mappings,
+    explain_uploads,
+    judge_uploads,
+    list_faults,
+    screen_uploads,
+)
+from podtally.schemas import EVENT_FIELDS
 from podtally.sources.folders import output_path
-from podtally.sources.log_files import checked_format, read_log_files
+from podtally.sources.log_files import checked_format, in_parts, list_log_files
 from podtally.sources.record_files import EVENT_FILES
-from podtally.sources.tables import write_table
+from podtally.sources.tables import quick_listing, write_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class PreparedLogs:
-    """The events as written, and the verdicts of the refused files."""
+    """The events as written, the verdicts of the refused files, and the optional side tables."""
 
     events: DataFrame
     refused: DataFrame
+    manifest: DataFrame | None = None
+    origins: DataFrame | None = None
+    faults: DataFrame | None = None
+
+    def traced_events(self) -> DataFrame:
+        """The written events with the ``upload_id`` and ``record_no`` that ``origins`` has for them."""
+        distinct = self.events.distinct().withColumn("event_digest", _event_digest())
+        return join_skewed(self.origins, distinct, ["event_digest"]).drop("event_digest")
 
 
 @dataclass(frozen=True)
@@ -59,10 +76,13 @@ def prepare_logs(
     mappings: Mappings = None,
     salt: str | None = None,
     strict: bool = False,
-    keep: Sequence[str] = (),
+    by_record: bool = False,
+    by_source: bool = False,
+    with_manifest: bool = False,
+    with_origins: bool = False,
     record_format: str = "avro",
 ) -> PreparedLogs:
-    """Prepare whole log files. A file with a bad record gives no events, and ``refused`` says why.
+    """Prepare log files of any size. One with a bad record gives no events; ``refused`` says why.
 
     Args:
         logs: a file, folder or glob, or a table of uploads.
@@ -72,20 +92,53 @@ def prepare_logs(
         salt: encodes the addresses. Without one each file gets a one-time salt, so that its
             listeners cannot be linked to those of any other file or run.
         strict: fail, and write nothing, if a file is refused.
-        keep: any of ``upload_id``, ``source_id`` and ``record_no``, to be written after the
-            seven event fields.
+        by_record: refuse only malformed files. Bad records are left out and listed in ``faults``.
+        by_source: give each source's events a folder of their own.
+        with_manifest: write ``manifest``, with the verdict and the events' extent for every file.
+        with_origins: write ``origins``, which leads from each event to its upload and record. It goes
+            by a digest of the event, so it stays right when event files are merged or split.
     """
     if isinstance(logs, str):
-        logs = read_log_files(spark, logs, log_format)
-    elif log_format:
-        logs = logs.where(F.col("file_format") == checked_format(log_format))
-    with screen_uploads(logs, mappings, datacenters, salt, keep=["file_name"]) as screened:
+        logs = in_parts(list_log_files(spark, logs, log_format))
+    else:
+        logs = logs.withColumn("file_bytes", F.octet_length("body").cast("long"))
+        if log_format:
+            logs = logs.where(F.col("file_format") == checked_format(log_format))
+
+    def side_table(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, output_path(spark, output, name))
+
+    folders, tables = ["source_id"] if by_source else [], {}
+    with screen_uploads(logs, mappings, datacenters, salt, ["file_name", "file_bytes"]) as screened:
         if strict:
             _fail_on_any(screened.refused(), "A log file is refused")
         path = output_path(spark, output, "events")
-        refused = write_table(screened.refused(), output_path(spark, output, "refused"))
-        EVENT_FILES.write(screened.events(refused), path, record_format, keep=keep)
-    return PreparedLogs(EVENT_FILES.read(spark, path, record_format, keep=keep), refused)
+        refusal = "status = 'malformed'" if by_record else "status <> 'accepted'"
+        refused = side_table("refused", screened.verdicts.where(refusal))
+        events = screened.events(refused)
+        if by_record:
+            tables["faults"] = side_table("faults", list_faults(screened.records))
+        if with_manifest:
+            tables["manifest"] = side_table("manifest", _manifest(screened.verdicts, events))
+        if with_origins:
+            origins = events.select("upload_id", "record_no", _event_digest().alias("event_digest"))
+            tables["origins"] = side_table("origins", origins)
+        EVENT_FILES.write(events, path, record_format, folder_by=folders)
+        if by_source and events.isEmpty():
+            EVENT_FILES.write(events, f"{path}/source_id=0", record_format)
+    return PreparedLogs(EVENT_FILES.read(spark, path, record_format, keep=folders), refused, **tables)
+
+
+def explain_refusals(
+    uploads: DataFrame, output: str, datacenters: DatacenterList, mappings: Mappings = None
+) -> DataFrame:
+    """Write every fault of every refused upload, in one ``<output>/faults/source_id=<id>`` each."""
+    spark, faults = uploads.sparkSession, explain_uploads(uploads, mappings, datacenters)
+    path = output_path(spark, output, "faults")
+    writer = faults.hint("rebalance", "source_id").write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy="source_id")
+    with quick_listing(spark):
+        return spark.read.schema(faults.schema).parquet(path).select(faults.columns)
 
 
 def validate_uploads(
@@ -107,6 +160,7 @@ def prepare_rows(
     mappings: Mapping[str, str] | None = None,
     salt: str | None = None,
     strict: bool = False,
+    unix_times: bool = False,
     identify_by: Sequence[str] = (),
     record_format: str = "avro",
 ) -> PreparedRows:
@@ -116,31 +170,47 @@ def prepare_rows(
         mappings: column names and the fields they become. A missing field is an error.
         salt: encodes the addresses. Without one the run gets a one-time salt.
         strict: fail, and write nothing, if a row is faulty.
+        unix_times: also accept times that are seconds since 1970.
         identify_by: columns that help to find a rejected row in the log again.
     """
-    requests = request_fields(rows, mappings, keep=identify_by)
-    faulty = rejected_requests(requests, datacenters)
+    spark = rows.sparkSession
+    requests, salt_column = request_fields(rows, mappings, identify_by), shared_salt(spark, salt)
+    faulty = rejected_requests(requests, datacenters, salt_column, unix_times)
     if strict:
         _fail_on_any(faulty, "A request is faulty")
         faulty = faulty.limit(0)
-    spark = rows.sparkSession
     path = output_path(spark, output, "events")
     # The events come last, so that finished event files stand for a finished run.
     rejected = write_table(faulty, output_path(spark, output, "rejected"))
 
     tally = Observation()
-    checked = check_requests(requests, datacenters).observe(
+    checked = check_requests(requests, datacenters, unix_times).observe(
         tally,
         F.count_if(is_kept()).alias("kept_rows"),
         F.count_if("listed").alias("listed_rows"),
         F.count_if(is_rejected()).alias("rejected_rows"),
     )
-    events = anonymise(checked.where(is_kept()), shared_salt(spark, salt))
+    events = anonymise(checked.where(is_kept()), salt_column)
     EVENT_FILES.write(events, path, record_format)
     log.info("Prepared %s: %s", output, tally.get)
     return PreparedRows(EVENT_FILES.read(spark, path, record_format), rejected, **tally.get)
 
 
+def _manifest(verdicts: DataFrame, events: DataFrame) -> DataFrame:
+    instant = parse_time(F.col("event_time"))
+    extents = events.groupBy("upload_id").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("encoded_ip").alias("addresses"),
+        format_time(F.min(instant)).alias("first_time"),
+        format_time(F.max(instant)).alias("last_time"),
+    )
+    return verdicts.join(extents, "upload_id", "left").fillna(0, ["events", "addresses"])
+
+
+def _event_digest() -> Column:
+    return F.unhex(F.md5(F.to_json(F.array(*[F.col(name).cast("string") for name in EVENT_FIELDS]))))
+
+
 def _fail_on_any(problems: DataFrame, message: str) -> None:
     if problem := problems.first():
         raise FaultyInputError(f"{message}: {problem.asDict()}")

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from podtally.functions.addresses import encode_address
 from podtally.functions.text import parse_int32
-from podtally.functions.times import format_time, parse_time
+from podtally.functions.times import format_time, parse_time, parse_unix_time
 from podtally.operators.columns import computed_once
 from podtally.operators.datacenters import DatacenterList
 from podtally.schemas import EVENT_FIELDS
 
 # What can be wrong with a request. The position of a fault is its bit in ``fault_bits``.
-_FAULTS = {
+FAULTS = {
     "ip": "coalesce(ip, encoded_ip, '') = ''",
     "user_agent": "user_agent IS NULL",
     "http_method": "http_method IS NULL",
@@ -28,21 +28,27 @@ _FAULTS = {
 }
 
 
-def check_requests(requests: DataFrame, datacenters: DatacenterList) -> DataFrame:
+def check_requests(
+    requests: DataFrame, datacenters: DatacenterList | None, unix_times: bool = False
+) -> DataFrame:
     """Parse and judge every request, dropping none.
 
     Adds ``listed``, ``event_ts`` and ``fault_bits``, which is 0 for a sound request. The range
-    ends become integers.
+    ends become integers. With ``unix_times``, a time may also be seconds since 1970.
     """
     if "extra_cells" not in requests.columns:
         requests = requests.withColumn("extra_cells", F.lit(False))
+    instant = parse_time(F.col("timestamp"))
+    if unix_times:
+        instant = F.coalesce(instant, parse_unix_time(F.col("timestamp")))
+    unlisted = requests.withColumn("listed", F.lit(False))
     parsed = computed_once(
-        datacenters.mark_listed(requests),
-        event_ts=parse_time(F.col("timestamp")),
+        datacenters.mark_listed(requests) if datacenters else unlisted,
+        event_ts=instant,
         _start=parse_int32(F.col("byte_range_start")),
         _end=parse_int32(F.col("byte_range_end")),
     )
-    bits = " + ".join(f"if({fails}, {1 << bit}, 0)" for bit, fails in enumerate(_FAULTS.values()))
+    bits = " + ".join(f"if({fails}, {1 << bit}, 0)" for bit, fails in enumerate(FAULTS.values()))
     return parsed.withColumns(
         {
             "fault_bits": F.expr(bits),
@@ -54,7 +60,7 @@ def check_requests(requests: DataFrame, datacenters: DatacenterList) -> DataFram
 
 def fault_names(fault_bits: Column) -> Column:
     """The failing fields, joined by commas."""
-    names = [F.when(fault_bits.bitwiseAND(1 << bit) > 0, name) for bit, name in enumerate(_FAULTS)]
+    names = [F.when(fault_bits.bitwiseAND(1 << bit) > 0, name) for bit, name in enumerate(FAULTS)]
     return F.concat_ws(",", *names)
 
 
@@ -73,11 +79,21 @@ def kept_requests(requests: DataFrame, datacenters: DatacenterList) -> DataFrame
     return check_requests(requests, datacenters).where(is_kept())
 
 
-def rejected_requests(requests: DataFrame, datacenters: DatacenterList) -> DataFrame:
-    """The faulty requests with their ``faults`` and their cells as logged, without addresses."""
-    as_logged = requests.withColumn("_cells", F.struct(*requests.drop("ip", "encoded_ip").columns))
+def rejected_requests(
+    requests: DataFrame,
+    datacenters: DatacenterList,
+    salt: Column | None = None,
+    unix_times: bool = False,
+) -> DataFrame:
+    """The faulty requests with their ``faults`` and their cells as logged, without raw addresses.
+
+    With a ``salt`` they get their ``encoded_ip``, so that they can still become events later.
+    """
+    cells = requests.drop("ip", "encoded_ip").columns
+    if salt is not None:
+        cells.append(F.when(F.expr(f"NOT ({FAULTS['ip']})"), _encoded(salt)).alias("encoded_ip"))
     return (
-        check_requests(as_logged, datacenters)
+        check_requests(requests.withColumn("_cells", F.struct(*cells)), datacenters, unix_times)
         .where(is_rejected())
         .select(fault_names(F.col("fault_bits")).alias("faults"), "_cells.*")
     )
@@ -85,7 +101,10 @@ def rejected_requests(requests: DataFrame, datacenters: DatacenterList) -> DataF
 
 def anonymise(checked: DataFrame, salt: Column, *keep: str) -> DataFrame:
     """Checked requests as the ``keep`` columns and the seven event fields, with no raw address."""
-    encoded_ip = F.coalesce(encode_address(F.col("ip"), salt), "encoded_ip")
     return checked.withColumns(
-        {"encoded_ip": encoded_ip, "event_time": format_time("event_ts")}
+        {"encoded_ip": _encoded(salt), "event_time": format_time("event_ts")}
     ).select(*keep, *EVENT_FIELDS)
+
+
+def _encoded(salt: Column) -> Column:
+    return F.coalesce(encode_address(F.col("ip"), salt), "encoded_ip")

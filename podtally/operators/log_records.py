@@ -1,42 +1,38 @@
-"""Splitting uploaded log files into records.
+"""Splitting log files into records.
 
 Spark's readers expect one header for all files, forgive broken quotes and trailing text, and
-number no records. Uploads need the opposite, so this one step uses Python's own CSV and JSON
-parsers on Arrow batches. Validation and cleaning are Spark expressions again.
+number no records. Logs need the opposite, so this one step uses Python's own CSV and JSON
+parsers. Validation and cleaning are Spark expressions again.
 
-The input has a ``file_format``, a ``body`` and the sender's ``mappings``.
+The input has a ``file_format``, the sender's ``mappings``, and either the file's ``body`` or a
+``part`` of a file in a folder. Both go through the same parser.
 """
 
-import sys
+import io
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from podtally.functions import log_text
-from podtally.functions.log_text import LOG_FIELDS, aliases_with, key_rows, record_rows
+from podtally.functions.expansion import expand_rows
+from podtally.functions.file_parts import FilePart, read_part
+from podtally.functions.log_syntax import read_records
+from podtally.functions.log_text import LOG_FIELDS, aliases_with, cell_rows, key_rows, record_rows
 
 _KEY_COLUMNS = "raw_key string, snake_key string, event_field string"
-_RECORD_COLUMNS = "well_formed boolean, record_no long, extra_cells boolean, " + ", ".join(
-    f"{name} string" for name in LOG_FIELDS
+_CELL_COLUMNS = "raw_key string, event_field string, value string, cells long"
+_RECORD_COLUMNS = (
+    "record_no long, syntax_fault string, problem string, missing_bits int, extra_cells boolean, "
+    + ", ".join(f"{name} string" for name in LOG_FIELDS)
 )
-_OUTPUT_BATCH_ROWS = 4_096
-
-# Tasks carry this code with them, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(log_text)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def split_records(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per record: ``keep``, ``record_no`` from 1, ``extra_cells`` and the log fields.
 
-    Fields are text, as ``cleaning.check_requests`` expects them. A file without records gives
-    one row with a null ``record_no``, which tells whether the file is ``well_formed``.
+    Fields are text, as ``cleaning.check_requests`` expects them. ``missing_bits`` marks those of
+    ``LOG_FIELDS`` that no key supplies. Where a file is malformed, a row names the ``syntax_fault``
+    and describes the ``problem``. A file that gives no other row gives one of nulls.
     """
     return _expand_files(uploads, keep, _RECORD_COLUMNS, record_rows)
 
@@ -46,36 +42,20 @@ def list_keys(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _expand_files(uploads, keep, _KEY_COLUMNS, key_rows)
 
 
+def list_cells(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each key's field and values, and in how many ``cells`` they are. A null key marks a fault."""
+    return _expand_files(uploads, keep, _CELL_COLUMNS, cell_rows)
+
+
 def _expand_files(
     uploads: DataFrame, keep: Sequence[str], columns: str, rows_of: Callable[..., Iterator[tuple]]
 ) -> DataFrame:
-    made = StructType.fromDDL(columns)
-    schema = StructType([*uploads.select(*keep).schema, *made])
-    names, types = schema.names, to_arrow_schema(made).types
-
-    def rows_with_origin(files: pa.RecordBatch) -> Iterator[tuple]:
-        for origin in range(files.num_rows):
-            entries = filter(None, files["mappings"][origin].as_py() or ())
-            aliases = aliases_with((entry["raw_key"], entry["target_field"]) for entry in entries)
-            file_format, body = files["file_format"][origin], files["body"][origin]
-            for row in rows_of(file_format.as_py(), body.as_py() or b"", aliases):
-                yield origin, *row
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files in batches:
-            rows = rows_with_origin(files)
-            while chunk := list(islice(rows, _OUTPUT_BATCH_ROWS)):
-                origins, *values = zip(*chunk)
-                kept = files.select(keep).take(pa.array(origins)).columns
-                yield pa.record_batch([*kept, *map(_to_arrow, values, types)], names=names)
-
-    body = F.col("body").cast("binary")
-    return uploads.select(*keep, "file_format", body, "mappings").mapInArrow(expand, schema)
-
-
-def _to_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
-    try:
-        return pa.array(values, kind)
-    except UnicodeEncodeError:
-        # A JSON escape can name half a surrogate pair, which UTF-8 cannot hold.
-        return pa.array([text and text.encode(errors="replace") for text in values], kind)
+    def generate(file_format: str, mappings: list | None, content: dict | bytes | None) -> Iterator:
+        entries = filter(None, mappings or ())
+        aliases = aliases_with((entry["raw_key"], entry["target_field"]) for entry in entries)
+        if isinstance(content, dict):
+            return rows_of(read_part(file_format, FilePart(**content)), aliases)
+        return rows_of(read_records(file_format, io.BytesIO(content or b"")), aliases)
+
+    content = "part" if "part" in uploads.columns else F.col("body").cast("binary")
+    return expand_rows(uploads, keep, columns, generate, "file_format", "mappings", content)

@@ -1,29 +1,37 @@
 """Whole log files sent in by hosts: their keys, their verdicts and their events.
 
-An upload is a row with ``upload_id``, ``source_id``, ``file_format`` and ``body``. ``mappings``
-is either one dictionary for all uploads, or a table of each ``source_id``'s ``mappings``.
+An upload is a row with ``upload_id``, ``source_id``, ``file_format`` and ``body``, or the rows of a
+listed file's parts. ``mappings`` is either one dictionary for all uploads, or a table of each
+``source_id``'s ``mappings``.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podtally.functions.addresses import salt_per_row, shared_salt
+from podtally.functions.addresses import shared_salt
+from podtally.functions.log_text import LOG_FIELDS
 from podtally.functions.text import trimmed
-from podtally.operators.cleaning import anonymise, check_requests, fault_names, is_rejected
+from podtally.operators.cleaning import FAULTS, anonymise, check_requests, fault_names, is_rejected
 from podtally.operators.datacenters import DatacenterList
 from podtally.operators.joins import Lookup, join_lookup, join_skewed
-from podtally.operators.log_records import list_keys, split_records
-from podtally.schemas import EVENT_FIELDS, TEXT_FIELDS
-from podtally.sources.scratch import work_folder
+from podtally.operators.log_records import list_cells, list_keys, split_records
+from podtally.schemas import EVENT_FIELDS, RANGE_FIELDS, TEXT_FIELDS
+from podtally.sources.scratch import staged, work_folder
 from podtally.sources.tables import write_table
 
 Mappings = Mapping[str, str] | DataFrame | None
 
 _MAPPINGS_TYPE = "array<struct<raw_key: string, target_field: string>>"
+_EXPECTED_VALUES = {
+    "ip": "text that is not empty",
+    "timestamp": "a time like 2024-02-05T07:00:00Z",
+    **dict.fromkeys(TEXT_FIELDS, "text"),
+    **dict.fromkeys(RANGE_FIELDS, "empty or a whole number within 32 bits"),
+}
 
 
 @dataclass(frozen=True)
@@ -36,9 +44,9 @@ class ScreenedUploads:
     def events(self, left_out: DataFrame | None = None) -> DataFrame:
         """The events of the accepted uploads.
 
-        ``left_out`` stands in for :meth:`refused`, where that is stored or more is to be left out.
+        ``left_out`` names other uploads than :meth:`refused`. Faulty records are never events.
         """
-        unlisted = self.records.where("record_no IS NOT NULL AND NOT listed")
+        unlisted = self.records.where("record_no IS NOT NULL AND NOT listed AND fault_bits = 0")
         return join_skewed(
             unlisted.select("upload_id", "source_id", "record_no", *EVENT_FIELDS),
             (self.refused() if left_out is None else left_out).select("upload_id"),
@@ -57,6 +65,40 @@ def resolve_keys(uploads: DataFrame, mappings: Mappings) -> DataFrame:
     return keys.groupBy(keys.columns).agg(F.count("*").alias("uploads"))
 
 
+def upload_cells(uploads: DataFrame) -> DataFrame:
+    """The values under each upload's keys, with the field that a key becomes without mappings."""
+    return list_cells(_with_mappings(uploads, None), keep=["upload_id", "source_id"])
+
+
+def explain_uploads(
+    uploads: DataFrame, mappings: Mappings, datacenters: DatacenterList
+) -> DataFrame:
+    """:func:`list_faults` for uploads that have not been screened."""
+    return list_faults(_checked_records(_with_mappings(uploads, mappings), datacenters, ()))
+
+
+def list_faults(records: DataFrame) -> DataFrame:
+    """Every fault for which an upload is refused, with a ``reason`` and a ``message``.
+
+    A fault of a whole file hides those of its records, and broken syntax hides bad values. No row
+    holds anything from the file itself.
+    """
+    faulty = records.where(F.isnotnull("record_no") & is_rejected()).select(
+        "upload_id", "source_id", "record_no", "syntax_fault", "problem", "missing_bits", "fault_bits"
+    )
+    gravity = F.expr("int(syntax_fault IS NOT NULL) + int(record_no = 0)")
+    faulty = staged(faulty.withColumn("gravity", gravity), "faults")
+    gravest = faulty.groupBy("upload_id").agg(F.max("gravity").alias("gravity"))
+    findings = F.when(
+        F.isnotnull("syntax_fault"), F.array(_finding("", F.col("syntax_fault"), F.col("problem")))
+    ).otherwise(F.array_compact(F.array(*[_field_finding(*fault) for fault in enumerate(FAULTS)])))
+    return (
+        join_skewed(faulty, gravest, ["upload_id", "gravity"], "left_semi")
+        .select("upload_id", "record_no", "source_id", F.inline(findings))
+        .select("upload_id", "record_no", "field", "source_id", "reason", "message")
+    )
+
+
 def judge_uploads(
     uploads: DataFrame, mappings: Mappings, datacenters: DatacenterList, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,7 +106,8 @@ def judge_uploads(
 
     ``status`` is ``malformed``, ``invalid`` or ``accepted``. Well-formed files also get their
     numbers of ``records`` and ``listed`` records, and invalid ones the position
-    (``first_invalid``) and the failing fields (``faults``) of their first bad record.
+    (``first_invalid``) and the failing fields (``faults``) of their first bad record. For a
+    malformed file, ``problem`` says where it first breaks.
     """
     return _verdicts(_checked_records(_with_mappings(uploads, mappings), datacenters, keep), keep)
 
@@ -79,17 +122,14 @@ def screen_uploads(
 ) -> Iterator[ScreenedUploads]:
     """Judge uploads as :func:`judge_uploads` does, and hold their records for a ``with`` block.
 
-    Without a salt, every upload gets a secret one of its own that is kept nowhere. One task
-    handles a whole file, so a retry redraws the salt for all of its records at once.
+    Without a salt, every upload gets its own, derived from a secret that is kept nowhere.
     """
-    uploads = _with_mappings(uploads, mappings)
-    if salt:
-        salt_column, carried = shared_salt(uploads.sparkSession, salt), keep
-    else:
-        uploads = uploads.withColumn("_salt", salt_per_row())
-        salt_column, carried = F.col("_salt"), [*keep, "_salt"]
-    checked = _checked_records(uploads, datacenters, carried)
-    judged = ["upload_id", "source_id", *keep, "well_formed", "record_no", "listed", "fault_bits"]
+    salt_column = shared_salt(uploads.sparkSession, salt)
+    if not salt:
+        salt_column = F.concat_ws("|", salt_column, "upload_id")
+    checked = _checked_records(_with_mappings(uploads, mappings), datacenters, keep)
+    judged = ["upload_id", "source_id", *keep, "record_no", "listed", "fault_bits"]
+    judged += ["syntax_fault", "problem", "missing_bits"]
     with work_folder(uploads.sparkSession, "records") as work:
         records = write_table(anonymise(checked, salt_column, *judged), work.path)
         yield ScreenedUploads(records, _verdicts(records, keep))
@@ -113,17 +153,31 @@ def _checked_records(
 
 def _verdicts(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     invalid_no = F.when(is_rejected(), F.col("record_no"))
-    well_formed = F.col("well_formed")
-    is_invalid = F.min(invalid_no).isNotNull()
+    well_formed = F.count("syntax_fault") == 0
+    is_invalid = well_formed & F.min(invalid_no).isNotNull()
     status = F.when(~well_formed, "malformed").when(is_invalid, "invalid").otherwise("accepted")
-    return (
-        records.groupBy("upload_id", "source_id", *keep, "well_formed")
-        .agg(
-            status.alias("status"),
-            F.when(well_formed, F.count("record_no")).alias("records"),
-            F.when(well_formed, F.count_if("listed")).alias("listed"),
-            F.min(invalid_no).alias("first_invalid"),
-            F.when(is_invalid, fault_names(F.min_by("fault_bits", invalid_no))).alias("faults"),
-        )
-        .drop("well_formed")
+    return records.groupBy("upload_id", "source_id", *keep).agg(
+        status.alias("status"),
+        F.when(well_formed, F.count("record_no")).alias("records"),
+        F.when(well_formed, F.count_if("listed")).alias("listed"),
+        F.when(well_formed, F.min(invalid_no)).alias("first_invalid"),
+        F.when(is_invalid, fault_names(F.min_by("fault_bits", invalid_no))).alias("faults"),
+        F.min_by("problem", F.when(F.isnotnull("problem"), F.col("record_no"))).alias("problem"),
     )
+
+
+def _finding(field: str, reason: Column | str, message: Column | str) -> Column:
+    values = {"field": field, "reason": reason, "message": message}
+    return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
+
+
+def _field_finding(bit: int, fault: str) -> Column:
+    if fault == "extra_cells":
+        finding = _finding("", fault, "The record has more cells than the header.")
+    else:
+        fields = ("ip", "encoded_ip") if fault == "ip" else (fault,)
+        mask = sum(1 << LOG_FIELDS.index(field) for field in fields)
+        missing = _finding(fault, "missing", f"No key maps to {' or '.join(fields)}.")
+        wrong = _finding(fault, "bad_value", f"The {fault} must be {_EXPECTED_VALUES[fault]}.")
+        finding = F.when(F.col("missing_bits").bitwiseAND(mask) == mask, missing).otherwise(wrong)
+    return F.when(F.getbit("fault_bits", F.lit(bit)) == 1, finding)

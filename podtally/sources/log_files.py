@@ -1,57 +1,95 @@
-"""Raw log files in a folder, read either file by file or as one table of rows."""
+"""The raw log files below a path, as rows that tell tasks what to read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podtally.errors import PodtallyError
-from podtally.functions.text import PLAIN_CSV
+from podtally.functions.expansion import expand_rows
+from podtally.functions.file_parts import COMPRESSIONS, FilePart, count_lines, list_entries
+from podtally.functions.log_syntax import LOG_FORMATS
+from podtally.sources.folders import Location
+from podtally.sources.scratch import checkpointed
 
-LOG_FORMATS = ("csv", "json", "json-line")
+PART_BYTES = 64 * 1024 * 1024
 
+_COMPRESSED = rf"\.(?:{'|'.join(COMPRESSIONS)})"
+# Opening a file takes about as long as reading this much.
+_OPENING_BYTES = 64 * 1024
 
-def read_log_files(
-    spark: SparkSession, path: str, log_format: str | None = None, max_bytes: int = 128 * 1024**2
-) -> DataFrame:
-    """Read each non-empty file as one upload, to be accepted or refused as a whole.
 
-    Without a format the extension decides, ``.jsonl`` and ``.ndjson`` meaning ``json-line``.
-    ``upload_id`` is a hash of the file's path. One task holds a whole file, so one above
-    ``max_bytes`` is an error: such logs are for :func:`read_log_rows`.
+def list_log_files(spark: SparkSession, path: str, log_format: str | None = None) -> DataFrame:
+    """Every file below a file, folder or glob, whatever its name and size.
+
+    Each has its ``file_name``, ``file_bytes`` and ``file_format``. Without a ``log_format`` the
+    extension decides, in any case, ``.jsonl`` and ``.ndjson`` meaning ``json-line``. ``upload_id`` is
+    a hash of the name. A subfolder whose name is a number gives its files that ``source_id``; other
+    files have 0. Folders are listed by tasks, and only once.
     """
-    sizes = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "length")
-    if large := sizes.where(F.col("length") > max_bytes).first():
-        raise PodtallyError(f"{large.path} is too large to be judged whole. Prepare it by row.")
-    if log_format is None:
-        extension = F.regexp_extract("_metadata.file_name", r"\.(\w+?)(?:\.gz|\.bz2|\.zst)?$", 1)
-        file_format = F.when(extension.isin("jsonl", "ndjson"), "json-line").otherwise(extension)
-    else:
-        file_format = F.lit(checked_format(log_format))
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("upload_id"),
-        F.lit(0).cast("long").alias("source_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        file_format.alias("file_format"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("body"),
+    roots = Location(spark, path).matches()
+    if not roots:
+        raise PodtallyError(f"There is nothing at {path}.")
+    entries = spark.range(1).select(F.explode(F.split(F.lit("\0".join(roots)), "\0")).alias("root"))
+    entries = entries.select("root", F.col("root").alias("file_name"), F.lit(None).alias("file_bytes"))
+    for recursive in (False, True):
+        entries = expand_rows(
+            entries.repartition(spark.sparkContext.defaultParallelism, "file_name"),
+            ["root"],
+            "file_name string, file_bytes long",
+            lambda uri, size, deep: list_entries(uri, deep) if size is None else [(uri, size)],
+            "file_name",
+            F.col("file_bytes").cast("long"),
+            F.lit(recursive),
+        )
+    subfolder = F.regexp_extract(F.substr("file_name", F.length("root") + 1), r"^/(-?\d+)/", 1)
+    return checkpointed(
+        entries.select(
+            F.xxhash64("file_name").alias("upload_id"),
+            F.zeroifnull(subfolder.try_cast("long")).alias("source_id"),
+            "file_name",
+            "file_bytes",
+            (F.lit(checked_format(log_format)) if log_format else _format()).alias("file_format"),
+        )
     )
 
 
-def read_log_rows(
-    spark: SparkSession, path: str, log_format: str = "csv", **options: str | bool
-) -> DataFrame:
-    """Read logs of any size that share their keys as one table. Broken JSON fails the read.
+def in_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Listed files as uploads with a ``part`` each, dealt to tasks by their size.
 
-    ``options`` go to Spark's reader. CSV files without line breaks in their cells can be split
-    between tasks with ``multiLine=False``.
+    A plain JSON-line file is cut every ``part_bytes``, after a quick count of lines has told each
+    part the number of its first record. The other formats can only be read from their start.
     """
-    if checked_format(log_format) == "csv":
-        defaults = {**PLAIN_CSV, "header": True, "multiLine": True, "enforceSchema": False}
-        return spark.read.options(**{**defaults, **options}).csv(path)
-    defaults = {"mode": "FAILFAST", "multiLine": log_format == "json"}
-    return spark.read.options(**{**defaults, **options}).json(path)
+    is_plain = ~F.lower("file_name").rlike(f"{_COMPRESSED}$")
+    is_cut = (F.col("file_format") == "json-line") & is_plain & (F.col("file_bytes") > part_bytes)
+    work, any_cut = files.agg(F.sum(F.col("file_bytes") + _OPENING_BYTES), F.max(is_cut)).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (work or 0) // PART_BYTES)
+
+    parts = files.where(~is_cut).withColumns(
+        {"start": F.lit(0), "end": F.lit(None).cast("long"), "first_record": F.lit(1)}
+    )
+    if any_cut:
+        starts = F.sequence(F.lit(0), F.col("file_bytes") - 1, F.lit(part_bytes))
+        counted = expand_rows(
+            files.where(is_cut).withColumn("start", F.explode(starts)).repartition(tasks),
+            [*files.columns, "start"],
+            "lines long",
+            lambda name, start: [(count_lines(FilePart(name, start, start + part_bytes)),)],
+            "file_name",
+            "start",
+        )
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("start"))
+        numbered = counted.withColumns(
+            {"end": F.col("start") + part_bytes, "first_record": lines_so_far - F.col("lines") + 1}
+        )
+        parts = parts.unionByName(numbered.drop("lines"))
+    return parts.select(*files.columns, F.struct(*FilePart._fields).alias("part")).repartition(tasks)
 
 
 def checked_format(log_format: str) -> str:
     if log_format not in LOG_FORMATS:
         raise ValueError(f"Unknown log format {log_format!r}; use one of {LOG_FORMATS}.")
     return log_format
+
+
+def _format() -> Column:
+    extension = F.regexp_extract(F.lower("file_name"), rf"\.(\w+?)(?:{_COMPRESSED})?$", 1)
+    return F.when(extension.isin("jsonl", "ndjson"), "json-line").otherwise(extension)

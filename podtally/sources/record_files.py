@@ -14,14 +14,11 @@ from pyspark.sql.types import StructType
 from podtally.errors import MissingFieldError
 from podtally.functions.text import or_empty
 from podtally.schemas import DOWNLOAD_SCHEMA, EVENT_SCHEMA
-from podtally.session import temporary_settings, unless_set
+from podtally.sources.tables import quick_listing
 
 # Spark SQL ships the Avro source itself; only the short name "avro" needs an extra package.
 RECORD_FORMATS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat", "parquet": "parquet"}
 
-_AVRO_TYPES = {"string": "string", "int": "int", "bigint": "long"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class RecordFiles:
     """Reads and writes the files of one record layout."""
@@ -36,21 +33,19 @@ class RecordFiles:
         path: str,
         record_format: str = "avro",
         *,
-        keep: Sequence[str] = (),
         folder_by: Sequence[str] = (),
         only_their_folders: bool = False,
     ) -> None:
         """Write the layout's fields in place of what an earlier run wrote to ``path``.
 
-        ``keep`` appends columns that trace a record to its origin; a reader with the fixed
-        layout skips them. ``folder_by`` columns become folder names and stay out of the files.
-        With ``only_their_folders``, folders that get no record are left as they are.
+        ``folder_by`` columns become folder names and stay out of the files. With
+        ``only_their_folders``, folders that get no record are left as they are.
         """
         fields = [
             (F.col(field.name) if field.nullable else or_empty(field.name)).alias(field.name)
             for field in self.schema
         ]
-        rows = records.select(*fields, *keep, *folder_by)
+        rows = records.select(*fields, *folder_by)
         rows = rows.withColumnRenamed("event_time", "timestamp")
         writer = rows.write.format(_source(record_format)).mode("overwrite")
         if record_format == "avro":
@@ -68,10 +63,11 @@ class RecordFiles:
         keep: Sequence[str] = (),
         **options: str,
     ) -> DataFrame:
-        """Read a file, folder or glob, and fail if the files lack a field of the layout."""
-        # Spark would start one listing task for each of up to 10,000 folders.
-        listing = {_LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism)}
-        with temporary_settings(spark, unless_set(spark, listing)):
+        """Read a file, folder or glob, and fail if the files lack a field of the layout.
+
+        ``keep`` names columns that come from the names of the folders.
+        """
+        with quick_listing(spark):
             found = spark.read.format(_source(record_format)).load(path, **options)
         found = found.withColumnRenamed("timestamp", "event_time")
         missing = [name for name in self.schema.names if name not in found.columns]
@@ -82,7 +78,7 @@ class RecordFiles:
     def _avro_schema(self, schema: StructType) -> str:
         fields = []
         for field in schema:
-            avro_type = _AVRO_TYPES[field.dataType.simpleString()]
+            avro_type = field.dataType.simpleString()
             fields.append(
                 {"name": field.name, "type": [avro_type, "null"] if field.nullable else avro_type}
             )

@@ -1,6 +1,7 @@
 """Single expressions and the log parser, on hand-picked and on generated values."""
 
 import hashlib
+import io
 import random
 from datetime import date
 
@@ -11,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from podtally.functions import log_text
-from podtally.functions.addresses import encode_address, ipv4_number, ipv4_text, shared_salt
+from podtally.functions.addresses import encode_address, ipv4_number, ipv4_text, network, shared_salt
+from podtally.functions.log_syntax import read_records
 from podtally.functions.text import parse_int32, trimmed
 from podtally.functions.times import format_time, parse_time, utc_day, window_start
 from podtally.session import temporary_settings
@@ -98,6 +100,24 @@ def test_equal_salts_agree_and_absent_ones_differ(spark):
     assert len({first for first, _ in fresh}) == 3
 
 
+def test_all_spellings_of_a_network_agree(spark):
+    networks = {
+        "1.2.3.0/24": ["1.2.3.4", "::ffff:1.2.3.9", "::FFFF:102:304", "0:0:0:0:0:ffff:1.2.3.4"],
+        "2001:db8:0:0::/64": ["2001:db8::1", "2001:0DB8:0000:0:1:2:3:4", "2001:db8::"],
+        "2001:db8:0:7::/64": ["2001:db8::7:1:2:3:4", "2001:db8::7:1:2:3.4.5.6", "2001:db8:0:7::%a"],
+        "junk:80": ["junk:80"],
+        "::ffff:1.2.3.999": ["::ffff:1.2.3.999"],
+    }
+    expected = [name for name, spellings in networks.items() for _ in spellings]
+    assert evaluate(spark, sum(networks.values(), []), network) == expected
+
+
+def records_of(file_format, body):
+    names = ("position", "fault", "problem", "missing_bits", "extra_cells", *log_text.LOG_FIELDS)
+    found = log_text.record_rows(read_records(file_format, io.BytesIO(body)), NO_ALIASES)
+    return [dict(zip(names, row, strict=True)) for row in found]
+
+
 @given(st.text("abAB1_ -.É\n", max_size=12))
 def test_snake_case(key):
     assert log_text.snake_case(key) == brute_force.snake(key)
@@ -106,29 +126,30 @@ def test_snake_case(key):
 @given(st.lists(st.sampled_from(["a", ",", '"', '""', "\n", "\r\n", "\\", " "]), max_size=14))
 def test_csv_is_split_or_refused_like_a_plain_reader_does(pieces):
     body = "user_agent,episode_id\n" + "".join(pieces)
-    found = list(log_text.record_rows("csv", body.encode(), NO_ALIASES))
+    found = records_of("csv", body.encode())
     try:
         expected = brute_force.csv_rows(body)[1:]
     except ValueError:
-        assert [row[:2] for row in found] == [(False, None)]
+        assert (found[-1]["position"], found[-1]["fault"]) == (0, "bad_csv")
     else:
-        records = [(row[2], row[5], row[8]) for row in found if row[1]]
+        assert not any(row["fault"] for row in found)
+        found = [row for row in found if row["position"]]
+        records = [(row["extra_cells"], row["user_agent"], row["episode_id"]) for row in found]
         assert records == [(len(row) > 2, *[*row, None][:2]) for row in expected]
 
 
 @given(st.sampled_from(["csv", "json", "json-line"]), st.binary(max_size=60))
 def test_no_file_breaks_the_parser(file_format, body):
-    assert list(log_text.record_rows(file_format, body, NO_ALIASES))
+    assert records_of(file_format, body)
 
 
 def test_first_non_empty_value_of_a_field_holds_even_under_a_repeated_key():
     body = b'{"method": "", "method": "GET", "httpMethod": "PUT", "byte_range_end": -7.9}'
-    (row,) = log_text.record_rows("json-line", body, NO_ALIASES)
-    record = dict(zip(log_text.LOG_FIELDS, row[3:]))
+    (record,) = records_of("json-line", body)
     assert (record["http_method"], record["byte_range_end"], record["ip"]) == ("GET", "-7", None)
 
 
 def test_long_cells_are_read_whole():
     agent = "x" * 500_000
-    (row,) = log_text.record_rows("csv", f'user_agent\n"{agent}"'.encode(), NO_ALIASES)
-    assert agent in row
+    (record,) = records_of("csv", f'user_agent\n"{agent}"'.encode())
+    assert record["user_agent"] == agent
