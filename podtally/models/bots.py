@@ -35,7 +35,7 @@ def client_behaviour(events: DataFrame) -> DataFrame:
     """Each client's ``features``, made of its times, methods, ranges and episodes only.
 
     They count visits, each one episode on one day, so redelivered events change nothing. Active
-    hours and days, up to 64, are kept as bits, which makes every step mergeable.
+    hours are kept as bits and visits are summed by day first, which makes every step mergeable.
     """
     kinds = {
         "not_get": ~is_get(),
@@ -54,11 +54,18 @@ def client_behaviour(events: DataFrame) -> DataFrame:
             F.max(F.unix_seconds("event_ts")).alias("last_second"),
         )
     )
-    clients = visits.groupBy(*LISTENER).agg(
+    counts = [*kinds, "visits", "instant"]
+    days = visits.groupBy(*LISTENER, "day").agg(
         *[F.count_if(name).alias(name) for name in kinds],
         F.count("*").alias("visits"),
         F.expr("count_if(first_second = last_second)").alias("instant"),
-        F.expr("bit_count(bit_or(shiftleft(1L, pmod(unix_date(day), 64))))").alias("days"),
+        F.bit_or("hour_bits").alias("hour_bits"),
+        F.min("first_second").alias("first_second"),
+        F.max("last_second").alias("last_second"),
+    )
+    clients = days.groupBy(*LISTENER).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.count("*").alias("days"),
         F.bit_count(F.bit_or("hour_bits")).alias("hours"),
         F.expr("max(last_second) - min(first_second)").alias("active_seconds"),
     )

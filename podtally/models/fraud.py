@@ -1,14 +1,16 @@
 """Signs of coordinated inflation among downloads that pass both lists.
 
 Bought downloads have ordinary agents and unlisted addresses, so no single one looks wrong. They
-show as a crowd: many addresses of one network, with few agents between them, fetch the same
-episode within hours and do little else.
+show as a crowd that fetches one episode: from many addresses of one network within hours or days,
+from one address under many agents, or from addresses everywhere under one and the same agent.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podtally.functions.addresses import encode_address, ipv4_block, shared_salt
+from podtally.functions.addresses import encode_address, network, shared_salt
 from podtally.functions.times import DAY, HOUR, format_time
 from podtally.operators.catalog import with_catalog
 from podtally.operators.cleaning import kept_requests
@@ -16,17 +18,42 @@ from podtally.operators.datacenters import DatacenterList
 from podtally.operators.downloads import find_downloads
 from podtally.operators.joins import join_skewed
 from podtally.operators.players import Players
-from podtally.sources.scratch import checkpointed, staged
+from podtally.sources.scratch import staged
+
+# A download's crowds: what their members share, and in which period with the two around it.
+_CROWDS = {
+    "crowd": (["network", "episode_id"], "hour"),
+    "slow": (["network", "episode_id"], "day"),
+    "fleet": (["user_agent", "episode_id"], "hour"),
+}
 
-# Each signal runs from 0 to 1. A crowd is the downloads of one network and episode in three hours.
-_CROWD = "1 - exp(-(crowd_addresses - 1) / 8)"
-_AGENT_ROTATION = "1 - exp(-greatest(crowd_agents / crowd_addresses - 3, 0) / 8)"
+# Each signal runs from 0 to 1. The supporting ones say how unlike real listeners a crowd is.
 _SUPPORT = {
-    "few_agents": "1 - least(crowd_agents / crowd_addresses, 1)",
-    "narrow_interest": "crowd_downloads / network_downloads",
-    "dominates_episode": "crowd_downloads / episode_downloads",
+    "few_agents": "greatest(1 - least(slow_agents / slow_addresses, 1), fleet_share * fleet_size)",
+    "narrow_interest": "slow_downloads / network_downloads",
+    "dominates_episode": "greatest(slow_downloads, fleet_downloads) / episode_id_downloads",
     "old_episode": f"coalesce(least(greatest(age_seconds / {7 * DAY}, 0), 1), 0)",
 }
+_COORDINATION = {
+    "address_crowd": "1 - exp(-(crowd_addresses - 1) / 8)",
+    "slow_crowd": "(1 - exp(-(slow_addresses - 1) / 16)) * narrow_interest",
+    "agent_rotation": (
+        "(1 - exp(-greatest(crowd_agents / crowd_addresses - 3, 0) / 8)) * narrow_interest"
+    ),
+    # Right after a release, one app's automatic downloads look like a fleet too.
+    "agent_fleet": f"fleet_share * fleet_size * if(age_seconds < {2 * DAY}, 0.25, 1)",
+}
+
+# Beside the episode's other downloads, an agent is expected as often as it is for other episodes.
+_USUAL_ODDS = (
+    "(user_agent_downloads - fleet_downloads)"
+    " / (all_downloads - user_agent_downloads - (audience_downloads - fleet_downloads) + 1)"
+)
+_FLEET = {
+    "fleet_share": "fleet_downloads / audience_downloads",
+    "fleet_size": f"""1 - exp(-greatest(
+        fleet_addresses - 1 - (audience_downloads - fleet_downloads) * {_USUAL_ODDS}, 0) / 150)""",
+}
 
 
 def score_downloads(
@@ -38,9 +65,9 @@ def score_downloads(
 ) -> DataFrame:
     """One row per download of a raw log, with a ``fraud_score`` from 0 to 1 and its ``signs``.
 
-    The score needs a crowd of addresses, or one address that goes through many agents while
-    fetching little else. The other signs then say how unlike real listeners that crowd is. A
-    gateway or an office has many downloads too, but from one address and of many episodes.
+    The score needs a sign of coordination, and the other signs then raise it. A gateway or an office
+    has many downloads too, but from one address and of many episodes. A release draws a crowd too,
+    but from many networks and with many agents.
     Addresses and networks appear only in encoded form.
     """
     encode_with = shared_salt(requests.sparkSession, salt)
@@ -54,19 +81,27 @@ def score_downloads(
             "user_agent",
             "episode_id",
             "first_ts",
-            encode_address(_network(F.col("ip")), encode_with).alias("network"),
+            encode_address(network(F.col("ip")), encode_with).alias("network"),
             F.floor(F.unix_seconds("first_ts") / HOUR).alias("hour"),
+            F.floor(F.unix_seconds("first_ts") / DAY).alias("day"),
         ),
         "downloads",
     )
-    rows = join_skewed(downloads, _crowds(downloads), ["network", "episode_id", "hour"])
-    signals = {"address_crowd": _CROWD, "agent_rotation": _AGENT_ROTATION, **_SUPPORT}
-    rows = (
-        with_catalog(rows, catalog, "show_id", "published_at", how="left")
-        .withColumn("age_seconds", F.unix_seconds("first_ts") - F.unix_seconds("published_at"))
-        .withColumns({name: F.expr(signal) for name, signal in signals.items()})
+    rows = downloads.withColumn("all_downloads", F.lit(downloads.count()))
+    for name, (key, period) in _CROWDS.items():
+        rows = join_skewed(rows, _crowds(downloads, name, key, period), [*key, period])
+    audiences = _around(downloads, "hour").groupBy("episode_id", "hour").count()
+    audiences = audiences.withColumnRenamed("count", "audience_downloads")
+    rows = join_skewed(rows, audiences, ["episode_id", "hour"])
+    for key in ("network", "episode_id", "user_agent"):
+        totals = downloads.groupBy(key).agg(F.count("*").alias(f"{key}_downloads"))
+        rows = join_skewed(rows, totals, [key])
+    rows = with_catalog(rows, catalog, "show_id", "published_at", how="left").withColumn(
+        "age_seconds", F.unix_seconds("first_ts") - F.unix_seconds("published_at")
     )
-    coordination = F.expr("greatest(address_crowd, agent_rotation * narrow_interest)")
+    for signals in (_FLEET, _SUPPORT, _COORDINATION):
+        rows = rows.withColumns({name: F.expr(signal) for name, signal in signals.items()})
+    coordination, signals = F.greatest(*_COORDINATION), [*_COORDINATION, *_SUPPORT]
     support = F.expr(f"({' + '.join(_SUPPORT)}) / {len(_SUPPORT)}")
     signs = [F.when((coordination >= 0.5) & (F.col(name) >= 0.5), name) for name in signals]
     return rows.select(
@@ -83,29 +118,18 @@ def score_downloads(
     )
 
 
-def _network(address: Column) -> Column:
-    """The /24 of an IPv4 address, the /64 of an IPv6 address as it is spelled, or else itself."""
-    ipv6_prefix = F.substring_index(F.substring_index(address, "::", 1), ":", 4)
-    return F.coalesce(ipv4_block(address), ipv6_prefix)
+def _around(downloads: DataFrame, period: str) -> DataFrame:
+    """Each download under its own period and the two next to it."""
+    return downloads.withColumn(period, F.explode(F.sequence(F.col(period) - 1, F.col(period) + 1)))
 
 
-def _crowds(downloads: DataFrame) -> DataFrame:
-    hours = checkpointed(
-        downloads.groupBy("network", "episode_id", "hour").agg(
-            F.count("*").alias("downloads"),
-            F.count_distinct("encoded_ip").alias("addresses"),
-            F.count_distinct("user_agent").alias("agents"),
+def _crowds(downloads: DataFrame, name: str, key: Sequence[str], period: str) -> DataFrame:
+    return (
+        _around(downloads, period)
+        .groupBy(*key, period)
+        .agg(
+            F.count("*").alias(f"{name}_downloads"),
+            F.count_distinct("encoded_ip").alias(f"{name}_addresses"),
+            F.count_distinct("user_agent").alias(f"{name}_agents"),
         )
     )
-    around = Window.partitionBy("network", "episode_id").orderBy("hour").rangeBetween(-1, 1)
-    crowds = hours.select(
-        "network",
-        "episode_id",
-        "hour",
-        F.sum("downloads").over(around).alias("crowd_downloads"),
-        F.max("addresses").over(around).alias("crowd_addresses"),
-        F.max("agents").over(around).alias("crowd_agents"),
-    )
-    for key, total in (("network", "network_downloads"), ("episode_id", "episode_downloads")):
-        crowds = join_skewed(crowds, hours.groupBy(key).agg(F.sum("downloads").alias(total)), [key])
-    return crowds

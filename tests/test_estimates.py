@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against rows that they did not learn from."""
 
+import math
 import random
 import re
 from bisect import bisect_left, bisect_right
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from podtally.models.agent_families import agent_families
-from podtally.models.bots import score_clients
+from podtally.models.bots import client_behaviour, score_clients
 from podtally.models.fraud import score_downloads
 from podtally.operators.fields import request_fields
 from podtally.plans import estimates
@@ -191,17 +192,23 @@ def test_every_unmatched_agent_gets_a_pattern_that_finds_it(spark, folder):
     assert all(re.search(row.proposed_pattern, row.user_agent, re.ASCII) for row in found)
 
 
+def test_every_active_day_counts(spark):
+    days = [*range(200), 256, 320]
+    events = frame(spark, "request_events", [event(time_text(86_400 * day)) for day in days * 2])
+    assert round(math.exp(client_behaviour(events).first().features[1])) == len(days)
+
+
 def test_bought_downloads_stand_out_from_releases_and_gateways(spark, rules, datacenters):
-    # All of this traffic, the two campaigns included, is made up for the test.
+    # All of this traffic, the campaigns included, is made up for the test.
     draw, start, log = random.Random(2), 1_707_091_200, []
 
-    def fetch(address, agent, episode, seconds):
+    def fetch(address, agent, episode, seconds, after=0):
         log.append(
             {
                 "ip_address": address,
                 "user_agent": agent,
                 "http_method": "GET",
-                "started_at": time_text(start + draw.randrange(seconds)),
+                "started_at": time_text(start + after + draw.randrange(seconds)),
                 "enclosure_url": episode,
             }
         )
@@ -213,12 +220,17 @@ def test_bought_downloads_stand_out_from_releases_and_gateways(spark, rules, dat
     for n in range(40):
         fetch(f"50.1.1.{n}", f"Tuner/{n % 3}", "bought-by-address", 2_400)
         fetch("60.1.1.1", f"Tuner/{n}", "bought-by-agent", 2_400)
+        fetch(f"::ffff:{70 + n}.1.2.3", "Tuner/1", "mapped-listeners", 600)
+    for n in range(500):
+        fetch(f"120.{n % 250}.{n // 250}.9", "Tuner/1", "bought-everywhere", 600)
+    for n in range(48):
+        fetch(f"130.1.1.{n}", f"Tuner/{n % 9}", "bought-slowly", 60, after=3_600 * n)
     requests = request_fields(frame(spark, "access_log", log), {"started_at": "timestamp"})
     scores = defaultdict(list)
     catalog = frame(spark, "episode_catalog", [{"episode_id": "release", "show_id": 1}])
     for row in score_downloads(requests, datacenters, rules, catalog).collect():
         scores[row.episode_id.startswith("bought")].append(row.fraud_score)
         assert "." not in row.encoded_ip + row.network
-    assert (len(scores[True]), len(scores[False])) == (80, 900)
+    assert (len(scores[True]), len(scores[False])) == (628, 940)
     assert 0 <= min(scores[False]) <= max(scores[False]) < 0.3
     assert 0.6 < min(scores[True]) <= max(scores[True]) <= 1
