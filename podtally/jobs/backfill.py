@@ -37,9 +37,10 @@ class DownloadArchive:
         Earlier days are not touched. The new days depend on the events alone, so a stopped or
         repeated run can simply be run again.
         """
-        players = rules.for_traffic(events)
+        near = _near_or_after(events, effective) if effective else events
+        players = rules.for_traffic(near)
         if effective:
-            events = _from_day(events, effective)
+            events = readable(near).where(utc_day("event_ts") >= effective)
         downloads = find_downloads(events, players).withColumns(
             {"rule_list": F.lit(rule_list), "download_day": utc_day("window_start")}
         )
@@ -59,7 +60,6 @@ class DownloadArchive:
                 records.drop("download_day").limit(0).write.parquet(emptied.path, mode="overwrite")
 
 
-def _from_day(events: DataFrame, day: datetime.date) -> DataFrame:
+def _near_or_after(events: DataFrame, day: datetime.date) -> DataFrame:
     # A zone moves the date by a day at most, and this test on the text reaches the file scan.
-    near = events.where(F.col("event_time") >= (day - datetime.timedelta(days=1)).isoformat())
-    return readable(near).where(utc_day("event_ts") >= day)
+    return events.where(F.col("event_time") >= (day - datetime.timedelta(days=1)).isoformat())

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from podtally.operators.downloads import as_download_records, request_groups
+from podtally.operators.downloads import as_download_records, request_groups, with_instant
 from podtally.operators.players import RuleList
 from podtally.operators.rollups import report_lines
 from podtally.sources.folders import output_path
@@ -47,12 +47,13 @@ def write_downloads(
     players = rules.for_traffic(events)
     tally = Observation()
     # Unreadable times are tallied as groups, in the writing stage, where no retry counts twice.
-    groups = request_groups(events, offset, requests=F.count("*")).observe(
+    wanted = with_instant(players.attach(events, "bot")).where("NOT bot OR event_ts IS NULL")
+    groups = request_groups(wanted, offset, requests=F.count("*")).observe(
         tally, F.expr("sum(if(window_start IS NULL, requests, 0))").alias("unreadable")
     )
-    downloads = players.drop_bots(groups.where("has_audio AND window_start IS NOT NULL"))
+    downloads = groups.where("has_audio AND window_start IS NOT NULL")
     DOWNLOAD_FILES.write(as_download_records(downloads, players), path, record_format)
-    unreadable = tally.get["unreadable"] if players.requests else 0
+    unreadable = (tally.get["unreadable"] or 0) if players.requests else 0
     if unreadable:
         log.warning("%d events have an unreadable time and were ignored.", unreadable)
     return Downloads(DOWNLOAD_FILES.read(events.sparkSession, path, record_format), unreadable)

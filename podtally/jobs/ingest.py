@@ -46,41 +46,46 @@ class UploadStore:
     ) -> None:
         """Load the uploads that the ledger does not know yet.
 
-        A file is a duplicate if its source has sent the same format and text before. All offered
-        uploads are scanned, so offer a long table's recent part; an overlap does no harm.
+        A file is a duplicate if its source has sent the same format and text before. Texts are read
+        only from the span of ``received_at`` that holds new uploads, and duplicates are not parsed.
         """
-        # Only ids meet the ledger, so the text of known uploads is never shuffled.
-        new_ids = Lookup.of_result(
-            uploads.select("upload_id").join(self.ledger(), "upload_id", "left_anti")
-        )
-        if new_ids.is_empty:
+        # Only ids and times meet the ledger, and only fingerprints decide what is a duplicate.
+        offered = uploads.select("upload_id", "received_at")
+        new_ids = checkpointed(offered.join(self.ledger(), "upload_id", "left_anti"))
+        micros = F.unix_micros("received_at")
+        count, first, last = new_ids.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+        if not count:
             return
-        new = join_lookup(uploads, new_ids, ["upload_id"], "left_semi")
-        new = new.withColumn("fingerprint", F.concat_ws(":", F.sha2("body", 256), "file_format"))
+        span = F.col("received_at").between(*(F.timestamp_micros(F.lit(x)) for x in (first, last)))
+        recent = uploads.where(span | F.isnull("received_at"))
+        fingerprint = F.concat_ws(":", F.sha2("body", 256), "file_format").alias("fingerprint")
+        prints = recent.select("upload_id", "source_id", "received_at", fingerprint)
+        new = self._with_originals(checkpointed(prints.join(new_ids, "upload_id", "left_semi")))
+
+        first_copies = Lookup.of_result(new.where("duplicate_of IS NULL").select("upload_id"))
+        unseen = join_lookup(recent, first_copies, ["upload_id"], "left_semi")
         run = self._ledger.next_batch()
-        with screen_uploads(
-            new, mappings, datacenters, salt, keep=["fingerprint", "received_at"]
-        ) as screened:
-            entries = checkpointed(self._entries(screened.verdicts))
-            self._events.write(screened.events(entries.where("outcome <> 'loaded'")), run)
+        with screen_uploads(unseen, mappings, datacenters, salt) as screened:
+            verdicts = checkpointed(screened.verdicts.drop("source_id"))
+            self._events.write(screened.events(verdicts.where("status <> 'accepted'")), run)
+        outcome = F.expr(
+            "CASE WHEN duplicate_of IS NOT NULL THEN 'duplicate'"
+            " WHEN status = 'accepted' THEN 'loaded' ELSE 'refused' END"
+        )
+        entries = (
+            new.join(verdicts, "upload_id", "left")
+            .withColumn("outcome", outcome)
+            .withColumn("events_loaded", F.expr("if(outcome = 'loaded', records - listed, 0)"))
+        )
         self._ledger.write(entries, run)
 
-    def _entries(self, verdicts: DataFrame) -> DataFrame:
+    def _with_originals(self, new: DataFrame) -> DataFrame:
         # An original from an earlier run has no time here, and null sorts first.
         earlier = self.ledger().where("duplicate_of IS NULL").select(*_SAME_FILE, "upload_id")
         originals = (
-            verdicts.select(*_SAME_FILE, "upload_id", "received_at")
-            .unionByName(earlier, allowMissingColumns=True)
+            new.unionByName(earlier, allowMissingColumns=True)
             .groupBy(_SAME_FILE)
             .agg(F.min(F.struct("received_at", "upload_id"))["upload_id"].alias("original"))
         )
-        outcome = F.expr(
-            "CASE WHEN original <> upload_id THEN 'duplicate'"
-            " WHEN status = 'accepted' THEN 'loaded' ELSE 'refused' END"
-        )
-        return (
-            join_skewed(verdicts, originals, _SAME_FILE)
-            .withColumn("outcome", outcome)
-            .withColumn("duplicate_of", F.nullif("original", "upload_id"))
-            .withColumn("events_loaded", F.expr("if(outcome = 'loaded', records - listed, 0)"))
-        )
+        duplicate_of = F.nullif("original", "upload_id")
+        return join_skewed(new, originals, _SAME_FILE).withColumn("duplicate_of", duplicate_of)

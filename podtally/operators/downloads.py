@@ -106,6 +106,13 @@ def daily_downloads(events: DataFrame, rules: Players, **aggregates: Column) ->
     return fetches.groupBy(key).agg(*[value.alias(name) for name, value in aggregates.items()])
 
 
+def untimed_downloads(events: DataFrame, rules: Players) -> DataFrame:
+    """The download records by UTC day without their time, which all-time counts do not need."""
+    players = rules.for_traffic(events)
+    labelled = players.attach(daily_downloads(events, players), "label")
+    return labelled.select(download_id().alias("id"), *DOWNLOAD_KEY, F.col("label").alias("app"))
+
+
 def rejected_groups(events: DataFrame, rules: Players, offset: int | None = 0) -> DataFrame:
     """The non-bot request groups that are no download, each with the reason."""
     groups = request_groups(
