@@ -3,17 +3,25 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podtally.functions.requests import download_id
 from podtally.functions.times import utc_day
 from podtally.operators.catalog import with_catalog
-from podtally.operators.downloads import readable, request_groups
+from podtally.operators.downloads import (
+    as_download_records,
+    find_downloads,
+    readable,
+    request_groups,
+    to_downloads,
+)
 from podtally.operators.players import RuleList
+from podtally.operators.rollups import report_lines
 from podtally.schemas import DOWNLOAD_KEY, EVENT_FIELDS
-from podtally.sources.folders import output_path
+from podtally.sources.folders import Location, output_path
 from podtally.sources.record_files import EVENT_FILES
+from podtally.sources.tables import EVENT_COLUMNS, write_table
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +34,14 @@ class ShowExport:
     uncatalogued_events: int
 
 
+@dataclass(frozen=True)
+class Recount:
+    """Every report line by both counts, and the shows for which any line differs."""
+
+    lines: DataFrame
+    differing_shows: DataFrame
+
+
 def export_by_show(events: DataFrame, catalog: DataFrame, output: str) -> ShowExport:
     """Write each show's events, unchanged, as Avro files in ``<output>/shows/show_id=<id>``."""
     with_show = with_catalog(events, catalog, "show_id", how="left")
@@ -37,13 +53,54 @@ def export_by_show(events: DataFrame, catalog: DataFrame, output: str) -> ShowEx
     catalogued = with_show.where("show_id IS NOT NULL").select("show_id", *EVENT_FIELDS)
     # Rebalancing gives a small show one file, and spreads a large show over many tasks.
     EVENT_FILES.write(catalogued.hint("rebalance", "show_id"), folder, folder_by=["show_id"])
-    if not exported:
-        return ShowExport(catalogued, uncatalogued)
-    written = EVENT_FILES.read(
-        events.sparkSession, f"{folder}/show_id=*", keep=["show_id"], basePath=folder
+    return ShowExport(read_export(events.sparkSession, output), uncatalogued)
+
+
+def read_export(spark: SparkSession, export: str) -> DataFrame:
+    """The events in the files that :func:`export_by_show` wrote, with their folder's ``show_id``."""
+    folder = f"{export}/shows"
+    if not Location(spark, folder).has_files():
+        return spark.read.schema(f"show_id long, {EVENT_COLUMNS}").parquet()
+    written = EVENT_FILES.read(spark, f"{folder}/show_id=*", keep=["show_id"], basePath=folder)
+    return written.select(F.col("show_id").cast("long"), *EVENT_FIELDS)
+
+
+def recount_export(
+    export: str,
+    events: DataFrame,
+    catalog: DataFrame,
+    output: str,
+    rules: RuleList,
+    offset: int | None = 0,
+) -> Recount:
+    """Recount all shows from an export's files alone, and set the host's own count beside it.
+
+    Writes ``<output>/recount`` and ``<output>/differing_shows``. A line that one side lacks counts 0
+    there, so a show whose files are gone differs by all its downloads.
+    """
+    spark = events.sparkSession
+    exported = read_export(spark, export)
+    players = rules.for_traffic(exported)
+    downloads = find_downloads(exported, players, offset, key=["show_id", *DOWNLOAD_KEY])
+    recounted = as_download_records(downloads, players, "show_id").withColumn("host", F.lit(False))
+    own = with_catalog(to_downloads(events, rules, offset), catalog, "show_id")
+    both = recounted.unionByName(own.withColumn("host", F.lit(True)))
+    lines = (
+        report_lines(both, offset, by=["show_id", "host"])
+        .groupBy("show_id", "report", "label")
+        .agg(
+            F.expr("sum(if(host, 0, downloads)) AS recounted"),
+            F.expr("sum(if(host, downloads, 0)) AS host_downloads"),
+        )
+        .withColumn("difference", F.col("recounted") - F.col("host_downloads"))
+    )
+    lines = write_table(lines, output_path(spark, output, "recount"))
+    shows = lines.groupBy("show_id").agg(
+        F.expr("count_if(difference <> 0) AS differing_lines"),
+        *[F.expr(f"sum(if(report = 'count', {x}, 0)) AS {x}") for x in ("recounted", "difference")],
     )
-    show_id = F.col("show_id").cast("long")
-    return ShowExport(written.select(show_id, *EVENT_FIELDS), uncatalogued)
+    path = output_path(spark, output, "differing_shows")
+    return Recount(lines, write_table(shows.where("differing_lines > 0"), path))
 
 
 def audit_sample(events: DataFrame, output: str, rules: RuleList, digits: int = 1) -> DataFrame:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from podtally.functions.times import HOUR
 from podtally.jobs.backfill import DownloadArchive
+from podtally.jobs.combine import combine_downloads
 from podtally.jobs.compact import EventStore
 from podtally.jobs.count import count_downloads, write_downloads
-from podtally.jobs.end_to_end import report_by_source, run_stages
-from podtally.jobs.exchange import audit_sample, export_by_show
+from podtally.jobs.end_to_end import count_by_source, report_by_source, run_stages
+from podtally.jobs.exchange import audit_sample, export_by_show, recount_export
 from podtally.jobs.merge import DownloadTable
 from podtally.operators import rollups
-from podtally.operators.downloads import rejected_groups, to_downloads
+from podtally.operators.downloads import rejected_groups, to_downloads, untimed_downloads
 from podtally.plans.inputs import ACCESS_LOG_MAPPINGS, EXAMPLE_SALT, Inputs
 from podtally.sources.scratch import scratch_path
-from podtally.streaming.replay import arrival_batch
+from podtally.streaming.replay import arrival_ranges
 
 
 def download_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +64,16 @@ def uploads_to_source_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def combine_download_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The download records of all hosts' separate counts by UTC day, each download once."""
+    inputs, output = Inputs(spark, folder), scratch_path(spark, "hosts")
+    sources = inputs.sources.withColumn("window_offset", F.lit(0))
+    paths, _ = count_by_source(
+        inputs.uploads, sources, output, inputs.datacenters, inputs.rules, salt=EXAMPLE_SALT
+    )
+    return combine_downloads(spark, paths, scratch_path(spark, "combined"))
+
+
 def download_total(spark: SparkSession, folder: str) -> DataFrame:
     """The number of all downloads."""
     return rollups.count_total(_records(spark, folder))
@@ -85,8 +96,8 @@ def downloads_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_downloads_with_offset(spark: SparkSession, folder: str) -> DataFrame:
     """Downloads per window and hour, with windows that start at 00:30 UTC."""
-    offset = HOUR // 2
-    return rollups.count_by_hour(_records(spark, folder, offset), offset)
+    inputs, offset = Inputs(spark, folder), HOUR // 2
+    return rollups.count_by_hour(to_downloads(inputs.events, inputs.rules, offset), offset)
 
 
 def rejected_download_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,10 +110,8 @@ def merge_delivered_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The download table after the events have been merged into it in three deliveries."""
     inputs = Inputs(spark, folder)
     table = DownloadTable(spark, scratch_path(spark, "merged"))
-    deliveries = 3
-    arrival = arrival_batch(inputs.events, F.unix_micros("delivered_at"), deliveries)
-    for delivery in range(deliveries):
-        table.merge_events(inputs.events.where(arrival == delivery), delivery, inputs.rules)
+    for number, delivered in enumerate(arrival_ranges(inputs.events, "delivered_at", 3)):
+        table.merge_events(inputs.events.where(delivered), number, inputs.rules)
     return table.downloads().drop("window_start")
 
 
@@ -129,12 +138,19 @@ def export_show_event_files(spark: SparkSession, folder: str) -> DataFrame:
     return export_by_show(inputs.events, inputs.catalog, scratch_path(spark, "export")).events
 
 
+def recount_exported_shows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each show's report lines as recounted from its exported files, beside the host's own."""
+    inputs, output = Inputs(spark, folder), scratch_path(spark, "export")
+    export_by_show(inputs.events, inputs.catalog, output)
+    return recount_export(output, inputs.events, inputs.catalog, output, inputs.rules).lines
+
+
 def audit_sample_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Daily downloads as an auditor would scale them up from a one-in-sixteen sample."""
     inputs = Inputs(spark, folder)
     return audit_sample(inputs.events, scratch_path(spark, "audit"), inputs.rules)
 
 
-def _records(spark: SparkSession, folder: str, offset: int = 0) -> DataFrame:
+def _records(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return to_downloads(inputs.events, inputs.rules, offset)
+    return untimed_downloads(inputs.events, inputs.rules)

@@ -1,17 +1,28 @@
 """Queries that turn raw logs into events."""
 
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podtally.jobs.ingest import UploadStore
-from podtally.jobs.prepare import prepare_logs, prepare_rows, validate_uploads
+from podtally.jobs.prepare import (
+    PreparedRows,
+    explain_refusals,
+    prepare_logs,
+    prepare_rows,
+    validate_uploads,
+)
+from podtally.jobs.recover import replay_rejected
+from podtally.models.field_roles import propose_mappings
 from podtally.operators.cleaning import rejected_requests
 from podtally.operators.uploads import resolve_keys
 from podtally.plans.inputs import ACCESS_LOG_MAPPINGS, EXAMPLE_SALT, Inputs
 from podtally.schemas import EVENT_FIELDS, RANGE_FIELDS
 from podtally.sources.scratch import scratch_path
 from podtally.sources.tables import write_table
-from podtally.streaming.replay import arrival_batch
+from podtally.streaming.replay import arrival_ranges
 
 
 def prepare_csv_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,15 +47,15 @@ def prepare_with_one_time_salt(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_request_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The access log as events: without datacenters and faulty rows, and anonymised."""
-    inputs = Inputs(spark, folder)
-    return prepare_rows(
-        inputs.access_log,
-        scratch_path(spark, "prepared"),
-        inputs.datacenters,
-        mappings=ACCESS_LOG_MAPPINGS,
-        salt=EXAMPLE_SALT,
-        identify_by=["request_id"],
-    ).events
+    return _prepare_access_log(Inputs(spark, folder), scratch_path(spark, "prepared")).events
+
+
+def replay_quarantined_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The access log's rejected rows after a second try that allows Unix times."""
+    inputs, output = Inputs(spark, folder), scratch_path(spark, "prepared")
+    _prepare_access_log(inputs, output)
+    replayed = replay_rejected(spark, output, inputs.rules)
+    return replayed.select("cells.request_id", "faults", *EVENT_FIELDS, "adds_download")
 
 
 def rejected_request_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +75,18 @@ def validate_log_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("upload_id", "status", "records", "listed", "first_invalid")
 
 
+def explain_refused_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fault of every refused upload, as written to its source's report."""
+    inputs = Inputs(spark, folder)
+    output = scratch_path(spark, "explained")
+    return explain_refusals(inputs.uploads, output, inputs.datacenters, inputs.sources)
+
+
+def suggest_field_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """The event field that each key of each source seems to hold, judged by its values."""
+    return propose_mappings(Inputs(spark, folder).uploads, scratch_path(spark, "proposed"))
+
+
 def resolve_log_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The event field that each key of each source's logs becomes."""
     inputs = Inputs(spark, folder)
@@ -74,11 +97,9 @@ def ingest_new_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after three runs, each offered all uploads that had been received by then."""
     inputs = Inputs(spark, folder)
     store = UploadStore(spark, scratch_path(spark, "ingested"))
-    runs = 3
-    arrival = arrival_batch(inputs.uploads, F.unix_micros("received_at"), runs)
-    for run in range(runs):
-        received = inputs.uploads.where(arrival <= run)
-        store.ingest(received, inputs.sources, inputs.datacenters, EXAMPLE_SALT)
+    for received in accumulate(arrival_ranges(inputs.uploads, "received_at", 3), or_):
+        uploads = inputs.uploads.where(received)
+        store.ingest(uploads, inputs.sources, inputs.datacenters, EXAMPLE_SALT)
     return store.ledger().select("upload_id", "outcome", "duplicate_of", "events_loaded")
 
 
@@ -94,6 +115,17 @@ def _prepare_uploads(
         log_format=log_format,
         mappings=inputs.sources,
         salt=salt,
-        keep=keep,
+        with_origins=True,
+    )
+    return prepared.traced_events().select(*keep, *EVENT_FIELDS)
+
+
+def _prepare_access_log(inputs: Inputs, output: str) -> PreparedRows:
+    return prepare_rows(
+        inputs.access_log,
+        output,
+        inputs.datacenters,
+        mappings=ACCESS_LOG_MAPPINGS,
+        salt=EXAMPLE_SALT,
+        identify_by=["request_id"],
     )
-    return prepared.events.select(*keep, *EVENT_FIELDS)

@@ -1,7 +1,6 @@
 """Queries that replay a table through a streaming job and return what the job stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from podtally.functions.times import DAY, HOUR
 from podtally.plans.inputs import ACCESS_LOG_MAPPINGS, EXAMPLE_SALT, Inputs
@@ -20,7 +19,7 @@ def stream_prepare_requests(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     output = scratch_path(spark, "requests")
     job = RequestStream(spark, output, inputs.datacenters, EXAMPLE_SALT, ACCESS_LOG_MAPPINGS)
-    return replay(job, inputs.table("access_log"), F.col("request_id"))
+    return replay(job, inputs.table("access_log"), "request_id")
 
 
 def stream_downloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +80,8 @@ def stream_uploads_to_episode_days(spark: SparkSession, folder: str) -> DataFram
     job = UploadStream(
         spark, output, inputs.datacenters, inputs.rules, EXAMPLE_SALT, inputs.sources
     )
-    return replay(job, inputs.uploads, F.unix_micros("received_at"))
+    return replay(job, inputs.uploads, "received_at")
 
 
 def _replay_events(job: StreamJob, events: DataFrame) -> DataFrame:
-    return replay(job, events, F.unix_micros("delivered_at"))
+    return replay(job, events, "delivered_at")

@@ -112,6 +112,26 @@ def parse(file_format, body):
     return {key for item in objects for key in item}, [list(item.items()) for item in objects]
 
 
+def syntax_faults(file_format, body):
+    """A malformed file's faults as (position, field, reason)."""
+
+    def kind_of(text):
+        try:
+            return type(json.loads(text, parse_constant=int))
+        except ValueError:
+            return None
+
+    if file_format == "json-line":
+        kinds = list(map(kind_of, body.removesuffix("\n").split("\n")))
+    elif file_format == "json" and kind_of(body) is list:
+        kinds = list(map(type, json.loads(body)))
+    else:
+        reasons = {"csv": "bad_csv", "json": "not_array" if kind_of(body) else "bad_json"}
+        return [(0, "", reasons.get(file_format, "unknown_format"))]
+    odd = [(number, kind) for number, kind in enumerate(kinds, 1) if kind is not dict]
+    return [(number, "", "not_object" if kind else "bad_json") for number, kind in odd]
+
+
 class Uploads:
     """The uploads of a folder of tables, each parsed, judged and prepared."""
 
@@ -168,7 +188,9 @@ class Uploads:
         try:
             file.keys, records = parse(file.file_format, file.body)
         except ValueError:
+            file.faults = syntax_faults(file.file_format, file.body)
             return file
+        file.faults = []
         fields = {key: self.field(file.source_id, key) for key in file.keys} | {None: "surplus"}
         listed, invalid = 0, []
         for number, pairs in enumerate(records, 1):
@@ -185,6 +207,7 @@ class Uploads:
                 file.events[number] = _event(record)
             except (KeyError, ValueError):
                 invalid.append(number)
+                file.faults += [(number, *fault) for fault in _field_faults(record)]
         status = "invalid" if invalid else "accepted"
         file.verdict = (status, len(records), listed, min(invalid, default=None))
         if invalid:
@@ -204,4 +227,18 @@ def _event(record):
     return address, agent, method, time.isoformat() + "+00:00", episode, start, end
 
 
+def _field_faults(record):
+    """Try each field alone in a sound record."""
+    sound = {"ip": "a", "timestamp": "2024-02-05 00:00:00", **dict.fromkeys(TEXTS + RANGES, "")}
+    for field in sound:
+        names = {field, "encoded_ip"} if field == "ip" else {field}
+        own = {name: value for name, value in record.items() if name in names}
+        try:
+            _event({name: value for name, value in sound.items() if name != field} | own)
+        except (KeyError, ValueError):
+            yield field, "bad_value" if own else "missing"
+    if "surplus" in record:
+        yield "", "extra_cells"
+
+
 uploads_in = cache(Uploads)

@@ -3,6 +3,8 @@
 import gzip
 import hashlib
 import json
+import re
+import shlex
 from datetime import datetime, timezone
 from itertools import product
 from pathlib import Path
@@ -13,17 +15,30 @@ import pytest
 from podtally.__main__ import SALT_VARIABLE, main
 from podtally.errors import FaultyInputError, MissingFieldError, PodtallyError
 from podtally.functions.addresses import shared_salt
-from podtally.jobs import end_to_end
+from podtally.functions.text import PLAIN_CSV
+from podtally.jobs import end_to_end, recover
+from podtally.jobs.combine import combine_downloads
 from podtally.jobs.count import count_downloads
 from podtally.jobs.end_to_end import report_by_source, run_stages
-from podtally.jobs.exchange import export_by_show
+from podtally.jobs.exchange import export_by_show, recount_export
 from podtally.jobs.prepare import prepare_logs, prepare_rows
 from podtally.operators.cleaning import anonymise, kept_requests
 from podtally.operators.fields import request_fields
-from podtally.sources.log_files import read_log_files, read_log_rows
+from podtally.sources.folders import Location
 from podtally.sources.record_files import DOWNLOAD_FILES, EVENT_FILES
 from podtally.sources.report_files import read_reports, write_reports
-from tests.support import RULES, Stopped, event, files_under, frame, rows, stopping_at
+from tests.support import (
+    DOWNLOAD_LAYOUT,
+    EVENT_LAYOUT,
+    RULES,
+    Stopped,
+    avro_layout,
+    event,
+    files_under,
+    frame,
+    rows,
+    stopping_at,
+)
 
 HEADER = "ipAddress,userAgent,method,startedAt,enclosureUrl,byteRangeStart,byteRangeEnd\n"
 GOOD = '1.2.3.4," Tuner/1, ""x""\\ ",GET,2024-02-05T01:30:00.123456789+01:00,one.mp3,0,9\n'
@@ -49,29 +64,12 @@ PREPARED = (
     0,
     9,
 )
-EVENT_LAYOUT = [
-    ("encoded_ip", "string"),
-    ("user_agent", "string"),
-    ("http_method", "string"),
-    ("timestamp", "string"),
-    ("episode_id", "string"),
-    ("byte_range_start", ["int", "null"]),
-    ("byte_range_end", ["int", "null"]),
-]
-
-
-def avro_layout(folder):
-    """The fields in the header of a folder's first Avro container file."""
-    content = next(Path(folder).glob("*.avro")).read_bytes()
-    assert content.startswith(b"Obj\x01")
-    text = content[content.index(b'{"type"') :].decode(errors="replace")
-    return [(f["name"], f["type"]) for f in json.JSONDecoder().raw_decode(text)[0]["fields"]]
 
 
 def log_rows(spark, tmp_path, *lines):
     path = tmp_path / "rows.csv"
     path.write_text(HEADER + "".join(lines))
-    return read_log_rows(spark, str(path))
+    return spark.read.csv(str(path), header=True, **PLAIN_CSV)
 
 
 @pytest.fixture
@@ -100,12 +98,6 @@ def test_folder_of_logs(spark, datacenters, log_folder, out):
     ]
 
 
-def test_file_too_large_for_one_task_is_named(spark, log_folder):
-    (log_folder / "large.csv").write_text(HEADER + GOOD * 100)
-    with pytest.raises(PodtallyError, match="large.csv is too large"):
-        read_log_files(spark, str(log_folder), max_bytes=5_000)
-
-
 def test_half_a_surrogate_pair_stops_nothing(spark, datacenters, out):
     body = json.dumps({**RECORD, "userAgent": "a\ud800"})
     upload = {"upload_id": 1, "source_id": 1, "file_format": "json-line", "body": body}
@@ -126,9 +118,9 @@ def test_strict_runs_write_nothing(spark, datacenters, log_folder, tmp_path, out
 @pytest.mark.parametrize(
     "name, log_format", [("good.csv", "csv"), ("array.json", "json"), ("lines.*", "json-line")]
 )
-def test_logs_read_as_rows(spark, datacenters, log_folder, out, name, log_format):
-    log = read_log_rows(spark, f"{log_folder}/{name}", log_format)
-    prepared = prepare_rows(log, out, datacenters, mappings=MAPPINGS, salt="pepper", strict=True)
+def test_single_logs_by_record(spark, datacenters, log_folder, out, name, log_format):
+    options = {"log_format": log_format, "mappings": MAPPINGS, "salt": "pepper", "by_record": True}
+    prepared = prepare_logs(spark, f"{log_folder}/{name}", out, datacenters, strict=True, **options)
     assert rows(prepared.events) == [PREPARED]
 
 
@@ -177,9 +169,7 @@ def test_reports_are_plain_files_that_a_rerun_replaces(spark, rules, tmp_path, o
 
     counted = count_downloads(spark, f"{tmp_path}/events-*/*.avro", out, rules)
     assert counted.downloads.unreadable_events == 2
-    assert [name for name, _ in avro_layout(f"{out}/downloads")] == (
-        "id encoded_ip user_agent timestamp episode_id app".split()
-    )
+    assert avro_layout(f"{out}/downloads") == DOWNLOAD_LAYOUT
     assert {path.name: path.read_bytes().decode() for path in Path(out).glob("[a-z]*.*")} == {
         "count.txt": "6\n",
         "hourly.csv": "2024-02-05T10:00:00+00:00,6\n",
@@ -281,6 +271,76 @@ def test_export_has_one_folder_per_show(spark, out):
     assert avro_layout(f"{out}/shows/show_id=1") == EVENT_LAYOUT
 
 
+def test_recount_sees_what_an_export_lacks(spark, rules, out):
+    requests = [event(episode_id=name, encoded_ip=ip) for name in "abcx" for ip in ("home", "work")]
+    catalog = [{"episode_id": name, "show_id": show} for show, name in enumerate("abc")]
+    events, catalog = frame(spark, "request_events", requests), frame(spark, "episode_catalog", catalog)
+
+    def differing_shows():
+        return rows(recount_export(out, events, catalog, out, rules, offset=1_800).differing_shows)
+
+    assert differing_shows() == [(show, 4, 0, -2) for show in range(3)]
+    export_by_show(frame(spark, "request_events", requests[1:]), catalog, out)
+    for path in Path(out, "shows", "show_id=2").glob("*.avro"):
+        path.unlink()
+    assert differing_shows() == [(0, 4, 1, -1), (2, 4, 0, -2)]
+
+
+def test_shared_downloads_are_combined_once(spark, tmp_path, out):
+    def write(name, *times):
+        records = [("id", "home", "Tuner/1", f"2024-02-{x}+00:00", "one.mp3", name) for x in times]
+        DOWNLOAD_FILES.write(spark.createDataFrame(records, DOWNLOAD_FILES.schema), f"{tmp_path}/{name}")
+
+    write("a", "05T10:00:00.500000", "06T09:00:00")
+    write("b1", "05T10:00:00", "06T09:00:00", "07T00:00:00")
+    write("b2", "07T00:00:00")
+    combined = combine_downloads(spark, {1: f"{tmp_path}/a", 2**40: f"{tmp_path}/b*"}, out)
+    assert rows(combined.select("event_time", "app", "source_id", "sources")) == [
+        ("2024-02-05T10:00:00+00:00", "b1", 2**40, 2),
+        ("2024-02-06T09:00:00+00:00", "a", 1, 2),
+        ("2024-02-07T00:00:00+00:00", "b1", 2**40, 1),
+    ]
+    assert avro_layout(f"{out}/downloads") == DOWNLOAD_LAYOUT
+    assert Path(out, "count.txt").read_text() == "3\n"
+    combine_downloads(spark, {}, out)
+    assert Path(out, "count.txt").read_text() == ""
+
+
+@pytest.mark.parametrize(
+    "owner, step, when",
+    [
+        (Location, "write_empty_file", lambda mark: mark.path.endswith("pending")),
+        (recover, "write_table", lambda written, path: path.endswith("rejected")),
+        (Location, "publish_as", lambda mark, target: target.path.endswith("applied")),
+    ],
+    ids=["before the journal", "before the quarantine", "before the end"],
+)
+def test_rejected_rows_are_recovered_once(spark, datacenters, rules, tmp_path, out, owner, step, when):
+    unix = GOOD.replace("2024-02-05T01:30:00.123456789+01:00", "1707093000.123456789")
+    log = log_rows(spark, tmp_path, GOOD, BAD, unix, *[unix.replace("one.mp3", "two.mp3")] * 2)
+    options = {"mappings": MAPPINGS, "salt": "pepper"}
+    assert prepare_rows(log, out, datacenters, **options).rejected_rows == 4
+    with stopping_at(owner, step, when), pytest.raises(Stopped):
+        recover.replay_rejected(spark, out, rules)
+    replayed = recover.replay_rejected(spark, out, rules).select("episode_id", "adds_download")
+    assert rows(replayed) == [("one.mp3", False), *[("two.mp3", True)] * 2, (None, False)]
+    assert recover.replay_rejected(spark, out, rules).count() == 1
+
+    at_once = prepare_rows(log, f"{out}-at-once", datacenters, unix_times=True, **options)
+    assert rows(EVENT_FILES.read(spark, f"{out}/events")) == rows(at_once.events)
+    assert rows(spark.read.parquet(f"{out}/rejected")) == rows(at_once.rejected)
+    assert avro_layout(f"{out}/events") == EVENT_LAYOUT
+
+
+def test_quick_start_runs_as_given(spark, out, capsys, monkeypatch):
+    root = Path(__file__).parents[1]
+    monkeypatch.setenv(SALT_VARIABLE, "pepper")
+    for command in re.findall(r"python -m podtally (.*examples/.*)", (root / "README.md").read_text()):
+        main(shlex.split(command.replace(" examples/", f" {root}/examples/").replace(" out", f" {out}")))
+    assert capsys.readouterr().out.splitlines() == ["Events: 8, files: 2, refused: 0", "Downloads: 4"]
+    assert Path(out, "apps.csv").read_text() == "ExampleCast,2\nSampleFM,1\nphone.android,1\n"
+
+
 def test_command_line(spark, log_folder, tmp_path, out, capsys, monkeypatch):
     (tmp_path / "ranges.csv").write_text("10.0.0.0,10.0.0.255,Cloud,\n")
     (tmp_path / "agents.json").write_text(json.dumps(RULES))
@@ -290,8 +350,8 @@ def test_command_line(spark, log_folder, tmp_path, out, capsys, monkeypatch):
     main(["prepare", str(log_folder), out, *options])
     main(["count", f"{out}/events", out, "--agents", f"{tmp_path}/agents.json"])
     assert capsys.readouterr().out.splitlines() == [
-        "Events: 1, listed: 1, faulty: 1",
-        "Events: 3, refused files: 2",
+        "Events: 1, files: 1, refused: 0",
+        "Events: 3, files: 5, refused: 2",
         "Downloads: 1",
     ]
 

@@ -7,9 +7,11 @@ from itertools import combinations
 
 import pytest
 
+from podtally.operators.uploads import resolve_keys
 from podtally.plans import analyses, counting, preparation, streams
+from podtally.sources.tables import read_table
 from tests.brute_force import snake, uploads_in
-from tests.support import assert_same_rows
+from tests.support import DOWNLOAD_LAYOUT, EVENT_LAYOUT, assert_same_rows, avro_layout
 
 
 @pytest.fixture
@@ -17,6 +19,14 @@ def uploads(folder):
     return uploads_in(folder)
 
 
+@pytest.fixture
+def outputs(tmp_path, monkeypatch):
+    """The folder in which the queries now put their jobs' outputs."""
+    for module in (counting, preparation):
+        monkeypatch.setattr(module, "scratch_path", lambda spark, name: f"{tmp_path}/{name}")
+    return tmp_path
+
+
 @pytest.mark.parametrize(
     "file_format, query",
     [
@@ -25,7 +35,7 @@ def uploads(folder):
         ("json-line", preparation.prepare_json_line_logs),
     ],
 )
-def test_prepared_events(spark, folder, uploads, file_format, query):
+def test_prepared_events(spark, folder, uploads, outputs, file_format, query):
     expected = [
         (file.upload_id, *event)
         for file in uploads.files
@@ -34,6 +44,7 @@ def test_prepared_events(spark, folder, uploads, file_format, query):
     ]
     assert len(expected) > 100
     assert_same_rows(query(spark, folder), expected)
+    assert avro_layout(outputs / "prepared/events") == EVENT_LAYOUT
 
 
 def test_verdicts(spark, folder, uploads):
@@ -51,7 +62,7 @@ def test_resolved_keys(spark, folder, uploads):
     assert_same_rows(preparation.resolve_log_fields(spark, folder), expected)
 
 
-def test_one_time_salts_keep_listeners_apart_only_between_files(spark, folder, uploads):
+def test_one_time_salts_keep_listeners_apart_only_between_files(spark, folder, uploads, outputs):
     expected = {
         (file.upload_id, number): event
         for file in uploads.files
@@ -77,6 +88,46 @@ def test_one_time_salts_keep_listeners_apart_only_between_files(spark, folder, u
     assert {len(meaning) for meaning in meanings.values()} == {1}
     assert len(set().union(*meanings.values())) == len(meanings)
     assert hashlib.md5(b"1.2.3.4").hexdigest() not in meanings
+    assert avro_layout(outputs / "prepared/events") == EVENT_LAYOUT
+
+
+def test_every_fault_is_explained(spark, folder, uploads, outputs):
+    expected = [
+        (file.upload_id, number, field, file.source_id, reason)
+        for file in uploads.files
+        for number, field, reason in file.faults
+    ]
+    found = preparation.explain_refused_uploads(spark, folder).collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert all(row.message and not re.search(r"\d\.\d+\.\d", row.message) for row in found)
+    reports = {path.name for path in (outputs / "explained/faults").glob("source_id=*")}
+    assert reports == {f"source_id={row.source_id}" for row in found}
+
+
+def test_suggested_mappings_equal_the_hosts_own(spark, sample_folder, outputs):
+    uploads = uploads_in(sample_folder)
+    keys = {(file.source_id, key) for file in uploads.files for key in file.keys}
+    expected = [(*key, uploads.field(None, key[1]), uploads.field(*key)) for key in keys]
+    assert_same_rows(preparation.suggest_field_mappings(spark, sample_folder), expected)
+
+    proposed = spark.read.parquet(f"{outputs}/proposed/mappings")
+    resolved = resolve_keys(read_table(spark, sample_folder, "log_uploads"), proposed)
+    assert_same_rows(resolved.drop("snake_key", "uploads"), [(*x[:2], x[3]) for x in expected])
+
+
+def test_combined_downloads(spark, folder, uploads, outputs):
+    counted = defaultdict(list)
+    for source_id, files in uploads.by_source().items():
+        for key, time in uploads.downloads(files).items():
+            counted[key].append((time, source_id))
+    expected = []
+    for (address, agent, episode, _), records in counted.items():
+        time, source_id = min(records)
+        download_id = hashlib.md5(f"{address}^{agent}^{episode}".encode()).hexdigest()
+        record = download_id, address, agent, time.isoformat() + "+00:00", episode
+        expected.append((*record, uploads.label(agent), source_id, len(records)))
+    assert_same_rows(counting.combine_download_files(spark, folder), expected)
+    assert avro_layout(outputs / "hosts/sources/source_id=1") == DOWNLOAD_LAYOUT
 
 
 def test_ledger(spark, folder, uploads):
