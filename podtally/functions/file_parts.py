@@ -62,7 +62,8 @@ def read_part(file_format: str | None, part: FilePart) -> Iterator[Record | Faul
     else:
         system, path = locate(part.file_name)
         compression = COMPRESSIONS.get(path.rpartition(".")[2].lower())
-        with io.BufferedReader(system.open_input_stream(path, compression), _BUFFER_BYTES) as stream:
+        unpacked = system.open_input_stream(path, compression)
+        with io.BufferedReader(unpacked, _BUFFER_BYTES) as stream:
             try:
                 _skip_byte_order_mark(stream)
                 yield from read_records(file_format, stream)

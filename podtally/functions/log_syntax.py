@@ -17,7 +17,7 @@ LOG_FORMATS = ("csv", "json", "json-line")
 # A quote that is never closed would otherwise gather the rest of its file into one cell.
 _LONGEST_CELL = 64 * 1024 * 1024
 _READ_CHARS = 1 << 20
-# No JSON word, escape or exponent is longer, so a fault further from the buffer's end is a real one.
+# No JSON word, escape or exponent is longer, so a fault further from the buffer's end is real.
 _LOOKAHEAD = 16
 _SPACE = re.compile(r"[ \t\n\r]*")
 
@@ -70,7 +70,8 @@ def _csv_records(text: io.TextIOBase) -> Iterator[Record | Fault]:
             header, read_lines = header or tuple(cells), reader.line_num
             yield Record(position, header, cells if position else ())
     except csv.Error as error:
-        why = str(error).replace("unexpected end of data", "a quote is never closed").split(" - ")[0]
+        why = str(error).partition(" - ")[0]
+        why = why.replace("unexpected end of data", "a quote is never closed")
         yield Fault(0, "bad_csv", f"Lines {read_lines + 1} to {reader.line_num}: {why}.")
 
 

@@ -27,7 +27,8 @@ def combine_downloads(
 
     Of the records of one listener, episode and window the earliest stays, and of equally early ones
     that of the lowest source. Writes ``downloads/`` and the four reports to ``output``, in place of
-    an earlier run's. Returns the records with their ``source_id`` and how many ``sources`` had them.
+    an earlier run's. Returns the records with their ``source_id`` and how many ``sources`` had
+    them.
     """
     no_records = spark.read.schema(f"{DOWNLOAD_SCHEMA.toDDL()}, source_id long").parquet()
     own_records = (

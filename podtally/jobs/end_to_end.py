@@ -92,7 +92,7 @@ def count_by_source(
     salt: str | None = None,
     record_format: str = "avro",
 ) -> tuple[dict[int, str], DataFrame]:
-    """:func:`report_by_source` without the reports. Returns each source's folder, and the records."""
+    """:func:`report_by_source` without reports. Returns each source's folder, and the records."""
     spark = uploads.sparkSession
     # A listener must look the same in all of a source's files, so the run shares one salt.
     events = prepare_logs(

@@ -57,7 +57,7 @@ def export_by_show(events: DataFrame, catalog: DataFrame, output: str) -> ShowEx
 
 
 def read_export(spark: SparkSession, export: str) -> DataFrame:
-    """The events in the files that :func:`export_by_show` wrote, with their folder's ``show_id``."""
+    """The events that :func:`export_by_show` wrote, with their folder's ``show_id``."""
     folder = f"{export}/shows"
     if not Location(spark, folder).has_files():
         return spark.read.schema(f"show_id long, {EVENT_COLUMNS}").parquet()
@@ -75,8 +75,8 @@ def recount_export(
 ) -> Recount:
     """Recount all shows from an export's files alone, and set the host's own count beside it.
 
-    Writes ``<output>/recount`` and ``<output>/differing_shows``. A line that one side lacks counts 0
-    there, so a show whose files are gone differs by all its downloads.
+    Writes ``<output>/recount`` and ``<output>/differing_shows``. A line that one side lacks counts
+    0 there, so a show whose files are gone differs by all its downloads.
     """
     spark = events.sparkSession
     exported = read_export(spark, export)

@@ -50,7 +50,7 @@ class PreparedLogs:
     faults: DataFrame | None = None
 
     def traced_events(self) -> DataFrame:
-        """The written events with the ``upload_id`` and ``record_no`` that ``origins`` has for them."""
+        """The written events with the ``upload_id`` and ``record_no`` from ``origins``."""
         distinct = self.events.distinct().withColumn("event_digest", _event_digest())
         return join_skewed(self.origins, distinct, ["event_digest"]).drop("event_digest")
 
@@ -95,8 +95,8 @@ def prepare_logs(
         by_record: refuse only malformed files. Bad records are left out and listed in ``faults``.
         by_source: give each source's events a folder of their own.
         with_manifest: write ``manifest``, with the verdict and the events' extent for every file.
-        with_origins: write ``origins``, which leads from each event to its upload and record. It goes
-            by a digest of the event, so it stays right when event files are merged or split.
+        with_origins: write ``origins``, which leads from each event to its upload and record.
+            It goes by a digest of the event, so it stays right when files are merged or split.
     """
     if isinstance(logs, str):
         logs = in_parts(list_log_files(spark, logs, log_format))
@@ -126,7 +126,8 @@ def prepare_logs(
         EVENT_FILES.write(events, path, record_format, folder_by=folders)
         if by_source and events.isEmpty():
             EVENT_FILES.write(events, f"{path}/source_id=0", record_format)
-    return PreparedLogs(EVENT_FILES.read(spark, path, record_format, keep=folders), refused, **tables)
+    written = EVENT_FILES.read(spark, path, record_format, keep=folders)
+    return PreparedLogs(written, refused, **tables)
 
 
 def explain_refusals(
@@ -208,7 +209,8 @@ def _manifest(verdicts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _event_digest() -> Column:
-    return F.unhex(F.md5(F.to_json(F.array(*[F.col(name).cast("string") for name in EVENT_FIELDS]))))
+    fields = F.array(*[F.col(name).cast("string") for name in EVENT_FIELDS])
+    return F.unhex(F.md5(F.to_json(fields)))
 
 
 def _fail_on_any(problems: DataFrame, message: str) -> None:

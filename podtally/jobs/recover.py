@@ -26,8 +26,8 @@ def replay_rejected(
     Returns each row's ``cells`` as quarantined and the ``faults`` that remain. A recovered row also
     has its seven event fields, and ``adds_download`` if the stored events had none for it.
 
-    The outcome is first written to a journal inside the event folder, and then applied in steps that
-    can be repeated. A run that finds a pending journal finishes that one instead.
+    The outcome is first written to a journal inside the event folder, and then applied in steps
+    that can be repeated. A run that finds a pending journal finishes that one instead.
     """
     events = Location(spark, output_path(spark, output, "events"))
     rejected = output_path(spark, output, "rejected")

@@ -67,8 +67,8 @@ def suggest_fields(uploads: DataFrame) -> DataFrame:
 def propose_mappings(uploads: DataFrame, output: str) -> DataFrame:
     """Write each source's ``mappings`` to ``<output>/mappings``, and return the suggestions.
 
-    The preparing jobs take that table as it is. It lists only the keys whose built-in field is wrong
-    or absent, and maps a misleading key to ``extra``.
+    The preparing jobs take that table as it is. It lists only the keys whose built-in field is
+    wrong or absent, and maps a misleading key to ``extra``.
     """
     suggestions = checkpointed(suggest_fields(uploads))
     entry = F.struct("raw_key", F.coalesce("suggested_field", F.lit("extra")).alias("target_field"))

@@ -65,10 +65,10 @@ def score_downloads(
 ) -> DataFrame:
     """One row per download of a raw log, with a ``fraud_score`` from 0 to 1 and its ``signs``.
 
-    The score needs a sign of coordination, and the other signs then raise it. A gateway or an office
-    has many downloads too, but from one address and of many episodes. A release draws a crowd too,
-    but from many networks and with many agents.
-    Addresses and networks appear only in encoded form.
+    The score needs a sign of coordination, and the other signs then raise it. A gateway or an
+    office has many downloads too, but from one address and of many episodes. A release draws a
+    crowd too, but from many networks and with many agents. Addresses and networks appear only in
+    encoded form.
     """
     encode_with = shared_salt(requests.sparkSession, salt)
     downloads = staged(

@@ -206,7 +206,7 @@ def without_bots(events: DataFrame, rules: Players) -> DataFrame:
 
 
 def _in_chunks(terms: list[str], join: Callable[[list[str]], str]) -> list[Column]:
-    """SQL terms joined chunk by chunk. Inside a lambda, a chunk adds nothing to the generated code."""
+    """SQL terms joined chunk by chunk. Inside a lambda, a chunk adds no generated code."""
     chunks = [join(terms[at : at + _CHUNK_RULES]) for at in range(0, len(terms), _CHUNK_RULES)]
     later = [f"transform(array(0), unused -> {chunk})[0]" for chunk in chunks[1:]]
     return list(map(F.expr, [*chunks[:1], *later]))

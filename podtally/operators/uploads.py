@@ -26,6 +26,10 @@ from podtally.sources.tables import write_table
 Mappings = Mapping[str, str] | DataFrame | None
 
 _MAPPINGS_TYPE = "array<struct<raw_key: string, target_field: string>>"
+_JUDGEMENT = (
+    *("upload_id", "source_id", "record_no", "listed"),
+    *("syntax_fault", "problem", "missing_bits", "fault_bits"),
+)
 _EXPECTED_VALUES = {
     "ip": "text that is not empty",
     "timestamp": "a time like 2024-02-05T07:00:00Z",
@@ -83,9 +87,7 @@ def list_faults(records: DataFrame) -> DataFrame:
     A fault of a whole file hides those of its records, and broken syntax hides bad values. No row
     holds anything from the file itself.
     """
-    faulty = records.where(F.isnotnull("record_no") & is_rejected()).select(
-        "upload_id", "source_id", "record_no", "syntax_fault", "problem", "missing_bits", "fault_bits"
-    )
+    faulty = records.where(F.isnotnull("record_no") & is_rejected()).select(*_JUDGEMENT)
     gravity = F.expr("int(syntax_fault IS NOT NULL) + int(record_no = 0)")
     faulty = staged(faulty.withColumn("gravity", gravity), "faults")
     gravest = faulty.groupBy("upload_id").agg(F.max("gravity").alias("gravity"))
@@ -128,10 +130,8 @@ def screen_uploads(
     if not salt:
         salt_column = F.concat_ws("|", salt_column, "upload_id")
     checked = _checked_records(_with_mappings(uploads, mappings), datacenters, keep)
-    judged = ["upload_id", "source_id", *keep, "record_no", "listed", "fault_bits"]
-    judged += ["syntax_fault", "problem", "missing_bits"]
     with work_folder(uploads.sparkSession, "records") as work:
-        records = write_table(anonymise(checked, salt_column, *judged), work.path)
+        records = write_table(anonymise(checked, salt_column, *_JUDGEMENT, *keep), work.path)
         yield ScreenedUploads(records, _verdicts(records, keep))
 
 

@@ -1,5 +1,6 @@
 """The raw log files below a path, as rows that tell tasks what to read."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +22,15 @@ def list_log_files(spark: SparkSession, path: str, log_format: str | None = None
     """Every file below a file, folder or glob, whatever its name and size.
 
     Each has its ``file_name``, ``file_bytes`` and ``file_format``. Without a ``log_format`` the
-    extension decides, in any case, ``.jsonl`` and ``.ndjson`` meaning ``json-line``. ``upload_id`` is
-    a hash of the name. A subfolder whose name is a number gives its files that ``source_id``; other
-    files have 0. Folders are listed by tasks, and only once.
+    extension decides, in any case, ``.jsonl`` and ``.ndjson`` meaning ``json-line``. ``upload_id``
+    is a hash of the name. A subfolder whose name is a number gives its files that ``source_id``;
+    other files have 0. Folders are listed by tasks, and only once.
     """
     roots = Location(spark, path).matches()
     if not roots:
         raise PodtallyError(f"There is nothing at {path}.")
-    entries = spark.range(1).select(F.explode(F.split(F.lit("\0".join(roots)), "\0")).alias("root"))
-    entries = entries.select("root", F.col("root").alias("file_name"), F.lit(None).alias("file_bytes"))
+    entries = spark.createDataFrame(pa.table({"root": roots}))
+    entries = entries.selectExpr("root", "root AS file_name", "bigint(NULL) AS file_bytes")
     for recursive in (False, True):
         entries = expand_rows(
             entries.repartition(spark.sparkContext.defaultParallelism, "file_name"),
@@ -37,7 +38,7 @@ def list_log_files(spark: SparkSession, path: str, log_format: str | None = None
             "file_name string, file_bytes long",
             lambda uri, size, deep: list_entries(uri, deep) if size is None else [(uri, size)],
             "file_name",
-            F.col("file_bytes").cast("long"),
+            "file_bytes",
             F.lit(recursive),
         )
     subfolder = F.regexp_extract(F.substr("file_name", F.length("root") + 1), r"^/(-?\d+)/", 1)
@@ -81,7 +82,8 @@ def in_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
             {"end": F.col("start") + part_bytes, "first_record": lines_so_far - F.col("lines") + 1}
         )
         parts = parts.unionByName(numbered.drop("lines"))
-    return parts.select(*files.columns, F.struct(*FilePart._fields).alias("part")).repartition(tasks)
+    part = F.struct(*FilePart._fields).alias("part")
+    return parts.select(*files.columns, part).repartition(tasks)
 
 
 def checked_format(log_format: str) -> str:

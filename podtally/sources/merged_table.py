@@ -50,8 +50,8 @@ class MergedTable:
 
     ``combine`` names an aggregate for every value column, such as ``F.sum`` or ``F.min``; the other
     columns are the key. A batch writes only its own rows. When a day has ``fan_in`` deltas of one
-    level, they are folded into one of the next, so a row is rewritten a logarithmic number of times.
-    Files are sorted by ``cluster_by``, so that a filter on it skips most of them.
+    level, they are folded into one of the next, so a row is rewritten a logarithmic number of
+    times. Files are sorted by ``cluster_by``, so that a filter on it skips most of them.
 
     Rows always go to a folder that is not in use, and count once the manifest is replaced in one
     step. A stop leaves at most an unused folder, and a reader sees a batch whole or not at all.
@@ -78,9 +78,9 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The folded rows; none before the first batch."""
-        manifest = self._manifest()
-        deltas = self._scan(manifest.slots)
-        return self._fold(deltas) if any(len(own) > 1 for own in manifest.slots.values()) else deltas
+        slots = self._manifest().slots
+        deltas = self._scan(slots)
+        return self._fold(deltas) if any(len(own) > 1 for own in slots.values()) else deltas
 
     def deltas(self, days: Collection[str] | None = None) -> DataFrame:
         """The stored rows of some ISO days, or of all, in which a key may come more than once."""

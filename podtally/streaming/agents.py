@@ -77,7 +77,8 @@ class LookbackStream(StreamJob):
         cells = new.select("encoded_ip", F.explode(F.sequence(cell - 1, last_cell)).alias("cell"))
 
         ends = (F.col("cell") * self._lookback + shift for shift in (0, self._lookback - 1))
-        touched = cells.select(F.explode(F.sequence(*(F.floor(x / HOUR) for x in ends))).alias("hour"))
+        spanned = F.sequence(*(F.floor(end / HOUR) for end in ends))
+        touched = cells.select(F.explode(spanned).alias("hour"))
         day = utc_day(F.timestamp_seconds(F.col("hour") * HOUR)).cast("string")
         hours, days = touched.agg(F.collect_set("hour"), F.collect_set(day)).first()
         stored = self._seen.deltas(set(days)).where(_within_hours(sorted(hours)))
@@ -130,7 +131,8 @@ class AgentPairStream(StreamJob):
 def _within_hours(hours: Sequence[int]) -> Column:
     """A few ranges of ``unix_time`` that cover some sorted hours and leave out the widest gaps."""
     gaps = sorted(pairwise(hours), key=lambda gap: gap[0] - gap[1])[: _PUSHED_RANGES - 1]
-    ends = sorted([*hours[:1], *(x for gap in gaps if gap[1] > gap[0] + 1 for x in gap), *hours[-1:]])
+    inner_ends = (hour for gap in gaps if gap[1] > gap[0] + 1 for hour in gap)
+    ends = sorted([*hours[:1], *inner_ends, *hours[-1:]])
     ranges = [
         F.col("unix_time").between(first * HOUR, (last + 1) * HOUR - 1)
         for first, last in zip(ends[::2], ends[1::2])

@@ -37,8 +37,8 @@ def replay(
     """Feed all rows, unchanged, to a streaming job as arriving files, and return its result.
 
     The job is stopped after each batch and restarted from its checkpoints for the next. Those stay
-    in its folder, so it can go on with a live feed. In that case leave ``end_feed`` off, which would
-    close the last windows.
+    in its folder, so it can go on with a live feed. In that case leave ``end_feed`` off, which
+    would close the last windows.
     """
     spark = rows.sparkSession
     with work_folder(spark, "replay") as work:

@@ -30,7 +30,9 @@ EVENT_LAYOUT = [
     ("byte_range_start", ["int", "null"]),
     ("byte_range_end", ["int", "null"]),
 ]
-DOWNLOAD_LAYOUT = [(x, "string") for x in "id encoded_ip user_agent timestamp episode_id app".split()]
+DOWNLOAD_LAYOUT = [
+    (x, "string") for x in "id encoded_ip user_agent timestamp episode_id app".split()
+]
 
 _TEXT, _INT, _LONG, _TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us")
 _RULE_TYPES = dict(

@@ -274,7 +274,8 @@ def test_export_has_one_folder_per_show(spark, out):
 def test_recount_sees_what_an_export_lacks(spark, rules, out):
     requests = [event(episode_id=name, encoded_ip=ip) for name in "abcx" for ip in ("home", "work")]
     catalog = [{"episode_id": name, "show_id": show} for show, name in enumerate("abc")]
-    events, catalog = frame(spark, "request_events", requests), frame(spark, "episode_catalog", catalog)
+    events = frame(spark, "request_events", requests)
+    catalog = frame(spark, "episode_catalog", catalog)
 
     def differing_shows():
         return rows(recount_export(out, events, catalog, out, rules, offset=1_800).differing_shows)
@@ -289,7 +290,9 @@ def test_recount_sees_what_an_export_lacks(spark, rules, out):
 def test_shared_downloads_are_combined_once(spark, tmp_path, out):
     def write(name, *times):
         records = [("id", "home", "Tuner/1", f"2024-02-{x}+00:00", "one.mp3", name) for x in times]
-        DOWNLOAD_FILES.write(spark.createDataFrame(records, DOWNLOAD_FILES.schema), f"{tmp_path}/{name}")
+        DOWNLOAD_FILES.write(
+            spark.createDataFrame(records, DOWNLOAD_FILES.schema), f"{tmp_path}/{name}"
+        )
 
     write("a", "05T10:00:00.500000", "06T09:00:00")
     write("b1", "05T10:00:00", "06T09:00:00", "07T00:00:00")
@@ -315,7 +318,9 @@ def test_shared_downloads_are_combined_once(spark, tmp_path, out):
     ],
     ids=["before the journal", "before the quarantine", "before the end"],
 )
-def test_rejected_rows_are_recovered_once(spark, datacenters, rules, tmp_path, out, owner, step, when):
+def test_rejected_rows_are_recovered_once(
+    spark, datacenters, rules, tmp_path, out, owner, step, when
+):
     unix = GOOD.replace("2024-02-05T01:30:00.123456789+01:00", "1707093000.123456789")
     log = log_rows(spark, tmp_path, GOOD, BAD, unix, *[unix.replace("one.mp3", "two.mp3")] * 2)
     options = {"mappings": MAPPINGS, "salt": "pepper"}
@@ -335,9 +340,13 @@ def test_rejected_rows_are_recovered_once(spark, datacenters, rules, tmp_path, o
 def test_quick_start_runs_as_given(spark, out, capsys, monkeypatch):
     root = Path(__file__).parents[1]
     monkeypatch.setenv(SALT_VARIABLE, "pepper")
-    for command in re.findall(r"python -m podtally (.*examples/.*)", (root / "README.md").read_text()):
-        main(shlex.split(command.replace(" examples/", f" {root}/examples/").replace(" out", f" {out}")))
-    assert capsys.readouterr().out.splitlines() == ["Events: 8, files: 2, refused: 0", "Downloads: 4"]
+    readme = (root / "README.md").read_text()
+    for command in re.findall(r"python -m podtally (.*examples/.*)", readme):
+        located = command.replace(" examples/", f" {root}/examples/").replace(" out", f" {out}")
+        main(shlex.split(located))
+    assert capsys.readouterr().out.splitlines() == [
+        "Events: 8, files: 2, refused: 0", "Downloads: 4"
+    ]
     assert Path(out, "apps.csv").read_text() == "ExampleCast,2\nSampleFM,1\nphone.android,1\n"
 
 

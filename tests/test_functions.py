@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from podtally.functions import log_text
-from podtally.functions.addresses import encode_address, ipv4_number, ipv4_text, network, shared_salt
+from podtally.functions.addresses import (
+    encode_address,
+    ipv4_number,
+    ipv4_text,
+    network,
+    shared_salt,
+)
 from podtally.functions.log_syntax import read_records
 from podtally.functions.text import parse_int32, trimmed
 from podtally.functions.times import format_time, parse_time, utc_day, window_start

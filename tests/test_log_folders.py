@@ -140,7 +140,9 @@ def test_large_files_are_judged_like_small_ones(spark, datacenters, tmp_path, ou
     assert prepared.events.distinct().count() == 1
 
 
-JSON_PIECES = [*'[]{},:" \n', '{"a":', '"é\\u00e9\\""', "-12.5e+3", "true", "null", "NaN", "{}", "},"]
+JSON_PIECES = [
+    *'[]{},:" \n', '{"a":', '"é\\u00e9\\""', "-12.5e+3", "true", "null", "NaN", "{}", "},"
+]
 
 
 @given(st.lists(st.sampled_from(JSON_PIECES), max_size=14), st.booleans(), st.integers(1, 9))

@@ -170,7 +170,9 @@ def test_live_batches_follow_a_replay(spark, rules, tmp_path, name):
     replay(job, frame(spark, "request_events", past), "delivered_at", batches=2, end_feed=False)
     job.end_feed()
     at_once = EVENT_JOBS[name](spark, f"{tmp_path}/at-once", rules)
-    expected = replay(at_once, frame(spark, "request_events", past + live), "delivered_at", batches=1)
+    expected = replay(
+        at_once, frame(spark, "request_events", past + live), "delivered_at", batches=1
+    )
     assert Feed(job).deliver(*live) == rows(expected)
 
 
@@ -183,9 +185,12 @@ def test_other_checkpoints_are_refused(spark, out):
 
 
 @pytest.mark.parametrize(
-    "name, new_rows, changes", [("downloads", 2, 2), ("totals", 1, 4), ("look-back", 1, 3), ("pairs", 2, 3)]
+    "name, new_rows, changes",
+    [("downloads", 2, 2), ("totals", 1, 4), ("look-back", 1, 3), ("pairs", 2, 3)],
 )
-def test_a_batch_writes_only_its_changes_after_a_long_history(spark, rules, out, name, new_rows, changes):
+def test_a_batch_writes_only_its_changes_after_a_long_history(
+    spark, rules, out, name, new_rows, changes
+):
     feed = Feed(EVENT_JOBS[name](spark, out, rules))
     history = feed.deliver(*visits(range(1_000)))
     before = files_under(out)
