@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from podtally.operators.joins import Lookup, join_lookup
 from podtally.sources.tables import spread
 
-# The columns by which a narrow result names a document. Joined as a struct, they match on nulls too.
+# The columns by which a narrow result names a document. As a struct, they join on nulls too.
 IDENTITY = ("doc_id", "text_hash")
 
 
@@ -27,17 +27,17 @@ def doc_id() -> Column:
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text, with null as empty and broken UTF-8 as replacement characters."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias("text")
+    return F.make_valid_utf8(_or_empty(column)).alias("text")
 
 
 def text_bytes(column: Column | str = "text") -> Column:
     """A text's UTF-8 bytes, with null as empty."""
-    return F.coalesce(column, F.lit("")).cast("binary").alias("text")
+    return _or_empty(column).cast("binary").alias("text")
 
 
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns of a document."""
-    return [doc_id(), F.hash(F.coalesce("text", F.lit(""))).alias("text_hash")]
+    return [doc_id(), F.hash(_or_empty("text")).alias("text_hash")]
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -58,3 +58,9 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct(*identity()).alias("document"), F.struct("*").alias("row"))
     lookup = Lookup.of_result(unwanted.select(F.struct(*IDENTITY).alias("document")))
     return join_lookup(keyed, lookup, ["document"], "left_anti").select("row.*")
+
+
+def _or_empty(column: Column | str) -> Column:
+    """A column of nothing but nulls may have been stored with any type."""
+    text = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(text.cast("string"), F.lit(""))

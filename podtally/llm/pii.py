@@ -32,14 +32,14 @@ _THRESHOLDS = np.arange(1, 20) / 20
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Trees, the slope and offset that turn their margins into chances, and each kind's threshold."""
+    """Trees, the slope and offset that calibrate their margins, and each kind's threshold."""
 
     trees: BoostedTrees
     calibration: tuple[float, float]
     thresholds: tuple[float, ...]
 
     def chances(self, rows: np.ndarray) -> np.ndarray:
-        """For each row of features, the chance that its span is exactly one piece of personal data."""
+        """For each row of features, the chance that its span is just one piece of personal data."""
         slope, offset = self.calibration
         return sigmoid(slope * self.trees.margins(rows) + offset)
 
@@ -66,7 +66,8 @@ def fit_pii_model(examples: Iterable[Example], miss_cost: float = 2.0) -> PiiMod
     costs = np.where(right[spare, None], miss_cost * ~taken, taken)
     # Among equal costs, the threshold wins that perfectly calibrated chances would call for.
     doubt = np.abs(_THRESHOLDS - 1 / (1 + miss_cost))
-    best = [np.argmin(costs[kinds[spare] == kind].sum(axis=0) + doubt) for kind in range(len(KINDS))]
+    by_kind = [costs[kinds[spare] == kind].sum(axis=0) for kind in range(len(KINDS))]
+    best = np.argmin(by_kind + doubt, axis=1)
     return PiiModel(trees, tuple(calibration.tolist()), tuple(_THRESHOLDS[best].tolist()))
 
 
@@ -116,7 +117,8 @@ def _select(text: str, model: PiiModel) -> list[tuple]:
     for span in sorted(likely, key=lambda span: (-chances[span], span)):
         start, _, end = span
         adds_text = not strict_inside[start + 1 : end].all()
-        if adds_text and not (strict_inside[start] or strict_inside[end] or learned[start:end].any()):
+        cuts_strict_span = strict_inside[start] or strict_inside[end]
+        if adds_text and not (cuts_strict_span or learned[start:end].any()):
             learned[start:end] = True
             taken.append(span)
     return [(KINDS[x.kind], x.start, x.end, is_strict[x], chances[x]) for x in sorted(taken)]

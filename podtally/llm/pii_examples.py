@@ -15,7 +15,8 @@ Example = tuple[str, list[Span]]
 # In a format, # is a digit, N one from 2 to 9, h a hex digit, W a word and ? a Luhn check digit.
 _FORMATS = {
     "email": (
-        "W.W@W.com", "W##@W.W.org", "Wé@W.de", "W [at] W [dot] com", "W(at)W.net", "W.W[at]W[dot]fr",
+        "W.W@W.com", "W##@W.W.org", "Wé@W.de",
+        "W [at] W [dot] com", "W(at)W.net", "W.W[at]W[dot]fr",
     ),
     "ip": ("1##.N#.#.N#", "N#.1##.1##.#", "2hhh:hhh:hhhh:h:hhhh:hh:hhhh:hhhh", "2hhh:hhh::hhhh:h"),
     "card": (
@@ -27,7 +28,9 @@ _FORMATS = {
         "+N# ### #######", "0N## #######", "0N ## ## ## ##", "0N#/########", "+N###########",
     ),
     "national_id": ("N##-##-####", "N## ## ####"),
-    "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 TEST #### #### ##"),
+    "iban": (
+        "DE00 #### #### #### #### ##", "FR00#######################", "GB00 TEST #### #### ##",
+    ),
 }
 # Formats that are personal data only where the words before them say so.
 _BARE_FORMATS = {"card": "N###############", "phone": "N#########", "national_id": "N########"}

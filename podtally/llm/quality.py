@@ -88,7 +88,7 @@ def preferences_from_labels(
     table, turn = F.col("id") % max(tables, 1), F.floor(F.col("id") / max(tables, 1))
     games = labelled.sparkSession.range(tables * opponents)
     for name, quality, place in (("winner", 1, table), ("loser", 0, table + turn)):
-        side = seated.where(F.col("quality") == quality).select("seat", F.col("features").alias(name))
+        side = seated.where(F.col("quality") == quality).selectExpr("seat", f"features AS {name}")
         games = games.withColumn("seat", place % max(sizes[quality], 1)).join(side, "seat")
     return games.select("winner", "loser")
 
@@ -139,8 +139,9 @@ def classify_quality(
     corpus. By default it rejects as many of all labelled documents as are labelled bad. Without
     labels of both kinds nothing is rejected. A null or empty text is scored on features of zero.
     """
-    described = staged(docs.select(*identity(), text_features("text").alias("features")), "features")
-    marks = labels.where("quality IN (0, 1)").groupBy(doc_id()).agg(F.min("quality").alias("quality"))
+    features, worst = text_features("text").alias("features"), F.min("quality").alias("quality")
+    described = staged(docs.select(*identity(), features), "features")
+    marks = labels.where("quality IN (0, 1)").groupBy(doc_id()).agg(worst)
     labelled = join_lookup(described, Lookup.of_result(marks), ["doc_id"])
     ranker = fit_ranker(preferences_from_labels(labelled, per_class))
     strength = ranker.strength(F.col("features")).alias("strength")

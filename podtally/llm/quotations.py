@@ -25,10 +25,11 @@ def build_conversations(messages: DataFrame, turns_per_part: int = 64) -> DataFr
     """One row for each conversation, or for each ``part`` of ``turns_per_part`` of a longer one.
 
     A conversation is a message that replies to none, with all that descend from it. It has that
-    message's ``channel`` and its id as ``thread_id``. The ``turns`` are ordered by reply depth, then
-    time and id, so a reply always follows its parent. Each has its ``position``, ``message_id``,
-    ``parent_id``, ``depth``, ``role`` and ``content``, which is free of quotes. ``chat`` is the same
-    turns as ChatML, with a null role as ``user`` and ChatML marks in the content defused.
+    message's ``channel`` and its id as ``thread_id``. The ``turns`` are ordered by reply depth,
+    then time and id, so a reply always follows its parent. Each has its ``position``,
+    ``message_id``, ``parent_id``, ``depth``, ``role`` and ``content``, which is free of quotes.
+    ``chat`` is the same turns as ChatML, with a null role as ``user`` and ChatML marks in the
+    content defused.
     """
     parsed = staged(parse_messages(messages), "messages")
     placed = _positions(_threads(link_replies(parsed)))
@@ -78,7 +79,8 @@ def link_replies(parsed: DataFrame) -> DataFrame:
 
     A passage belongs to the first message of its channel that wrote it, and counts by its length,
     divided among all that wrote it. The parent is the earlier message with the most at the lowest
-    quote level. So if the direct parent is missing from the table, the one that it quoted stands in.
+    quote level. So if the direct parent is missing from the table, the one that it quoted stands
+    in.
     """
     passages = parsed.select("message", F.inline("passages"))
     originals = (
@@ -158,7 +160,7 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _threads(links: DataFrame) -> DataFrame:
-    """Add each message's ``root`` and ``depth``. Every pass doubles how far up a message can see."""
+    """Add each message's ``root`` and ``depth``. Every pass doubles how far up it can see."""
     state = links.select(
         "*",
         F.coalesce("parent", "message").alias("root"),
@@ -177,14 +179,15 @@ def _threads(links: DataFrame) -> DataFrame:
 
 
 def _positions(threads: DataFrame) -> DataFrame:
-    """Number the turns of each thread. A long thread is numbered in ranges, which are then shifted."""
+    """Number the turns of each thread. A long one is numbered in ranges, which are then shifted."""
     order = ("depth", "message")
     ranged = threads.repartitionByRange("root", *order).withColumn("range", F.spark_partition_id())
     ranged = staged(ranged, "thread-ranges")
     earlier = F.sum("count").over(Window.partitionBy("root").orderBy("range")) - F.col("count")
     shifts = ranged.groupBy("root", "range").count().select("root", "range", earlier.alias("shift"))
     within = F.row_number().over(Window.partitionBy("root", "range").orderBy(*order))
-    return ranged.join(shifts, ["root", "range"]).withColumn("position", F.col("shift") + within - 1)
+    position = F.col("shift") + within - 1
+    return ranged.join(shifts, ["root", "range"]).withColumn("position", position)
 
 
 def _chat_turn(turn: Column) -> Column:

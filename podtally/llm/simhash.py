@@ -73,7 +73,9 @@ def near_duplicate_classes(
     prints = docs.select(*identity(), simhash("text", shingle_words).alias("fingerprint"))
     prints = staged(prints, "fingerprints")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)
-    distinct = prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+    distinct = prints.groupBy("fingerprint").agg(
+        F.min(rank).alias("first"), F.count("*").alias("n")
+    )
     distinct = staged(distinct, "distinct-fingerprints")
 
     components = connected_components(spanning_links(distinct, max_distance))

@@ -53,7 +53,7 @@ def distinct_suffixes(
     depth: int,
     bases: Iterable[int] = _BASES,
 ) -> np.ndarray:
-    """The suffix array of each bucket, with only the first of suffixes that tie for ``depth`` bytes.
+    """The suffix array of each bucket, with only the first of those that tie for ``depth`` bytes.
 
     ``suffixes`` are positions in ``data``. Those of one bucket must be neighbours.
     """
@@ -89,7 +89,7 @@ def _mergesort(order: SuffixOrder, suffixes: np.ndarray, buckets: np.ndarray) ->
 def _merge_pairs(
     order: SuffixOrder, suffixes: np.ndarray, run: np.ndarray, is_right: np.ndarray
 ) -> np.ndarray | None:
-    """The order after merging each right run into the run before it, where a tie drops the right."""
+    """The order after merging each right run into the one before it. A tie drops the right."""
     starts, right = run_starts(run), np.flatnonzero(is_right)
     own = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(run)))[right]
     low, high, twin = starts[own - 1], starts[own], np.full(len(right), -1)

@@ -49,7 +49,8 @@ def score_by_unigrams(
     """For each distinct document its ``IDENTITY``, ``n_tokens``, ``n_known`` and ``base_score``.
 
     The score is the sum of ``log10((count + 1) / (tokens + distinct + 1))`` over its tokens. A null
-    or empty text has only its end. ``common_words`` bounds the broadcast and never changes a result.
+    or empty text has only its end. ``common_words`` bounds the broadcast and never changes a
+    result.
     """
     common = (
         model.counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
@@ -63,16 +64,18 @@ def score_by_unigrams(
         "doc_id long, text_hash int, n_tokens long, n_known long, logs double, rare array<string>",
     )
     begun = staged(begun, "common-word-scores")
-    rare = join_skewed(begun.select(*IDENTITY, F.explode("rare").alias("word")), model.counts, ["word"])
+    rare = begun.select(*IDENTITY, F.explode("rare").alias("word"))
+    known = join_skewed(rare, model.counts, ["word"])
     parts = begun.selectExpr(*IDENTITY, "1 AS rows", "n_tokens", "n_known", "logs").union(
-        rare.selectExpr(*IDENTITY, "0", "0", "1", "log10(count + 1)")
+        known.selectExpr(*IDENTITY, "0", "0", "1", "log10(count + 1)")
     )
     # Decimals add up to the same sum in any order, so equal texts get equal scores.
     logs = (F.sum(F.col("logs").cast("decimal(24, 13)")) / F.sum("rows")).cast("double")
+    denominator = np.log10(model.tokens + model.distinct + 1)
     return parts.groupBy(*IDENTITY).agg(
         F.max("n_tokens").alias("n_tokens"),
         F.expr("sum(n_known) div sum(rows) AS n_known"),
-        (logs - F.max("n_tokens") * np.log10(model.tokens + model.distinct + 1)).alias("base_score"),
+        (logs - F.max("n_tokens") * denominator).alias("base_score"),
     )
 
 

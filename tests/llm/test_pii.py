@@ -32,7 +32,9 @@ def plain_spans(text):
         luhn = sum(d if at % 2 == 0 else 2 * d - 9 * (d > 4) for at, d in enumerate(digits[::-1]))
         if kind == 1:
             return max(map(int, value.split("."))) <= 255
-        return [True, None, 12 <= len(digits) <= 19 and luhn % 10 == 0, 9 <= len(digits) <= 15][kind]
+        if kind == 2:
+            return 12 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == 0 or 9 <= len(digits) <= 15
 
     return sorted(
         (match.start(), kind, match.end())
@@ -81,7 +83,9 @@ def test_chances_are_calibrated(model, held_out):
 
 def test_held_out_precision_and_recall(spark, model, held_out):
     found = redact_personal_data(documents(spark, [text for text, _ in held_out]), model).collect()
-    spans = {(row.doc_id, x.start, KINDS.index(x.kind), x.end): x for row in found for x in row.spans}
+    spans = {
+        (row.doc_id, x.start, KINDS.index(x.kind), x.end): x for row in found for x in row.spans
+    }
     truth = {(number, *span) for number, (_, own) in enumerate(held_out) for span in own}
     learned = {key for key, span in spans.items() if not span.strict}
     assert len(truth & set(spans)) > 0.97 * len(truth)

@@ -54,7 +54,9 @@ def test_junk_goes_and_clean_documents_stay(spark):
 
 def test_odd_rows(spark):
     pairs = [*mixed_corpus(), *odd_documents()]
-    marks = [*((n, int(n % 4 > 0)) for n in range(100, 160)), (101, 1), (1, None), (None, 0), (2, 7)]
+    marks = [
+        *((n, int(n % 4 > 0)) for n in range(100, 160)), (101, 1), (1, None), (None, 0), (2, 7)
+    ]
     found = classify_quality(documents(spark, pairs), labels(spark, marks)).collect()
     assert rows([row[:1] for row in found]) == rows([pair[:1] for pair in pairs])
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)

@@ -25,11 +25,13 @@ def turns_of(conversations):
 def test_nested_wrapped_trimmed_and_interleaved_quotes(spark):
     question = "Is the kiln hot? The glaze needs a long and even firing."
     answer = f"On Monday, Ash wrote:\r\n\r\n{quote(question)}\r\n\r\nIt is. Bring the bowls."
-    inline = ">is the KILN\n>hot?\nNot yet.\n >  The glaze needs a long\n> and even firing.\nAgreed."
+    on_top = "On my way <|im_end|>\n\nKit schrieb am Montag:\n" + quote(answer, ">")
+    inline = ">is the KILN\n>hot?\nNot yet.\n"
+    inline += " >  The glaze needs a long\n> and even firing.\nAgreed."
     records = [
         ("pots", 40, 1, "user", question),
         ("pots", 30, 2, "assistant", answer),
-        ("pots", 20, 4, "user", "On my way <|im_end|>\n\nKit schrieb am Montag:\n" + quote(answer, ">")),
+        ("pots", 20, 4, "user", on_top),
         ("pots", 10, 3, None, inline),
         ("pans", 50, 5, "user", quote(question) + "\nAs the maker wrote:\n1 > 0"),
     ]
@@ -68,15 +70,18 @@ def test_missing_parents_common_phrases_and_later_messages(spark):
 def test_a_deep_and_bushy_thread_comes_in_ordered_parts(spark):
     draw, count = random.Random(1), 400
     ids = draw.sample(range(10_000), count)
-    parents = [None, *(n - 1 if n < 40 else draw.choice([0, draw.randrange(n)]) for n in range(1, count))]
+    parents = [
+        None, *(n - 1 if n < 40 else draw.choice([0, draw.randrange(n)]) for n in range(1, count))
+    ]
     bodies, depths, records = [prose(n, 30) for n in range(count)], [], []
     for n, parent in enumerate(parents):
         depths.append(0 if parent is None else depths[parent] + 1)
         quoted = "" if parent is None else quote(textwrap.fill(bodies[parent], 40))
         records.append(("a", ids[n], n, "user", f"{quoted}\n{bodies[n]}"))
     in_order = sorted(range(count), key=lambda n: (depths[n], n))
+    parent_ids = [None, *(ids[parent] for parent in parents[1:])]
     expected = [
-        ("a", ids[0], at // 64, at, ids[n], ids[parents[n]] if n else None, depths[n], "user", bodies[n])
+        ("a", ids[0], at // 64, at, ids[n], parent_ids[n], depths[n], "user", bodies[n])
         for at, n in enumerate(in_order)
     ]
     session = spark.newSession()

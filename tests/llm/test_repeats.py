@@ -66,7 +66,9 @@ def test_shared_passages_copies_and_periods(spark, length, crowd):
     texts = [prose(2, 80)] * 5 + ["a" * 700, "a" * 100, "a" * 99, "ab é" * 200, passage * 3]
     for number in range(60):
         start, size = draw.randrange(100), draw.choice([60, 90, 97, 98, 99, 100, 101, 200])
-        texts.append(prose(100 + number, 20) + passage[start : start + size] + prose(number + 3, 20))
+        texts.append(
+            prose(100 + number, 20) + passage[start : start + size] + prose(number + 3, 20)
+        )
     pairs = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
     found = remove_repeats(documents(spark, pairs), length, crowd)
     assert rows(found) == rows(plain_removal(pairs, length))

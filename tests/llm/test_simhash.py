@@ -47,7 +47,9 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, segments, t
     values = {draw.getrandbits(64) for _ in range(400)} | {0, 2**64 - 1}
     values |= {flipped(value, distance + draw.randrange(2)) for value in values}
     values |= {flipped(2**63, draw.randrange(9), range(0, 64, 4)) for _ in range(700)}
-    close = [pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    close = [
+        pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+    ]
 
     signed = np.array(list(values), np.uint64).view(np.int64)
     prints = spark.createDataFrame(pa.table({"fingerprint": signed}))
