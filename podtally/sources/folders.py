@@ -62,12 +62,12 @@ class Location:
         draft = Location(self.spark, f"{self.path}.draft")
         files, path = draft._resolve()
         # A checksum file beside it could not be renamed in the same step.
-        if files.getScheme() == "file":
+        if is_local := files.getUri().getScheme() == "file":
             files = files.getRawFileSystem()
         with closing(files.create(path, True)) as stream:
             stream.write(text.encode())
         # A local rename replaces its target. Other file systems need to be told to.
-        if files.getUri().getScheme() != "file" or not files.rename(path, self._resolve()[1]):
+        if not (is_local and files.rename(path, self._resolve()[1])):
             draft.publish_as(self)
 
     def make_folder(self) -> None:
