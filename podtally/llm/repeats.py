@@ -24,7 +24,8 @@ from podtally.llm.corpus import IDENTITY, identity, text_bytes, with_facts
 from podtally.llm.hashing import GOLDEN, PrefixHashes, scrambled, sliding_minima
 from podtally.llm.suffix_sort import distinct_suffixes
 from podtally.operators.joins import Lookup, join_lookup
-from podtally.sources.scratch import staged
+from podtally.sources.scratch import staged, work_folder
+from podtally.sources.tables import write_table
 
 _DOCUMENT = "doc_id long, text_hash int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -46,7 +47,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 256) -> Data
     and the ``kept`` bytes. A cut may fall inside a character.
     """
     offsets = min(_ANCHOR_OFFSETS, max(1, 2 * length // 3))
-    suspects = staged(_runs_by_document(_shared_runs(docs, length, offsets)), "suspect-runs")
+    suspects = _shared_runs(docs, length, offsets)
     runs = map_batches(
         with_facts(docs, suspects, "inner").select(*IDENTITY, text_bytes(), "runs"),
         partial(_cut_runs, length=length),
@@ -67,7 +68,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 256) -> Data
 
 
 def _pack(start, windows, offset):
-    """A run as one number: its first window, how many it has, and the anchor's place in the first."""
+    """A run as one number: its first window, how many it has, and the first's anchor offset."""
     return start * 65_536 + windows * 256 + offset
 
 
@@ -84,14 +85,17 @@ def _runs_by_document(runs: DataFrame) -> DataFrame:
 
 
 def _shared_runs(docs: DataFrame, length: int, offsets: int) -> DataFrame:
-    """The runs whose anchor occurs more than once."""
+    """For each document, the runs whose anchor occurs more than once."""
     runs = map_batches(
         docs.select(*identity(), text_bytes()),
         partial(_list_runs, length=length, offsets=offsets),
         f"{_DOCUMENT}, run long, anchor long, shared boolean",
     )
-    occurrences = F.count("*").over(Window.partitionBy("anchor"))
-    return runs.withColumn("shared", F.col("shared") | (occurrences > 1)).where("shared")
+    is_shared = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
+    # Where a run goes depends on its batch. Stored first, it goes the same way on a task's retry.
+    with work_folder(docs.sparkSession, "anchors") as work:
+        shared = write_table(runs, work.path).withColumn("shared", is_shared).where("shared")
+        return staged(_runs_by_document(shared), "suspect-runs")
 
 
 def _list_runs(batches: Batches, length: int, offsets: int) -> Iterator[list]:
@@ -109,7 +113,9 @@ def _list_runs(batches: Batches, length: int, offsets: int) -> Iterator[list]:
         owners = batch.select(IDENTITY).take(np.repeat(rows, list(map(len, runs))))
         runs, anchors = np.concatenate(runs), np.concatenate(anchors)
         _, sent, counts = np.unique(anchors, return_index=True, return_counts=True)
-        keys = scrambled(anchors + (runs + (owners["text_hash"].to_numpy() << np.int64(32))).view("u8"))
+        # Copies of one text would still meet without their ids.
+        ids = owners["doc_id"].fill_null(0).to_numpy().view(np.uint64)
+        keys = scrambled(anchors + runs.view(np.uint64) + scrambled(ids))
         shared = np.ones(len(runs), bool)
         keys[sent], shared[sent] = anchors[sent], counts > 1
         yield [*owners.columns, runs, keys.view(np.int64), shared]
