@@ -1,4 +1,4 @@
-"""Reading a SentencePiece model file, and rebuilding its tokenizer in the ``tokenizers`` library."""
+"""Reading a SentencePiece model file, and rebuilding it in the ``tokenizers`` library."""
 
 import struct
 from collections.abc import Iterator
@@ -49,8 +49,11 @@ class PieceModel:
 
     @property
     def splits_at_words(self) -> bool:
-        """Whether no piece reaches from one word into the next."""
-        return not any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)
+        """Whether a text's ids are those of its words, each encoded as a text of its own."""
+        reaches_across = any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)
+        may_add_spaces = bool(self.character_map) and not self.squeeze_spaces
+        marks_first_word = self.dummy_prefix and MARKER in self.pieces
+        return marks_first_word and not (reaches_across or may_add_spaces)
 
     def normalizer(self) -> normalizers.Normalizer:
         """From a text to the marked string that is cut into pieces."""
@@ -66,9 +69,10 @@ class PieceModel:
         """From a marked string to ids, and from ids back to a text."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._merges())
         tokenizer.add_tokens(list(self._scores_of(USER_DEFINED)))
-        steps = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
+        spaces = decoders.Metaspace(MARKER, prepend_scheme="never")
+        steps = [decoders.ByteFallback(), decoders.Fuse(), spaces]
         if self.dummy_prefix:
-            steps.append(decoders.Replace(Regex(r"\A "), ""))
+            steps.append(decoders.Strip(" ", 1, 0))
         tokenizer.decoder = decoders.Sequence(steps)
         return tokenizer
 

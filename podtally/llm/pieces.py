@@ -1,37 +1,35 @@
 """SentencePiece encoding and decoding on the ``tokenizers`` library, checked against the original.
 
-A task encodes each distinct word once and remembers it. That leaves time to encode every such word
+A worker encodes each distinct word once and remembers it. That leaves time to encode every word
 with the ``sentencepiece`` library too, so parity is verified for all text and not for a sample.
 """
 
 import os
-import re
-from array import array
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from podtally.errors import PodtallyError
-from podtally.llm.batches import Batches, map_batches
+from podtally.llm.batches import Batches, flat_bytes, map_batches
 from podtally.llm.corpus import doc_id, whole_text
 from podtally.llm.piece_model import CONTROL, MARKER, UNUSED, PieceModel
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
-_REMEMBERED_WORDS = 500_000
-_ENCODE_WORDS = 2_048
-# Appended to a model file, this protobuf field turns off the character map, prefix and squeezing.
-_WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+_REMEMBERED_BYTES = 12 * 1024 * 1024
+_WORDS_PER_LINE = 64
+_TEXTS_PER_CALL = 128
 
 
 def read_model(spark: SparkSession, path: str | None = None) -> bytes:
-    """A model file from a URI or a path on the driver; by default the one in ``TOKENIZER_DIR``."""
+    """A model file from a URI or a local path; by default the one in ``TOKENIZER_DIR``."""
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise PodtallyError("Give the path of a SentencePiece model, or set TOKENIZER_DIR.")
@@ -54,7 +52,7 @@ def encode(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
-    """``doc_id`` and ``text`` for each row's ``ids``. Null, control and foreign ids give no text."""
+    """``doc_id`` and ``text`` for each row's ``ids``. Null, control and foreign ids give none."""
     ids = F.coalesce(F.array_compact("ids"), F.array()).alias("ids")
     columns = "doc_id long, text string"
     return _map_with_codec(encoded.select(doc_id(), ids), model, threads, _decode, columns)
@@ -66,67 +64,116 @@ class PieceCodec:
     def __init__(self, content: bytes):
         model = PieceModel.parse(content)
         self._normalizer, self._tokenizer = model.normalizer(), model.tokenizer()
-        self._words_of = _WORD.findall if model.splits_at_words else lambda marked: [marked]
-        self._capacity = _REMEMBERED_WORDS if model.splits_at_words else 0
-        self._is_text = ~np.isin(model.types, (CONTROL, UNUSED))
         self._original = SentencePieceProcessor(model_proto=content)
-        self._original_on_words = SentencePieceProcessor(model_proto=content + _WITHOUT_NORMALISER)
-        self._known: dict[str, bytes] = {}
-        self._disputed: set[str] = set()
+        self._splits_at_words = model.splits_at_words
+        self._plain_word = "^[!-~]+$" if model.character_map else f"^[^ {MARKER}]+$"
+        self._starts_word = np.array([piece.startswith(MARKER) for piece in model.pieces])
+        self._is_text = ~np.isin(model.types, (CONTROL, UNUSED))
+        self._words = pa.array([], pa.large_string())
+        self._encodings = self._learn(self._words)
 
-    def encode(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, bool]]:
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Each text's ids, and whether both libraries agree on them."""
-        marked = list(map(self._normalizer.normalize_str, texts))
-        words = list(map(self._words_of, marked))
-        self._learn(set().union(*words))
-        for text, normalised, own in zip(texts, marked, words):
-            if normalised == self._original.normalize(text) and self._disputed.isdisjoint(own):
-                yield np.frombuffer(b"".join(map(self._known.__getitem__, own)), np.int32), True
-            else:
-                yield np.array(self._original.encode(text), np.int32), False
-
-    def decode(self, sequences: Sequence[np.ndarray]) -> list[str]:
+        words, borders = _split_words(texts, self._splits_at_words)
+        numbered = words.dictionary_encode()
+        found = self._look_up(numbered.dictionary).take(numbered.indices)
+        ids = found["ids"].combine_chunks()
+        parity = np.logical_and.reduceat(found["parity"].to_numpy(), borders[:-1])
+        return pa.ListArray.from_arrays(ids.offsets.take(borders), ids.values), parity
+
+    def decode(self, sequences: pa.ListArray) -> Iterator[str]:
         """The text of each sequence of ids."""
-        known = (ids[(ids >= 0) & (ids < len(self._is_text))] for ids in sequences)
-        return self._tokenizer.decode_batch([ids[self._is_text[ids]].tolist() for ids in known])
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self._known) > self._capacity:
-            self._known.clear()
-            self._disputed.clear()
-        unknown = [word for word in words if word not in self._known]
-        for start in range(0, len(unknown), _ENCODE_WORDS):
-            batch = unknown[start : start + _ENCODE_WORDS]
-            rebuilt = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            original = self._original_on_words.encode(batch, num_threads=1)
-            for word, encoding, expected in zip(batch, rebuilt, original):
-                self._known[word] = array("i", ids := encoding.ids).tobytes()
-                if ids != expected:
-                    self._disputed.add(word)
+        for start in range(0, len(sequences), _TEXTS_PER_CALL):
+            arrays = (ids.values.to_numpy() for ids in sequences[start : start + _TEXTS_PER_CALL])
+            known = (ids[(ids >= 0) & (ids < len(self._is_text))] for ids in arrays)
+            lists = [ids[self._is_text[ids]].tolist() for ids in known]
+            yield from self._tokenizer.decode_batch(lists, skip_special_tokens=False)
+
+    def _look_up(self, words: pa.Array) -> pa.Table:
+        """The ``ids`` and ``parity`` of distinct words, from memory where possible."""
+        places = pc.index_in(self._words, words)
+        is_new = np.ones(len(words), bool)
+        is_new[known := places.drop_null().to_numpy()] = False
+        learned = self._learn(new_words := words.filter(is_new))
+        found = pa.concat_tables([self._encodings.filter(places.is_valid()), learned])
+        # Once the memory is full it stays as it is: the words met first are mostly frequent ones.
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._encodings = pa.concat_tables([self._encodings, learned]).combine_chunks()
+        return found.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        """Encode words. A call costs more than a word, so those with one marker share lines."""
+        is_plain = pc.and_(pc.match_substring_regex(words, self._plain_word), self._splits_at_words)
+        encoded = [
+            self._encode_lines(some[start : start + per_line * _TEXTS_PER_CALL], per_line)
+            for mask, per_line in ((pc.invert(is_plain), 1), (is_plain, _WORDS_PER_LINE))
+            for some in [words.filter(mask)]
+            for start in range(0, len(some) + 1, per_line * _TEXTS_PER_CALL)
+        ]
+        return pa.concat_tables(encoded).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _encode_lines(self, words: pa.Array, per_line: int) -> pa.Table:
+        lines = pa.ListArray.from_arrays([*range(0, len(words), per_line), len(words)], words)
+        texts = pc.binary_join(lines, pa.scalar(" ", words.type)).to_pylist()
+        marked = list(map(self._normalizer.normalize_str, texts))
+        rebuilt = self._tokenizer.encode_batch_fast(marked, add_special_tokens=False)
+        expected = self._original.encode(texts, num_threads=1)
+        ids = [encoding.ids for encoding in rebuilt]
+        parity = np.array(list(map(list.__eq__, ids, expected)), bool)
+        if per_line == 1:
+            settled = pa.array(ids if parity.all() else expected, pa.list_(pa.int32()))
+            return pa.table({"ids": settled, "parity": parity})
+        if not parity.all():
+            return self._encode_lines(words, 1)
+        flat = np.fromiter(chain.from_iterable(ids), np.int32)
+        borders = np.append(np.flatnonzero(self._starts_word[flat]), len(flat))
+        by_word = pa.ListArray.from_arrays(borders, flat)
+        return pa.table({"ids": by_word, "parity": np.ones(len(words), bool)})
+
+
+def _split_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and where each text's begin. Every text has at least one.
+
+    A word ends at the first space after it, which is dropped because the model puts one in front of
+    any text. Further spaces stay with the next word, and one at the very end with the last.
+    """
+    data, borders = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    if at_spaces:
+        after_word = (data[:-1] != ord(" ")) & (data[:-1] != MARKER.encode()[-1])
+        is_cut[1:-1] = (data[1:] == ord(" ")) & after_word
+        is_cut[borders] = is_cut[borders - 1] = False
+    cuts = np.flatnonzero(is_cut)
+    cuts_before = np.searchsorted(cuts, borders)
+    offsets = np.insert(cuts - np.arange(len(cuts)), cuts_before, borders - cuts_before)
+    buffers = map(pa.py_buffer, (offsets, data[~is_cut[:-1]]))
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+    return words, cuts_before + np.arange(len(borders))
 
 
 def _map_with_codec(
     rows: DataFrame, model: bytes, threads: int, step: Callable, columns: str
 ) -> DataFrame:
     PieceModel.parse(model)
-    return map_batches(rows, partial(_run_codec, model=model, threads=threads, step=step), columns)
+    # A worker keeps a broadcast value from task to task, and with it the codec and its words.
+    shared = rows.sparkSession.sparkContext.broadcast({"model": model})
 
+    def run(batches: Batches) -> Iterator[list]:
+        os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM=str(threads > 1))
+        for batch in batches:
+            if "codec" not in shared.value:
+                shared.value["codec"] = PieceCodec(shared.value["model"])
+            yield step(shared.value["codec"], batch)
 
-def _run_codec(batches: Batches, model: bytes, threads: int, step: Callable) -> Iterator[list]:
-    os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM=str(threads > 1))
-    codec = None
-    for batch in batches:
-        codec = codec or PieceCodec(model)
-        for start in range(0, batch.num_rows, 256):
-            yield step(codec, batch.slice(start, 256))
+    return map_batches(rows, run, columns)
 
 
-def _encode(codec: PieceCodec, batch) -> list:
-    texts = batch["text"].to_pylist()
-    ids, parity = zip(*codec.encode(texts))
-    round_trip = list(map(str.__eq__, codec.decode(ids), texts))
-    return [batch["doc_id"], ids, list(map(len, ids)), parity, round_trip]
+def _encode(codec: PieceCodec, batch: pa.RecordBatch) -> list:
+    ids, parity = codec.encode(batch["text"])
+    round_trip = list(map(str.__eq__, codec.decode(ids), batch["text"].to_pylist()))
+    return [batch["doc_id"], ids, ids.value_lengths(), parity, round_trip]
 
 
-def _decode(codec: PieceCodec, batch) -> list:
-    return [batch["doc_id"], codec.decode([ids.values.to_numpy() for ids in batch["ids"]])]
+def _decode(codec: PieceCodec, batch: pa.RecordBatch) -> list:
+    return [batch["doc_id"], list(codec.decode(batch["ids"]))]

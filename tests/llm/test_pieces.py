@@ -2,6 +2,7 @@
 
 import struct
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from podtally.llm import pieces
 from podtally.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel
 from podtally.llm.queries import sentence_pieces
-from tests.llm.support import documents, odd_documents, texts_in
+from tests.llm.support import documents, odd_documents, prose, texts_in
 from tests.support import rows
 
 
@@ -33,7 +34,8 @@ def small_model(algorithm, byte_fallback, squeeze):
     """A model file with a handful of pieces, written by hand."""
 
     def varint(number):
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+        rest, low = divmod(number, 128)
+        return bytes([low | 128]) + varint(rest) if rest else bytes([low])
 
     def field(number, value):
         if isinstance(value, bytes):
@@ -55,15 +57,23 @@ def small_model(algorithm, byte_fallback, squeeze):
     )
 
 
-TEXTS = st.lists(st.text(max_size=6) | st.sampled_from([" ", " " * 9, "<s>", "<0x41>", "\n", "the"]))
+TRICKY = [" ", " ", " " * 9, "▁", "Á", "<s>", "<0x41>", "\n", "the"]
+TEXTS = st.lists(st.text(max_size=6) | st.sampled_from(TRICKY)).map("".join)
 
 
-@settings(max_examples=400, deadline=None)
-@given(TEXTS.map("".join))
-def test_parity_and_round_trip(codec, original, text):
-    ((ids, parity),) = codec.encode([text])
-    assert parity and ids.tolist() == original.encode(text)
-    assert codec.decode([ids]) == [text.replace("▁", " ")]
+@settings(max_examples=400)
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+def test_parity_and_round_trip(codec, original, texts):
+    ids, parity = codec.encode(pa.array(texts))
+    assert parity.all() and ids.to_pylist() == original.encode(texts)
+    assert list(codec.decode(ids)) == [text.replace("▁", " ") for text in texts]
+
+
+def test_a_full_memory_changes_nothing(model, original, monkeypatch):
+    codec = pieces.PieceCodec(model)
+    monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 2_000)
+    for texts in ([prose(seed, 300), prose(seed + 1, 9)] for seed in range(6)):
+        assert codec.encode(pa.array(texts))[0].to_pylist() == original.encode(texts)
 
 
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
@@ -71,17 +81,18 @@ def test_parity_and_round_trip(codec, original, text):
 def test_other_kinds_of_model(algorithm, byte_fallback, squeeze):
     content = small_model(algorithm, byte_fallback, squeeze)
     texts = ["", " ", "abc", "  abcabc  cab ", "bca éé ab", "<s> a <unk>", "a\nb 😀", "ababca s"]
-    ids, parity = zip(*pieces.PieceCodec(content).encode(texts))
+    ids, parity = pieces.PieceCodec(content).encode(pa.array(texts))
     assert all(parity)
-    assert [own.tolist() for own in ids] == SentencePieceProcessor(model_proto=content).encode(texts)
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
 def test_a_disagreement_is_reported_and_settled_by_the_original(monkeypatch):
     other = PieceModel.parse(small_model(BPE, 1, 0)).tokenizer()
     monkeypatch.setattr(PieceModel, "tokenizer", lambda model: other)
     content = small_model(UNIGRAM, 0, 0)
-    ((ids, parity),) = pieces.PieceCodec(content).encode(["abc"])
-    assert not parity and ids.tolist() == SentencePieceProcessor(model_proto=content).encode("abc")
+    ids, parity = pieces.PieceCodec(content).encode(pa.array(texts := ["abc a", ""]))
+    assert parity.tolist() == [False, True]
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
 def test_a_cut_model_file_is_refused(model):
