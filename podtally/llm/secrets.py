@@ -59,6 +59,9 @@ FORMAT_RULES = (
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 
+# More trigrams of the same word cost more to index than the few candidates that they rule out.
+_TRIGRAMS_PER_WORD = 2
+
 
 def find_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, postings: DataFrame | None = None
@@ -92,12 +95,13 @@ def redact_secrets(
 def _scan(docs: DataFrame, rules: Sequence[SecretRule], postings: DataFrame | None) -> DataFrame:
     """Each document as a ``row``, with its ``secrets``."""
     queries = {str(number): trigram_query(rule.pattern) for number, rule in enumerate(rules)}
-    indexed = {name: query for name, query in queries.items() if query != ANY_TEXT}
+    indexed = {name: x.loosened(_TRIGRAMS_PER_WORD) for name, x in queries.items() if x != ANY_TEXT}
     rows = docs.select(posting_id(), F.struct("*").alias("row"))
     if indexed:
         if postings is None:
             postings = trigram_postings(docs, set().union(*(x.trigrams for x in indexed.values())))
-        rows = join_lookup(rows, Lookup.of_result(search(postings, indexed)), ["posting_id"], "left")
+        candidates = Lookup.of_result(search(postings, indexed))
+        rows = join_lookup(rows, candidates, ["posting_id"], "left")
 
     found = []
     for number, rule in enumerate(rules):

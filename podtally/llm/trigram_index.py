@@ -4,17 +4,18 @@ A posting list is stored as bitmaps, one for each block of 64 document ids. So a
 document holds spreads over all blocks, and lists are intersected with bitwise operators.
 """
 
-import operator
-import re
 from collections.abc import Collection, Mapping
 from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podtally.llm.corpus import doc_id
 from podtally.llm.trigram_query import Query
+from podtally.operators.columns import computed_once
+
+# Up to this many trigrams, it is cheaper to look for each than to list all that a text has.
+_FEW_TRIGRAMS = 256
 
 
 def posting_id() -> Column:
@@ -28,17 +29,23 @@ def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> Da
     An index that is to be stored takes all trigrams. For a known set of queries, ``only`` those
     that they mention are needed, which makes the index far smaller than the text.
     """
-    finder = "(?s)(?=(...))" if only is None else f"(?=({_any_of(sorted(only))}))"
-    trigrams = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(finder), 1))
+    text = F.col("lowered")
+    trigrams = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))
+    if only is not None:
+        wanted = F.lit(sorted(only)).cast("array<string>")
+        looked_for = F.filter(wanted, lambda trigram: text.contains(trigram))
+        trigrams = looked_for if len(only) <= _FEW_TRIGRAMS else F.array_intersect(trigrams, wanted)
     return (
-        docs.select(posting_id(), F.explode(trigrams).alias("trigram"))
+        computed_once(docs.select(posting_id(), "text"), lowered=F.lower("text"))
+        .select("posting_id", F.explode_outer(trigrams).alias("trigram"))
+        .where("trigram IS NOT NULL")
         .groupBy("trigram", F.expr("posting_id >> 6 AS block"))
         .agg(F.expr("bit_or(1L << int(posting_id & 63)) AS bitmap"))
     )
 
 
 def search(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """Each ``posting_id`` that satisfies some of the named queries, with their names as ``hits``."""
+    """Each ``posting_id`` that satisfies some named queries, with their names as ``hits``."""
     trigrams = sorted(set().union(*(query.trigrams for query in queries.values())))
     lists = F.map_from_entries(F.collect_list(F.struct("trigram", "bitmap"))).alias("lists")
     answers = [
@@ -62,14 +69,5 @@ def search(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
 def _bitmap(query: Query | str) -> Column:
     if isinstance(query, str):
         return F.coalesce(F.try_element_at("lists", F.lit(query)), F.lit(0).cast("long"))
-    combine = operator.attrgetter("bitwiseAND" if query.needs_all else "bitwiseOR")
-    return reduce(lambda first, second: combine(first)(second), map(_bitmap, query.terms))
-
-
-def _any_of(texts: list[str]) -> str:
-    """A pattern for some sorted texts of one length, which tests a shared start only once."""
-    branches = [
-        re.escape(first) + _any_of([text[1:] for text in group]) if first else ""
-        for first, group in groupby(texts, key=lambda text: text[:1])
-    ]
-    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
+    bitmaps = map(_bitmap, query.terms)
+    return reduce(lambda x, y: x.bitwiseAND(y) if query.needs_all else x.bitwiseOR(y), bitmaps)

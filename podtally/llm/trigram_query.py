@@ -10,6 +10,8 @@ from re import _parser as syntax
 
 # Above this many spellings, a part of a pattern counts as unknown text.
 _MOST_SPELLINGS = 8
+# The commonest characters of prose in Latin script, in order. Any other counts as rare.
+_COMMON_CHARACTERS = " eatinorslhdcu"
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,13 @@ class Query:
         """Every trigram that the query mentions."""
         return set().union(*({x} if isinstance(x, str) else x.trigrams for x in self.terms))
 
+    def loosened(self, trigrams: int) -> "Query":
+        """A query that lets no fewer texts pass, with only the rarest few trigrams in each AND."""
+        inner = {term.loosened(trigrams) for term in self.terms if isinstance(term, Query)}
+        own = sorted((term for term in self.terms if isinstance(term, str)), key=_commonness)
+        kept = own[:trigrams] if self.needs_all else own
+        return Query(self.needs_all, frozenset({*inner, *kept}))
+
 
 ANY_TEXT = Query(True, frozenset())
 
@@ -38,6 +47,10 @@ def can_match_nothing(pattern: str) -> bool:
     return syntax.parse(pattern).getwidth()[0] == 0
 
 
+def _commonness(trigram: str) -> tuple[int, str]:
+    return sum(_COMMON_CHARACTERS[::-1].find(sign) for sign in trigram), trigram
+
+
 def _combined(needs_all: bool, parts: Iterable[str | Query]) -> Query:
     terms = set()
     for part in parts:

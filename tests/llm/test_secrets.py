@@ -73,7 +73,7 @@ PATTERNS = st.recursive(
 @given(PATTERNS, st.data())
 def test_no_match_escapes_its_query(pattern, data):
     text = data.draw(st.from_regex(pattern, fullmatch=True, alphabet="abcBé"))
-    assert holds(trigram_query(pattern), text)
+    assert holds(trigram_query(pattern), text) and holds(trigram_query(pattern).loosened(1), text)
 
 
 def test_index_answers_queries_exactly(spark):
@@ -83,7 +83,9 @@ def test_index_answers_queries_exactly(spark):
     docs = documents(spark, pairs)
     postings = trigram_postings(docs)
     assert rows(search(postings, queries)) == rows([hit for hit in hits if hit[1]])
-    assert rows(find_secrets(docs, postings=postings)) == rows([(n, plain_scan(x)) for n, x in pairs])
+    assert rows(find_secrets(docs, postings=postings)) == rows(
+        [(n, plain_scan(x)) for n, x in pairs]
+    )
 
 
 def test_findings(spark):
