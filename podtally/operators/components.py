@@ -5,38 +5,50 @@ from pyspark.sql import functions as F
 
 from podtally.operators.joins import Lookup, join_lookup
 
+_ORDERED_PASSES = 2
+_TASK_BYTES = 4 * 1024 * 1024
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the nodes ``a`` and ``b``, each ``node`` with its ``component``.
 
     A component is named after one of its nodes. In every pass each node merges into the first
     of itself and its neighbours in a new pseudo-random order. That shrinks the graph by a
-    constant factor, so even a long chain takes a logarithmic number of passes.
+    constant factor, so even a long chain takes a logarithmic number of passes. The first passes
+    take the nodes' own order, which settles a star around its smallest node at once.
     """
     merges = []
     graph = Lookup.of_result(links.select("a", "b"))
     while not (merges and graph.is_empty):
-        order = F.xxhash64("neighbour", F.lit(len(merges)))
-        merge = Lookup.of_result(
-            graph.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        shuffled = F.xxhash64("neighbour", F.lit(len(merges)))
+        order = "neighbour" if len(merges) < _ORDERED_PASSES else shuffled
+        rows = _fitted(graph.rows, graph)
+        merge = (
+            rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
             .groupBy("node")
             .agg(F.min_by("neighbour", order).alias("component"))
         )
-        merges.append(merge)
-        graph = Lookup.of_result(
-            _follow(_follow(graph.rows, "a", merge), "b", merge)
+        merges.append(merge := Lookup.of_result(_fitted(merge, graph)))
+        contracted = (
+            _follow(_follow(rows, "a", merge), "b", merge)
             .where("a <> b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
+        graph = Lookup.of_result(_fitted(contracted, graph))
 
     # From the last pass back, so that every join is only as large as the graph was then.
     components = merges.pop()
-    while merges:
-        components = Lookup.of_result(_follow(merges.pop().rows, "component", components))
+    for merge in reversed(merges):
+        components = Lookup.of_result(_follow(merge.rows, "component", components))
     return components.rows
 
 
+def _fitted(rows: DataFrame, graph: Lookup) -> DataFrame:
+    """Rows in no more tasks than the graph's size calls for, so that passes shrink with it."""
+    return rows.coalesce(1 + graph.size // _TASK_BYTES)
+
+
 def _follow(rows: DataFrame, column: str, merge: Lookup) -> DataFrame:
     """Replace the nodes in a column with what they were merged into."""
     targets = Lookup(merge.rows.toDF(column, "_into"), merge.size)
