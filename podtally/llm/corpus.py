@@ -45,6 +45,17 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def drawn_by_hash(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows: those whose ``key`` has the smallest hashes.
+
+    A plain top-k would gather ``size`` rows from every task. Hashes are uniform, so a count tells
+    how small those few must be, and about twice ``size`` are gathered in all.
+    """
+    lot = F.xxhash64(*key) / 2.0**64 + 0.5
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot <= share).orderBy(lot, *key).limit(size)
+
+
 def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
     """``IDENTITY`` and ``text`` of the documents, with the other columns of stored ``facts``."""
     others = [name for name in facts.columns if name not in IDENTITY]

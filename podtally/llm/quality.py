@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podtally.llm.batches import map_values
-from podtally.llm.corpus import IDENTITY, doc_id, identity, text_bytes, without
+from podtally.llm.corpus import IDENTITY, doc_id, drawn_by_hash, identity, text_bytes, without
 from podtally.llm.logistic import fit_logistic
 from podtally.operators.joins import Lookup, join_lookup
 from podtally.sources.scratch import staged
@@ -78,7 +78,7 @@ def preferences_from_labels(
     ``opponents`` of the others, so the pairs are linear in the sample.
     """
     order = [F.xxhash64(*IDENTITY), *IDENTITY]
-    drawn = [labelled.where(F.col("quality") == x).orderBy(*order).limit(per_class) for x in (1, 0)]
+    drawn = [drawn_by_hash(labelled.where(f"quality = {x}"), per_class, *IDENTITY) for x in (1, 0)]
     seat = F.row_number().over(Window.partitionBy("quality").orderBy(*order)) - 1
     seated = drawn[0].union(drawn[1]).select("quality", seat.alias("seat"), "features")
     seated = staged(seated, "labelled-sample")
