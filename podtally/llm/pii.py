@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from podtally.llm.batches import Batches, map_batches
 from podtally.llm.boosting import BoostedTrees, fit_trees
-from podtally.llm.corpus import doc_id, whole_text
+from podtally.llm.corpus import doc_id, drawn_by_hash, whole_text
 from podtally.llm.logistic import fit_logistic, sigmoid
 from podtally.llm.pii_candidates import KINDS, candidates, features
 from podtally.llm.pii_examples import Example, planted_examples
@@ -76,8 +76,9 @@ def fit_to_corpus(docs: DataFrame, documents: int = 200, examples: int = 6_000)
 
     The words come from a sample of at most ``documents`` documents of moderate length.
     """
-    moderate = docs.select(whole_text()).where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES)
-    texts = [row.text for row in moderate.orderBy(F.xxhash64("text")).limit(documents).collect()]
+    moderate = docs.select(doc_id(), "text").where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES)
+    sample = drawn_by_hash(moderate, documents, "doc_id").select(whole_text())
+    texts = sorted(row.text for row in sample.collect())
     words = [word for word in " ".join(texts).split() if re.fullmatch(r"[^\W\d]+[.,]?", word)]
     return fit_pii_model(planted_examples(words, examples))
 
