@@ -14,16 +14,17 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from podtally.llm.batches import Batches, map_batches
+from podtally.llm.batches import Batches, map_batches, map_values
 from podtally.llm.corpus import IDENTITY, identity, text_bytes
-from podtally.llm.hashing import GOLDEN, odd_numbers
+from podtally.llm.hashing import GOLDEN
 
 # The predictors see this many bytes, and one more sees the current word's last eight.
 ORDERS = (2, 3, 5)
@@ -32,38 +33,49 @@ _HISTORY = 8
 _END = b"\n"
 _PRIOR_COUNT = 0.4
 _LOGIT_UNIT = 1 / 12
+# By byte, what turns a context's first cell into the cells of the byte's halves, as the two halves
+# of one number. The second half's row depends on the first half, and lies on the same memory page.
+_CELL_OFFSETS = np.array([byte >> 4 | (byte + 16) << 32 for byte in range(256)], np.uint64)
 _SHARDS = 256
-_COUNT_BYTES = 1 << 15
+_COUNT_BYTES = 1 << 16
 
-_STEP_BYTES = 128
-_LANES = 64
+# The mixer learns after every step. Steps grow as it settles, from these offsets of a text on.
+_STEP_BYTES = {0: 128, 1_024: 256, 4_096: 512, 16_384: 1_024}
+# Texts are read side by side, as many as keep a step's arrays within the processor's cache.
+_BYTES_AT_ONCE = 8_192
 _MIXER_RATE = 0.003
 _MAP_RATE = 0.001
-# The adaptive map is piecewise linear in the mixer's logit, bends at these sizes and ends there.
-_MAP_KNOTS = np.array([1, 3, 16], np.float32)[:, None]
-_LAST_BYTES = np.array([256**count - 1 for count in range(_HISTORY + 1)], np.uint64)
+# The adaptive map learns its own slope for logits up to this size.
+_MAP_BEND = 2
+# A bit never costs more than this many nats, so that four chances multiply within single precision.
+_LARGEST_LOGIT = 20
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' logits as compressed shards. Unpacked they take ``256 << table_bits`` bytes."""
+    """The predictors' logits as compressed shards. Unpacked, ``256 << table_bits`` bytes."""
 
     table_bits: int
     shards: dict[int, bytes]
 
 
-def train_context_model(docs: DataFrame, table_bits: int = 18) -> ContextModel:
+def train_context_model(docs: DataFrame, table_bits: int = 18, fan_in: int = 1_024) -> ContextModel:
     """Count the bits of all whole texts into tables of ``2 ** table_bits`` rows, 8 to 22 bits.
 
-    Each task counts into its own tables, whose shards are added up across tasks. Every row counts,
-    repeated ones too. Without rows the model knows nothing and starts each text at 8 bits a byte.
+    Each task counts into its own tables. Their shards are added up in a tree, ``fan_in`` at a time.
+    Every row counts, repeated ones too. Without rows, the model takes 8 bits for every byte.
     """
     if not 8 <= table_bits <= 22:
         raise ValueError("Tables take 8 to 22 bits, which keeps the model within 1 GiB.")
     columns = "shard int, content binary"
     counts = map_batches(docs.select(text_bytes()), partial(_count, bits=table_bits), columns)
-    merged = map_batches(counts.repartition("shard"), _merge_counts, columns)
-    return ContextModel(table_bits, {shard: bytes(logits) for shard, logits in merged.collect()})
+    counts = counts.withColumn("branch", F.spark_partition_id())
+    for _ in range(math.ceil(math.log(max(docs.rdd.getNumPartitions(), 2), fan_in))):
+        parents = counts.withColumn("branch", F.floor(F.col("branch") / fan_in))
+        in_order = parents.repartition("shard", "branch").sortWithinPartitions("shard", "branch")
+        counts = map_batches(in_order, _add_counts, f"{columns}, branch long")
+    logits = counts.select("shard", map_values(_packed_logits, "binary", F.col("content")))
+    return ContextModel(table_bits, {shard: bytes(packed) for shard, packed in logits.collect()})
 
 
 def score_by_mixing(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -84,26 +96,18 @@ def _modelled(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + _END
 
 
-def _cell_offsets(bits: int) -> np.ndarray:
-    """By byte, what turns a context's first cell into the cells of the byte's two halves.
-
-    The two lie in the halves of one number. The second has a row that depends on the first half.
-    """
-    high, low = np.divmod(np.arange(256, dtype=np.uint64), 16)
-    return high | ((odd_numbers(16)[high] >> (64 - bits) << 4 | low) << 32)
+def _histories(data: np.ndarray) -> np.ndarray:
+    """For each byte after the first eight, the eight before it as one number, the latest lowest."""
+    shape = (*data.shape[:-1], data.shape[-1] - _HISTORY)
+    return np.ndarray(shape, "<u8", data, 0, data.strides).copy().byteswap(inplace=True)
 
 
-def _cells(data: np.ndarray, offsets: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+def _cells(data: np.ndarray, bits: int) -> Iterator[np.ndarray]:
     """For each predictor, the two table cells of every byte. The first bytes are only history."""
-    before = data[..., :-1]
-    history = sliding_window_view(before, _HISTORY, axis=-1).view(">u8")[..., 0].astype(np.uint64)
-    word_so_far, in_word = np.ones(history.shape, np.uint8), True
-    for back in range(1, _HISTORY):
-        in_word = in_word & (data[..., _HISTORY - back : -back] > 32)
-        word_so_far += in_word.view(np.uint8)
-
-    own = offsets.take(data[..., _HISTORY:])
-    for seen in (*_LAST_BYTES.take(ORDERS), _LAST_BYTES.take(word_so_far)):
+    history, spaces = _histories(data), _histories((data <= 32).view(np.uint8) << 7)
+    back_to_last_space = spaces ^ (spaces - 1)
+    own = _CELL_OFFSETS.take(data[..., _HISTORY:])
+    for seen in (*(256**order - 1 for order in ORDERS), back_to_last_space):
         cells = history & seen
         cells *= np.uint64(GOLDEN)
         cells >>= 64 - bits
@@ -113,7 +117,7 @@ def _cells(data: np.ndarray, offsets: np.ndarray, bits: int) -> Iterator[np.ndar
 
 
 def _count(batches: Batches, bits: int) -> Iterator[list]:
-    counts, offsets = None, _cell_offsets(bits)
+    counts = None
     for batch in batches:
         if counts is None:
             counts = np.zeros((_PREDICTORS, 16 << bits), np.uint32)
@@ -124,7 +128,7 @@ def _count(batches: Batches, bits: int) -> Iterator[list]:
         for start in range(_HISTORY, len(data), _COUNT_BYTES):
             weights = (is_text[start : start + _COUNT_BYTES] * np.uint64(1 | 1 << 32)).view("u4")
             block = data[start - _HISTORY : start + _COUNT_BYTES]
-            for table, cells in zip(counts, _cells(block, offsets, bits)):
+            for table, cells in zip(counts, _cells(block, bits)):
                 np.add.at(table, cells, weights)
     if counts is not None:
         yield [range(_SHARDS), [_pack_counts(shard) for shard in counts.reshape(_SHARDS, -1)]]
@@ -132,22 +136,25 @@ def _count(batches: Batches, bits: int) -> Iterator[list]:
 
 def _pack_counts(counts: np.ndarray) -> bytes:
     """Most counts are small, so they compress best with their high bytes side by side."""
-    return zstandard.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    planes = counts.view(np.uint8).reshape(-1, counts.itemsize).T
+    return bytes([counts.itemsize]) + zstandard.compress(planes.tobytes(), 1)
 
 
-def _merge_counts(batches: Batches) -> Iterator[list]:
-    totals = {}
-    for batch in batches:
-        for shard, packed in zip(batch["shard"].to_pylist(), batch["content"].to_pylist()):
-            planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-            counts = np.ascontiguousarray(planes.T).view(np.uint32).reshape(-1, 16)
-            totals[shard] = totals.get(shard, 0.0) + counts
-    for shard, counts in totals.items():
-        yield [[shard], [zstandard.compress(_logits(counts).tobytes(), 3)]]
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(planes, axis=1).view(f"u{packed[0]}").astype(np.uint64).ravel()
+
+
+def _add_counts(batches: Batches) -> Iterator[list]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (shard, branch), parts in groupby(rows, lambda row: (row["shard"], row["branch"])):
+        total = sum(_unpack_counts(part["content"]) for part in parts)
+        yield [[shard], [_pack_counts(total)], [branch]]
 
 
-def _logits(counts: np.ndarray) -> np.ndarray:
+def _packed_logits(packed_counts: bytes) -> bytes:
     """From each row's counts of 16 values to the logits in favour of each value's four bits."""
+    counts = _unpack_counts(packed_counts).reshape(-1, 16)
     logits = np.empty((len(counts), 16, 4), np.int8)
     for bit in reversed(range(4)):
         zeros, ones = counts[:, ::2], counts[:, 1::2]
@@ -156,7 +163,7 @@ def _logits(counts: np.ndarray) -> np.ndarray:
         signed = np.stack([-for_one, for_one], axis=2).reshape(len(counts), -1)
         logits[:, :, bit] = np.repeat(signed, 8 >> bit, axis=1)
         counts = zeros + ones
-    return logits
+    return zstandard.compress(logits.tobytes())
 
 
 def _score(batches: Batches, shards: Broadcast, bits: int) -> Iterator[list]:
@@ -170,8 +177,9 @@ def _score(batches: Batches, shards: Broadcast, bits: int) -> Iterator[list]:
         texts = list(map(_modelled, batch["text"].to_pylist()))
         sizes = np.array(list(map(len, texts)))
         longest_first, nats = np.argsort(-sizes), np.empty(len(texts))
-        for start in range(0, len(texts), _LANES):
-            rows = longest_first[start : start + _LANES]
+        while len(longest_first):
+            step = max(x for start, x in _STEP_BYTES.items() if start < sizes[longest_first[0]])
+            rows, longest_first = np.split(longest_first, [_BYTES_AT_ONCE // step])
             nats[rows] = _code_lengths([texts[row] for row in rows], tables, bits)
         bits_per_byte = nats / math.log(2) / sizes
         yield [*batch.select(IDENTITY).columns, sizes, -nats / math.log(10), bits_per_byte]
@@ -179,18 +187,19 @@ def _score(batches: Batches, shards: Broadcast, bits: int) -> Iterator[list]:
 
 def _code_lengths(texts: Sequence[bytes], tables: np.ndarray, bits: int) -> np.ndarray:
     """The cost in nats of some texts, longest first, which are read side by side in lanes."""
-    sizes, offsets = np.array(list(map(len, texts))), _cell_offsets(bits)
-    padded = [_END * _HISTORY + text + _END * _STEP_BYTES for text in texts]
-    steps = sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), _HISTORY + _STEP_BYTES)
-    starts = np.cumsum([0, *map(len, padded[:-1])])
-    mixer, nats = _Mixer(len(texts)), np.zeros(len(texts))
-    for done in range(0, sizes[0], _STEP_BYTES):
-        lanes = np.count_nonzero(sizes > done)
-        opinions = np.empty((_PREDICTORS, lanes, 2 * _STEP_BYTES), np.uint32)
-        for predictor, cells in enumerate(_cells(steps[starts[:lanes] + done], offsets, bits)):
+    sizes = np.array(list(map(len, texts)))
+    led_in = [_END * _HISTORY + text for text in texts]
+    mixer, nats, done, step = _Mixer(len(texts)), np.zeros(len(texts)), 0, 0
+    while lanes := np.count_nonzero(sizes > done):
+        step = _STEP_BYTES.get(done, step)
+        parts = [text[done : done + _HISTORY + step] for text in led_in[:lanes]]
+        data = np.array(parts, f"S{_HISTORY + step}").view(np.uint8).reshape(lanes, -1)
+        opinions = np.empty((_PREDICTORS, lanes, 2 * step), np.uint32)
+        for predictor, cells in enumerate(_cells(data, bits)):
             tables[predictor].take(cells, out=opinions[predictor], mode="wrap")
-        logits = opinions.view(np.int8).reshape(_PREDICTORS, lanes, _STEP_BYTES, 8)
+        logits = opinions.view(np.int8).reshape(_PREDICTORS, lanes, step, 8)
         nats[:lanes] += mixer.predict_and_learn(logits, sizes[:lanes] - done)
+        done += step
     return nats
 
 
@@ -201,33 +210,41 @@ class _Mixer:
     logits are in favour of the bit that did come, so an error is simply one minus its chance.
     """
 
-    _GATES = np.eye(_PREDICTORS + 1, dtype=np.float32)[:, 1:]
+    _GATES = np.arange(_PREDICTORS + 1, dtype=np.uint8)
 
     def __init__(self, lanes: int):
         # Of the predictors that are likely to have an opinion, longer contexts start out heavier.
-        trust = 2.0 ** np.arange(_PREDICTORS)
-        first = np.minimum(trust[:, None] / np.cumsum(trust), 1) * _LOGIT_UNIT
+        trust = 2.0 ** np.arange(_PREDICTORS)[:, None]
+        first = trust / np.maximum(2.0**self._GATES - 1, trust) * _LOGIT_UNIT
         self._weights = np.tile(first[:, None, :, None].astype(np.float32), (1, lanes, 1, 8))
-        self._slopes = np.tile(np.array([0, 0, 1], np.float32), (lanes, 1, 1))
+        self._slopes = np.zeros((lanes, 1), np.float32)
 
     def predict_and_learn(self, logits: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
         """The first lanes' costs of a step, from logits by predictor, lane, byte and bit."""
-        lanes = len(bytes_left)
-        # Past its end a text has no opinions, so each of its bits costs exactly one, paid back below.
-        is_text = np.arange(_STEP_BYTES) < bytes_left[:, None]
-        gates = self._GATES.take((logits[..., 0] != 0).sum(axis=0, dtype=np.uint8) * is_text, axis=0)
-        inputs = logits.astype(np.float32)
-        mixed = np.einsum("plbi,plbi->lbi", gates @ self._weights[:, :lanes], inputs)
-        pieces = np.minimum(mixed.reshape(lanes, 1, -1), _MAP_KNOTS)
-        np.maximum(pieces, -_MAP_KNOTS, out=pieces)
-
-        chances = np.exp(-self._slopes[:lanes] @ pieces)
-        chances += 1
-        np.reciprocal(chances, out=chances)
-        errors = 1 - chances
-        self._slopes[:lanes] += _MAP_RATE * (errors @ pieces.transpose(0, 2, 1))
-        np.clip(self._slopes, -1.5, 1.5, out=self._slopes)
-        inputs *= errors.reshape(mixed.shape)
-        self._weights[:, :lanes] += _MIXER_RATE * _LOGIT_UNIT**2 * (gates.transpose(0, 2, 1) @ inputs)
-        padding = 8 * np.maximum(_STEP_BYTES - bytes_left, 0)
-        return -np.log(chances).sum(axis=(1, 2)) - padding * math.log(2)
+        _, lanes, step, _ = logits.shape
+        # Past its end a text has no opinions, so each bit costs exactly one, which is paid back.
+        logits.view(np.uint64)[:, np.arange(step) >= bytes_left[:, None]] = 0
+        gates = (logits[..., 0] != 0).sum(axis=0, dtype=np.uint8)
+        sets = gates + len(self._GATES) * np.arange(lanes)[:, None]
+        mixed = np.zeros((lanes, step, 8), np.float32)
+        for weights, opinions in zip(self._weights.reshape(_PREDICTORS, -1, 8), logits):
+            terms = weights.take(sets, axis=0)
+            terms *= opinions
+            mixed += terms
+        mixed = mixed.reshape(lanes, -1)
+        unsure = mixed.clip(-_MAP_BEND, _MAP_BEND)
+        mixed += self._slopes[:lanes] * unsure
+        surprises = np.exp(-mixed.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=mixed), out=mixed)
+        surprises += 1
+
+        # However long the step, its last bytes teach. That slows learning as the mixer settles.
+        recent = _STEP_BYTES[0]
+        errors = 1 - 1 / surprises[:, -8 * recent :]
+        self._slopes[:lanes, 0] += _MAP_RATE * (errors * unsure[:, -8 * recent :]).sum(axis=1)
+        chosen = (gates[:, None, -recent:] == self._GATES[:, None]).astype(np.float32)
+        errors = (_MIXER_RATE * _LOGIT_UNIT**2 * errors).reshape(lanes, recent, 8)
+        for weights, opinions in zip(self._weights, logits):
+            weights[:lanes] += chosen @ (opinions[:, -recent:].astype(np.float32) * errors)
+
+        nats = np.log(surprises.reshape(lanes, 4, -1).prod(axis=1)).sum(axis=1)
+        return nats - 8 * math.log(2) * np.maximum(step - bytes_left, 0)

@@ -7,6 +7,7 @@ broadcast and settles most tokens where they are read. The other tokens are join
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from podtally.sources.scratch import staged
 _END = ""
 _COUNT_ROWS = 1_000_000
 _COMMON_WORD_BYTES = 32
+_BATCHES_PER_LOOKUP = 2
 
 
 @dataclass(frozen=True)
@@ -52,12 +54,7 @@ def score_by_unigrams(
     or empty text has only its end. ``common_words`` bounds the broadcast and never changes a
     result.
     """
-    common = (
-        model.counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-        .orderBy(F.desc("count"), "word")
-        .limit(common_words)
-        .toArrow()
-    )
+    common = _commonest(model.counts, common_words).toArrow()
     begun = map_batches(
         docs.select(*identity(), whole_text()),
         partial(_score_common, common=docs.sparkSession.sparkContext.broadcast(common)),
@@ -69,8 +66,8 @@ def score_by_unigrams(
     parts = begun.selectExpr(*IDENTITY, "1 AS rows", "n_tokens", "n_known", "logs").union(
         known.selectExpr(*IDENTITY, "0", "0", "1", "log10(count + 1)")
     )
-    # Decimals add up to the same sum in any order, so equal texts get equal scores.
-    logs = (F.sum(F.col("logs").cast("decimal(24, 13)")) / F.sum("rows")).cast("double")
+    # Multiples of a power of two add up exactly in any order, so equal texts get equal scores.
+    logs = F.sum(F.rint(F.col("logs") * 2**32)) / F.sum("rows") / 2**32
     denominator = np.log10(model.tokens + model.distinct + 1)
     return parts.groupBy(*IDENTITY).agg(
         F.max("n_tokens").alias("n_tokens"),
@@ -79,6 +76,16 @@ def score_by_unigrams(
     )
 
 
+def _commonest(counts: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` short words. A histogram of the counts tells where to cut."""
+    short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    level = F.floor(16 * F.log2("count"))
+    levels = sorted(short.select(level.alias("level")).groupBy("level").count().collect())[::-1]
+    totals = accumulate(words for _, words in levels)
+    too_low = next((low for (low, _), total in zip(levels, totals) if total > most), -1)
+    return short.where(level > too_low)
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """One blank after a trimmed text makes the split end in an empty word."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
@@ -106,7 +113,9 @@ def _count(batches: Batches) -> Iterator[list]:
 def _score_common(batches: Batches, common: Broadcast) -> Iterator[list]:
     words = common.value["word"].combine_chunks()
     logs = np.append(np.log10(common.value["count"].to_numpy() + 1), 0.0)
-    for batch in batches:
+    # Each lookup hashes the common words anew, so a few batches share one.
+    while some := list(islice(batches, _BATCHES_PER_LOOKUP)):
+        batch = pa.concat_batches(some)
         tokens = _tokens(batch["text"])
         borders = tokens.offsets.to_numpy()
         places = pc.index_in(tokens.values, words).fill_null(len(words)).to_numpy()

@@ -53,10 +53,10 @@ def bits_per_byte(spark, texts, model, partitions=3):
 
 
 def test_counts_do_not_depend_on_the_partitions(spark, model):
-    assert train_context_model(documents(spark, TRAINING[::-1], 1), table_bits=14) == model
+    assert train_context_model(documents(spark, TRAINING[::-1], 5), 14, fan_in=2) == model
 
 
-@pytest.mark.parametrize("size", [0, 5, 127, 128, 700])
+@pytest.mark.parametrize("size", [0, 5, 127, 128, 1_100])
 def test_chances_of_the_next_byte_add_up_to_one(model, size):
     logits = b"".join(zstandard.decompress(model.shards[shard]) for shard in sorted(model.shards))
     tables = np.frombuffer(logits, np.uint32).reshape(-1, 16 << model.table_bits)
