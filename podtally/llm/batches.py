@@ -27,6 +27,8 @@ def map_batches(rows: DataFrame, kernel: Kernel, columns: str) -> DataFrame:
     def run(batches: Batches) -> Batches:
         for arrays in kernel(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(map(_as_array, arrays, arrow_schema.types)), arrow_schema)
+        # The worker lives on, and its next kernel may need this memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -7,7 +7,7 @@ broadcast and settles most tokens where they are read. The other tokens are join
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, islice
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,7 @@ from podtally.sources.scratch import staged
 
 # The end of a text is the empty word.
 _END = ""
-_COUNT_ROWS = 1_000_000
 _COMMON_WORD_BYTES = 32
-_BATCHES_PER_LOOKUP = 2
 
 
 @dataclass(frozen=True)
@@ -94,28 +92,14 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def _count(batches: Batches) -> Iterator[list]:
-    def added(parts: list[pa.RecordBatch]) -> Iterator[list]:
-        totals = pa.Table.from_batches(parts).group_by("values", use_threads=False)
-        for batch in totals.aggregate([("counts", "sum")]).to_batches():
-            yield [batch["values"], batch["counts_sum"]]
-
-    waiting = []
     for batch in batches:
-        counts = _tokens(batch["text"]).flatten().value_counts()
-        waiting.append(pa.RecordBatch.from_struct_array(counts))
-        if sum(part.num_rows for part in waiting) > _COUNT_ROWS:
-            yield from added(waiting)
-            waiting = []
-    if waiting:
-        yield from added(waiting)
+        yield _tokens(batch["text"]).flatten().value_counts().flatten()
 
 
 def _score_common(batches: Batches, common: Broadcast) -> Iterator[list]:
     words = common.value["word"].combine_chunks()
     logs = np.append(np.log10(common.value["count"].to_numpy() + 1), 0.0)
-    # Each lookup hashes the common words anew, so a few batches share one.
-    while some := list(islice(batches, _BATCHES_PER_LOOKUP)):
-        batch = pa.concat_batches(some)
+    for batch in batches:
         tokens = _tokens(batch["text"])
         borders = tokens.offsets.to_numpy()
         places = pc.index_in(tokens.values, words).fill_null(len(words)).to_numpy()
