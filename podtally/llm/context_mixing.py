@@ -31,6 +31,7 @@ ORDERS = (2, 3, 5)
 _PREDICTORS = len(ORDERS) + 1
 _HISTORY = 8
 _END = b"\n"
+_FOLDED = bytes(32 if bytes([byte]).isspace() else byte for byte in range(256)).lower()
 _PRIOR_COUNT = 0.4
 _LOGIT_UNIT = 1 / 12
 # By byte, what turns a context's first cell into the cells of the byte's halves, as the two halves
@@ -41,14 +42,18 @@ _COUNT_BYTES = 1 << 16
 
 # The mixer learns after every step. Steps grow as it settles, from these offsets of a text on.
 _STEP_BYTES = {0: 128, 1_024: 256, 4_096: 512, 16_384: 1_024}
-# Texts are read side by side, as many as keep a step's arrays within the processor's cache.
-_BYTES_AT_ONCE = 8_192
+# Texts are read side by side, as many as keep each of a step's arrays to about a megabyte.
+_BYTES_AT_ONCE = 32_768
 _MIXER_RATE = 0.003
 _MAP_RATE = 0.001
 # The adaptive map learns its own slope for logits up to this size.
 _MAP_BEND = 2
-# A bit never costs more than this many nats, so that four chances multiply within single precision.
-_LARGEST_LOGIT = 20
+# A final logit is rounded to a grid, with this many points to the unit and out to this size. The
+# grid is symmetric, so the chances of a 0 and a 1 still add up to one.
+_GRID_POINTS, _LARGEST_LOGIT = 256, 20
+_GRID = np.linspace(-_LARGEST_LOGIT, _LARGEST_LOGIT, 2 * _LARGEST_LOGIT * _GRID_POINTS + 1)
+_NATS = np.logaddexp(0, -_GRID).astype(np.float32)
+_ERRORS = (1 / (1 + np.exp(_GRID))).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -93,7 +98,10 @@ def score_by_mixing(docs: DataFrame, model: ContextModel) -> DataFrame:
 
 
 def _modelled(text: bytes) -> bytes:
-    return b" ".join(text.lower().split()) + _END
+    text = text.translate(_FOLDED).strip()
+    while b"  " in text:
+        text = text.replace(b"  ", b" ")
+    return text + _END
 
 
 def _histories(data: np.ndarray) -> np.ndarray:
@@ -223,7 +231,8 @@ class _Mixer:
         """The first lanes' costs of a step, from logits by predictor, lane, byte and bit."""
         _, lanes, step, _ = logits.shape
         # Past its end a text has no opinions, so each bit costs exactly one, which is paid back.
-        logits.view(np.uint64)[:, np.arange(step) >= bytes_left[:, None]] = 0
+        for lane in np.flatnonzero(bytes_left < step):
+            logits[:, lane, bytes_left[lane] :] = 0
         gates = (logits[..., 0] != 0).sum(axis=0, dtype=np.uint8)
         sets = gates + len(self._GATES) * np.arange(lanes)[:, None]
         mixed = np.zeros((lanes, step, 8), np.float32)
@@ -234,17 +243,19 @@ class _Mixer:
         mixed = mixed.reshape(lanes, -1)
         unsure = mixed.clip(-_MAP_BEND, _MAP_BEND)
         mixed += self._slopes[:lanes] * unsure
-        surprises = np.exp(-mixed.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=mixed), out=mixed)
-        surprises += 1
+        mixed *= _GRID_POINTS
+        np.rint(mixed, out=mixed)
+        mixed += len(_GRID) // 2
+        points = mixed.astype(np.intp)
 
         # However long the step, its last bytes teach. That slows learning as the mixer settles.
         recent = _STEP_BYTES[0]
-        errors = 1 - 1 / surprises[:, -8 * recent :]
-        self._slopes[:lanes, 0] += _MAP_RATE * (errors * unsure[:, -8 * recent :]).sum(axis=1)
+        errors = _ERRORS.take(points[:, -8 * recent :], mode="clip")
+        self._slopes[:lanes, 0] += _MAP_RATE * np.vecdot(errors, unsure[:, -8 * recent :])
         chosen = (gates[:, None, -recent:] == self._GATES[:, None]).astype(np.float32)
         errors = (_MIXER_RATE * _LOGIT_UNIT**2 * errors).reshape(lanes, recent, 8)
         for weights, opinions in zip(self._weights, logits):
             weights[:lanes] += chosen @ (opinions[:, -recent:].astype(np.float32) * errors)
 
-        nats = np.log(surprises.reshape(lanes, 4, -1).prod(axis=1)).sum(axis=1)
+        nats = _NATS.take(points, mode="clip").sum(axis=1)
         return nats - 8 * math.log(2) * np.maximum(step - bytes_left, 0)
