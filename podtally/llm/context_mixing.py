@@ -1,30 +1,30 @@
 """A bitwise language model by online logistic context mixing (Mahoney, 2005).
 
-Each predictor hashes one context, such as the last three bytes, into a table that holds how often
+Each predictor looks up one context, such as the last three bytes, in a table that holds how often
 a 0 or a 1 came next in the training texts. A mixer adds up the predictors' logits with one of
 several weight sets, chosen by a gate, and an adaptive map refines the result. Mixer and map learn
 online while a text is read, and start afresh for the next one. So a score is a true probability
 of that text alone, whatever other texts share its task.
 
-Bits are handled four at a time: a table row belongs to a context and half a byte, and holds for
-each of the 16 values the logits in favour of its four bits.
+The table grows with the corpus, so texts are read twice, in blocks. The first reading lists what
+the broadcast part of the table lacks. The second has the table's answers, in the same order.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from podtally.llm.batches import Batches, map_batches, map_values
+from podtally.llm import context_counts
+from podtally.llm.batches import Batches, map_batches
+from podtally.llm.context_counts import LOGIT_UNIT, Arrays, CommonPairs, ContextModel
 from podtally.llm.corpus import IDENTITY, identity, text_bytes
-from podtally.llm.hashing import GOLDEN
+from podtally.sources.scratch import staged
 
 # The predictors see this many bytes, and one more sees the current word's last eight.
 ORDERS = (2, 3, 5)
@@ -32,13 +32,10 @@ _PREDICTORS = len(ORDERS) + 1
 _HISTORY = 8
 _END = b"\n"
 _FOLDED = bytes(32 if bytes([byte]).isspace() else byte for byte in range(256)).lower()
-_PRIOR_COUNT = 0.4
-_LOGIT_UNIT = 1 / 12
-# By byte, what turns a context's first cell into the cells of the byte's halves, as the two halves
-# of one number. The second half's row depends on the first half, and lies on the same memory page.
-_CELL_OFFSETS = np.array([byte >> 4 | (byte + 16) << 32 for byte in range(256)], np.uint64)
-_SHARDS = 256
-_COUNT_BYTES = 1 << 16
+_COUNT_BYTES = 1 << 20
+_BLOCK = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int32(), "text": pa.large_binary()})
+# A block's texts, and the places of its answers, are filed as shards that sort before all others.
+_TEXTS, _PLACES = -2, -1
 
 # The mixer learns after every step. Steps grow as it settles, from these offsets of a text on.
 _STEP_BYTES = {0: 128, 1_024: 256, 4_096: 512, 16_384: 1_024}
@@ -56,31 +53,19 @@ _NATS = np.logaddexp(0, -_GRID).astype(np.float32)
 _ERRORS = (1 / (1 + np.exp(_GRID))).astype(np.float32)
 
 
-@dataclass(frozen=True)
-class ContextModel:
-    """The predictors' logits as compressed shards. Unpacked, ``256 << table_bits`` bytes."""
+def train_context_model(
+    docs: DataFrame, table_bits: int = 18, shard_pairs: int = 1 << 21
+) -> ContextModel:
+    """Count what follows every context of all whole texts, in shards of about ``shard_pairs``.
 
-    table_bits: int
-    shards: dict[int, bytes]
-
-
-def train_context_model(docs: DataFrame, table_bits: int = 18, fan_in: int = 1_024) -> ContextModel:
-    """Count the bits of all whole texts into tables of ``2 ** table_bits`` rows, 8 to 22 bits.
-
-    Each task counts into its own tables. Their shards are added up in a tree, ``fan_in`` at a time.
-    Every row counts, repeated ones too. Without rows, the model takes 8 bits for every byte.
+    ``table_bits``, 8 to 22, bounds the broadcast to ``256 << table_bits`` bytes. Neither number
+    ever changes a score. Every row counts, repeated ones too. Without rows, the model takes 8 bits
+    for every byte.
     """
     if not 8 <= table_bits <= 22:
-        raise ValueError("Tables take 8 to 22 bits, which keeps the model within 1 GiB.")
-    columns = "shard int, content binary"
-    counts = map_batches(docs.select(text_bytes()), partial(_count, bits=table_bits), columns)
-    counts = counts.withColumn("branch", F.spark_partition_id())
-    for _ in range(math.ceil(math.log(max(docs.rdd.getNumPartitions(), 2), fan_in))):
-        parents = counts.withColumn("branch", F.floor(F.col("branch") / fan_in))
-        in_order = parents.repartition("shard", "branch").sortWithinPartitions("shard", "branch")
-        counts = map_batches(in_order, _add_counts, f"{columns}, branch long")
-    logits = counts.select("shard", map_values(_packed_logits, "binary", F.col("content")))
-    return ContextModel(table_bits, {shard: bytes(packed) for shard, packed in logits.collect()})
+        raise ValueError("The broadcast table takes 8 to 22 bits, which keeps it within 1 GiB.")
+    counted = map_batches(docs.select(text_bytes()), _count, context_counts.TALLY_COLUMNS)
+    return context_counts.build_model(counted, 16 << table_bits, shard_pairs)
 
 
 def score_by_mixing(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -89,10 +74,17 @@ def score_by_mixing(docs: DataFrame, model: ContextModel) -> DataFrame:
     What is modelled is the text's words, between ASCII white space and with A to Z in lower case,
     joined by single spaces and followed by an end byte. A null or empty text is only that byte.
     """
-    shards = docs.sparkSession.sparkContext.broadcast(model.shards)
-    return map_batches(
+    common = docs.sparkSession.sparkContext.broadcast(model.common)
+    blocks = map_batches(
         docs.select(*identity(), text_bytes()),
-        partial(_score, shards=shards, bits=model.table_bits),
+        partial(_ask, packed_common=common, shards=model.shards),
+        "block long, shard int, content binary",
+    )
+    blocks = staged(blocks, "text-blocks")
+    rows = blocks.where("shard < 0").union(context_counts.answer(blocks.where("shard >= 0"), model))
+    return map_batches(
+        rows.repartition("block").sortWithinPartitions("block", "shard"),
+        partial(_score, packed_common=common),
         "doc_id long, text_hash int, n_bytes long, log10_probability double, bits_per_byte double",
     )
 
@@ -110,104 +102,117 @@ def _histories(data: np.ndarray) -> np.ndarray:
     return np.ndarray(shape, "<u8", data, 0, data.strides).copy().byteswap(inplace=True)
 
 
-def _cells(data: np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """For each predictor, the two table cells of every byte. The first bytes are only history."""
+def _pairs(data: np.ndarray) -> Iterator[Arrays]:
+    """For each predictor, every byte's context and symbol. The first bytes are only history."""
     history, spaces = _histories(data), _histories((data <= 32).view(np.uint8) << 7)
     back_to_last_space = spaces ^ (spaces - 1)
-    own = _CELL_OFFSETS.take(data[..., _HISTORY:])
-    for seen in (*(256**order - 1 for order in ORDERS), back_to_last_space):
-        cells = history & seen
-        cells *= np.uint64(GOLDEN)
-        cells >>= 64 - bits
-        cells *= np.uint64(16 | 16 << 32)
-        cells ^= own
-        yield cells.view(np.uint32).astype(np.intp)
-
-
-def _count(batches: Batches, bits: int) -> Iterator[list]:
-    counts = None
-    for batch in batches:
-        if counts is None:
-            counts = np.zeros((_PREDICTORS, 16 << bits), np.uint32)
-        texts = [_END * _HISTORY + _modelled(text) for text in batch["text"].to_pylist()]
-        data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
-        is_text = np.ones(len(data), bool)
-        is_text[(np.cumsum(sizes) - sizes)[:, None] + np.arange(_HISTORY)] = False
-        for start in range(_HISTORY, len(data), _COUNT_BYTES):
-            weights = (is_text[start : start + _COUNT_BYTES] * np.uint64(1 | 1 << 32)).view("u4")
-            block = data[start - _HISTORY : start + _COUNT_BYTES]
-            for table, cells in zip(counts, _cells(block, bits)):
-                np.add.at(table, cells, weights)
-    if counts is not None:
-        yield [range(_SHARDS), [_pack_counts(shard) for shard in counts.reshape(_SHARDS, -1)]]
-
-
-def _pack_counts(counts: np.ndarray) -> bytes:
-    """Most counts are small, so they compress best with their high bytes side by side."""
-    planes = counts.view(np.uint8).reshape(-1, counts.itemsize).T
-    return bytes([counts.itemsize]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack_counts(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    return np.stack(planes, axis=1).view(f"u{packed[0]}").astype(np.uint64).ravel()
-
-
-def _add_counts(batches: Batches) -> Iterator[list]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (shard, branch), parts in groupby(rows, lambda row: (row["shard"], row["branch"])):
-        total = sum(_unpack_counts(part["content"]) for part in parts)
-        yield [[shard], [_pack_counts(total)], [branch]]
-
-
-def _packed_logits(packed_counts: bytes) -> bytes:
-    """From each row's counts of 16 values to the logits in favour of each value's four bits."""
-    counts = _unpack_counts(packed_counts).reshape(-1, 16)
-    logits = np.empty((len(counts), 16, 4), np.int8)
-    for bit in reversed(range(4)):
-        zeros, ones = counts[:, ::2], counts[:, 1::2]
-        for_one = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _LOGIT_UNIT
-        for_one = np.clip(np.rint(for_one), -127, 127).astype(np.int8)
-        signed = np.stack([-for_one, for_one], axis=2).reshape(len(counts), -1)
-        logits[:, :, bit] = np.repeat(signed, 8 >> bit, axis=1)
-        counts = zeros + ones
-    return zstandard.compress(logits.tobytes())
-
-
-def _score(batches: Batches, shards: Broadcast, bits: int) -> Iterator[list]:
-    tables = None
-    for batch in batches:
-        if tables is None:
-            tables = np.zeros((_PREDICTORS, 16 << bits), np.uint32)
-            for shard, packed in shards.value.items():
-                logits = np.frombuffer(zstandard.decompress(packed), np.uint32)
-                tables.reshape(_SHARDS, -1)[shard] = logits
-        texts = list(map(_modelled, batch["text"].to_pylist()))
-        sizes = np.array(list(map(len, texts)))
-        longest_first, nats = np.argsort(-sizes), np.empty(len(texts))
-        while len(longest_first):
-            step = max(x for start, x in _STEP_BYTES.items() if start < sizes[longest_first[0]])
-            rows, longest_first = np.split(longest_first, [_BYTES_AT_ONCE // step])
-            nats[rows] = _code_lengths([texts[row] for row in rows], tables, bits)
-        bits_per_byte = nats / math.log(2) / sizes
-        yield [*batch.select(IDENTITY).columns, sizes, -nats / math.log(10), bits_per_byte]
+    for predictor, seen in enumerate((*(256**order - 1 for order in ORDERS), back_to_last_space)):
+        yield [history & seen, data[..., _HISTORY:] + np.uint16(256 * predictor)]
+
+
+def _count(batches: Batches) -> Iterator[list]:
+    return context_counts.tallies(part for batch in batches for part in _counted_parts(batch))
+
+
+def _counted_parts(batch: pa.RecordBatch) -> Iterator[Arrays]:
+    """Contexts, symbols and counts, among which a pair may come more than once."""
+    texts = [_END * _HISTORY + _modelled(text) for text in batch["text"].to_pylist()]
+    data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
+    is_text = np.ones(len(data), bool)
+    is_text[(np.cumsum(sizes) - sizes)[:, None] + np.arange(_HISTORY)] = False
+    for start in range(_HISTORY, len(data), _COUNT_BYTES):
+        wanted = is_text[start : start + _COUNT_BYTES]
+        for contexts, symbols in _pairs(data[start - _HISTORY : start + _COUNT_BYTES]):
+            # Up to seven bytes of context leave room for the next in one number, which sorts fast.
+            is_short, first_symbol = contexts < 1 << 56, symbols[0] & 0xFF00
+            joined = (contexts << 8 | symbols & 255)[wanted & is_short]
+            keys, counts = np.unique(joined, return_counts=True)
+            yield [keys >> 8, keys.astype(np.uint8) + first_symbol, counts]
+            others = np.flatnonzero(wanted & ~is_short)
+            yield [contexts[others], symbols[others], np.ones(len(others), np.int64)]
+
+
+def _side_by_side(texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+    """The numbers of the texts that are read together, longest first."""
+    sizes = np.array(list(map(len, texts)))
+    longest_first = np.argsort(-sizes, kind="stable")
+    while len(longest_first):
+        step = max(x for start, x in _STEP_BYTES.items() if start <= sizes[longest_first[0]])
+        rows, longest_first = np.split(longest_first, [_BYTES_AT_ONCE // step])
+        yield rows
 
 
-def _code_lengths(texts: Sequence[bytes], tables: np.ndarray, bits: int) -> np.ndarray:
-    """The cost in nats of some texts, longest first, which are read side by side in lanes."""
+def _steps(texts: Sequence[bytes], common: CommonPairs) -> Iterator[tuple[np.ndarray, list]]:
+    """Each step through some texts, longest first, which are read side by side in lanes.
+
+    A step has the bytes left in each lane and, for each predictor, the contexts, symbols and logits
+    by lane and byte, and the flat places at which ``common`` lacks the logits.
+    """
     sizes = np.array(list(map(len, texts)))
     led_in = [_END * _HISTORY + text for text in texts]
-    mixer, nats, done, step = _Mixer(len(texts)), np.zeros(len(texts)), 0, 0
+    done, step = 0, 0
     while lanes := np.count_nonzero(sizes > done):
         step = _STEP_BYTES.get(done, step)
         parts = [text[done : done + _HISTORY + step] for text in led_in[:lanes]]
         data = np.array(parts, f"S{_HISTORY + step}").view(np.uint8).reshape(lanes, -1)
-        opinions = np.empty((_PREDICTORS, lanes, 2 * step), np.uint32)
-        for predictor, cells in enumerate(_cells(data, bits)):
-            tables[predictor].take(cells, out=opinions[predictor], mode="wrap")
-        logits = opinions.view(np.int8).reshape(_PREDICTORS, lanes, step, 8)
-        nats[:lanes] += mixer.predict_and_learn(logits, sizes[:lanes] - done)
+        bytes_left, found = sizes[:lanes] - done, []
+        is_text = np.arange(step) < bytes_left[:, None]
+        for contexts, symbols in _pairs(data):
+            logits, missed = common.look_up(contexts, symbols)
+            found.append((contexts, symbols, logits, np.flatnonzero(missed & is_text)))
+        yield bytes_left, found
         done += step
+
+
+def _missing_pairs(texts: Sequence[bytes], common: CommonPairs) -> Arrays:
+    """The contexts and symbols that ``common`` lacks, in the order in which they are read."""
+    parts = [
+        (contexts.take(missed), symbols.take(missed))
+        for rows in _side_by_side(texts)
+        for _, found in _steps([texts[row] for row in rows], common)
+        for contexts, symbols, _, missed in found
+    ]
+    return list(map(np.concatenate, zip(*parts)))
+
+
+def _ask(batches: Batches, packed_common: Broadcast, shards: int) -> Iterator[list]:
+    common = None
+    for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+        common = common or CommonPairs(packed_common.value)
+        texts = list(map(_modelled, batch["text"].to_pylist()))
+        rows, places = context_counts.questions(*_missing_pairs(texts, common), shards)
+        kept = pa.record_batch([*batch.select(IDENTITY).columns, texts], _BLOCK)
+        rows[_TEXTS] = zstandard.compress(kept.serialize(), 1)
+        rows[_PLACES] = context_counts.pack([places])
+        yield [[block] * len(rows), list(rows), list(rows.values())]
+
+
+def _score(batches: Batches, packed_common: Broadcast) -> Iterator[list]:
+    common = None
+    for _, rows in context_counts.rows_by(batches, "block"):
+        common = common or CommonPairs(packed_common.value)
+        packed_texts, packed_places, *answers = (row["content"] for row in rows)
+        block = pa.ipc.read_record_batch(zstandard.decompress(packed_texts), _BLOCK)
+        (places,) = context_counts.unpack(packed_places, ("i8",))
+        texts = block["text"].to_pylist()
+        nats = _code_lengths(texts, common, context_counts.answered_logits(answers)[places])
+        sizes = np.array(list(map(len, texts)))
+        bits_per_byte = nats / math.log(2) / sizes
+        yield [*block.select(IDENTITY).columns, sizes, -nats / math.log(10), bits_per_byte]
+
+
+def _code_lengths(texts: Sequence[bytes], common: CommonPairs, answers: np.ndarray) -> np.ndarray:
+    """The cost in nats of some texts, given the logits of their :func:`_missing_pairs`."""
+    nats = np.zeros(len(texts))
+    for rows in _side_by_side(texts):
+        mixer = _Mixer(len(rows))
+        for bytes_left, found in _steps([texts[row] for row in rows], common):
+            opinions = np.stack([logits for _, _, logits, _ in found])
+            for own, (*_, missed) in zip(opinions, found):
+                own.put(missed, answers[: len(missed)])
+                answers = answers[len(missed) :]
+            logits = opinions.view(np.int8).reshape(*opinions.shape, 8)
+            nats[rows[: len(bytes_left)]] += mixer.predict_and_learn(logits, bytes_left)
     return nats
 
 
@@ -223,7 +228,7 @@ class _Mixer:
     def __init__(self, lanes: int):
         # Of the predictors that are likely to have an opinion, longer contexts start out heavier.
         trust = 2.0 ** np.arange(_PREDICTORS)[:, None]
-        first = trust / np.maximum(2.0**self._GATES - 1, trust) * _LOGIT_UNIT
+        first = trust / np.maximum(2.0**self._GATES - 1, trust) * LOGIT_UNIT
         self._weights = np.tile(first[:, None, :, None].astype(np.float32), (1, lanes, 1, 8))
         self._slopes = np.zeros((lanes, 1), np.float32)
 
@@ -253,7 +258,7 @@ class _Mixer:
         errors = _ERRORS.take(points[:, -8 * recent :], mode="clip")
         self._slopes[:lanes, 0] += _MAP_RATE * np.vecdot(errors, unsure[:, -8 * recent :])
         chosen = (gates[:, None, -recent:] == self._GATES[:, None]).astype(np.float32)
-        errors = (_MIXER_RATE * _LOGIT_UNIT**2 * errors).reshape(lanes, recent, 8)
+        errors = (_MIXER_RATE * LOGIT_UNIT**2 * errors).reshape(lanes, recent, 8)
         for weights, opinions in zip(self._weights, logits):
             weights[:lanes] += chosen @ (opinions[:, -recent:].astype(np.float32) * errors)
 

@@ -7,9 +7,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
-import zstandard
 
-from podtally.llm import context_mixing
+from podtally.llm import context_counts, context_mixing
 from podtally.llm.context_mixing import score_by_mixing, train_context_model
 from podtally.llm.queries import language_model_scores
 from podtally.llm.unigrams import score_by_unigrams, train_unigram_model
@@ -52,17 +51,74 @@ def bits_per_byte(spark, texts, model, partitions=3):
     return [row.bits_per_byte for row in sorted(scores)]
 
 
+def stored_counts(model):
+    pieces = [
+        context_counts.unpack(row.content, context_counts._RATED) for row in model.table.collect()
+    ]
+    return sorted(row for piece in pieces for row in zip(*(column.tolist() for column in piece)))
+
+
+def modelled(text):
+    return b" ".join(text.encode().lower().split()) + b"\n"
+
+
+def plain_bits(text):
+    """For each byte, predictor and bit, what comes before the bit, and the bit."""
+    data = b"\n" * 8 + text
+    for at in range(8, len(data)):
+        word = next((back for back in range(1, 8) if data[at - back] <= 32), 8)
+        for predictor, order in enumerate([*context_mixing.ORDERS, word]):
+            for bit in range(8):
+                before = predictor, data[at - order : at], bit, data[at] >> 8 - bit
+                yield before, data[at] >> 7 - bit & 1
+
+
+def plain_bits_per_byte(training, texts):
+    """The mixer's costs, from counts that are kept in a dictionary by whole context."""
+    counts = Counter(bit for text in map(modelled, training) for bit in plain_bits(text))
+    for text in map(modelled, texts):
+        odds = [(counts[x, bit] + 0.4) / (counts[x, 1 - bit] + 0.4) for x, bit in plain_bits(text)]
+        logits = np.rint(12 * np.log(odds + [1] * 32 * 1_024)).clip(-127, 127).astype(np.int8)
+        logits = logits.reshape(1, -1, 4, 8).transpose(2, 0, 1, 3)
+        mixer, nats, done, step = context_mixing._Mixer(1), 0, 0, 0
+        while done < len(text):
+            step = context_mixing._STEP_BYTES.get(done, step)
+            own = logits[:, :, done : done + step].copy()
+            nats += mixer.predict_and_learn(own, np.array([len(text) - done]))[0]
+            done += step
+        yield nats / math.log(2) / len(text)
+
+
+@pytest.mark.parametrize("table_bits", [8, 16])
+def test_contexts_never_share_counts(spark, table_bits):
+    # Made-up words that differ only in a context's eighth byte, and made-up control bytes.
+    training = [*TRAINING[:10], "abcdefghx bbcdefghy " * 3, "\x00" * 9 + "\x01\x00\x01"]
+    texts = [TRAINING[0], prose(200, 300), "abcdefghy quiz 梦", "\x00\x00\x00a\x01\x02", ""]
+    trained = train_context_model(documents(spark, training), table_bits)
+    expected = list(plain_bits_per_byte(training, texts))
+    assert bits_per_byte(spark, texts, trained) == pytest.approx(expected, rel=1e-5)
+
+
 def test_counts_do_not_depend_on_the_partitions(spark, model):
-    assert train_context_model(documents(spark, TRAINING[::-1], 5), 14, fan_in=2) == model
+    other = train_context_model(documents(spark, TRAINING[::-1], 5), 14, shard_pairs=256)
+    assert other.shards > model.shards
+    assert stored_counts(other) == stored_counts(model)
+    texts = [prose(200, 400)]
+    assert bits_per_byte(spark, texts, other) == bits_per_byte(spark, texts, model)
 
 
 @pytest.mark.parametrize("size", [0, 5, 127, 128, 1_100])
-def test_chances_of_the_next_byte_add_up_to_one(model, size):
-    logits = b"".join(zstandard.decompress(model.shards[shard]) for shard in sorted(model.shards))
-    tables = np.frombuffer(logits, np.uint32).reshape(-1, 16 << model.table_bits)
+def test_chances_of_the_next_byte_add_up_to_one(spark, model, size):
     start = prose(200, 200).encode()[:size]
     texts = [*(start + bytes([byte]) for byte in range(256)), start]
-    nats = context_mixing._code_lengths(texts, tables, model.table_bits)
+    common = context_counts.CommonPairs(model.common)
+    missing = context_mixing._missing_pairs(texts, common)
+    packed, places = context_counts.questions(*missing, model.shards)
+    columns = "block long, shard int, content binary"
+    asked = spark.createDataFrame([(0, *row) for row in packed.items()], columns)
+    answers = [row.content for row in sorted(context_counts.answer(asked, model).collect())]
+    logits = context_counts.answered_logits(answers)[places]
+    nats = context_mixing._code_lengths(texts, common, logits)
     assert np.exp(nats[-1] - nats[:-1]).sum() == pytest.approx(1, abs=1e-3)
 
 
