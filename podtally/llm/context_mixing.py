@@ -253,14 +253,14 @@ class _Mixer:
         mixed += len(_GRID) // 2
         points = mixed.astype(np.intp)
 
-        # However long the step, its last bytes teach. That slows learning as the mixer settles.
-        recent = _STEP_BYTES[0]
-        errors = _ERRORS.take(points[:, -8 * recent :], mode="clip")
-        self._slopes[:lanes, 0] += _MAP_RATE * np.vecdot(errors, unsure[:, -8 * recent :])
-        chosen = (gates[:, None, -recent:] == self._GATES[:, None]).astype(np.float32)
-        errors = (_MIXER_RATE * LOGIT_UNIT**2 * errors).reshape(lanes, recent, 8)
+        # Every byte teaches, the less the longer its step. So learning slows as the mixer settles.
+        share = _STEP_BYTES[0] / step
+        errors = _ERRORS.take(points, mode="clip")
+        self._slopes[:lanes, 0] += share * _MAP_RATE * np.vecdot(errors, unsure)
+        chosen = (gates[:, None] == self._GATES[:, None]).astype(np.float32)
+        errors = (share * _MIXER_RATE * LOGIT_UNIT**2 * errors).reshape(lanes, step, 8)
         for weights, opinions in zip(self._weights, logits):
-            weights[:lanes] += chosen @ (opinions[:, -recent:].astype(np.float32) * errors)
+            weights[:lanes] += chosen @ (opinions.astype(np.float32) * errors)
 
         nats = _NATS.take(points, mode="clip").sum(axis=1)
         return nats - 8 * math.log(2) * np.maximum(step - bytes_left, 0)

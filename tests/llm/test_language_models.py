@@ -142,6 +142,19 @@ def test_mixer_adapts_to_a_foreign_text(spark, model):
     assert long < 0.9 * short
 
 
+@pytest.mark.parametrize("step", [256, 1_024])
+def test_every_byte_of_a_step_teaches_alike(step):
+    def cost_after(misleading):
+        mixer, logits = context_mixing._Mixer(1), np.zeros((4, 1, step, 8), np.int8)
+        logits[:, :, misleading] = -12
+        mixer.predict_and_learn(logits, np.array([step]))
+        return mixer.predict_and_learn(np.full_like(logits, -12), np.array([step]))[0]
+
+    early, late, never = map(cost_after, [slice(64), slice(-64, None), slice(0)])
+    assert early == pytest.approx(late)
+    assert early < never
+
+
 def test_an_untrained_model_takes_eight_bits_a_byte(spark):
     untrained = train_context_model(documents(spark, []), table_bits=8)
     assert bits_per_byte(spark, [None, prose(1, 99)], untrained) == pytest.approx([8, 8], rel=1e-4)
