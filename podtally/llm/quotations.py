@@ -77,31 +77,126 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def link_replies(parsed: DataFrame) -> DataFrame:
     """Each ``message`` with the ``parent`` that it replies to, or null.
 
-    A passage belongs to the first message of its channel that wrote it, and counts by its length,
-    divided among all that wrote it. The parent is the earlier message with the most at the lowest
-    quote level. So if the direct parent is missing from the table, the one that it quoted stands
-    in.
+    A passage counts for each message of its channel that wrote it, by its length divided among all
+    that did. The parent is the earlier message with the most at the lowest quote level. So if the
+    direct parent is missing from the table, the one that it quoted stands in. Of equals, the one
+    that itself quotes most of the next level wins, and then the latest.
+
+    Replies are not paired with all authors. Those compared are each passage's first author, and
+    the latest earlier one that fits each of the quote's :func:`_clues`.
     """
     passages = parsed.select("message", F.inline("passages"))
-    originals = (
-        passages.where("level = 0")
-        .groupBy("digest")
-        .agg(F.min("message").alias("parent"), F.count("*").alias("authors"))
+    written = passages.where("level = 0")
+    originals = written.groupBy("digest").agg(
+        F.min("message").alias("parent"), F.count("*").alias("authors")
     )
     # Whole numbers add up to the same weight in any order, which keeps ties stable.
-    weight = F.expr("sum(1000L * length div authors) AS weight")
-    parents = (
+    quotes = staged(
         join_skewed(passages.where("level > 0"), originals, ["digest"])
         .where("parent < message AND parent.channel <=> message.channel")
         .where("message.sent_at IS NOT NULL")
-        .groupBy("message", "parent", "level")
-        .agg(weight)
+        .withColumn("weight", F.expr("1000L * length div authors"))
+        .groupBy("message", "level", "parent")
+        .agg(
+            F.expr("sum(if(authors = 1, weight, 0)) AS weight"),
+            F.expr("collect_list(if(authors > 1, struct(digest, weight), NULL)) AS shared"),
+        ),
+        "quotes",
+    )
+    parents = (
+        quotes.selectExpr("message", "level", "parent", "weight", "0 AS echoes")
+        .union(_shared_weights(quotes, written, parsed.select("message", "passages")))
+        .groupBy("message", "level", "parent")
+        .agg(F.sum("weight").alias("weight"), F.max("echoes").alias("echoes"))
         .groupBy("message")
-        .agg(F.expr("max(struct(-level, weight, parent)).parent AS parent"))
+        .agg(F.expr("max(struct(-level, weight, echoes, parent)).parent AS parent"))
     )
     return parsed.select("message").join(parents, "message", "left")
 
 
+def _shared_weights(quotes: DataFrame, written: DataFrame, messages: DataFrame) -> DataFrame:
+    """What each possible parent wrote of the quoted passages that have several authors.
+
+    ``echoes`` is the number of its own quotes that come again at the reply's next level.
+    """
+
+    def digests(level: Column | int) -> Column:
+        return F.filter("passages", lambda passage: passage["level"] == level)["digest"]
+
+    replies = (
+        quotes.groupBy("message", "level")
+        .agg(F.expr("flatten(collect_list(shared)) shared"), F.expr("collect_list(parent) firsts"))
+        .where("size(shared) > 0")
+        .join(messages, "message")
+        .withColumns({"said": digests(F.col("level")), "cited": digests(F.col("level") + 1)})
+    )
+    replies = staged(replies.drop("passages"), "open-replies")
+    wanted = replies.select(F.explode("shared.digest").alias("digest")).distinct()
+    authors = join_skewed(written, wanted, ["digest"]).select("message")
+    authors = messages.join(authors, "message", "left_semi")
+    authors = authors.select("message", digests(0).alias("said"), digests(1).alias("cited"))
+    authors = staged(authors, "authors")
+
+    clue = F.explode(_clues(F.col("said"), F.col("cited"))).alias("clue")
+    latest = _latest_authors(
+        replies.select(clue, "message", "level").union(authors.select(clue, "message", F.lit(0)))
+    )
+    latest = latest.groupBy("message", "level").agg(F.collect_set("parent").alias("latest"))
+    candidates = replies.join(latest, ["message", "level"]).withColumn(
+        "parent", F.explode(F.array_union("firsts", "latest"))
+    )
+    parents = messages.select(
+        F.col("message").alias("parent"), digests(0).alias("wrote"), digests(1).alias("quoted")
+    )
+    own = "filter(shared, passage -> array_contains(wrote, passage.digest))"
+    return (
+        join_skewed(candidates, parents, ["parent"])
+        .where("arrays_overlap(said, wrote) AND parent.channel <=> message.channel")
+        .selectExpr(
+            "message",
+            "level",
+            "parent",
+            f"aggregate({own}, 0L, (total, passage) -> total + passage.weight) AS weight",
+            "size(array_intersect(cited, quoted)) AS echoes",
+        )
+    )
+
+
+def _clues(said: Column, cited: Column) -> Column:
+    """Hashes by which a message is found, from the passages that it ``said`` and ``cited``.
+
+    A quote may be trimmed, so either side counts whole and passage by passage, and both alone and
+    together with the whole other side.
+    """
+
+    def of_side(mark: Column, own: Column, other: Column) -> Column:
+        parts = F.transform(F.array_append(own, F.xxhash64(own)), lambda x: F.xxhash64(x, mark))
+        return given(
+            F.xxhash64(other),
+            lambda whole: F.concat(parts, F.transform(parts, lambda x: F.xxhash64(x, whole))),
+        )
+
+    return F.concat(of_side(F.lit("said"), said, cited), of_side(F.lit("cited"), cited, said))
+
+
+def _latest_authors(clues: DataFrame) -> DataFrame:
+    """Give each row above level 0 the latest earlier message at level 0 of its clue, as ``parent``.
+
+    A common clue is searched in ranges, each of which is handed the last author before it.
+    """
+    order = ("message", F.desc("level"))
+    ranged = clues.repartitionByRange("clue", *order).withColumn("range", F.spark_partition_id())
+    ranged = staged(ranged, "clue-ranges")
+    author = F.when(F.col("level") == 0, F.col("message"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    lasts = ranged.groupBy("clue", "range").agg(F.max(author).alias("last"))
+    earlier = F.max("last").over(before.partitionBy("clue").orderBy("range"))
+    handed = lasts.select("clue", "range", earlier.alias("handed")).where("handed IS NOT NULL")
+    within = F.max(author).over(before.partitionBy("clue", "range").orderBy(*order))
+    found = ranged.join(handed, ["clue", "range"], "left")
+    return found.withColumn("parent", F.coalesce(within, "handed")).where("level > 0")
+
+
 def _lines(text: Column) -> Column:
     """A text's lines with their quote ``level``, without those that only introduce a quote."""
 

@@ -67,6 +67,28 @@ def test_missing_parents_common_phrases_and_later_messages(spark):
     assert not runs_python(links)
 
 
+def test_replies_find_the_right_copy_of_a_repeated_message(spark):
+    texts_and_parents = [
+        ("Is the kiln hot?", None),
+        ("> Is the kiln hot?\nYes. It is.", 0),
+        ("Is the glaze dry? I left it out.", None),
+        ("> Is the glaze dry? I left it out.\nYes. It is.", 2),
+        ("Is the clay soft?", None),
+        ("> Is the clay soft?\nYes. It is.", 4),
+        ("> > Is the kiln hot?\n> Yes. It is.\nFirst copy.", 1),
+        ("> > Is the glaze dry? I left it out.\n> Yes. It is.\nMiddle copy.", 3),
+        ("> > Is the glaze dry?\n> Yes.\nBoth levels trimmed.", 3),
+        ("> Yes. It is.\nYes. It is.", 5),
+        *[("> Yes. It is.\nYes. It is.", n) for n in range(9, 40)],
+    ]
+    records = [("a", n, n, "user", text) for n, (text, _) in enumerate(texts_and_parents)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    links = link_replies(parse_messages(messages(session, records)))
+    found = dict(links.select("message.message_id", "parent.message_id").collect())
+    assert found == {n: parent for n, (_, parent) in enumerate(texts_and_parents)}
+
+
 def test_a_deep_and_bushy_thread_comes_in_ordered_parts(spark):
     draw, count = random.Random(1), 400
     ids = draw.sample(range(10_000), count)
