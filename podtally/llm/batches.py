@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code over a DataFrame in batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,25 @@ def map_groups(
     return map_batches(grouped, lambda batches: kernel(whole_groups(batches)), columns)
 
 
+def map_each_group(
+    rows: DataFrame, order: Sequence[str], kernel: Kernel, columns: str
+) -> DataFrame:
+    """:func:`map_groups` for few and large groups: each batch is exactly one of them."""
+    key = order[0]
+
+    def single_groups(batches: Batches) -> Batches:
+        parts = (
+            batch[start:end]
+            for batch in batches
+            for start, end in pairwise([*run_starts(batch[key].to_numpy()), batch.num_rows])
+        )
+        for _, own in groupby(parts, lambda part: part[key][0].as_py()):
+            yield pa.concat_batches(list(own))
+
+    grouped = rows.repartition(key).sortWithinPartitions(*order)
+    return map_batches(grouped, lambda batches: kernel(single_groups(batches)), columns)
+
+
 def map_values(function: Callable, result: str, *arguments: Column) -> Column:
     """A column of type ``result`` with a function's value for each row, sent in Arrow batches."""
     _limit_batches(SparkSession.active())

@@ -1,5 +1,7 @@
 """Vectorised hashes of bytes and integers. All arithmetic wraps at 64 bits."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
@@ -41,6 +43,11 @@ class PrefixHashes:
         """Hashes of substrings, which can be compared with others from the same bytes."""
         return (self._sums[starts + lengths] - self._sums[starts]) * self._to_common_power[starts]
 
+    def of_starts(self, starts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """:meth:`of` as a function of the lengths, which then takes one read for each hash."""
+        before, powers = self._sums[starts], self._to_common_power[starts]
+        return lambda lengths: (self._sums.take(starts + lengths) - before) * powers
+
     def of_all(self, length: int) -> np.ndarray:
         """:meth:`of` for every substring of one length, in order."""
         return (self._sums[length:] - self._sums[:-length]) * self._to_common_power[:-length]

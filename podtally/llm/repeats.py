@@ -5,9 +5,11 @@ This is exact substring deduplication (Lee et al., ACL 2022) on a partitioned su
 smallest hash, so equal windows have the same anchor at the same offset. Neighbouring windows
 mostly share theirs, and travel together as one *run*.
 
-1. Only the hashes of the anchors are shuffled. A run whose anchor is unique holds no repeat.
-2. The other runs get their bytes and meet by anchor, where a suffix sort finds the first of every
-   set of equal windows. The runs of a crowded anchor are first divided by more of their bytes.
+1. Each block of texts sends the hashes of its distinct anchors to shards that count them. A run
+   whose anchor is unique holds no repeat.
+2. The other runs get their bytes and meet by anchor. Copies of a run are merged, and a suffix sort
+   finds the first of every set of equal windows. The runs of a crowded anchor are first divided by
+   more of their bytes.
 3. A window that was sorted and is not such a first one is a repeat, and is cut from its document.
 """
 
@@ -16,10 +18,20 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podtally.llm.batches import Batches, flat_bytes, map_batches, map_groups, ranges, run_starts
+from podtally.llm.batches import (
+    Batches,
+    flat_bytes,
+    map_batches,
+    map_each_group,
+    map_groups,
+    ranges,
+    run_starts,
+)
 from podtally.llm.corpus import IDENTITY, identity, text_bytes, with_facts
 from podtally.llm.hashing import GOLDEN, PrefixHashes, scrambled, sliding_minima
 from podtally.llm.suffix_sort import distinct_suffixes
@@ -33,6 +45,9 @@ _ANCHOR_OFFSETS = 64
 _SPLIT_WAYS = 8
 _SCAN_BYTES = 1 << 16
 _SORT_RUNS = 2_048
+_SHARD_RUNS = 1 << 19
+# How often an anchor occurs: once, at most as often as is sorted in one group, or more.
+_UNIQUE, _SHARED, _CROWDED = range(3)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 256) -> DataFrame:
@@ -47,13 +62,25 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 256) -> Data
     and the ``kept`` bytes. A cut may fall inside a character.
     """
     offsets = min(_ANCHOR_OFFSETS, max(1, 2 * length // 3))
-    suspects = _shared_runs(docs, length, offsets)
+    suspects = _shared_runs(docs, length, offsets, crowd)
+    columns = f"{_DOCUMENT}, run long, bytes binary"
     runs = map_batches(
-        with_facts(docs, suspects, "inner").select(*IDENTITY, text_bytes(), "runs"),
+        with_facts(docs, suspects, "inner").select(*IDENTITY, text_bytes(), "runs", "crowded"),
         partial(_cut_runs, length=length),
-        f"{_DOCUMENT}, run long, bytes binary",
+        f"{columns}, crowded boolean",
     )
-    firsts = _runs_by_document(_first_windows(runs, length, offsets, crowd))
+    # The runs of a crowded anchor meet only their copies here, and keep their bytes for later.
+    group = F.when(F.col("crowded"), F.xxhash64("bytes")).otherwise(_core(length, offsets))
+    settled = map_groups(
+        runs.withColumn("core", group),
+        ["core", *IDENTITY, "run"],
+        partial(_settle_runs, length=length),
+        columns,
+        _SORT_RUNS,
+    )
+    settled = staged(settled, "settled-runs")
+    crowds = _first_windows(settled.where("bytes IS NOT NULL"), length, offsets, crowd)
+    firsts = _runs_by_document(settled.where("bytes IS NULL").drop("bytes").union(crowds))
     key = F.struct(*IDENTITY).alias("document")
     verdicts = suspects.select(key, "runs").join(
         firsts.select(key, F.col("runs").alias("firsts")), "document", "left"
@@ -84,23 +111,57 @@ def _runs_by_document(runs: DataFrame) -> DataFrame:
     return runs.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.collect_set("run").alias("runs"))
 
 
-def _shared_runs(docs: DataFrame, length: int, offsets: int) -> DataFrame:
-    """For each document, the runs whose anchor occurs more than once."""
-    runs = map_batches(
-        docs.select(*identity(), text_bytes()),
-        partial(_list_runs, length=length, offsets=offsets),
-        f"{_DOCUMENT}, run long, anchor long, shared boolean",
-    )
-    is_shared = F.col("shared") | (F.count("*").over(Window.partitionBy("anchor")) > 1)
-    # Where a run goes depends on its batch. Stored first, it goes the same way on a task's retry.
-    with work_folder(docs.sparkSession, "anchors") as work:
-        shared = write_table(runs, work.path).withColumn("shared", is_shared).where("shared")
-        return staged(_runs_by_document(shared), "suspect-runs")
+def _core(length: int, width: int) -> Column:
+    """A hash of the bytes that all windows share whose anchor offsets lie in a run's class."""
+    offset = _unpack_column()[2]
+    core = F.substring("bytes", offset % width + 1, length - width + 1)
+    return F.xxhash64(F.floor(offset / width), core)
 
 
-def _list_runs(batches: Batches, length: int, offsets: int) -> Iterator[list]:
-    """Each batch sends an anchor once. Its further runs are known to be shared, and scatter."""
-    for batch in batches:
+def _first_of_each(values: pa.Array) -> np.ndarray:
+    """The positions at which a value occurs for the first time."""
+    return np.sort(np.unique(values.dictionary_encode().indices.to_numpy(), return_index=True)[1])
+
+
+def _shared_runs(docs: DataFrame, length: int, offsets: int, crowd: int) -> DataFrame:
+    """Each document's ``runs`` whose anchor occurs more than once, and which are ``crowded``.
+
+    Anchors whose hashes collide are counted together, which only sends more runs to the sort.
+    """
+    spark = docs.sparkSession
+    size = docs.select(text_bytes()).agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = max(2 * size // offsets // _SHARD_RUNS, 4 * spark.sparkContext.defaultParallelism)
+    listed = map_batches(
+        docs.select(*identity(), text_bytes()),
+        partial(_list_runs, length=length, offsets=offsets, shards=shards),
+        "block long, shard int, anchors array<int>, counts array<int>,"
+        f" {_DOCUMENT}, shapes array<short>, places array<int>",
+    )
+    # An answer goes by its place in a block. Stored first, blocks stay the same on a task's retry.
+    with work_folder(spark, "anchors") as work:
+        listed = write_table(listed, work.path)
+        answers = map_each_group(
+            listed.where("shard IS NOT NULL").select("block", "shard", "anchors", "counts"),
+            ["shard"],
+            partial(_count_anchors, crowd=crowd),
+            "block long, shard int, kinds array<byte>",
+        )
+        texts = listed.where("shard IS NULL").drop("anchors", "counts")
+        shared = map_each_group(
+            texts.unionByName(answers, allowMissingColumns=True),
+            ["block", "shard"],
+            _pick_shared,
+            f"{_DOCUMENT}, runs array<long>, crowded array<boolean>",
+        )
+        return staged(shared.dropDuplicates(list(IDENTITY)), "suspect-runs")
+
+
+def _list_runs(batches: Batches, length: int, offsets: int, shards: int) -> Iterator[list]:
+    """Each batch is a block, with a row of distinct anchors for each shard and one for each text.
+
+    A text's row has its runs without their starts, and their anchors' places in the block.
+    """
+    for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
         data, borders = flat_bytes(batch["text"])
         found = [
             (row, *_anchored_runs(data[first:last], start, length, offsets))
@@ -110,15 +171,44 @@ def _list_runs(batches: Batches, length: int, offsets: int) -> Iterator[list]:
         if not found:
             continue
         rows, runs, anchors = zip(*found)
-        owners = batch.select(IDENTITY).take(np.repeat(rows, list(map(len, runs))))
-        runs, anchors = np.concatenate(runs), np.concatenate(anchors)
-        _, sent, counts = np.unique(anchors, return_index=True, return_counts=True)
-        # Copies of one text would still meet without their ids.
-        ids = owners["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-        keys = scrambled(anchors + runs.view(np.uint64) + scrambled(ids))
-        shared = np.ones(len(runs), bool)
-        keys[sent], shared[sent] = anchors[sent], counts > 1
-        yield [*owners.columns, runs, keys.view(np.int64), shared]
+        rows, anchors = np.repeat(rows, list(map(len, runs))), scrambled(np.concatenate(anchors))
+        keys = (anchors >> 32) % shards << 32 | anchors & 0xFFFF_FFFF
+        keys, places, counts = np.unique(keys, return_inverse=True, return_counts=True)
+
+        heads = run_starts(keys >> 32)
+        asked = _as_lists(heads, keys.astype(np.int32), counts)
+        yield [[block] * len(heads), keys[heads] >> 32, *asked, *[pa.nulls(len(heads))] * 4]
+        heads = run_starts(rows)
+        owners = batch.select(IDENTITY).take(rows[heads]).columns
+        own = _as_lists(heads, np.concatenate(runs) & 0xFFFF, places)
+        yield [[block] * len(heads), *[pa.nulls(len(heads))] * 3, *owners, *own]
+
+
+def _as_lists(heads: np.ndarray, *columns: np.ndarray) -> list[pa.ListArray]:
+    return [pa.ListArray.from_arrays(np.append(heads, len(values)), values) for values in columns]
+
+
+def _count_anchors(shards: Batches, crowd: int) -> Iterator[list]:
+    for shard in shards:
+        anchors = shard["anchors"].flatten().dictionary_encode().indices.to_numpy()
+        totals = np.bincount(anchors, shard["counts"].flatten().to_numpy())
+        kinds = np.select([totals == 1, totals <= crowd], [_UNIQUE, _SHARED], _CROWDED)
+        sizes = shard["anchors"].value_lengths().to_numpy()
+        yield [shard["block"], shard["shard"], *_as_lists(np.cumsum(sizes) - sizes, kinds[anchors])]
+
+
+def _pick_shared(blocks: Batches) -> Iterator[list]:
+    for block in blocks:
+        texts = block[: block["shard"].null_count]
+        kinds = block["kinds"].flatten().to_numpy()[texts["places"].flatten().to_numpy()]
+        _, windows, offsets = _unpack(texts["shapes"].flatten().to_numpy().astype(np.int64))
+        rows = np.repeat(np.arange(texts.num_rows), texts["shapes"].value_lengths())
+        starts = np.cumsum(windows) - windows
+        runs = _pack(starts - starts[run_starts(rows)][rows], windows, offsets)
+        rows, runs, kinds = (values[kinds != _UNIQUE] for values in (rows, runs, kinds))
+        if len(heads := run_starts(rows)):
+            owners = texts.select(IDENTITY).take(rows[heads]).columns
+            yield [*owners, *_as_lists(heads, runs, kinds == _CROWDED)]
 
 
 def _anchored_runs(text: np.ndarray, start: int, length: int, offsets: int) -> tuple:
@@ -136,7 +226,10 @@ def _anchored_runs(text: np.ndarray, start: int, length: int, offsets: int) -> t
 
 
 def _cut_runs(batches: Batches, length: int) -> Iterator[list]:
+    """Runs with their bytes. One that copies an earlier run nearby has no first window to find."""
     for batch in batches:
+        batch = batch.sort_by([(name, "ascending") for name in IDENTITY], null_placement="at_start")
+        crowded = batch["crowded"].flatten()
         data, borders = flat_bytes(batch["text"])
         text = data.tobytes()
         all_runs = batch["runs"].flatten().to_numpy()
@@ -146,11 +239,14 @@ def _cut_runs(batches: Batches, length: int) -> Iterator[list]:
             starts, windows, _ = _unpack(runs)
             starts = starts + borders[rows]
             spans = zip(starts.tolist(), (starts + windows + length - 1).tolist())
-            yield [*batch.select(IDENTITY).take(rows).columns, runs, [text[a:b] for a, b in spans]]
+            cut = pa.array([text[a:b] for a, b in spans], pa.binary())
+            kept = _first_of_each(cut)
+            owners = batch.select(IDENTITY).take(rows[kept]).columns
+            yield [*owners, runs[kept], cut.take(kept), crowded.take(at + kept)]
 
 
 def _first_windows(runs: DataFrame, length: int, width: int, crowd: int) -> DataFrame:
-    """The windows that are the first of their kind, as runs.
+    """Of runs with distinct bytes, the windows that are the first of their kind, as runs.
 
     Windows whose anchor offsets lie in one class of ``width`` values overlap in a core of
     ``length - width + 1`` bytes, and are grouped by it. Narrower classes have longer cores. At
@@ -158,15 +254,13 @@ def _first_windows(runs: DataFrame, length: int, width: int, crowd: int) -> Data
     """
     sortable = []
     while True:
-        offset = _unpack_column()[2]
-        core = F.substring("bytes", offset % width + 1, length - width + 1)
-        runs = staged(runs.withColumn("core", F.xxhash64(F.floor(offset / width), core)), "runs")
+        runs = staged(runs.withColumn("core", _core(length, width)), "runs")
         crowded = Lookup.of_result(runs.groupBy("core").count().where(F.col("count") > crowd))
         if width == 1 or crowded.is_empty:
             break
         sortable.append(join_lookup(runs, crowded, ["core"], "left_anti"))
         width = max(1, width // _SPLIT_WAYS)
-        crowds = _earliest_copies(join_lookup(runs, crowded, ["core"], "left_semi"))
+        crowds = join_lookup(runs, crowded, ["core"], "left_semi")
         runs = _earliest_copies(_split_runs(crowds, length, width))
     return map_groups(
         reduce(DataFrame.unionByName, sortable, runs),
@@ -195,8 +289,24 @@ def _split_runs(runs: DataFrame, length: int, width: int) -> DataFrame:
     )
 
 
+def _settle_runs(batches: Batches, length: int) -> Iterator[list]:
+    """Drop later copies, then sort. Only runs of crowded anchors stay open, with their bytes."""
+    for batch in batches:
+        batch = batch.take(_first_of_each(batch["bytes"]))
+        yield batch.filter(batch["crowded"]).select([*IDENTITY, "run", "bytes"]).columns
+        for firsts in _sort_windows([batch.filter(pc.invert(batch["crowded"]))], length):
+            yield [*firsts, pa.nulls(len(firsts[0]))]
+
+
 def _sort_windows(batches: Batches, length: int) -> Iterator[list]:
     for batch in batches:
+        # The windows of one run differ in their anchor's offset, so a lone run is sorted as it is.
+        sizes = np.diff(run_starts(batch["core"].to_numpy()), append=batch.num_rows)
+        alone = np.repeat(sizes == 1, sizes)
+        yield batch.select([*IDENTITY, "run"]).filter(alone).columns
+        if alone.all():
+            continue
+        batch = batch.filter(~alone)
         data, borders = flat_bytes(batch["bytes"])
         starts, windows, offsets = _unpack(batch["run"].to_numpy())
         _, groups = np.unique(batch["core"].to_numpy(), return_inverse=True)
@@ -215,20 +325,20 @@ def _sort_windows(batches: Batches, length: int) -> Iterator[list]:
 def _repeated_spans(batches: Batches, length: int) -> Iterator[list]:
     """For each document with repeats, the starts and ends of what they cover, in turn."""
 
-    def windows_of(runs: pa.ListScalar) -> np.ndarray:
-        packed = runs.values.to_numpy() if runs.is_valid else np.zeros(0, np.int64)
-        return ranges(*_unpack(np.sort(packed))[:2])
+    def edges_of(runs: pa.ListScalar) -> list[np.ndarray]:
+        starts, windows, _ = _unpack(runs.values.to_numpy() if runs.is_valid else np.arange(0))
+        return [starts, starts + windows]
 
     for batch in batches:
         rows, borders = [], []
         for row, (suspects, firsts) in enumerate(zip(batch["runs"], batch["firsts"])):
-            suspects = windows_of(suspects)
-            repeats = np.delete(suspects, np.searchsorted(suspects, windows_of(firsts)))
-            if len(repeats):
-                gaps = np.flatnonzero(np.diff(repeats) > length)
-                inner = np.column_stack([repeats[gaps] + length, repeats[gaps + 1]]).ravel()
+            # The firsts lie within the suspects, so every edge begins or ends a stretch of repeats.
+            edges = np.sort(np.concatenate(edges_of(suspects) + edges_of(firsts))).reshape(-1, 2)
+            covered = (edges[edges[:, 0] < edges[:, 1]] + (0, length - 1)).ravel()
+            if len(covered):
+                apart = np.repeat(covered[1:-1:2] < covered[2::2], 2)
                 rows.append(row)
-                borders.append(np.concatenate([repeats[:1], inner, repeats[-1:] + length]))
+                borders.append(covered[np.concatenate([[True], apart, [True]])])
         if rows:
             yield [*batch.select(IDENTITY).take(rows).columns, borders]
 

@@ -30,9 +30,10 @@ class SuffixOrder:
         extensions = np.full(len(first), self._depth)
         unequal = np.flatnonzero(of(first, self._depth) != of(second, self._depth))
         first, second, shared = first[unequal], second[unequal], np.zeros(len(unequal), np.int64)
+        of_first, of_second = map(self._hashes.of_starts, (first, second))
         for bit in reversed(range((self._depth - 1).bit_length())):
             longer = np.minimum(shared + (1 << bit), self._depth)
-            shared = np.where(of(first, longer) == of(second, longer), longer, shared)
+            shared = np.where(of_first(longer) == of_second(longer), longer, shared)
         extensions[unequal] = shared
         return extensions
 

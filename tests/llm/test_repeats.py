@@ -5,15 +5,18 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from podtally.llm import repeats
 from podtally.llm.queries import repeated_substrings
 from podtally.llm.repeats import remove_repeats
 from podtally.llm.suffix_sort import distinct_suffixes
 from tests.llm.support import documents, odd_documents, prose, texts_in
 from tests.support import rows
+from tests.workload import stages_run
 
 
 def plain_removal(pairs, length=100):
@@ -74,6 +77,30 @@ def test_shared_passages_copies_and_periods(spark, length, crowd):
     assert rows(found) == rows(plain_removal(pairs, length))
 
 
+def test_anchors_are_not_shuffled_one_by_one(spark):
+    draw = random.Random(1)
+    docs = documents(spark, [draw.randbytes(50_000).hex() for _ in range(10)])
+    with stages_run(spark) as stages:
+        assert not any(row.spans for row in remove_repeats(docs).collect())
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 1_000
+
+
+def test_copies_of_a_run_are_sorted_once(monkeypatch):
+    sorted_windows = []
+
+    def counting(data, suffixes, *more):
+        sorted_windows.append(len(suffixes))
+        return distinct_suffixes(data, suffixes, *more)
+
+    monkeypatch.setattr(repeats, "distinct_suffixes", counting)
+    alike = {"text_hash": 0, "run": repeats._pack(0, 2, 1), "crowded": False, "core": 0}
+    runs = [{"doc_id": n, "bytes": b"abcde" if n < 50 else b"abcdf", **alike} for n in range(99)]
+    settled = repeats._settle_runs([pa.RecordBatch.from_pylist(runs)], 4)
+    firsts = [row for own in settled for row in zip(own[0].to_pylist(), np.array(own[2]))]
+    assert firsts == [(0, repeats._pack(0, 2, 0)), (50, repeats._pack(1, 1, 0))]
+    assert sorted_windows == [4]
+
+
 def test_strings_do_not_cross_documents(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=120))
     found = remove_repeats(documents(spark, [text[:60], text[60:], text, text[:100] + "!"], 1))
