@@ -33,6 +33,8 @@ _PRIOR_COUNT = 0.4
 _PAIRS, _COUNTED, _RATED = ("u8", "u2"), ("u8", "u2", "i8"), ("u8", "u2", "i8", "u8")
 _PAIRS_IN_MEMORY = 1 << 21
 _PAIRS_IN_ROW = 1 << 15
+_PAIRS_IN_SLICE = 1 << 17
+_SAMPLE_STEP = 64
 _COMMON_PIECE = -1
 # By the exclusive or of two bytes, what turns the logits of a byte that was seen into those of the
 # nearest other: equal while the bits agree, opposite where they part, and no opinion from there on.
@@ -64,8 +66,21 @@ class CommonPairs:
         return [found[..., 1], found[..., 0] != contexts]
 
 
+@dataclass(frozen=True)
+class PackedPairs:
+    """Travels compressed and arrives as :class:`CommonPairs`, so a worker keeps only those."""
+
+    packed: bytes
+
+    def __reduce__(self) -> tuple:
+        return CommonPairs, (self.packed,)
+
+
 def tallies(parts: Iterable[Arrays]) -> Iterator[list]:
-    """Add up contexts, symbols and counts into rows of ``TALLY_COLUMNS``, in bounded memory."""
+    """Add up contexts, symbols and counts into rows of ``TALLY_COLUMNS``, in bounded memory.
+
+    Each part must be sorted by context.
+    """
 
     def row(tally: Arrays) -> list:
         return [[len(tally[0])], [pack(tally)]]
@@ -74,11 +89,11 @@ def tallies(parts: Iterable[Arrays]) -> Iterator[list]:
     for part in parts:
         waiting.append(part)
         if sum(len(contexts) for contexts, _, _ in waiting) > _PAIRS_IN_MEMORY:
-            waiting = [_added(waiting)]
+            waiting = [_joined(_added_slices(waiting))]
             if len(waiting[0][0]) > _PAIRS_IN_MEMORY // 2:
                 yield row(waiting.pop())
     if waiting:
-        yield row(_added(waiting))
+        yield row(_joined(_added_slices(waiting)))
 
 
 def build_model(counted: DataFrame, common_slots: int, shard_pairs: int) -> ContextModel:
@@ -129,8 +144,9 @@ def rows_by(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[dict]]]:
 
 def pack(columns: Arrays) -> bytes:
     """Small or sorted numbers compress best with their high bytes side by side."""
-    planes = (column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns)
-    return zstandard.compress(b"".join(plane.copy() for plane in planes), 1)
+    planes = [column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns]
+    joined = np.empty((sum(map(len, planes)), len(columns[0])), np.uint8)
+    return zstandard.compress(np.concatenate(planes, out=joined).ravel(), 1)
 
 
 def unpack(packed: bytes, types: tuple[str, ...]) -> Arrays:
@@ -183,6 +199,25 @@ def _added(parts: Iterable[Arrays]) -> Arrays:
     return [contexts[first], symbols[first], np.add.reduceat(counts[order], starts)]
 
 
+def _added_slices(parts: list[Arrays]) -> Iterator[Arrays]:
+    """Add up parts that are sorted by context, in ranges of whole contexts, and empty the list.
+
+    Sorting takes several times the memory of its input, and here only that of one range.
+    """
+    sample = np.sort(np.concatenate([part[0][::_SAMPLE_STEP] for part in parts]))
+    borders = np.unique(sample[:: _PAIRS_IN_SLICE // _SAMPLE_STEP])
+    cuts = [[*np.searchsorted(part[0], borders), None] for part in parts]
+    for at in range(len(borders)):
+        yield _added([x[own[at] : own[at + 1]] for x in part] for part, own in zip(parts, cuts))
+    parts.clear()
+
+
+def _joined(slices: Iterable[Arrays]) -> Arrays:
+    """Slices end to end. Those of one column are let go before the next is copied."""
+    columns = list(zip(*slices))
+    return [np.concatenate(columns.pop(0)) for _ in range(len(columns))]
+
+
 def _by_shard(columns: Arrays, shards: int) -> tuple[dict[int, bytes], np.ndarray]:
     """Columns, contexts first, packed for each shard, and the order in which that puts the rows."""
     homes = (scrambled(columns[0]) % shards).astype(np.min_scalar_type(shards))
@@ -200,8 +235,9 @@ def _deal(batches: Batches, shards: int) -> Iterator[list]:
 
 def _merge(batches: Batches, most_common: int) -> Iterator[list]:
     for shard, rows in rows_by(batches, "shard"):
-        contexts, symbols, counts = _added(unpack(row["content"], _COUNTED) for row in rows)
-        rated = [contexts, symbols, counts, _logits(_codes(contexts, symbols), counts)]
+        slices = _added_slices([unpack(row["content"], _COUNTED) for row in rows])
+        rated = _joined([*own, _logits(_codes(*own[:2]), own[2])] for own in slices)
+        counts = rated[2]
         common = np.sort(np.argsort(-counts, kind="stable")[:most_common])
         pieces = [slice(at, at + _PAIRS_IN_ROW) for at in range(0, len(counts), _PAIRS_IN_ROW)]
         for piece, own in enumerate([common, *pieces], _COMMON_PIECE):
@@ -238,7 +274,7 @@ class _Shard:
     """All the pairs of some contexts, sorted."""
 
     def __init__(self, pieces: Iterable[Arrays]):
-        contexts, symbols, _, logits = map(np.concatenate, zip(*pieces))
+        contexts, symbols, logits = _joined(map(itemgetter(0, 1, 3), pieces))
         self._contexts = contexts[run_starts(contexts)]
         self._codes = _codes(contexts, symbols)
         self._logits = logits.view(np.int8).reshape(-1, 8)

@@ -12,7 +12,7 @@ the broadcast part of the table lacks. The second has the table's answers, in th
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ from podtally.llm import context_counts
 from podtally.llm.batches import Batches, map_batches
 from podtally.llm.context_counts import LOGIT_UNIT, Arrays, CommonPairs, ContextModel
 from podtally.llm.corpus import IDENTITY, identity, text_bytes
-from podtally.sources.scratch import staged
+from podtally.sources.scratch import staged, work_folder
+from podtally.sources.tables import write_table
 
 # The predictors see this many bytes, and one more sees the current word's last eight.
 ORDERS = (2, 3, 5)
@@ -36,11 +37,15 @@ _COUNT_BYTES = 1 << 20
 _BLOCK = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int32(), "text": pa.large_binary()})
 # A block's texts, and the places of its answers, are filed as shards that sort before all others.
 _TEXTS, _PLACES = -2, -1
+# Blocks are scored in turns, each of which frees its shuffle files before the next.
+_TURNS = 2
 
 # The mixer learns after every step. Steps grow as it settles, from these offsets of a text on.
 _STEP_BYTES = {0: 128, 1_024: 256, 4_096: 512, 16_384: 1_024}
 # Texts are read side by side, as many as keep each of a step's arrays to about a megabyte.
 _BYTES_AT_ONCE = 32_768
+# The mixer takes a step's lanes in groups whose arrays fit a core's cache together.
+_BYTES_IN_CACHE = 8_192
 _MIXER_RATE = 0.003
 _MAP_RATE = 0.001
 # The adaptive map learns its own slope for logits up to this size.
@@ -74,19 +79,27 @@ def score_by_mixing(docs: DataFrame, model: ContextModel) -> DataFrame:
     What is modelled is the text's words, between ASCII white space and with A to Z in lower case,
     joined by single spaces and followed by an end byte. A null or empty text is only that byte.
     """
-    common = docs.sparkSession.sparkContext.broadcast(model.common)
+    common = docs.sparkSession.sparkContext.broadcast(context_counts.PackedPairs(model.common))
     blocks = map_batches(
         docs.select(*identity(), text_bytes()),
-        partial(_ask, packed_common=common, shards=model.shards),
+        partial(_ask, common=common, shards=model.shards),
         "block long, shard int, content binary",
     )
-    blocks = staged(blocks, "text-blocks")
-    rows = blocks.where("shard < 0").union(context_counts.answer(blocks.where("shard >= 0"), model))
-    return map_batches(
+    with work_folder(docs.sparkSession, "text-blocks") as work:
+        blocks = write_table(blocks, work.path)
+        answers = staged(context_counts.answer(blocks.where("shard >= 0"), model), "answers")
+        rows = blocks.where("shard < 0").union(answers)
+        turns = [rows.where(f"pmod(xxhash64(block), {_TURNS}) = {turn}") for turn in range(_TURNS)]
+        return reduce(DataFrame.union, [_scored_blocks(own, common) for own in turns])
+
+
+def _scored_blocks(rows: DataFrame, common: Broadcast) -> DataFrame:
+    scores = map_batches(
         rows.repartition("block").sortWithinPartitions("block", "shard"),
-        partial(_score, packed_common=common),
+        partial(_score, common=common),
         "doc_id long, text_hash int, n_bytes long, log10_probability double, bits_per_byte double",
     )
+    return staged(scores, "mixed-scores")
 
 
 def _modelled(text: bytes) -> bytes:
@@ -115,7 +128,7 @@ def _count(batches: Batches) -> Iterator[list]:
 
 
 def _counted_parts(batch: pa.RecordBatch) -> Iterator[Arrays]:
-    """Contexts, symbols and counts, among which a pair may come more than once."""
+    """Sorted contexts with symbols and counts, among which a pair may come more than once."""
     texts = [_END * _HISTORY + _modelled(text) for text in batch["text"].to_pylist()]
     data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
     is_text = np.ones(len(data), bool)
@@ -129,6 +142,7 @@ def _counted_parts(batch: pa.RecordBatch) -> Iterator[Arrays]:
             keys, counts = np.unique(joined, return_counts=True)
             yield [keys >> 8, keys.astype(np.uint8) + first_symbol, counts]
             others = np.flatnonzero(wanted & ~is_short)
+            others = others[np.argsort(contexts[others])]
             yield [contexts[others], symbols[others], np.ones(len(others), np.int64)]
 
 
@@ -175,27 +189,23 @@ def _missing_pairs(texts: Sequence[bytes], common: CommonPairs) -> Arrays:
     return list(map(np.concatenate, zip(*parts)))
 
 
-def _ask(batches: Batches, packed_common: Broadcast, shards: int) -> Iterator[list]:
-    common = None
+def _ask(batches: Batches, common: Broadcast, shards: int) -> Iterator[list]:
     for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
-        common = common or CommonPairs(packed_common.value)
         texts = list(map(_modelled, batch["text"].to_pylist()))
-        rows, places = context_counts.questions(*_missing_pairs(texts, common), shards)
+        rows, places = context_counts.questions(*_missing_pairs(texts, common.value), shards)
         kept = pa.record_batch([*batch.select(IDENTITY).columns, texts], _BLOCK)
         rows[_TEXTS] = zstandard.compress(kept.serialize(), 1)
         rows[_PLACES] = context_counts.pack([places])
         yield [[block] * len(rows), list(rows), list(rows.values())]
 
 
-def _score(batches: Batches, packed_common: Broadcast) -> Iterator[list]:
-    common = None
+def _score(batches: Batches, common: Broadcast) -> Iterator[list]:
     for _, rows in context_counts.rows_by(batches, "block"):
-        common = common or CommonPairs(packed_common.value)
         packed_texts, packed_places, *answers = (row["content"] for row in rows)
         block = pa.ipc.read_record_batch(zstandard.decompress(packed_texts), _BLOCK)
         (places,) = context_counts.unpack(packed_places, ("i8",))
         texts = block["text"].to_pylist()
-        nats = _code_lengths(texts, common, context_counts.answered_logits(answers)[places])
+        nats = _code_lengths(texts, common.value, context_counts.answered_logits(answers)[places])
         sizes = np.array(list(map(len, texts)))
         bits_per_byte = nats / math.log(2) / sizes
         yield [*block.select(IDENTITY).columns, sizes, -nats / math.log(10), bits_per_byte]
@@ -235,19 +245,26 @@ class _Mixer:
     def predict_and_learn(self, logits: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
         """The first lanes' costs of a step, from logits by predictor, lane, byte and bit."""
         _, lanes, step, _ = logits.shape
+        size = _BYTES_IN_CACHE // step
+        groups = (slice(at, min(at + size, lanes)) for at in range(0, lanes, size))
+        return np.concatenate([self._step(own, logits[:, own], bytes_left[own]) for own in groups])
+
+    def _step(self, own: slice, logits: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        _, lanes, step, _ = logits.shape
+        own_weights, slopes = self._weights[:, own], self._slopes[own]
         # Past its end a text has no opinions, so each bit costs exactly one, which is paid back.
         for lane in np.flatnonzero(bytes_left < step):
             logits[:, lane, bytes_left[lane] :] = 0
         gates = (logits[..., 0] != 0).sum(axis=0, dtype=np.uint8)
         sets = gates + len(self._GATES) * np.arange(lanes)[:, None]
-        mixed = np.zeros((lanes, step, 8), np.float32)
-        for weights, opinions in zip(self._weights.reshape(_PREDICTORS, -1, 8), logits):
+        logits, mixed = logits.astype(np.float32), np.zeros((lanes, step, 8), np.float32)
+        for weights, opinions in zip(own_weights.reshape(_PREDICTORS, -1, 8), logits):
             terms = weights.take(sets, axis=0)
             terms *= opinions
             mixed += terms
         mixed = mixed.reshape(lanes, -1)
         unsure = mixed.clip(-_MAP_BEND, _MAP_BEND)
-        mixed += self._slopes[:lanes] * unsure
+        mixed += slopes * unsure
         mixed *= _GRID_POINTS
         np.rint(mixed, out=mixed)
         mixed += len(_GRID) // 2
@@ -256,11 +273,12 @@ class _Mixer:
         # Every byte teaches, the less the longer its step. So learning slows as the mixer settles.
         share = _STEP_BYTES[0] / step
         errors = _ERRORS.take(points, mode="clip")
-        self._slopes[:lanes, 0] += share * _MAP_RATE * np.vecdot(errors, unsure)
+        slopes[:, 0] += share * _MAP_RATE * np.vecdot(errors, unsure)
         chosen = (gates[:, None] == self._GATES[:, None]).astype(np.float32)
         errors = (share * _MIXER_RATE * LOGIT_UNIT**2 * errors).reshape(lanes, step, 8)
-        for weights, opinions in zip(self._weights, logits):
-            weights[:lanes] += chosen @ (opinions.astype(np.float32) * errors)
+        for weights, opinions in zip(own_weights, logits):
+            opinions *= errors
+            weights += chosen @ opinions
 
         nats = _NATS.take(points, mode="clip").sum(axis=1)
         return nats - 8 * math.log(2) * np.maximum(step - bytes_left, 0)

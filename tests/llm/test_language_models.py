@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -107,6 +108,24 @@ def test_counts_do_not_depend_on_the_partitions(spark, model):
     assert bits_per_byte(spark, texts, other) == bits_per_byte(spark, texts, model)
 
 
+def test_adding_up_counts_takes_little_more_memory_than_they_fill():
+    draw, parts, size = np.random.default_rng(1), 16, 1 << 17
+
+    def part():
+        contexts = np.sort(draw.integers(0, 1 << 62, size, np.uint64))
+        return [contexts, np.zeros(size, np.uint16), np.ones(size, np.int64)]
+
+    tracemalloc.start()
+    try:
+        (([pairs], [content]),) = context_counts.tallies(part() for _ in range(parts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    tally = context_counts.unpack(content, context_counts._COUNTED)
+    assert pairs == tally[2].sum() == parts * size and (tally[0][:-1] < tally[0][1:]).all()
+    assert peak < 3.3 * sum(column.nbytes for column in tally)
+
+
 @pytest.mark.parametrize("size", [0, 5, 127, 128, 1_100])
 def test_chances_of_the_next_byte_add_up_to_one(spark, model, size):
     start = prose(200, 200).encode()[:size]
