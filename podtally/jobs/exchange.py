@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +17,31 @@ from podtally.operators.downloads import (
     request_groups,
     to_downloads,
 )
+from podtally.operators.joins import Lookup, join_lookup
 from podtally.operators.players import RuleList
 from podtally.operators.rollups import report_lines
 from podtally.schemas import DOWNLOAD_KEY, EVENT_FIELDS
 from podtally.sources.folders import Location, output_path
 from podtally.sources.record_files import EVENT_FILES
-from podtally.sources.tables import EVENT_COLUMNS, write_table
+from podtally.sources.scratch import checkpointed, staged
+from podtally.sources.tables import EVENT_COLUMNS, packed_small_files, write_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ShowExport:
-    """The exported events with the ``show_id`` of their folder, and how many had no show."""
+    """Where an export lies, and how many events had no show."""
 
-    events: DataFrame
+    spark: SparkSession
+    output: str
     uncatalogued_events: int
 
+    @cached_property
+    def events(self) -> DataFrame:
+        """The exported events with their folder's ``show_id``. Asking lists all the folders."""
+        return read_export(self.spark, self.output)
+
 
 @dataclass(frozen=True)
 class Recount:
@@ -42,18 +51,32 @@ class Recount:
     differing_shows: DataFrame
 
 
-def export_by_show(events: DataFrame, catalog: DataFrame, output: str) -> ShowExport:
-    """Write each show's events, unchanged, as Avro files in ``<output>/shows/show_id=<id>``."""
-    with_show = with_catalog(events, catalog, "show_id", how="left")
-    total, exported = with_show.agg(F.count("*"), F.count("show_id")).first()
-    if uncatalogued := total - exported:
+def export_by_show(
+    events: DataFrame, catalog: DataFrame, output: str, file_events: int = 100_000
+) -> ShowExport:
+    """Write each show's events, unchanged, as Avro files in ``<output>/shows/show_id=<id>``.
+
+    Making a file costs as much as writing thousands of events, so a show gets a single one. Only a
+    show with more than ``file_events`` is spread over several files and tasks.
+    """
+    episodes = with_catalog(events.groupBy("episode_id").count(), catalog, "show_id", how="left")
+    shows = checkpointed(episodes.groupBy("show_id").agg(F.sum("count").alias("events")))
+    if uncatalogued := shows.where("show_id IS NULL").agg(F.sum("events")).first()[0] or 0:
         log.warning("%d events belong to no show and are not exported.", uncatalogued)
 
+    files = shows.select("show_id", F.ceil(F.col("events") / file_events).alias("files"))
+    large = Lookup.of_table(files.where("files > 1"))
+    # The partition parts exact copies. Unlike a random number, it is the same on a task's retry.
+    drawn = events.select(*EVENT_FIELDS, F.hash(F.spark_partition_id(), *EVENT_FIELDS).alias("lot"))
+    catalogued = with_catalog(drawn, catalog.where("show_id IS NOT NULL"), "show_id")
+    dealt = join_lookup(catalogued, large, ["show_id"], "left").select(
+        "show_id", F.pmod("lot", "files").alias("file"), *EVENT_FIELDS
+    )
     folder = output_path(events.sparkSession, output, "shows")
-    catalogued = with_show.where("show_id IS NOT NULL").select("show_id", *EVENT_FIELDS)
-    # Rebalancing gives a small show one file, and spreads a large show over many tasks.
-    EVENT_FILES.write(catalogued.hint("rebalance", "show_id"), folder, folder_by=["show_id"])
-    return ShowExport(read_export(events.sparkSession, output), uncatalogued)
+    EVENT_FILES.write(
+        dealt.repartition("show_id", "file"), folder, folder_by=["show_id"], checksum_files=False
+    )
+    return ShowExport(events.sparkSession, output, uncatalogued)
 
 
 def read_export(spark: SparkSession, export: str) -> DataFrame:
@@ -79,7 +102,9 @@ def recount_export(
     0 there, so a show whose files are gone differs by all its downloads.
     """
     spark = events.sparkSession
-    exported = read_export(spark, export)
+    # There is a file for every show, so each is opened only once.
+    with packed_small_files(spark):
+        exported = staged(read_export(spark, export), "exported-events")
     players = rules.for_traffic(exported)
     downloads = find_downloads(exported, players, offset, key=["show_id", *DOWNLOAD_KEY])
     recounted = as_download_records(downloads, players, "show_id").withColumn("host", F.lit(False))

@@ -19,6 +19,14 @@ from podtally.sources.tables import quick_listing
 # Spark SQL ships the Avro source itself; only the short name "avro" needs an extra package.
 RECORD_FORMATS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat", "parquet": "parquet"}
 
+# On a local disk, each file gets a checksum file beside it, at the cost of a shell command. Avro's
+# Snappy blocks carry checksums of their own.
+_OWN_CHECKSUMS = {
+    "compression": "snappy",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class RecordFiles:
     """Reads and writes the files of one record layout."""
@@ -35,11 +43,13 @@ class RecordFiles:
         *,
         folder_by: Sequence[str] = (),
         only_their_folders: bool = False,
+        checksum_files: bool = True,
     ) -> None:
         """Write the layout's fields in place of what an earlier run wrote to ``path``.
 
         ``folder_by`` columns become folder names and stay out of the files. With
-        ``only_their_folders``, folders that get no record are left as they are.
+        ``only_their_folders``, folders that get no record are left as they are. Without
+        ``checksum_files``, many small Avro files are written faster.
         """
         fields = [
             (F.col(field.name) if field.nullable else or_empty(field.name)).alias(field.name)
@@ -50,6 +60,7 @@ class RecordFiles:
         writer = rows.write.format(_source(record_format)).mode("overwrite")
         if record_format == "avro":
             writer = writer.option("avroSchema", self._avro_schema(rows.drop(*folder_by).schema))
+            writer = writer.options(**({} if checksum_files else _OWN_CHECKSUMS))
         if folder_by:
             writer = writer.partitionBy(*folder_by)
         writer.save(path, partitionOverwriteMode="dynamic" if only_their_folders else "static")

@@ -72,6 +72,12 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, unless_set(spark, setting))
 
 
+def packed_small_files(spark: SparkSession) -> AbstractContextManager:
+    """A block in which a task reads hundreds of small files. Spark would count 4 MiB for each."""
+    setting = {"spark.sql.files.openCostInBytes": str(64 * 1024)}
+    return temporary_settings(spark, unless_set(spark, setting))
+
+
 def read_if_written(table: Location, schema: str) -> DataFrame:
     """A stored Parquet table in the schema's column order; empty before its first write."""
     paths = [table.path] if table.exists() else []

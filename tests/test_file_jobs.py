@@ -24,6 +24,7 @@ from podtally.jobs.exchange import export_by_show, recount_export
 from podtally.jobs.prepare import prepare_logs, prepare_rows
 from podtally.operators.cleaning import anonymise, kept_requests
 from podtally.operators.fields import request_fields
+from podtally.session import temporary_settings
 from podtally.sources.folders import Location
 from podtally.sources.record_files import DOWNLOAD_FILES, EVENT_FILES
 from podtally.sources.report_files import read_reports, write_reports
@@ -39,6 +40,7 @@ from tests.support import (
     rows,
     stopping_at,
 )
+from tests.workload import stages_run
 
 HEADER = "ipAddress,userAgent,method,startedAt,enclosureUrl,byteRangeStart,byteRangeEnd\n"
 GOOD = '1.2.3.4," Tuner/1, ""x""\\ ",GET,2024-02-05T01:30:00.123456789+01:00,one.mp3,0,9\n'
@@ -271,6 +273,25 @@ def test_export_has_one_folder_per_show(spark, out):
     assert avro_layout(f"{out}/shows/show_id=1") == EVENT_LAYOUT
 
 
+def test_only_large_shows_get_several_files(spark, rules, out):
+    requests = [event(episode_id=str(min(n % 50, 40)), encoded_ip=str(n)) for n in range(1_000)]
+    events = frame(spark, "request_events", requests).repartition(8)
+    shows = [{"episode_id": str(show), "show_id": show} for show in range(41)]
+    catalog = frame(spark, "episode_catalog", shows)
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "4MB",
+    }
+    with temporary_settings(spark, small_tasks):
+        export_by_show(events, catalog, out, file_events=25)
+        with stages_run(spark) as stages:
+            assert recount_export(out, events, catalog, out, rules).differing_shows.isEmpty()
+    *small, large = (len(list(Path(out, "shows", f"show_id={n}").iterdir())) for n in range(41))
+    assert set(small) == {1} and large > 1
+    assert max(stage.numTasks() for stage in stages if stage.inputRecords()) < 41
+
+
 def test_recount_sees_what_an_export_lacks(spark, rules, out):
     requests = [event(episode_id=name, encoded_ip=ip) for name in "abcx" for ip in ("home", "work")]
     catalog = [{"episode_id": name, "show_id": show} for show, name in enumerate("abc")]
