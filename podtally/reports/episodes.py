@@ -1,6 +1,6 @@
 """Downloads of single episodes: charts, release curves, spikes and how much audio they ask for."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podtally.functions.requests import asks_for_whole_file
@@ -8,12 +8,16 @@ from podtally.functions.times import DAY, HOUR, MICROS, format_time, window_star
 from podtally.operators.catalog import with_catalog
 from podtally.operators.downloads import audio_fetches, daily_downloads, find_downloads
 from podtally.operators.intervals import cut_into_blocks, without_overlaps
-from podtally.operators.joins import join_skewed
+from podtally.operators.joins import Lookup, join_lookup, join_skewed
 from podtally.operators.players import Players
 from podtally.schemas import DOWNLOAD_KEY
 from podtally.sources.scratch import checkpointed
 
 _BYTE_BLOCK_BITS = 22
+# A task takes several parts of episodes, so that tasks come out about equally large.
+_PARTS_IN_TASK = 4
+# A download with its episode's size. Its ``lot``, a hash of the key, comes first and speeds sorts.
+_SIZED_DOWNLOAD = ["lot", *DOWNLOAD_KEY, "download_day", "file_bytes", "duration_seconds"]
 
 
 def episode_days(events: DataFrame, rules: Players) -> DataFrame:
@@ -104,36 +108,42 @@ def spikes(
 
 
 def audio_coverage(
-    events: DataFrame, rules: Players, catalog: DataFrame, min_seconds: int = 60
+    events: DataFrame,
+    rules: Players,
+    catalog: DataFrame,
+    min_seconds: int = 60,
+    task_rows: int = 200_000,
 ) -> DataFrame:
     """Each episode's downloads, beside those that ask for a minute of audio or for all of it.
 
     The stricter counts are null for an episode without a positive size and duration.
+
+    A task holds about ``task_rows`` requests, however many there are. A sample tells which episodes
+    and downloads have to be divided for that. Neither changes the result.
     """
     measurable = F.expr("file_bytes > 0 AND duration_seconds > 0")
-    sized = catalog.withColumn("file_bytes", F.when(measurable, F.col("file_bytes")))
-    fetches = with_catalog(audio_fetches(events, rules), sized, "file_bytes", "duration_seconds")
-    download = [*DOWNLOAD_KEY, "download_day", "file_bytes", "duration_seconds"]
-
-    first = F.expr("greatest(least(byte_range_start, byte_range_end), 0L)")
-    last = F.expr("least(greatest(byte_range_start, byte_range_end), file_bytes - 1)")
-    whole = asks_for_whole_file() | ((first == 0) & (last == F.col("file_bytes") - 1))
-    partial = ~whole & (first <= last) & F.col("file_bytes").isNotNull()
-    # Fetches of everything or nothing need no union. They share a marker byte before the file.
-    ranges = fetches.select(
-        *download,
-        F.when(partial, first).when(whole, -1).otherwise(-2).alias("first"),
-        F.when(partial, last).when(whole, -1).otherwise(-2).alias("last"),
-    )
-    # One row per first byte, and blocks of 4 MiB, bound a sort whatever a download's requests.
-    pieces = (
-        cut_into_blocks(ranges, _BYTE_BLOCK_BITS)
-        .groupBy(*download, "block", "first")
-        .agg(F.max("last").alias("last"))
+    file_bytes = F.when(measurable, F.col("file_bytes")).alias("file_bytes")
+    sized = catalog.select("episode_id", file_bytes, "duration_seconds")
+    players, part_rows = rules.for_traffic(events), task_rows / _PARTS_IN_TASK
+    share = min(50 / part_rows, 1.0)
+    fetches, sample = (
+        audio_fetches(some, players).withColumn("lot", F.xxhash64(*DOWNLOAD_KEY, "download_day"))
+        for some in (events, events.sample(share, seed=0))
     )
-    covered = F.expr(
-        "if(bool_or(first = -1), file_bytes, sum(if(first < 0, 0, last - first + 1)))"
+    sample = checkpointed(sample.select("episode_id", "lot"))
+    parts = F.ceil(F.count("*") / (share * part_rows)).alias("parts")
+    popular, floods = (
+        Lookup.of_result(sample.groupBy(key).agg(parts).where("parts > 1"))
+        for key in ("episode_id", "lot")
     )
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max((events.count() + catalog.count()) // task_rows, cores)
+    if floods.is_empty:
+        downloads = _covered_in_parts(fetches, sized, popular, tasks)
+    else:
+        calm, busy = (join_lookup(fetches, floods, ["lot"], x) for x in ("left_anti", "left_semi"))
+        downloads = _covered_in_parts(calm, sized, popular, tasks)
+        downloads = downloads.union(_covered_in_blocks(busy, sized))
     counts = {
         "one_minute": "count_if(covered = file_bytes OR cast(covered AS decimal(20))"
         f" * duration_seconds >= cast(file_bytes AS decimal(20)) * {min_seconds})",
@@ -141,10 +151,7 @@ def audio_coverage(
         "covered_bytes": "sum(covered)",
     }
     return (
-        without_overlaps(pieces, [*download, "block"])
-        .groupBy(download)
-        .agg(covered.alias("covered"))
-        .groupBy("episode_id", "file_bytes")
+        downloads.groupBy("episode_id", "file_bytes")
         .agg(
             F.count("*").alias("downloads"),
             *[
@@ -154,3 +161,51 @@ def audio_coverage(
         )
         .drop("file_bytes")
     )
+
+
+def _covered_in_parts(
+    fetches: DataFrame, sized: DataFrame, popular: Lookup, tasks: int
+) -> DataFrame:
+    """Coverage from one shuffle, by episode. A popular one is cut into parts of whole downloads."""
+    parts, key = F.coalesce("parts", F.lit(1)), ["episode_id", "part"]
+
+    def dealt(rows: DataFrame, part: Column) -> DataFrame:
+        divided = join_lookup(rows, popular, ["episode_id"], "left").withColumn("part", part)
+        return divided.drop("parts").repartition(tasks, *key)
+
+    entries = dealt(sized, F.explode(F.sequence(F.lit(0), parts - 1))).hint("shuffle_hash")
+    ranges = _byte_ranges(dealt(fetches, F.pmod("lot", parts)).join(entries, key))
+    download = [*_SIZED_DOWNLOAD, "part"]
+    return _covered(without_overlaps(ranges, download), download)
+
+
+def _covered_in_blocks(fetches: DataFrame, sized: DataFrame) -> DataFrame:
+    """One row per first byte, and blocks of 4 MiB, bound a sort whatever a download's requests."""
+    ranges = _byte_ranges(with_catalog(fetches, sized, "file_bytes", "duration_seconds"))
+    pieces = (
+        cut_into_blocks(ranges, _BYTE_BLOCK_BITS)
+        .groupBy(*_SIZED_DOWNLOAD, "block", "first")
+        .agg(F.max("last").alias("last"))
+    )
+    return _covered(without_overlaps(pieces, [*_SIZED_DOWNLOAD, "block"]), _SIZED_DOWNLOAD)
+
+
+def _byte_ranges(fetches: DataFrame) -> DataFrame:
+    """Add the ``first`` and ``last`` byte of the file that each fetch asks for."""
+    first = F.expr("greatest(least(byte_range_start, byte_range_end), 0L)")
+    last = F.expr("least(greatest(byte_range_start, byte_range_end), file_bytes - 1)")
+    whole = asks_for_whole_file() | ((first == 0) & (last == F.col("file_bytes") - 1))
+    partial = ~whole & (first <= last) & F.col("file_bytes").isNotNull()
+    # Fetches of everything or nothing need no union. They share a marker byte before the file.
+    return fetches.select(
+        "*",
+        F.when(partial, first).when(whole, -1).otherwise(-2).alias("first"),
+        F.when(partial, last).when(whole, -1).otherwise(-2).alias("last"),
+    )
+
+
+def _covered(disjoint: DataFrame, download: list[str]) -> DataFrame:
+    """For each download its episode, with size and duration, and the ``covered`` bytes."""
+    covered = "if(bool_or(first = -1), file_bytes, sum(if(first < 0, 0, last - first + 1)))"
+    by_download = disjoint.groupBy(download).agg(F.expr(covered).alias("covered"))
+    return by_download.select("episode_id", "file_bytes", "duration_seconds", "covered")

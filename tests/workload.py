@@ -16,5 +16,6 @@ def stages_run(spark):
     before, stages = jobs(), []
     yield stages
     ids = {stage for job in jobs() - before for stage in tracker.getJobInfo(job).stageIds}
-    attempts = map(context.statusStore().lastStageAttempt, sorted(ids))
-    stages += [stage for stage in attempts if stage.numCompleteTasks()]
+    # A long session forgets skipped stages at once.
+    ran = [info for info in map(tracker.getStageInfo, ids) if info and info.numCompletedTasks]
+    stages += [context.statusStore().lastStageAttempt(info.stageId) for info in ran]
