@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from podtally.functions.requests import has_generic_agent
 from podtally.operators.columns import computed_once
 from podtally.operators.downloads import find_downloads, readable
-from podtally.operators.joins import join_salted, join_skewed
+from podtally.operators.joins import Lookup, join_lookup, join_salted, join_skewed
 from podtally.operators.players import UNKNOWN, Players
 from podtally.sources.scratch import staged
 
 LOOKBACK_SECONDS = 300
 
+# Matching goes by stretches of this many cells, so few sightings have to be filed twice.
+_STRETCH_CELLS = 12
+
 
 def sightings(events: DataFrame) -> DataFrame:
     """The address, agent and ``unix_time`` of every event with a readable time."""
@@ -154,13 +157,63 @@ def generic_downloads(
     )
 
 
-def newest_matches(seen: DataFrame, lookback: int = LOOKBACK_SECONDS) -> DataFrame:
+def newest_matches(
+    seen: DataFrame,
+    lookback: int = LOOKBACK_SECONDS,
+    is_new: Column | None = None,
+    task_rows: int = 50_000,
+) -> DataFrame:
     """For each generic one of some sightings, the newest informative one before it.
 
     Gives ``earlier_agent``, ``earlier_time`` and the number of distinct ``other_agents``. No
-    pairs are formed. An agent adds one to a cell's running count when it comes into view and
-    takes it away when it leaves, which folds a cell into at most one row per second.
+    pairs are formed. An agent adds one to a running count when it comes into view and takes it
+    away when it leaves. With ``is_new``, matches that no new sighting bears on may be left out.
+
+    Sightings are shuffled once, by address and stretch of time. A stretch with more than about
+    ``task_rows`` is shared between tasks. A sample tells which, and never changes a match.
     """
+    length = _STRETCH_CELLS * lookback
+    reach = F.col("unix_time") + F.when(has_generic_agent(), 0).otherwise(lookback - 1)
+    stretches = F.explode(F.sequence(own_cell(length), F.floor(reach / length)))
+    marked = seen.withColumn("is_new", F.lit(True) if is_new is None else is_new)
+    filed = marked.dropna(subset=["encoded_ip", "user_agent"]).withColumn("stretch", stretches)
+    stretch, share = ["encoded_ip", "stretch"], min(50 / task_rows, 1.0)
+    sampled = seen.sample(share, seed=0).groupBy("encoded_ip", own_cell(length).alias("stretch"))
+    crowded = Lookup.of_result(sampled.count().where(F.col("count") > share * task_rows))
+    columns = [*seen.columns, "earlier_agent", "earlier_time", "other_agents"]
+    if crowded.is_empty:
+        return _swept_matches(filed, lookback).select(columns)
+    calm, busy = (join_lookup(filed, crowded, stretch, how) for how in ("left_anti", "left_semi"))
+    folded = _folded_matches(busy.select(seen.columns), lookback)
+    return _swept_matches(calm, lookback).select(columns).unionByName(folded)
+
+
+def _swept_matches(filed: DataFrame, lookback: int) -> DataFrame:
+    """The matches from one sweep through the sightings of each address and stretch."""
+    same_agent = Window.partitionBy("encoded_ip", "stretch", "user_agent").orderBy("unix_time")
+    in_view_until = F.least(F.col("unix_time") + lookback, F.lead("unix_time").over(same_agent) + 1)
+    asks = F.expr("array(struct(unix_time AS second, 0 AS step))")
+    comes_and_goes = F.expr(
+        "array(struct(unix_time + 1 AS second, 1 AS step), struct(until AS second, -1 AS step))"
+    )
+    so_far = Window.partitionBy("encoded_ip", "stretch").orderBy("second")
+    running = {
+        "other_agents": "sum(step)",
+        "newest": "max(if(step = 1, struct(unix_time, user_agent), NULL))",
+        "last_new": "max(if(is_new, unix_time, NULL))",
+    }
+    return (
+        filed.repartition("encoded_ip", "stretch")
+        .withColumn("until", in_view_until)
+        .select("*", F.inline(F.when(has_generic_agent(), asks).otherwise(comes_and_goes)))
+        .withColumns({name: F.expr(value).over(so_far) for name, value in running.items()})
+        .where(f"step = 0 AND other_agents > 0 AND last_new > unix_time - {lookback}")
+        .selectExpr("*", "newest.user_agent AS earlier_agent", "newest.unix_time AS earlier_time")
+    )
+
+
+def _folded_matches(seen: DataFrame, lookback: int) -> DataFrame:
+    """The matches by several shuffles, which fold a cell into at most one row per second."""
     generic = seen.where(has_generic_agent())
     same_agent = Window.partitionBy("encoded_ip", "cell", "user_agent").orderBy("unix_time")
     in_view_until = F.least(F.col("unix_time") + lookback, F.lead("unix_time").over(same_agent) + 1)

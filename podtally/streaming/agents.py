@@ -20,7 +20,8 @@ from podtally.operators.joins import join_skewed
 from podtally.operators.lookback import LOOKBACK_SECONDS, newest_matches, own_cell, sightings
 from podtally.schemas import LISTENER
 from podtally.sources.merged_table import MergedTable
-from podtally.sources.scratch import checkpointed
+from podtally.sources.scratch import checkpointed, work_folder
+from podtally.sources.tables import write_table
 from podtally.streaming.job import StreamJob
 
 _SIGHTING_COLUMNS = "encoded_ip string, user_agent string, unix_time long"
@@ -28,6 +29,8 @@ _SIGHTING_COLUMNS = "encoded_ip string, user_agent string, unix_time long"
 # A filter with more time ranges or addresses than this would cost more than it lets the scan skip.
 _PUSHED_RANGES = 32
 _PUSHED_ADDRESSES = 1_000
+# Picking a batch's cells from the stored sightings pays if those are so many times as numerous.
+_PICKING_RATIO = 4
 
 
 class LookbackStream(StreamJob):
@@ -64,14 +67,17 @@ class LookbackStream(StreamJob):
 
     def _match(self, arrived: DataFrame, batch_id: int) -> None:
         day = utc_day(F.timestamp_seconds("unix_time"))
-        new = checkpointed(arrived.distinct())
-        self._seen.upsert(new.withColumn("day", day), batch_id)
-        matches = newest_matches(self._around(new), self._lookback)
         newest = F.struct("earlier_time", "earlier_agent")
-        self._matches.upsert(matches.withColumns({"newest": newest, "day": day}), batch_id)
+        with work_folder(self.spark, "sightings") as work:
+            new = write_table(arrived, work.path)
+            old = self._around(new).withColumn("arrived", F.lit(False))
+            seen = old.unionByName(new.withColumn("arrived", F.lit(True)))
+            matches = newest_matches(seen, self._lookback, is_new=F.col("arrived"))
+            self._matches.upsert(matches.withColumns({"newest": newest, "day": day}), batch_id)
+            self._seen.upsert(new.withColumn("day", day), batch_id)
 
     def _around(self, new: DataFrame) -> DataFrame:
-        """All sightings, old and new, that bear on the matches that the new ones can change."""
+        """At least those stored sightings that bear on the matches that new ones can change."""
         cell = own_cell(self._lookback)
         last_cell = F.when(has_generic_agent(), cell).otherwise(cell + 1)
         cells = new.select("encoded_ip", F.explode(F.sequence(cell - 1, last_cell)).alias("cell"))
@@ -82,6 +88,8 @@ class LookbackStream(StreamJob):
         day = utc_day(F.timestamp_seconds(F.col("hour") * HOUR)).cast("string")
         hours, days = touched.agg(F.collect_set("hour"), F.collect_set(day)).first()
         stored = self._seen.deltas(set(days)).where(_within_hours(sorted(hours)))
+        if stored.count() <= _PICKING_RATIO * new.count():
+            return stored.drop("day")
         near = join_skewed(
             stored.withColumn("cell", cell), cells.distinct(), ["encoded_ip", "cell"], "left_semi"
         )
