recount_exported_shows: count the exported files as they are read

Symptom: Exporting and recounting made seven passes over the events, three of them over the exported ones.
Evidence: On 2.4 million events it read 18,313,014 rows in 15 scans of events, catalog and report lines. The Avro files were copied to Parquet only so that one scan could index their agents, as is done for the host's events too, and another could count them.
Fix: Both counts share one agent index, and agents that only the files have are matched against the rules in place. The files go straight into the count, and only their report lines are stored.
Effect: at 1 GB of input CPU 1412 -> 1406 s, shuffle 4.08 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.55 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 9632 -> 6911 s, shuffle 37.59 -> 37.51 GB, spill 0.00 -> 0.00 GB, read 20.68 -> 15.63 GB, longest task 57 -> 39 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1519 -> 1352 s, shuffle 4.36 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.63 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 539 -> 539 MB.

@@ -18,7 +18,7 @@ from podtally.operators.downloads import (
     to_downloads,
 )
 from podtally.operators.joins import Lookup, join_lookup
-from podtally.operators.players import RuleList
+from podtally.operators.players import PartialIndex, RuleList
 from podtally.operators.rollups import report_lines
 from podtally.schemas import DOWNLOAD_KEY, EVENT_FIELDS
 from podtally.sources.folders import Location, output_path
@@ -102,16 +102,20 @@ def recount_export(
     0 there, so a show whose files are gone differs by all its downloads.
     """
     spark = events.sparkSession
-    # There is a file for every show, so each is opened only once.
+    # Sharing the index saves matching agents twice. It has no bearing on what the files count.
+    own_players = rules.for_traffic(events)
+    players = PartialIndex(own_players)
+    # There is a file for every show, so each is opened only once, and counted as it is read.
     with packed_small_files(spark):
-        exported = staged(read_export(spark, export), "exported-events")
-    players = rules.for_traffic(exported)
-    downloads = find_downloads(exported, players, offset, key=["show_id", *DOWNLOAD_KEY])
-    recounted = as_download_records(downloads, players, "show_id").withColumn("host", F.lit(False))
-    own = with_catalog(to_downloads(events, rules, offset), catalog, "show_id")
-    both = recounted.unionByName(own.withColumn("host", F.lit(True)))
+        exported = read_export(spark, export)
+        downloads = find_downloads(exported, players, offset, key=["show_id", *DOWNLOAD_KEY])
+        records = as_download_records(downloads, players, "show_id")
+        recounted = staged(report_lines(records, offset, by=["show_id"]), "recounted-lines")
+    own_records = with_catalog(to_downloads(events, own_players, offset), catalog, "show_id")
+    own = report_lines(own_records, offset, by=["show_id"])
     lines = (
-        report_lines(both, offset, by=["show_id", "host"])
+        recounted.withColumn("host", F.lit(False))
+        .unionByName(own.withColumn("host", F.lit(True)))
         .groupBy("show_id", "report", "label")
         .agg(
             F.expr("sum(if(host, 0, downloads)) AS recounted"),

@@ -192,6 +192,30 @@ class PlayerIndex:
         return self.attach(rows, "bot").where("NOT bot").drop("bot")
 
 
+class PartialIndex(PlayerIndex):
+    """An index put to use on similar traffic. Agents that it lacks are matched row by row."""
+
+    def __init__(self, index: PlayerIndex):
+        vars(self).update(vars(index))
+
+    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add the named player columns, or all of them, by each row's ``user_agent``."""
+        if not self._all.fits_broadcast:
+            return super().attach(rows, *columns)
+        # An index of these rows themselves would join none whose agent is null.
+        named = rows.where("user_agent IS NOT NULL")
+        known = Lookup(self._all.rows.withColumnRenamed("_match", "_known"), self._all.size)
+        matched = computed_once(
+            join_lookup(named, known, ["user_agent"], "left"),
+            _match=F.coalesce("_known", self._rules.first_match()),
+        )
+        return self._rules.describe(matched.drop("_known"), *columns)
+
+    def drop_bots(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose agent is no bot."""
+        return self.attach(rows, "bot").where("NOT bot").drop("bot")
+
+
 Players = RuleList | PlayerIndex
 
 

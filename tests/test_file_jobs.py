@@ -24,10 +24,12 @@ from podtally.jobs.exchange import export_by_show, recount_export
 from podtally.jobs.prepare import prepare_logs, prepare_rows
 from podtally.operators.cleaning import anonymise, kept_requests
 from podtally.operators.fields import request_fields
+from podtally.operators.joins import BROADCAST_LIMIT_SETTING
 from podtally.session import temporary_settings
 from podtally.sources.folders import Location
-from podtally.sources.record_files import DOWNLOAD_FILES, EVENT_FILES
+from podtally.sources.record_files import DOWNLOAD_FILES, EVENT_FILES, RECORD_FORMATS
 from podtally.sources.report_files import read_reports, write_reports
+from podtally.sources.tables import write_table
 from tests.support import (
     DOWNLOAD_LAYOUT,
     EVENT_LAYOUT,
@@ -308,6 +310,41 @@ def test_recount_sees_what_an_export_lacks(spark, rules, out):
     assert differing_shows() == [(0, 4, 1, -1), (2, 4, 0, -2)]
 
 
+def test_recount_reads_the_export_once_and_the_hosts_events_twice(spark, rules, tmp_path, out):
+    requests = [event(encoded_ip=str(n % 500)) for n in range(2_000)]
+    events = write_table(frame(spark, "request_events", requests), f"{tmp_path}/events")
+    catalog = frame(spark, "episode_catalog", [{"episode_id": "one.mp3", "show_id": 1}])
+    export_by_show(events, catalog, out)
+    with stages_run(spark) as stages:
+        recount = recount_export(out, events, catalog, out, rules)
+    assert rows(recount.lines.where("report = 'count'")) == [(1, "count", "", 500, 500, 0)]
+    assert sum(stage.inputRecords() for stage in stages) // len(requests) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "100", "-1"])
+def test_recount_matches_agents_that_only_the_export_has(spark, rules, out, broadcast_bytes):
+    own = [event()] * 20 + [event(user_agent="Crawler/1"), event("never")]
+    others = [event(user_agent=agent) for agent in ("Wave/1", "Nameless", "SneakBot", "", None)]
+    catalog = frame(spark, "episode_catalog", [{"episode_id": "one.mp3", "show_id": 1}])
+    export_by_show(frame(spark, "request_events", own + 2 * others), catalog, out)
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_bytes}):
+        recount = recount_export(out, frame(spark, "request_events", own), catalog, out, rules)
+    assert rows(recount.lines.where("report = 'apps'").drop("show_id", "report")) == [
+        ("Tuner", 1, 1, 0),
+        ("Unknown.Unknown", 1, 0, 1),
+        ('Wave, the "Easy" One', 1, 0, 1),
+    ]
+
+
+def test_null_agents_count_on_neither_side_of_a_recount(spark, rules, out):
+    events = frame(spark, "request_events", [event(encoded_ip=None), event(user_agent=None)])
+    catalog = frame(spark, "episode_catalog", [{"episode_id": "one.mp3", "show_id": 1}])
+    with_nulls = events.drop("delivered_at").withColumnRenamed("event_time", "timestamp")
+    with_nulls.write.save(f"{out}/shows/show_id=1", RECORD_FORMATS["avro"])
+    lines = recount_export(out, events, catalog, out, rules).lines
+    assert rows(lines.where("report = 'count'")) == [(1, "count", "", 1, 1, 0)]
+
+
 def test_shared_downloads_are_combined_once(spark, tmp_path, out):
     def write(name, *times):
         records = [("id", "home", "Tuner/1", f"2024-02-{x}+00:00", "one.mp3", name) for x in times]
