stream_agent_pairs: stop shuffling a batch's counts at every step

Symptom: Keeping the pair counts current shuffled over seven times the size of the events table.
Evidence: Of 378 MB on 2.4 million events, 190 MB were the counts by address and agent moving again: 48 to add them to earlier ones, 32 to size tiles, 67 for the self-join, 29 to store them and 14 to see whether the batch has few addresses.
Fix: One shuffle by address adds up the counts and pairs up to 512 agents in place; addresses with more still go through tiles. Counts that are already folded are stored as they are, and addresses are listed only if an estimate says that they are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 785 -> 657 s, shuffle 3.98 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 115 -> 84 MB; at 6 GB of input CPU 2923 -> 1870 s, shuffle 22.51 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.95 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 319 -> 336 MB.

@@ -4,7 +4,7 @@ Pairs of events are never formed: two agents with ``m`` and ``n`` events at an a
 ``m * n`` of them. What remains is one product per pair of agents, the size of the answer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podtally.operators.joins import join_in_tiles, join_skewed
@@ -33,24 +33,27 @@ def count_agent_pairs(events: DataFrame) -> DataFrame:
     return both_ways(counts).select("agent_a", "agent_b", label, "event_pairs")
 
 
-def added_agent_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
+def added_agent_pairs(earlier: DataFrame, added: DataFrame, tile_rows: int = 512) -> DataFrame:
     """The ``event_pairs`` that an ``added`` presence brings on top of the ``earlier`` ones.
 
     Only pairs with a changed agent are formed: one row per address, the lesser agent first.
+    Up to ``tile_rows`` agents of an address are paired in place, and more are spread over tiles.
     """
     touched = join_skewed(earlier, added.select("encoded_ip").distinct(), ["encoded_ip"], "semi")
-    presence = checkpointed(
-        touched.selectExpr(*LISTENER, "requests AS before", "0L AS new")
-        .union(added.selectExpr(*LISTENER, "0L", "requests"))
-        .groupBy(*LISTENER)
-        .agg(F.sum("before").alias("before"), F.sum("new").alias("new"))
+    counts = touched.selectExpr(*LISTENER, "requests AS before", "0L AS new").union(
+        added.selectExpr(*LISTENER, "0L", "requests")
     )
-    pairs = join_in_tiles(
-        presence.where("new > 0").drop("before").toDF("encoded_ip", "agent_a", "new_a"),
-        presence.toDF("encoded_ip", "agent_b", "before_b", "new_b"),
+    lists = checkpointed(_agent_lists(counts, tile_rows))
+    a, b = (F.inline("agents").alias(f"agent_{x}", f"before_{x}", f"new_{x}") for x in "ab")
+    calm, crowded = lists.where("NOT crowded"), lists.where("crowded")
+    in_place = calm.select("*", a).where("new_a > 0").select("agent_a", "new_a", b)
+    in_tiles = join_in_tiles(
+        crowded.select("encoded_ip", a).where("new_a > 0").drop("before_a"),
+        crowded.select("encoded_ip", b),
         ["encoded_ip"],
-        condition=F.expr("agent_a <> agent_b"),
+        tile_rows=tile_rows,
     )
+    pairs = in_place.union(in_tiles.select(in_place.columns)).where("agent_a <> agent_b")
     # Two changed agents meet twice, and only one meeting counts the pairs of two new events.
     return pairs.selectExpr(
         "least(agent_a, agent_b) AS agent_a",
@@ -59,6 +62,35 @@ def added_agent_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
     ).where("event_pairs > 0")
 
 
+def _agent_lists(counts: DataFrame, most: int) -> DataFrame:
+    """The ``agents`` of each shared address with their summed counts, from one shuffle and sort.
+
+    An address with more than ``most`` is ``crowded``, and has a list of one for each agent.
+    """
+    # Pairs are far more work than their lists' bytes show, so partitions are not to be merged.
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    address = Window.partitionBy("encoded_ip")
+    listener = Window.partitionBy(*LISTENER).orderBy("user_agent")
+    sums = {name: F.sum(name).over(listener) for name in ("before", "new")}
+    presence = (
+        counts.dropna(subset=LISTENER)
+        .repartition(partitions, "encoded_ip")
+        .withColumns({**sums, "copy": F.row_number().over(listener)})
+        .where("copy = 1")
+        .withColumn("size", F.count("*").over(address))
+        .where("size > 1")
+    )
+    crowded, entry = F.col("size") > most, F.struct("user_agent", "before", "new")
+    all_entries = F.collect_list(F.when(~crowded, entry)).over(address)
+    lists = presence.select(
+        "encoded_ip",
+        crowded.alias("crowded"),
+        F.when(crowded, F.array(entry)).otherwise(all_entries).alias("agents"),
+        (F.col("user_agent") == F.min("user_agent").over(address)).alias("is_first"),
+    )
+    return lists.where("crowded OR is_first").drop("is_first")
+
+
 def both_ways(counts: DataFrame) -> DataFrame:
     """Counts that are kept once per two agents, in both directions."""
     directions = "stack(2, agent_a, agent_b, agent_b, agent_a) AS (agent_a, agent_b)"

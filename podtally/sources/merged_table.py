@@ -91,16 +91,19 @@ class MergedTable:
         """Whether a batch is in the table."""
         return self._manifest().has_batch(batch_id)
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Add a batch of rows, unless a batch with this number has been added before."""
+    def upsert(self, changes: DataFrame, batch_id: int, *, is_folded: bool = False) -> None:
+        """Add a batch of rows, unless a batch with this number has been added before.
+
+        A batch that ``is_folded`` has each key once, and is not shuffled to fold it again.
+        """
         manifest = self._manifest()
         if not manifest.has_batch(batch_id):
-            for day in self._write(changes, manifest):
+            for day in self._write(changes if is_folded else self._fold(changes), manifest):
                 manifest.slots.setdefault(day, {})[manifest.free_slot(day)] = 0
             manifest.add_batch(batch_id)
             self._publish(manifest)
         while due := self._due_for_compaction(manifest):
-            for day in self._write(self._scan(due), manifest):
+            for day in self._write(self._fold(self._scan(due)), manifest):
                 slots, merged = manifest.slots[day], manifest.free_slot(day)
                 slots[merged] = 1 + max([slots.pop(slot) for slot in due[day]])
                 manifest.resting[day] = due[day]
@@ -134,12 +137,12 @@ class MergedTable:
         with quick_listing(self._spark):
             return reader.parquet(*folders).select(self._schema.names)
 
-    def _write(self, rows: DataFrame, manifest: _Manifest) -> Sequence[str]:
-        """Fold rows into each day's free slot, and return the days that got any."""
+    def _write(self, folded: DataFrame, manifest: _Manifest) -> Sequence[str]:
+        """Write folded rows to each day's free slot, and return the days that got any."""
         day = F.col(self._day[0]).cast("string") if self._day else F.lit(_ALL_DAYS)
         free = json.dumps({known: manifest.free_slot(known) for known in manifest.slots})
         slot = F.try_element_at(F.from_json(F.lit(free), "map<string, string>"), day)
-        folded, written = self._fold(rows), Observation()
+        written = Observation()
         if self._day:
             folded = folded.hint("rebalance", *self._day)
         (

@@ -126,14 +126,15 @@ class AgentPairStream(StreamJob):
         added = checkpointed(agent_presence(events))
         if not self._pairs.has_batch(batch_id):
             self._pairs.upsert(added_agent_pairs(self._presence_around(added), added), batch_id)
-        self._presence.upsert(added, batch_id)
+        self._presence.upsert(added, batch_id, is_folded=True)
 
     def _presence_around(self, added: DataFrame) -> DataFrame:
         """The stored presence. For a few addresses, Bloom filters spare most of its row groups."""
-        addresses = added.select("encoded_ip").distinct().take(_PUSHED_ADDRESSES + 1)
-        if len(addresses) > _PUSHED_ADDRESSES:
-            return self._presence.deltas()
-        return self._presence.deltas().where(F.col("encoded_ip").isin([x for (x,) in addresses]))
+        stored = self._presence.deltas()
+        if added.agg(F.approx_count_distinct("encoded_ip")).first()[0] > _PUSHED_ADDRESSES:
+            return stored
+        addresses = added.agg(F.collect_set("encoded_ip")).first()[0]
+        return stored.where(F.col("encoded_ip").isin(addresses))
 
 
 def _within_hours(hours: Sequence[int]) -> Column:

@@ -215,6 +215,15 @@ def test_pairs_span_batches(spark, out):
     assert feed.deliver_twice("pairs", a, b) == [("a", "b", 6), ("b", "a", 6)]
 
 
+def test_pairs_ignore_nulls_and_empty_batches(spark, out):
+    feed = Feed(AgentPairStream(spark, out))
+    nowhere = [event(encoded_ip=None, user_agent=agent) for agent in "ab"]
+    assert feed.deliver(*nowhere) == []
+    assert feed.deliver(event(user_agent=None), event(user_agent="")) == []
+    assert feed.deliver() == []
+    assert feed.deliver(*nowhere, *2 * [event(user_agent="a")]) == [("", "a", 2), ("a", "", 2)]
+
+
 def test_requests_are_written_once(spark, datacenters, out):
     def request(request_id, time="2024-02-05T10:00:00Z"):
         return {"request_id": request_id, "ip_address": "1.2.3.4", "started_at": time}
